@@ -1,0 +1,83 @@
+"""The whole run, from dropped CSV files to exported reports."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from portledger.ingest.loader import Load
+from portledger.plans.marts import MARTS
+from portledger.plans.publishing import MODELS, control_totals, store_mart, store_summary
+from portledger.plans.reports import REPORTS, Export, export_report
+from portledger.plans.staging import STAGING_VIEW, staged
+from portledger.plans.summaries import SUMMARIES
+from portledger.quality.checks import quality_report
+from portledger.schema import FACT
+from portledger.session import run_concurrently
+from portledger.sources.drop_folder import read_drop
+from portledger.sources.warehouse import Change, Warehouse
+
+logger = logging.getLogger(__name__)
+
+QUALITY_REPORT = "dq_report"
+_STEPS_DONE = "full_run_steps_done"
+
+
+@dataclass(frozen=True)
+class RunResult:
+    warehouse: Warehouse
+    exports: dict[str, Export]
+
+    def control_totals(self) -> DataFrame:
+        """The row count and declared value of every output, read back from where it was published."""
+        stored = {name: self.warehouse.read(name) for name in (FACT.name, *MODELS, *SUMMARIES, QUALITY_REPORT)}
+        exported = {f"export_{name}": export.read() for name, export in self.exports.items()}
+        return control_totals(stored | exported).selectExpr("name AS output_name", "row_count", "total_value")
+
+
+def run_warehouse(
+    spark: SparkSession, drop_folder: str, warehouse_folder: str, report_folder: str, now: datetime | None = None
+) -> RunResult:
+    """Load the dropped declaration files, rebuild everything that is derived, and export the five reports.
+
+    Rejected files go to the load log and failed checks to the stored quality report; neither stops the
+    run. Each step records its completion together with its output, so a run that was stopped carries on
+    at the step that did not finish. A second complete run loads no row twice.
+    """
+    warehouse = Warehouse(spark, warehouse_folder)
+    warehouse.create_tables()
+
+    steps = {"load": partial(_load_declarations, drop_folder, now or datetime.now()), "publish": _publish}
+    for number, (name, step) in enumerate(steps.items(), start=1):
+        if number <= (warehouse.mark(_STEPS_DONE) or 0):
+            logger.info("step %s was finished before the run stopped", name)
+            continue
+        with warehouse.change() as change:
+            step(change)
+            change.mark(_STEPS_DONE, number)
+
+    warehouse.publish_view(STAGING_VIEW, staged)
+    exports = run_concurrently(spark, lambda name: export_report(warehouse, name, folder=report_folder), REPORTS)
+    with warehouse.change() as change:
+        change.mark(_STEPS_DONE, 0)
+    return RunResult(warehouse, dict(zip(REPORTS, exports)))
+
+
+def _load_declarations(drop_folder: str, now: datetime, change: Change) -> None:
+    lines = read_drop(change.warehouse.spark, drop_folder).where(F.col("target_table") == FACT.name)
+    Load(change, now).run(lines, [FACT])
+
+
+def _publish(change: Change) -> None:
+    """Marts, summaries and the quality report all read the same fact, so they are built side by side."""
+    jobs = [
+        *(partial(store_mart, change, name) for name in MARTS),
+        *(partial(store_summary, change, name) for name in SUMMARIES),
+        lambda: change.replace(QUALITY_REPORT, quality_report(change.warehouse, verbose=True)),
+    ]
+    run_concurrently(change.warehouse.spark, lambda job: job(), jobs)

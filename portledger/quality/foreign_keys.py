@@ -1,0 +1,31 @@
+"""Checking all foreign keys of a table in one pass over it."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from portledger.operators.joins import lookup
+from portledger.sources.star import Star
+
+
+def with_parents(
+    rows: DataFrame, foreign_keys: Mapping[str, str], star: Star, spread_by: Sequence[str]
+) -> DataFrame:
+    """Look every foreign key up in its parent table, so that `lacks_parent` can be asked of the rows."""
+    checked = rows
+    for key, parent in foreign_keys.items():
+        known = star.read(parent).selectExpr(key, f"true AS _has_{key}")
+        checked = lookup(checked, known, key, spread_by=spread_by, skew_of=rows)
+    return checked
+
+
+def lacks_parent(key: str) -> str:
+    """SQL condition after `with_parents`: the key is null or unknown."""
+    return f"_has_{key} IS NULL"
+
+
+def is_unknown(key: str) -> str:
+    """SQL condition after `with_parents`: the key is given, but its parent table does not have it."""
+    return f"{key} IS NOT NULL AND {lacks_parent(key)}"

@@ -1,0 +1,76 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._path_class(str(path))
+        self._file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._file_system.makeQualified(location).toString()
+
+    def child(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def _locate(self, name: str):
+        return self._path_class(self.child(name))
+
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._locate(name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern."""
+        matches = self._file_system.globStatus(self._locate(pattern)) or []
+        return [status.getPath().toString() for status in matches]
+
+    def make_folder(self, name: str) -> None:
+        self._file_system.mkdirs(self._locate(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Write a new file that readers see whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._locate(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        if self.has(new):
+            raise FileExistsError(self.child(new))
+        if not self._file_system.rename(self._locate(old), self._locate(new)):
+            raise OSError(f"could not rename {self.child(old)} to {new}")
+
+    def create_temporary(self) -> TemporaryFolder:
+        """Make a subfolder with a name of its own, which goes when the application ends at the latest."""
+        return TemporaryFolder(self._file_system, self._locate(f"portledger-{uuid.uuid4().hex}"))
+
+
+class TemporaryFolder:
+    """A folder that this application made for itself, and so the only kind that it ever removes."""
+
+    def __init__(self, file_system, location):
+        self._file_system, self._location = file_system, location
+        self.path: str = location.toString()
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)

@@ -1,0 +1,65 @@
+"""Intermediate results on shared storage, where they outlive the executor that computed them.
+
+Everything here lives under the folder that the cluster names in `spark.checkpoint.dir`.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from portledger.sources.files import Folder, TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="portledger-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the enclosing `scratch_scope` or the application ends."""
+    folder = Folder(spark, shared_root(spark)).create_temporary()
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a long-running job piles none up."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage. The cheaper choice when all columns are read again."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, as Parquet: later steps can prune columns, and joins know the true size."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
