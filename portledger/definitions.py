@@ -9,10 +9,10 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINED = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def definition(name: str) -> str:
     """The complete, runnable statement of that name."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    text = DEFINED[name].read_text(encoding="utf-8")
     return re.sub(r"\$(\w+)", lambda used: f"(\n{definition(used[1])})", text)

@@ -7,7 +7,6 @@ exporter and the commodity.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -27,7 +26,7 @@ _PRIOR_INSPECTIONS = 10
 # The log of the usual price over the declared one enters as a broken line with these corners.
 _DISCOUNT_KNOTS = (0.0, 0.25, 0.5, 0.75, 1.25)
 _PENALTY = 0.01
-_SCORE_BINS = 10_000
+_PROBABILITY_BINS = 10_000
 
 
 def predict_findings(star: Star, cutoff: date) -> DataFrame:
@@ -91,22 +90,24 @@ def _features(base_rate: float, is_training: bool = False) -> list[Column]:
     return [F.expr(f"coalesce(double({term}), 0)") for term in (*terms, *discounts, *record_odds)]
 
 
-def ranking_quality(scored: DataFrame, scores: Mapping[str, Column]) -> DataFrame:
-    """For each named score from 0 to 1, how well it ranks the labelled rows: the area under the ROC curve.
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """How well the probabilities fit the labelled rows: area under the ROC curve, and the two means.
 
-    Scores are counted into a fixed number of bins, in which they tie, so no task sorts the rows.
+    Probabilities are counted into a fixed number of bins, within which they tie, so only bins are sorted.
     """
-    named = F.explode(F.create_map(*(part for name, score in scores.items() for part in (F.lit(name), score))))
     bins = (
         scored.where("label IS NOT NULL")
-        .select("label", named.alias("score_name", "score"))
-        .groupBy("score_name", F.round(F.col("score") * _SCORE_BINS).alias("bin"))
-        .agg(F.expr("count_if(label = 1) AS found"), F.expr("count_if(label = 0) AS cleared"), F.sum("score").alias("score"))
+        .groupBy(F.round(F.col("finding_probability") * _PROBABILITY_BINS).alias("bin"))
+        .agg(
+            F.expr("count_if(label = 1) AS found"),
+            F.expr("count_if(label = 0) AS cleared"),
+            F.sum("finding_probability").alias("expected"),
+        )
     )
-    cleared_so_far = F.sum("cleared").over(Window.partitionBy("score_name").orderBy("bin"))
-    return bins.withColumn("outranked", cleared_so_far - F.col("cleared") / 2).groupBy("score_name").agg(
-        F.expr("sum(found + cleared) AS inspections"),
-        F.expr("sum(found) / sum(found + cleared) AS finding_rate"),
-        F.expr("sum(score) / sum(found + cleared) AS mean_score"),
-        F.expr("try_divide(sum(found * outranked), double(sum(found)) * sum(cleared)) AS area_under_roc"),
+    outranked = F.sum("cleared").over(Window.orderBy("bin")) - F.col("cleared") / 2
+    return bins.withColumn("outranked", outranked).selectExpr(
+        "sum(found + cleared) AS inspections",
+        "sum(found) / sum(found + cleared) AS finding_rate",
+        "sum(expected) / sum(found + cleared) AS mean_probability",
+        "try_divide(sum(found * outranked), double(sum(found)) * sum(cleared)) AS area_under_roc",
     )

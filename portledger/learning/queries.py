@@ -6,7 +6,6 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from portledger.learning import anomalies, findings, forecast, segments, valuation
 from portledger.sources.scratch import checkpoint
@@ -22,7 +21,7 @@ FORECAST_FROM, FORECAST_TO = date(2026, 7, 1), date(2026, 9, 30)
 def predict_inspection_findings(spark: SparkSession, data_dir: str, cutoff: date = SCORING_FROM) -> DataFrame:
     """The chance of a finding for every declaration from `cutoff` on. The ranking quality is logged."""
     scored = checkpoint(findings.predict_findings(Snapshot(spark, data_dir), cutoff))
-    quality = findings.ranking_quality(scored, {"model": F.col("finding_probability")}).first()
+    quality = findings.ranking_quality(scored).first()
     logger.info("ranking quality on the inspections from %s on: %s", cutoff, quality)
     return scored
 

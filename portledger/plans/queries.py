@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
-from portledger.ingest.insert import insert_new_declarations
+from portledger.ingest import insert
 from portledger.ingest.queries import REHEARSAL_TIME
 from portledger.plans import full_run, incremental, marts, publishing, reports, summaries
 from portledger.plans.staging import STAGING_VIEW, staged
@@ -99,7 +99,7 @@ def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         return totals.toDF("summary", f"rows_{moment}", f"declarations_{moment}", f"value_{moment}")
 
     publishing.refresh_summaries(warehouse)
-    insert_new_declarations(warehouse, snapshot.declaration_feed)
+    insert.insert_new_declarations(warehouse, snapshot.declaration_feed)
     stale = stored_totals("before").drop("value_before")
     publishing.refresh_summaries(warehouse)
     return stale.join(stored_totals("after"), "summary").withColumn("value_after", zero_if_null("value_after"))
@@ -110,7 +110,7 @@ def refresh_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = Warehouse.from_snapshot(snapshot)
     incremental.refresh_daily_summary(warehouse)
-    insert_new_declarations(warehouse, snapshot.declaration_feed)
+    insert.insert_new_declarations(warehouse, snapshot.declaration_feed)
     touched = incremental.refresh_daily_summary(warehouse).selectExpr("full_date", "true AS was_refreshed")
     return warehouse.read(summaries.DAILY_SUMMARY).join(touched, "full_date", "left").fillna(False)
 

@@ -15,6 +15,7 @@ from portledger.functions.csv import ENDS_INSIDE_QUOTES
 from portledger.operators.joins import lookup
 from portledger.operators.numbering import number_rows, number_scanned_rows
 from portledger.schema import CSV_LINES
+from portledger.sources.files import literal
 from portledger.sources.scratch import materialize
 
 # A quote that stays open for more lines than this is taken to be unclosed. Its lines then stay apart and
@@ -36,7 +37,7 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], table: str | None
     Files are meant for `table`, or else for the table that their folder is named after. `line_no` is the
     line of the file on which a record starts. Names must tell the files of one table apart.
     """
-    scan = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    scan = spark.read.text([literal(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
     _refuse_equal_names(scan.inputFiles(), parts=1 if table else 2)
     physical = number_scanned_rows(scan, "line_no", within=F.col("_metadata.file_path"))
     return _join_broken_records(physical).select(

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 

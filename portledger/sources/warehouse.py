@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from portledger.operators.joins import lookup
 from portledger.schema import STAR_TABLES
-from portledger.sources.files import Folder
+from portledger.sources.files import Folder, literal
 from portledger.sources.scratch import scratch_folder
 from portledger.sources.star import Snapshot, Star
 
@@ -146,7 +146,7 @@ class Warehouse(Star):
 
     def _scan(self, ddl: str, paths: Sequence[str]) -> DataFrame:
         if paths:
-            return self.spark.read.schema(ddl).parquet(*paths)
+            return self.spark.read.schema(ddl).parquet(*map(literal, paths))
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(ddl)]
         return self.spark.range(1).select(columns).limit(0)
 

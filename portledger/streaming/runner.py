@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from portledger.schema import DECLARATION_FEED, Table
+from portledger.session import session_settings
 from portledger.sources.scratch import scratch_scope
 from portledger.sources.warehouse import Change, Warehouse
 
@@ -65,7 +65,8 @@ def start_stream(
         .foreachBatch(apply)
     )
     partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
-    with _settings(rows.sparkSession, _STATE_ON_DISK | partitions):
+    # The stream takes its own copy of the settings when it starts.
+    with session_settings(rows.sparkSession, _STATE_ON_DISK | partitions):
         return writer.start()
 
 
@@ -83,19 +84,3 @@ def once_per_batch(warehouse: Warehouse, name: str, write: Callable[[Change, Dat
             change.mark(mark, batch_id)
 
     return sink
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A stream takes its own copy of them when it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
