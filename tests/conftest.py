@@ -17,7 +17,7 @@ from tests.awkward import write_awkward_snapshot
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
