@@ -1,30 +1,39 @@
-"""Screens for controlled goods, unpaid duty and undervaluation."""
+"""Screens for controlled goods, unpaid duty, undervaluation and ways of getting round the tariff."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import zero_if_null
-from portledger.functions.declarations import is_priced, unit_value, was_inspected
-from portledger.functions.measures import measures
+from portledger.functions.arithmetic import sum_where
+from portledger.functions.declarations import duty_at_rate, has_finding, is_priced, unit_value, was_inspected
+from portledger.operators.aggregates import summarize
+from portledger.operators.dedupe import first_per_key
 from portledger.operators.joins import star_join
 from portledger.operators.selection import exact_median
 from portledger.plans.staging import staged
 from portledger.sources.star import Star
 
 
+def _imports(star: Star) -> DataFrame:
+    return staged(star).where("declaration_type = 'IMPORT'")
+
+
 def controlled_goods(star: Star) -> DataFrame:
     """Each importer's trade in restricted and prohibited goods, and what passed unflagged and uninspected."""
     controlled = star.commodities.where("is_restricted OR is_prohibited").selectExpr(
         "commodity_key", "if(is_prohibited, 'PROHIBITED', 'RESTRICTED') AS control_class"
     )
     is_unchecked = ~F.col("is_flagged") & ~was_inspected()
-    figures = star_join(staged(star), controlled).groupBy("importer_key", "control_class").agg(
-        *measures("total_declarations as declarations", "total_declared_value as total_value"),
-        *measures("distinct_commodities", "finding_count"),
-        F.count_if(is_unchecked).alias("unchecked_count"),
-        zero_if_null(F.sum(F.when(is_unchecked, F.col("declared_value")))).alias("unchecked_value"),
+    figures = summarize(
+        star_join(staged(star), controlled),
+        ["importer_key", "control_class"],
+        declarations=F.count("*"),
+        total_value=F.sum("declared_value"),
+        distinct_commodities=F.count_distinct("commodity_key"),
+        finding_count=F.count_if(has_finding()),
+        unchecked_count=F.count_if(is_unchecked),
+        unchecked_value=sum_where(is_unchecked, "declared_value"),
     )
     return star.importers.select("importer_key", "importer_id").join(figures, "importer_key")
 
@@ -32,16 +41,18 @@ def controlled_goods(star: Star) -> DataFrame:
 def duty_shortfall(star: Star) -> DataFrame:
     """The import declarations that paid less duty than their commodity's rate demands."""
     rates = star.commodities.where("duty_rate IS NOT NULL").select("commodity_key", "hs_code", "duty_rate")
-    return (
-        star_join(staged(star).where("declaration_type = 'IMPORT'"), rates)
-        .selectExpr(
-            *("declaration_id", "importer_key", "hs_code", "currency_code"),
-            *("declared_value", "duty_rate", "duty_amount"),
-            "cast(round(declared_value * duty_rate * 0.01, 2) AS decimal(18,2)) AS expected_duty",
-        )
-        .withColumn("shortfall", F.expr("cast(expected_duty - duty_amount AS decimal(18,2))"))
-        .where("shortfall > 0")
+    assessed = star_join(_imports(star), rates).select(
+        "declaration_id",
+        "importer_key",
+        "hs_code",
+        "currency_code",
+        "declared_value",
+        "duty_rate",
+        "duty_amount",
+        duty_at_rate(F.col("declared_value"), F.col("duty_rate")).cast("decimal(18,2)").alias("expected_duty"),
     )
+    shortfall = (F.col("expected_duty") - F.col("duty_amount")).cast("decimal(18,2)")
+    return assessed.where("expected_duty > duty_amount").withColumn("shortfall", shortfall)
 
 
 def undervalued_declarations(star: Star, below_share: float = 0.5, min_peers: int = 5) -> DataFrame:
@@ -57,3 +68,65 @@ def undervalued_declarations(star: Star, below_share: float = 0.5, min_peers: in
             *prices.columns, "median AS median_unit_value", "unit_value / median AS value_ratio", "size AS peer_count"
         )
     )
+
+
+def split_consignments(star: Star, threshold: int = 10_000, max_gap_days: int = 7) -> DataFrame:
+    """Runs of imports that each stay under a value `threshold` but together reach it.
+
+    That is what a consignment looks like when it is cut up to avoid the controls that apply from the
+    threshold on. A run has one importer, exporter, commodity and currency, and no pause longer than
+    `max_gap_days`. Declarations are added up per day first, so a window sees at most one row per calendar day.
+    """
+    trade = ["importer_key", "exporter_key", "commodity_key", "currency_code"]
+    small = _imports(star).where((F.col("declared_value") > 0) & (F.col("declared_value") < threshold))
+    daily = summarize(
+        star_join(small, star.dates.select("date_key", "full_date")),
+        [*trade, "full_date"],
+        rows=F.count("*"),
+        value=F.sum("declared_value"),
+        inspected=F.count_if(was_inspected()),
+    )
+    in_order = Window.partitionBy(*trade).orderBy("full_date")
+    after_pause = F.datediff("full_date", F.lag("full_date").over(in_order)) > max_gap_days
+    runs = summarize(
+        daily.withColumn("after_pause", after_pause).withColumn("run", F.count_if("after_pause").over(in_order)),
+        [*trade, "run"],
+        first_date=F.min("full_date"),
+        last_date=F.max("full_date"),
+        declarations=F.sum("rows"),
+        total_value=F.sum("value").cast("decimal(25,2)"),
+        inspected_count=F.sum("inspected"),
+    )
+    return runs.where(F.col("total_value") >= threshold).drop("run")
+
+
+def tariff_shifts(star: Star) -> DataFrame:
+    """Importers whose main commodity within a tariff heading changed to one with a lower duty rate.
+
+    Goods under one heading are alike, so such a move may be misclassification. The main commodity is the one
+    with the greatest imported value in a quarter, and is compared with that of the previous quarter in which
+    the importer used the heading. `duty_at_stake` is what the old rate would have added.
+    """
+    buyer = ["importer_key", "hs_heading"]
+    quarterly = summarize(
+        star_join(_imports(star), star.dates.select("date_key", "year", "quarter")),
+        ["importer_key", "commodity_key", "year", "quarter"],
+        total_value=F.sum("declared_value"),
+    )
+    rates = star.commodities.where("duty_rate IS NOT NULL").select("commodity_key", "hs_heading", "duty_rate")
+    # One importer has at most a row per commodity and quarter here, and this shuffle serves both windows.
+    rated = star_join(quarterly, rates).repartition(*buyer)
+    main = first_per_key(rated, [*buyer, "year", "quarter"], [F.desc("total_value"), "commodity_key"])
+    in_order = Window.partitionBy(*buyer).orderBy("year", "quarter")
+    compared = main.select(
+        *buyer,
+        "year",
+        "quarter",
+        F.lag("commodity_key").over(in_order).alias("previous_commodity_key"),
+        F.lag("duty_rate").over(in_order).alias("previous_duty_rate"),
+        "commodity_key",
+        "duty_rate",
+        "total_value",
+    )
+    at_stake = duty_at_rate(F.col("total_value"), F.col("previous_duty_rate") - F.col("duty_rate"))
+    return compared.where("duty_rate < previous_duty_rate").withColumn("duty_at_stake", at_stake.cast("decimal(25,2)"))

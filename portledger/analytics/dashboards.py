@@ -5,48 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import mean_from_total, zero_if_null
-from portledger.functions.measures import measures
-from portledger.operators.joins import star_join, union_all
+from portledger.functions.arithmetic import mean, mean_from_total, sum_where, zero_if_null
+from portledger.operators.aggregates import bitmap_bits, bitmap_word, representative_keys, summarize
+from portledger.operators.joins import star_join
 from portledger.plans.staging import staged
 from portledger.schema import RISK_LEVELS
 from portledger.sources.star import Star
 
 HS_LEVELS = ("TOTAL", "CHAPTER", "HEADING", "SUBHEADING")
+HS_CODES = ("hs_chapter", "hs_heading", "hs_subheading")
 
 
 def trade_cube(star: Star) -> DataFrame:
     """Totals by month, importer and commodity, and by every subset of the three; null means all.
 
-    A plain cube would aggregate every declaration eight times. Here subtotals come from the finest totals,
-    and the four without an importer from the small table of months and commodities.
+    A plain cube would shuffle every declaration eight times. Here the finest totals are gathered by importer,
+    at most one row per month and commodity each, and the importer's subtotals need no further shuffle. The
+    subtotals without an importer come from the small table of months and commodities.
     """
-    month, importer, commodity = axes = ("month_key", "importer_key", "commodity_key")
-    described = star_join(
-        staged(star),
-        star.dates.selectExpr("date_key", "year * 100 + month AS month_key"),
-        star.commodities.select(commodity),
-        star.importers.select(importer),
+    month, importer, commodity = axes = ["month_key", "importer_key", "commodity_key"]
+    months = star.dates.selectExpr("date_key", "year * 100 + month AS month_key")
+    finest = summarize(
+        star_join(staged(star), months, star.commodities.select(commodity)),
+        axes,
+        declarations=F.count("*"),
+        total_declared_value=F.sum("declared_value"),
+        total_weight_kg=F.sum("weight_kg"),
+        total_duty_amount=F.sum("duty_amount"),
+        total_score=F.sum("risk_score").cast("decimal(18,2)"),
+        flagged_count=F.count_if("is_flagged"),
     )
-    finest = described.groupBy(*axes).agg(
-        *measures("total_declarations as declarations", "total_declared_value", "total_weight_kg"),
-        *measures("total_duty_amount"),
-        F.sum("risk_score").cast("decimal(18,2)").alias("total_score"),
-        *measures("flagged_count"),
+    added_up = [F.sum(name).cast(kind).alias(name) for name, kind in finest.dtypes if name not in axes]
+    known = finest.repartition(importer).join(star.importers, importer, "left_semi")
+
+    # Unlike `cube`, `explode` keeps the partitioning.
+    with_importer = (
+        known.withColumn(month, F.explode(F.array(month, F.lit(None))))
+        .withColumn(commodity, F.explode(F.array(commodity, F.lit(None))))
+        .groupBy(axes)
+        .agg(*added_up)
     )
-    added_up = [F.sum(name).cast(kind).alias(name) for name, kind in finest.dtypes[len(axes) :]]
-    with_importer = finest.groupingSets([[month, importer], [importer, commodity], [importer]], *axes).agg(*added_up)
-    market = finest.groupBy(month, commodity).agg(*added_up).cube(month, commodity).agg(*added_up)
-    cube = union_all([finest, with_importer, market.withColumn(importer, F.lit(None))])
+    market = known.groupBy(month, commodity).agg(*added_up).cube(month, commodity).agg(*added_up)
+    cube = with_importer.unionByName(market, allowMissingColumns=True)
     average = mean_from_total(F.col("total_score"), F.col("declarations"))
     return cube.withColumn("total_score", average).withColumnRenamed("total_score", "avg_risk_score")
 
 
 def daily_risk_series(star: Star) -> DataFrame:
     """Every calendar day and risk level, with or without trade, with day share and seven-day volume."""
-    observed = staged(star).groupBy("date_key", "risk_level").agg(
-        *measures("total_declarations as declarations", "total_declared_value as total_value"),
-        *measures("flagged_count", "avg_risk_score"),
+    observed = summarize(
+        staged(star),
+        ["date_key", "risk_level"],
+        declarations=F.count("*"),
+        total_value=F.sum("declared_value"),
+        flagged_count=F.count_if("is_flagged"),
+        avg_risk_score=mean("risk_score"),
     )
     grid = star.dates.select("date_key", "full_date", F.explode(F.lit(list(RISK_LEVELS))).alias("risk_level"))
     series = grid.join(observed, ["date_key", "risk_level"], "left").select(
@@ -65,21 +78,35 @@ def daily_risk_series(star: Star) -> DataFrame:
 
 
 def tariff_rollup(star: Star) -> DataFrame:
-    """Totals at every traded node of the tariff hierarchy, with each node's share of its parent's value."""
-    codes = ["hs_chapter", "hs_heading", "hs_subheading"]
-    classified = star_join(staged(star), star.commodities.select("commodity_key", *codes))
-    per_importer = classified.groupBy(*codes, "importer_key").agg(
-        *measures("total_declarations as rows", "total_declared_value as value", "total_duty_amount as duty")
+    """Totals at every traded node of the tariff hierarchy, with each node's share of its parent's value.
+
+    A node's importers are kept as words of a bitmap, which merge upwards just as the sums do.
+    """
+    leaves = representative_keys(star.commodities, "commodity_key", HS_CODES, "leaf_key")
+    per_leaf = (
+        star_join(staged(star), leaves)
+        .groupBy("leaf_key", bitmap_word("importer_key").alias("word"))
+        .agg(
+            F.count("*").alias("declarations"),
+            F.sum("declared_value").alias("total_value"),
+            F.sum("duty_amount").alias("total_duty"),
+            bitmap_bits("importer_key").alias("bits"),
+        )
     )
-    nodes = per_importer.rollup(*codes).agg(
-        (len(codes) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum("rows").alias("declarations"),
-        F.sum("value").cast("decimal(25,2)").alias("total_value"),
-        F.sum("duty").cast("decimal(22,2)").alias("total_duty"),
-        *measures("distinct_importers"),
+    added_up = [
+        F.sum("declarations").alias("declarations"),
+        F.sum("total_value").cast("decimal(25,2)").alias("total_value"),
+        F.sum("total_duty").cast("decimal(22,2)").alias("total_duty"),
+    ]
+    nodes = (
+        star_join(per_leaf, star.commodities.selectExpr("commodity_key AS leaf_key", *HS_CODES))
+        .groupingSets([["word", *HS_CODES[:depth]] for depth in range(len(HS_LEVELS))], "word", *HS_CODES)
+        .agg((len(HS_CODES) - F.bit_count(F.grouping_id())).alias("depth"), *added_up, F.bit_or("bits").alias("bits"))
+        .groupBy("depth", *HS_CODES)
+        .agg(*added_up, F.sum(F.bit_count("bits")).alias("distinct_importers"))
     )
     depth, value = F.col("depth"), F.col("total_value")
-    siblings = Window.partitionBy(depth, F.when(depth > 1, F.col(codes[0])), F.when(depth > 2, F.col(codes[1])))
+    siblings = Window.partitionBy(depth, F.when(depth > 1, F.col("hs_chapter")), F.when(depth > 2, F.col("hs_heading")))
     share = F.try_divide(value.cast("double"), F.sum(value).over(siblings).cast("double"))
     return nodes.select(
         F.elt(depth + 1, *map(F.lit, HS_LEVELS)).alias("hs_level"),
@@ -99,8 +126,10 @@ def country_flows(star: Star) -> DataFrame:
     )
     is_indirect = F.col("origin_country_code") != F.col("exporter_country")
     return described.groupBy("year", "exporter_country", "importer_country").agg(
-        *measures("total_declarations as declarations", "total_declared_value as total_value", "total_weight_kg"),
+        F.count("*").alias("declarations"),
+        F.sum("declared_value").alias("total_value"),
+        F.sum("weight_kg").alias("total_weight_kg"),
         F.count_distinct("exporter_key", "importer_key").alias("trader_pairs"),
         F.count_if(is_indirect).alias("indirect_declarations"),
-        zero_if_null(F.sum(F.when(is_indirect, F.col("declared_value")))).alias("indirect_value"),
+        sum_where(is_indirect, "declared_value").alias("indirect_value"),
     )

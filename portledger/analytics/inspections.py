@@ -7,54 +7,111 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import percentage
-from portledger.functions.declarations import was_inspected
-from portledger.functions.measures import measures
+from portledger.functions.arithmetic import percentage, sum_where
+from portledger.functions.declarations import LATE_AFTER_DAYS, has_finding, was_inspected
+from portledger.operators.aggregates import summarize
+from portledger.operators.dedupe import top_per_key
 from portledger.operators.joins import lookup, star_join
 from portledger.operators.selection import values_at_rank
 from portledger.plans.staging import staged
+from portledger.schema import MAX_SCORE
 from portledger.sources.star import Star
 
 URGENT_LEVELS = ("HIGH", "CRITICAL")
 
 
+def _inspection_counts() -> dict[str, Column]:
+    return {
+        "declarations": F.count("*"),
+        "flagged_count": F.count_if("is_flagged"),
+        "inspected_count": F.count_if(was_inspected()),
+        "finding_count": F.count_if(has_finding()),
+    }
+
+
 def inspection_worklist(star: Star, per_post: int = 10) -> DataFrame:
     """Each post's riskiest flagged declarations that have not been inspected yet, by `priority`."""
     waiting = staged(star).where(F.col("is_flagged") & F.col("risk_level").isin(*URGENT_LEVELS) & ~was_inspected())
-    # Spark applies the rank limit in every task before the shuffle, so no task sorts a whole backlog.
-    urgency = Window.partitionBy("customs_post_key").orderBy(
-        F.desc("risk_score"), F.desc("declared_value"), "declaration_id"
-    )
+    urgency = [F.desc("risk_score"), F.desc("declared_value"), "declaration_id"]
     return (
-        waiting.withColumn("priority", F.row_number().over(urgency))
-        .where(F.col("priority") <= per_post)
+        top_per_key(waiting, ["customs_post_key"], urgency, per_post, "priority")
         .join(star.posts.select("customs_post_key", "post_code"), "customs_post_key")
         .join(star.importers.select("importer_key", "importer_name"), "importer_key", "left")
         .join(star.commodities.select("commodity_key", "hs_code"), "commodity_key", "left")
         .select(
-            *("customs_post_key", "post_code", "priority", "declaration_id", "declaration_no", "date_key"),
-            *("risk_level", "risk_score", "declared_value", "importer_name", "hs_code"),
+            "customs_post_key",
+            "post_code",
+            "priority",
+            "declaration_id",
+            "declaration_no",
+            "date_key",
+            "risk_level",
+            "risk_score",
+            "declared_value",
+            "importer_name",
+            "hs_code",
         )
     )
 
 
 def post_workload(star: Star) -> DataFrame:
     """Monthly volume, busiest day and inspection hit rate of every customs post."""
-    counts = ("flagged_count", "inspected_count", "finding_count")
-    daily = (
-        staged(star)
-        .groupBy("customs_post_key", "date_key")
-        .agg(*measures("total_declarations as rows", *counts))
-        .join(star.dates, "date_key")
-        .join(star.posts, "customs_post_key")
+    daily = summarize(staged(star), ["customs_post_key", "date_key"], **_inspection_counts())
+    return summarize(
+        daily.join(star.dates, "date_key").join(star.posts, "customs_post_key"),
+        ["customs_post_key", "post_code", "year", "month"],
+        declarations=F.sum("declarations"),
+        off_day_declarations=sum_where(F.col("is_weekend") | F.col("is_holiday"), "declarations"),
+        peak_date=F.min_by("full_date", F.struct(-F.col("declarations"), "full_date")),
+        peak_declarations=F.max("declarations"),
+        flagged_count=F.sum("flagged_count"),
+        inspected_count=F.sum("inspected_count"),
+        finding_count=F.sum("finding_count"),
+        hit_pct=percentage(F.sum("finding_count"), F.sum("inspected_count"), 2),
     )
-    return daily.groupBy("customs_post_key", "post_code", "year", "month").agg(
-        F.sum("rows").alias("declarations"),
-        F.expr("sum(if(is_weekend OR is_holiday, rows, 0)) AS off_day_declarations"),
-        F.min_by("full_date", F.struct(-F.col("rows"), "full_date")).alias("peak_date"),
-        F.max("rows").alias("peak_declarations"),
-        *(F.sum(name).alias(name) for name in counts),
-        percentage(F.sum("finding_count"), F.sum("inspected_count"), 2).alias("hit_pct"),
+
+
+def filing_delays(star: Star, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per post and month, how many days after their date declarations reached the warehouse.
+
+    This tells how long a month's figures keep changing, and which posts lag. The percentiles are exact, and
+    are taken from a count per day of delay rather than from the declarations.
+    """
+    grain = ["customs_post_key", "year", "month"]
+    dated = star_join(
+        star.fact, star.dates.select("date_key", "full_date", "year", "month"), star.posts.select("customs_post_key")
+    )
+    histogram = dated.groupBy(*grain, F.datediff("created_at", "full_date").alias("delay")).count()
+    return summarize(
+        histogram,
+        grain,
+        declarations=F.sum("count"),
+        late_count=sum_where(F.col("delay") > late_after_days, "count"),
+        median_delay_days=F.percentile("delay", 0.5, F.col("count")),
+        p95_delay_days=F.percentile("delay", 0.95, F.col("count")),
+        max_delay_days=F.max("delay"),
+    )
+
+
+def score_calibration(star: Star, band_width: int = 10) -> DataFrame:
+    """Per year and band of the upstream risk score, how often inspections found something.
+
+    A useful score shows a `hit_pct` that rises with the band. `lift` is the band's hit rate over the year's,
+    and `findings_captured` the share of the year's findings that lie in this band or a higher one.
+    """
+    band = F.floor(F.least("risk_score", F.lit(MAX_SCORE - 1)) / band_width).cast("int") * band_width
+    dated = star_join(staged(star), star.dates.select("date_key", "year"))
+    bands = summarize(dated.withColumn("score_from", band), ["year", "score_from"], **_inspection_counts())
+
+    found, inspected, year = F.col("finding_count"), F.col("inspected_count"), Window.partitionBy("year")
+    found_in_year = F.sum(found).over(year)
+    hit_rate_of_year = F.try_divide(found_in_year, F.sum(inspected).over(year))
+    return bands.withColumns(
+        {
+            "hit_pct": percentage(found, inspected, 2),
+            "lift": F.try_divide(F.try_divide(found, inspected), hit_rate_of_year),
+            "findings_captured": F.try_divide(F.sum(found).over(year.orderBy(F.desc("score_from"))), found_in_year),
+        }
     )
 
 

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
 from portledger.functions.declarations import has_finding
-from portledger.functions.measures import measures
+from portledger.operators.aggregates import summarize
 from portledger.operators.components import linked_groups
-from portledger.operators.joins import hot_keys, lookup, star_join, with_known_size, with_pieces
+from portledger.operators.joins import lookup, star_join, with_known_size
+from portledger.operators.skew import hot_keys, with_pieces
 from portledger.plans.staging import staged
-from portledger.sources.scratch import checkpoint, materialize
+from portledger.sources.scratch import materialize
 from portledger.sources.star import Star
 
 IMPORTER, EXPORTER = "IMPORTER", "EXPORTER"
+# The steps between two checkpoints share one shuffle of the relations, and are all a lost executor can undo.
+_STEPS_PER_CHECKPOINT = 5
 
 
 def _comparable(column: str) -> Column:
@@ -22,23 +25,25 @@ def _comparable(column: str) -> Column:
     return F.expr(f"nullif(upper(regexp_replace(trim({column}), ' +', ' ')), '')")
 
 
+def _mark(kind: str, text: Column, country: Column | str = "") -> Column:
+    """Something by which a firm can be recognised, everywhere or only within a country."""
+    return F.struct(F.lit(kind).alias("kind"), text.alias("text"), F.lit(country).alias("country"))
+
+
 def importer_firms(star: Star) -> DataFrame:
     """Group the registrations that share an id, a tax id, or a name and country, through any chain.
 
     Every importer gets `firm_key`, the least key of its firm, and the whole firm's size and record.
     """
-    name, country, nothing = _comparable("importer_name"), _comparable("country_code"), F.lit("")
-    marks = F.stack(
-        F.lit(3),
-        *(F.lit("id"), _comparable("importer_id"), nothing),
-        *(F.lit("tax"), _comparable("tax_id"), nothing),
-        *(F.lit("name"), name, country),
+    marks = F.array(
+        _mark("id", _comparable("importer_id")),
+        _mark("tax", _comparable("tax_id")),
+        _mark("name", _comparable("importer_name"), _comparable("country_code")),
     )
-    link = ["kind", "text", "country"]
-    identities = star.importers.select("importer_key", marks.alias(*link)).dropna()
-    linked = linked_groups(identities, "importer_key", link)
+    identities = star.importers.select("importer_key", F.inline(marks)).dropna()
+    linked = linked_groups(identities, "importer_key", ["kind", "text", "country"])
 
-    record = star.fact.groupBy("importer_key").agg(*measures("total_declarations", "flagged_count"))
+    record = summarize(star.fact, ["importer_key"], rows=F.count("*"), flagged=F.count_if("is_flagged"))
     members = materialize(
         star.importers.select("importer_key")
         .join(linked, "importer_key", "left")
@@ -47,15 +52,15 @@ def importer_firms(star: Star) -> DataFrame:
     )
     firms = members.groupBy("firm_key").agg(
         F.count("*").alias("firm_size"),
-        zero_if_null(F.sum("total_declarations")).alias("firm_declarations"),
-        zero_if_null(F.sum("flagged_count")).alias("firm_flagged"),
+        zero_if_null(F.sum("rows")).alias("firm_declarations"),
+        zero_if_null(F.sum("flagged")).alias("firm_flagged"),
     )
-    return star_join(members.select("importer_key", "firm_key"), firms).select("importer_key", *firms.columns)
+    return star_join(members.select("importer_key", "firm_key"), firms)
 
 
-def _trading_pairs(star: Star, declarations: DataFrame, *figures: Column) -> DataFrame:
+def _trading_pairs(star: Star, declarations: DataFrame, **figures: Column) -> DataFrame:
     """One row per known importer and known exporter that appear together in `declarations`."""
-    pairs = declarations.groupBy("importer_key", "exporter_key").agg(*figures)
+    pairs = summarize(declarations, ["importer_key", "exporter_key"], **figures)
     for traders in (star.importers.select("importer_key"), star.exporters.select("exporter_key")):
         pairs = lookup(pairs, traders, traders.columns, "left_semi", skew_of=declarations)
     return pairs
@@ -66,7 +71,7 @@ def offending_networks(star: Star) -> DataFrame:
 
     Every such trader gets `network_key`, the least importer key of its network, and the network's size.
     """
-    ties = materialize(_trading_pairs(star, staged(star).where(has_finding()), F.count("*").alias("findings")))
+    ties = materialize(_trading_pairs(star, staged(star).where(has_finding()), findings=F.count("*")))
     linked = linked_groups(ties.select("importer_key", "exporter_key"), "importer_key", ["exporter_key"])
     # A trader lies in the network of any importer it is tied to, which for an importer is itself.
     ends = f"stack(2, '{IMPORTER}', importer_key, '{EXPORTER}', exporter_key) AS (trader_role, trader_key)"
@@ -95,11 +100,8 @@ def propagated_risk(star: Star, steps: int = 10, own_weight: float = 0.5) -> Dat
     salted once, and only its score is repeated in each step.
     """
     trader, sender = ["is_importer", "trader_key"], ["from_importer", "sender_key"]
-    pairs = materialize(
-        _trading_pairs(
-            star, staged(star), F.count("*").alias("shared"), F.sum("risk_score").cast("double").alias("points")
-        )
-    )
+    points = F.sum("risk_score").cast("double")
+    pairs = materialize(_trading_pairs(star, staged(star), shared=F.count("*"), points=points))
     relations = pairs.selectExpr(
         "stack(2, true, importer_key, false, exporter_key, false, exporter_key, true, importer_key)"
         f" AS ({', '.join(trader + sender)})",
@@ -119,7 +121,9 @@ def propagated_risk(star: Star, steps: int = 10, own_weight: float = 0.5) -> Dat
 
     blend = own_score * own_weight + partner_score * (1 - own_weight)
     scores = per_trader(salted, own_score)
-    for _ in range(steps):
+    for step in range(steps):
+        if step and step % _STEPS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
         sent = scores.selectExpr(*trader, "explode(sequence(0, pieces - 1))", "network_score")
         scores = per_trader(salted.join(sent.toDF(*sender, "salt", "score"), [*sender, "salt"]), blend)
     role = F.when(F.col("is_importer"), IMPORTER).otherwise(EXPORTER)

@@ -6,7 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portledger.analytics import compliance, dashboards, estimates, inspections, networks, rankings, traders, trends
+from portledger.analytics import (
+    compliance,
+    dashboards,
+    estimates,
+    history,
+    inspections,
+    networks,
+    rankings,
+    traders,
+    trends,
+)
 from portledger.sources.star import Snapshot
 
 # A snapshot does not move with the clock, so its rankings are taken as of a fixed day.
@@ -43,6 +53,11 @@ def fiscal_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.fiscal_revenue(Snapshot(spark, data_dir))
 
 
+def unit_value_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly price and volume indexes per tariff chapter, to tell dearer trade from more trade."""
+    return trends.unit_value_indexes(Snapshot(spark, data_dir))
+
+
 def trade_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by month, importer and commodity, with every subtotal."""
     return dashboards.trade_cube(Snapshot(spark, data_dir))
@@ -78,6 +93,11 @@ def commodity_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return traders.market_shares(Snapshot(spark, data_dir))
 
 
+def importer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each quarter's new importers keep trading, and how often they are flagged."""
+    return traders.importer_cohorts(Snapshot(spark, data_dir))
+
+
 def inspection_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's ten most urgent declarations that await inspection."""
     return inspections.inspection_worklist(Snapshot(spark, data_dir))
@@ -88,9 +108,19 @@ def customs_post_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.post_workload(Snapshot(spark, data_dir))
 
 
-def sample_for_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable audit sample of one in fifty unflagged declarations per post and month."""
-    return inspections.audit_sample(Snapshot(spark, data_dir))
+def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each post's declarations reach the warehouse, month by month."""
+    return inspections.filing_delays(Snapshot(spark, data_dir))
+
+
+def risk_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether higher upstream scores lead to more findings, year by year."""
+    return inspections.score_calibration(Snapshot(spark, data_dir))
+
+
+def sample_for_inspection(spark: SparkSession, data_dir: str, rate: float = 0.02, seed: int = 0) -> DataFrame:
+    """A repeatable audit sample of the unflagged declarations of every post and month."""
+    return inspections.audit_sample(Snapshot(spark, data_dir), rate, seed)
 
 
 def restricted_goods_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +138,16 @@ def undervaluation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.undervalued_declarations(Snapshot(spark, data_dir))
 
 
+def split_consignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of small imports that look like one consignment cut up to stay under a value threshold."""
+    return compliance.split_consignments(Snapshot(spark, data_dir))
+
+
+def tariff_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importers that moved to a neighbouring tariff code with a lower duty rate."""
+    return compliance.tariff_shifts(Snapshot(spark, data_dir))
+
+
 def link_duplicate_importers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firm behind every importer registration."""
     return networks.importer_firms(Snapshot(spark, data_dir))
@@ -123,6 +163,16 @@ def propagate_trader_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.propagated_risk(Snapshot(spark, data_dir))
 
 
+def declaration_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a later message of the feed changed, with its old and new content."""
+    return history.declaration_amendments(Snapshot(spark, data_dir).declaration_feed)
+
+
+def importer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each importer in the registry feed, with the period in which it was valid."""
+    return history.importer_history(Snapshot(spark, data_dir).importer_feed)
+
+
 def approx_active_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active traders per month, year and overall."""
     return estimates.active_traders(Snapshot(spark, data_dir))

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import percentage, rounded_mean, rounded_ratio
 from portledger.functions.dates import between_dates, since_months_before
-from portledger.functions.measures import flagged_percentage, measures
+from portledger.functions.declarations import flagged_percentage
+from portledger.operators.aggregates import Distinct, representative_keys, summarize
 from portledger.operators.joins import star_join, with_known_size
 from portledger.sources.scratch import checkpoint
 from portledger.sources.star import Star
 
+# Routes that agree on these columns form one corridor.
+CORRIDOR = ("origin_country_code", "origin_country_name", "dest_country_code", "dest_country_name", "transport_mode")
 # Labels of the corridor quartiles, riskiest first.
 RISK_CATEGORIES = ("HIGH RISK", "ELEVATED", "MODERATE", "LOW RISK")
 
@@ -30,19 +33,25 @@ def top_risk_importers(
     firms = star.importers.selectExpr(
         "importer_key", "struct(importer_id, importer_name, country_name AS importer_country) AS firm"
     )
-    per_key = recent.groupBy("importer_key").agg(
-        *measures("total_declarations as rows", "total_declared_value as value"),
-        *measures("max_risk_score as top_score", "flagged_count as flagged"),
-        F.sum("risk_score").alias("score"),
-        F.count("risk_score").alias("scored"),
+    per_key = summarize(
+        recent,
+        ["importer_key"],
+        rows=F.count("*"),
+        value=F.sum("declared_value"),
+        score=F.sum("risk_score"),
+        scored=F.count("risk_score"),
+        top_score=F.max("risk_score"),
+        flagged=F.count_if("is_flagged"),
     )
-    per_firm = per_key.join(firms, "importer_key").groupBy("firm").agg(
-        F.sum("rows").alias("total_declarations"),
-        F.sum("value").cast("decimal(25,2)").alias("total_declared_value"),
-        rounded_ratio(F.sum("score"), F.sum("scored"), 2).cast("decimal(5,2)").alias("avg_risk_score"),
-        F.max("top_score").alias("max_risk_score"),
-        F.sum("flagged").alias("flagged_count"),
-        percentage(F.sum("flagged"), F.sum("rows"), 1).alias("flagged_pct"),
+    per_firm = summarize(
+        per_key.join(firms, "importer_key"),
+        ["firm"],
+        total_declarations=F.sum("rows"),
+        total_declared_value=F.sum("value").cast("decimal(25,2)"),
+        avg_risk_score=rounded_ratio(F.sum("score"), F.sum("scored"), 2).cast("decimal(5,2)"),
+        max_risk_score=F.max("top_score"),
+        flagged_count=F.sum("flagged"),
+        flagged_pct=percentage(F.sum("flagged"), F.sum("rows"), 1),
     )
     ranking = [
         F.desc_nulls_first("avg_risk_score"),
@@ -52,14 +61,16 @@ def top_risk_importers(
     eligible = per_firm.where(F.col("total_declarations") >= min_declarations)
     winners = F.broadcast(checkpoint(eligible.orderBy(*ranking).limit(limit)))
 
-    registrations = with_known_size(firms.join(winners, "firm", "left_semi").select(*firms.columns))
+    registrations = with_known_size(firms.join(winners, "firm", "left_semi").select("importer_key", "firm"))
     levels = F.expr("sort_array(collect_list(DISTINCT risk_level))")
-    variety = star_join(recent, registrations).groupBy("firm").agg(
-        *measures("distinct_commodities", "distinct_routes"),
-        F.when(F.size(levels) > 0, F.array_join(levels, ", ")).alias("risk_levels_seen"),
+    variety = summarize(
+        star_join(recent, registrations),
+        ["firm"],
+        distinct_commodities=F.count_distinct("commodity_key"),
+        distinct_routes=F.count_distinct("route_key"),
+        risk_levels_seen=F.when(F.size(levels) > 0, F.array_join(levels, ", ")),
     )
-    ranked = variety.join(winners, "firm").orderBy(*ranking).limit(limit)
-    return ranked.select("firm.*", *per_firm.columns[1:], *variety.columns[1:])
+    return winners.join(variety, "firm").orderBy(*ranking).limit(limit).select("firm.*", "*").drop("firm")
 
 
 def corridor_ranking(star: Star, as_of: date | None = None) -> DataFrame:
@@ -69,32 +80,36 @@ def corridor_ranking(star: Star, as_of: date | None = None) -> DataFrame:
     than routes, which bounds the unpartitioned windows that rank them.
     """
     year = (as_of or date.today()).year
-    corridor = ["origin_country_code", "origin_country_name", "dest_country_code", "dest_country_name", "transport_mode"]
     of_year = star_join(
         star.fact.where(between_dates(date(year, 1, 1), date(year, 12, 31))),
         star.dates.where(F.col("year") == year).select("date_key"),
-        star.routes.select("route_key", *corridor),
+        representative_keys(star.routes, "route_key", CORRIDOR, "corridor_key"),
     )
-    figures = of_year.groupBy(corridor).agg(
-        *measures("total_declarations", "distinct_importers", "total_declared_value", "total_weight_kg"),
-        *measures("total_duty_amount as total_duty_collected"),
-        rounded_mean("risk_score", 2).cast("decimal(5,2)").alias("avg_risk_score"),
-        *measures("flagged_count"),
-        flagged_percentage(1).alias("flagged_pct"),
+    figures = summarize(
+        of_year,
+        ["corridor_key"],
+        total_declarations=F.count("*"),
+        distinct_importers=Distinct("importer_key"),
+        total_declared_value=F.sum("declared_value"),
+        total_weight_kg=F.sum("weight_kg"),
+        total_duty_collected=F.sum("duty_amount"),
+        avg_risk_score=rounded_mean("risk_score", 2).cast("decimal(5,2)"),
+        flagged_count=F.count_if("is_flagged"),
+        flagged_pct=flagged_percentage(1),
     )
     by_risk, by_value = F.desc_nulls_first("avg_risk_score"), F.desc_nulls_first("total_declared_value")
-    quartile = F.ntile(len(RISK_CATEGORIES)).over(Window.orderBy(by_risk, by_value, *corridor))
-    ranked = figures.withColumns(
+    quartile = F.ntile(len(RISK_CATEGORIES)).over(Window.orderBy(by_risk, by_value, *CORRIDOR))
+    ranked = star_join(figures, star.routes.selectExpr("route_key AS corridor_key", *CORRIDOR)).withColumns(
         {
             "value_rank": F.rank().over(Window.orderBy(by_value)),
             "risk_rank": F.rank().over(Window.orderBy(by_risk)),
             "risk_category": F.elt(quartile, *map(F.lit, RISK_CATEGORIES)),
         }
     )
-    return ranked.orderBy(by_risk, by_value, *corridor).select(
+    return ranked.orderBy(by_risk, by_value, *CORRIDOR).select(
         F.concat("origin_country_code", F.lit(" → "), "dest_country_code").alias("corridor"),
         "origin_country_name",
         "dest_country_name",
         "transport_mode",
-        *ranked.columns[len(corridor) :],
+        *ranked.drop("corridor_key", *CORRIDOR).columns,
     )

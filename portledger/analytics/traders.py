@@ -1,12 +1,14 @@
-"""The record of single importers and exporters."""
+"""The record of importers and exporters, singly and in groups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import zero_if_null
-from portledger.functions.measures import measures
+from portledger.functions.arithmetic import mean, percentage, zero_if_null
+from portledger.functions.declarations import has_finding, was_inspected
+from portledger.operators.aggregates import Distinct, summarize
+from portledger.operators.dedupe import top_per_key
 from portledger.operators.joins import star_join
 from portledger.operators.running import running_totals
 from portledger.plans.staging import staged
@@ -15,14 +17,10 @@ from portledger.sources.star import Star
 
 def importer_drilldown(star: Star) -> DataFrame:
     """Every known importer's cleaned declarations in date order, fully described, with running totals."""
-    keys = ["importer_key", "exporter_key", "commodity_key", "route_key", "customs_post_key"]
-    dated = star_join(staged(star), star.dates.select("date_key", "full_date")).select(
-        "declaration_id", *keys, "full_date", "declared_value", "duty_amount"
-    )
+    dated = star_join(staged(star).where("importer_key IS NOT NULL"), star.dates.select("date_key", "full_date"))
     totals = {"sequence_no": F.lit(1), "running_value": F.col("declared_value"), "running_duty": F.col("duty_amount")}
-    history = running_totals(dated.dropna(subset="importer_key"), "importer_key", "full_date", "declaration_id", totals)
     described = star_join(
-        history,
+        running_totals(dated, "importer_key", "full_date", "declaration_id", totals),
         star.importers.select("importer_key", "importer_id"),
         optional=[
             star.exporters.select("exporter_key", "exporter_name"),
@@ -33,8 +31,17 @@ def importer_drilldown(star: Star) -> DataFrame:
         skew_of=star.fact,
     )
     return described.select(
-        *("declaration_id", "importer_key", "importer_id", "full_date", "exporter_name", "hs_code"),
-        *("origin_country_code", "transport_mode", "post_code", "declared_value", "duty_amount"),
+        "declaration_id",
+        "importer_key",
+        "importer_id",
+        "full_date",
+        "exporter_name",
+        "hs_code",
+        "origin_country_code",
+        "transport_mode",
+        "post_code",
+        "declared_value",
+        "duty_amount",
         *totals,
         F.datediff("full_date", "previous_period").alias("days_since_previous"),
     )
@@ -42,12 +49,18 @@ def importer_drilldown(star: Star) -> DataFrame:
 
 def exporter_profiles(star: Star) -> DataFrame:
     """Volume, reach, risk and inspection record of every exporter; zeros for one that never traded."""
-    dated = star_join(staged(star), optional=[star.dates.select("date_key", "full_date")])
-    record = dated.groupBy("exporter_key").agg(
-        *measures("total_declarations", "total_declared_value", "distinct_importers", "avg_risk_score"),
-        *measures("flagged_count", "inspected_count", "finding_count"),
-        F.min("full_date").alias("first_date"),
-        F.max("full_date").alias("last_date"),
+    record = summarize(
+        star_join(staged(star), optional=[star.dates.select("date_key", "full_date")]),
+        ["exporter_key"],
+        total_declarations=F.count("*"),
+        total_declared_value=F.sum("declared_value"),
+        distinct_importers=Distinct("importer_key"),
+        avg_risk_score=mean("risk_score"),
+        flagged_count=F.count_if("is_flagged"),
+        inspected_count=F.count_if(was_inspected()),
+        finding_count=F.count_if(has_finding()),
+        first_date=F.min("full_date"),
+        last_date=F.max("full_date"),
     )
     stay_null = {"exporter_key", "avg_risk_score", "first_date", "last_date"}
     zeros = {name: zero_if_null(name) for name in record.columns if name not in stay_null}
@@ -60,26 +73,27 @@ def market_shares(star: Star) -> DataFrame:
 
     `concentration_index` is the Herfindahl-Hirschman index, from near 0 to 1 for a single importer.
     """
-    holdings = (
-        star.fact.where("declared_value > 0")
-        .groupBy("commodity_key", "importer_key")
-        .agg(F.sum("declared_value").alias("value"))
-        .join(star.importers, "importer_key", "left_semi")
+    valued = star.fact.where("declared_value > 0")
+    holdings = summarize(valued, ["commodity_key", "importer_key"], value=F.sum("declared_value")).join(
+        star.importers, "importer_key", "left_semi"
     )
-    markets = holdings.groupBy("commodity_key").agg(
-        F.sum("value").cast("decimal(25,2)").alias("total_value"),
-        F.count("*").alias("importers"),
-        F.sum(F.pow("value", 2)).alias("squares"),
+    markets = summarize(
+        holdings,
+        ["commodity_key"],
+        total_value=F.sum("value").cast("decimal(25,2)"),
+        importers=F.count("*"),
+        squares=F.sum(F.pow("value", 2)),
     )
-    # Spark applies the rank limit in every task before the shuffle, so no task sorts a whole market.
-    place = F.row_number().over(Window.partitionBy("commodity_key").orderBy(F.desc("value"), "importer_key"))
-    leaders = holdings.withColumn("place", place).where("place <= 3").groupBy("commodity_key").agg(
-        F.min_by("importer_key", "place").alias("top_importer_key"),
-        F.max("value").cast("double").alias("top_value"),
-        F.sum("value").cast("double").alias("top3_value"),
+    leaders = summarize(
+        top_per_key(holdings, ["commodity_key"], [F.desc("value"), "importer_key"], 3, "place"),
+        ["commodity_key"],
+        top_importer_key=F.min_by("importer_key", "place"),
+        top_value=F.max("value").cast("double"),
+        top3_value=F.sum("value").cast("double"),
     )
     total = F.col("total_value").cast("double")
-    return markets.join(leaders, "commodity_key").join(star.commodities, "commodity_key").select(
+    described = markets.join(leaders, "commodity_key").join(star.commodities, "commodity_key")
+    return described.select(
         "commodity_key",
         "hs_code",
         "total_value",
@@ -89,3 +103,30 @@ def market_shares(star: Star) -> DataFrame:
         (F.col("top3_value") / total).alias("top3_share"),
         F.least(F.col("squares") / F.pow(total, 2), F.lit(1.0)).alias("concentration_index"),
     )
+
+
+def importer_cohorts(star: Star) -> DataFrame:
+    """Known importers grouped by the quarter of their first trade, and how many still trade in later quarters.
+
+    Firms that are set up for a few consignments and then vanish show as a cohort that thins out quickly
+    and has a high flag rate.
+    """
+    activity = summarize(
+        star_join(staged(star), star.dates.selectExpr("date_key", "trunc(full_date, 'quarter') AS quarter_start")),
+        ["importer_key", "quarter_start"],
+        rows=F.count("*"),
+        value=F.sum("declared_value"),
+        flagged=F.count_if("is_flagged"),
+    )
+    first_quarter = F.min("quarter_start").over(Window.partitionBy("importer_key"))
+    cohorts = summarize(
+        activity.join(star.importers, "importer_key", "left_semi").withColumn("cohort_start", first_quarter),
+        ["cohort_start", "quarter_start"],
+        active_importers=F.count("*"),
+        declarations=F.sum("rows"),
+        total_value=F.sum("value").cast("decimal(25,2)"),
+        flagged_pct=percentage(F.sum("flagged"), F.sum("rows"), 2),
+    )
+    # All of a cohort is active in its first quarter, so that is its largest.
+    cohort_size = F.max("active_importers").over(Window.partitionBy("cohort_start"))
+    return cohorts.withColumn("retained_pct", percentage(F.col("active_importers"), cohort_size, 2))

@@ -1,4 +1,4 @@
-"""Trade over time. Every window here runs over monthly totals, never over declarations."""
+"""Trade over time. Every window here runs over monthly or quarterly totals, never over declarations."""
 
 from __future__ import annotations
 
@@ -6,36 +6,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import percent_change, rounded_mean, rounded_mean_of_quotients, rounded_ratio
-from portledger.functions.measures import measures
+from portledger.functions.declarations import is_priced
+from portledger.operators.aggregates import Distinct, representative_keys, summarize
 from portledger.operators.joins import star_join
 from portledger.plans.staging import staged
 from portledger.sources.star import Star
 
+_MONTH = ["year", "month", "month_name"]
+
 
 def _months(star: Star) -> DataFrame:
     return star.dates.selectExpr("date_key", "year", "month", "trim(month_name) AS month_name")
 
 
+def _year_before(column: str, *series: str) -> Column:
+    """The value one year earlier in a series with one row per year; null if that year is missing."""
+    return F.max(column).over(Window.partitionBy(*series).orderBy(F.col("year").cast("int")).rangeBetween(-1, -1))
+
+
 def seasonal_patterns(star: Star, peak_index: int = 120, normal_index: int = 80) -> DataFrame:
     """A typical January to December of the stored declarations, indexed against the average month (100).
 
     A month is averaged over the years in which it had trade, each year weighing the same.
     """
-    monthly = star_join(star.fact, _months(star)).groupBy("year", "month", "month_name").agg(
-        *measures("total_declarations", "total_declared_value", "total_weight_kg", "total_duty_amount"),
-        *measures("flagged_count", "distinct_importers"),
-        F.try_divide(F.sum("risk_score"), F.count("risk_score")).alias("mean_score"),
-    )
-    typical = monthly.groupBy("month", "month_name").agg(
-        rounded_mean("total_declarations", 0).cast("bigint").alias("avg_declarations"),
-        rounded_mean("total_declared_value", 2).cast("decimal(25,2)").alias("avg_value"),
-        rounded_mean("total_weight_kg", 2).cast("decimal(22,2)").alias("avg_weight_kg"),
-        rounded_mean("total_duty_amount", 2).cast("decimal(22,2)").alias("avg_duty"),
-        rounded_mean_of_quotients("mean_score", 2).cast("decimal(5,2)").alias("avg_risk_score"),
-        rounded_mean("flagged_count", 0).cast("bigint").alias("avg_flagged"),
-        rounded_mean("distinct_importers", 0).cast("bigint").alias("avg_importers"),
-        F.count("*").alias("years_observed"),
+    monthly = summarize(
+        star_join(star.fact, _months(star)),
+        _MONTH,
+        declarations=F.count("*"),
+        value=F.sum("declared_value"),
+        weight=F.sum("weight_kg"),
+        duty=F.sum("duty_amount"),
+        mean_score=F.try_divide(F.sum("risk_score"), F.count("risk_score")),
+        flagged=F.count_if("is_flagged"),
+        importers=Distinct("importer_key"),
     )
+    averages = {
+        "avg_declarations": rounded_mean("declarations", 0).cast("bigint"),
+        "avg_value": rounded_mean("value", 2).cast("decimal(25,2)"),
+        "avg_weight_kg": rounded_mean("weight", 2).cast("decimal(22,2)"),
+        "avg_duty": rounded_mean("duty", 2).cast("decimal(22,2)"),
+        "avg_risk_score": rounded_mean_of_quotients("mean_score", 2).cast("decimal(5,2)"),
+        "avg_flagged": rounded_mean("flagged", 0).cast("bigint"),
+        "avg_importers": rounded_mean("importers", 0).cast("bigint"),
+    }
+    typical = summarize(monthly, ["month", "month_name"], **averages, years_observed=F.count("*"))
 
     def index(column: str) -> Column:
         twelve_months = Window.partitionBy()
@@ -47,7 +61,7 @@ def seasonal_patterns(star: Star, peak_index: int = 120, normal_index: int = 80)
     return (
         typical.withColumns({"volume_index": index("avg_declarations"), "value_index": index("avg_value")})
         .orderBy("month")
-        .select(*typical.columns[1:-1], volume, "value_index", "years_observed", season.alias("season_category"))
+        .select("month_name", *averages, volume, "value_index", "years_observed", season.alias("season_category"))
     )
 
 
@@ -57,17 +71,20 @@ def commodity_trends(star: Star, fast_pct: int = 50, slow_pct: int = 10) -> Data
     A chapter whose commodities describe it in several ways has a row for each description, and those
     rows follow one another in the comparison.
     """
-    chapters = star.commodities.select("commodity_key", "hs_chapter", "chapter_desc")
+    chapter = ["hs_chapter", "chapter_desc"]
     exact_unit_value = F.try_divide("declared_value", "weight_kg")
-    monthly = (
-        star_join(star.fact, _months(star), chapters)
-        .groupBy("year", "month", "month_name", "hs_chapter", "chapter_desc")
-        .agg(
-            *measures("total_declarations as declarations", "total_declared_value as total_value"),
-            rounded_mean_of_quotients(exact_unit_value, 2).cast("decimal(25,2)").alias("avg_unit_value"),
-            rounded_mean("risk_score", 2).cast("decimal(5,2)").alias("avg_risk_score"),
-            *measures("flagged_count", "distinct_importers"),
-        )
+    figures = {
+        "declarations": F.count("*"),
+        "total_value": F.sum("declared_value"),
+        "avg_unit_value": rounded_mean_of_quotients(exact_unit_value, 2).cast("decimal(25,2)"),
+        "avg_risk_score": rounded_mean("risk_score", 2).cast("decimal(5,2)"),
+        "flagged_count": F.count_if("is_flagged"),
+        "distinct_importers": Distinct("importer_key"),
+    }
+    chapter_keys = representative_keys(star.commodities, "commodity_key", chapter, "chapter_key")
+    monthly = star_join(
+        summarize(star_join(star.fact, _months(star), chapter_keys), [*_MONTH, "chapter_key"], **figures),
+        star.commodities.selectExpr("commodity_key AS chapter_key", *chapter),
     )
     history = Window.partitionBy("hs_chapter").orderBy("year", "month", F.asc_nulls_last("chapter_desc"))
 
@@ -75,33 +92,38 @@ def commodity_trends(star: Star, fast_pct: int = 50, slow_pct: int = 10) -> Data
         return percent_change(F.col(column), F.lag(column).over(history))
 
     score, growth = F.col("avg_risk_score"), F.col("value_change_pct")
+    compared = monthly.select(
+        *_MONTH,
+        *chapter,
+        *figures,
+        change("total_value").alias("value_change_pct"),
+        change("declarations").alias("volume_change_pct"),
+        (score - F.coalesce(F.lag(score).over(history), score)).alias("risk_score_delta"),
+    )
     status = (
         F.when(F.abs(growth) > fast_pct, F.when(growth > 0, "SURGE").otherwise("DECLINING_FAST"))
         .when(F.abs(growth) > slow_pct, F.when(growth > 0, "GROWING").otherwise("DECLINING"))
         .otherwise("STABLE")
     )
-    compared = monthly.withColumns(
-        {
-            "value_change_pct": change("total_value"),
-            "volume_change_pct": change("declarations"),
-            "risk_score_delta": score - F.coalesce(F.lag(score).over(history), score),
-        }
-    )
-    newest_first = [F.desc("year"), F.desc("month"), F.desc_nulls_first("total_value"), "hs_chapter", "chapter_desc"]
+    newest_first = [F.desc("year"), F.desc("month"), F.desc_nulls_first("total_value"), *chapter]
     return compared.withColumn("trend_status", status).orderBy(*newest_first).drop("month")
 
 
 def route_trends(star: Star) -> DataFrame:
     """Each route's cleaned monthly traffic against the same month of the year before."""
-    monthly = star_join(staged(star), _months(star)).groupBy("route_key", "year", "month").agg(
-        *measures("total_declarations as declarations", "total_declared_value as total_value", "total_weight_kg")
+    grain = ["route_key", "year", "month"]
+    attributes = ["origin_country_code", "dest_country_code", "transport_mode"]
+    monthly = summarize(
+        star_join(staged(star), _months(star)),
+        grain,
+        declarations=F.count("*"),
+        total_value=F.sum("declared_value"),
+        total_weight_kg=F.sum("weight_kg"),
     )
-    year_before = Window.partitionBy("route_key", "month").orderBy(F.col("year").cast("int")).rangeBetween(-1, -1)
-    routes = star.routes.select("route_key", "origin_country_code", "dest_country_code", "transport_mode")
     return (
-        monthly.join(routes, "route_key")
-        .select(*monthly.columns[:3], *routes.columns[1:], *monthly.columns[3:])
-        .withColumn("prior_year_value", F.max("total_value").over(year_before))
+        monthly.join(star.routes, "route_key")
+        .select(*grain, *attributes, "declarations", "total_value", "total_weight_kg")
+        .withColumn("prior_year_value", _year_before("total_value", "route_key", "month"))
         .withColumn("value_change_pct", percent_change(F.col("total_value"), F.col("prior_year_value")))
     )
 
@@ -110,9 +132,41 @@ def fiscal_revenue(star: Star) -> DataFrame:
     """Cleaned duty and tax per fiscal quarter and currency, with the fiscal year's running total."""
     dated = star_join(staged(star), star.dates.select("date_key", "fiscal_year", "fiscal_quarter"))
     quarterly = dated.groupBy("fiscal_year", "fiscal_quarter", "currency_code").agg(
-        *measures("total_declarations as declarations", "total_duty_amount as total_duty", "total_tax_amount as total_tax")
+        F.count("*").alias("declarations"),
+        F.sum("duty_amount").alias("total_duty"),
+        F.sum("tax_amount").alias("total_tax"),
+        (F.sum("duty_amount") + F.sum("tax_amount")).cast("decimal(25,2)").alias("revenue"),
     )
     year_to_date = Window.partitionBy("fiscal_year", "currency_code").orderBy("fiscal_quarter")
-    return quarterly.withColumn("revenue", F.expr("total_duty + total_tax").cast("decimal(25,2)")).withColumn(
-        "revenue_to_date", F.sum("revenue").over(year_to_date).cast("decimal(25,2)")
+    return quarterly.withColumn("revenue_to_date", F.sum("revenue").over(year_to_date).cast("decimal(25,2)"))
+
+
+def unit_value_indexes(star: Star) -> DataFrame:
+    """How much of each chapter's change in value on the year before is price, and how much is volume.
+
+    Per quarter and currency, the commodities traded in both years are compared by value per kilogram. The
+    Laspeyres index weighs them by the earlier year's kilograms and the Paasche index by the later year's;
+    `price_index` is their geometric mean (Fisher), and `volume_index` the rest of the change. 100 is no change.
+    """
+    series = ["commodity_key", "currency_code", "quarter"]
+    quarterly = summarize(
+        star_join(staged(star).where(is_priced()), star.dates.select("date_key", "year", "quarter")),
+        [*series, "year"],
+        value=F.sum("declared_value").cast("double"),
+        weight=F.sum("weight_kg").cast("double"),
+    )
+    matched = (
+        quarterly.withColumns({f"old_{name}": _year_before(name, *series) for name in ("value", "weight")})
+        .where("old_value IS NOT NULL")
+        .join(star.commodities, "commodity_key")
+    )
+    indexes = summarize(
+        matched,
+        ["year", "quarter", "hs_chapter", "currency_code"],
+        commodities=F.count("*"),
+        value_index=F.expr("100 * sum(value) / sum(old_value)"),
+        laspeyres_index=F.expr("100 * sum(value / weight * old_weight) / sum(old_value)"),
+        paasche_index=F.expr("100 * sum(value) / sum(old_value / old_weight * weight)"),
     )
+    price_index = F.sqrt(F.col("laspeyres_index") * F.col("paasche_index"))
+    return indexes.withColumns({"price_index": price_index, "volume_index": 100 * F.col("value_index") / price_index})

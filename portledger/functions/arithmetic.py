@@ -61,6 +61,11 @@ def rounded_mean_of_quotients(quotient: Column | str, places: int) -> Column:
     return F.round(F.round(F.avg(quotient), 13), places)
 
 
+def sum_where(condition: Column, column: str) -> Column:
+    """Aggregate: the sum over the rows that meet a condition, 0 if there are none."""
+    return zero_if_null(F.sum(F.when(condition, F.col(column))))
+
+
 def zero_if_null(column: Column | str) -> Column:
     """Null becomes 0. The zero is as narrow as can be, so the column keeps its type."""
     return F.coalesce(column, F.expr("0Y"))

@@ -41,20 +41,23 @@ def cell_text(cell: str) -> str:
     return f"""CASE WHEN {cell} != '' THEN replace({cell}, '""', '"') END"""
 
 
-def convert(text: str, field: Field) -> str:
-    """The value of a cell in the field's type, or null if it is unreadable or does not fit."""
+def pad(text: str, field: Field) -> str:
+    """Text of a fixed-width field filled up with spaces. Text that is too long is left for the length rule."""
+    return f"rpad({text}, greatest(length({text}), {field.max_length}))" if field.padded else text
+
+
+def convert(text: str, kind: str) -> str:
+    """The value of a cell as a number, boolean, date or timestamp, or null if it is unreadable or does not fit."""
 
     def spelled(pattern: str) -> str:
         return rf"{text} RLIKE r'\A *+(?:{pattern}) *+\z'"
 
-    if field.type == "string":
-        return f"rpad({text}, greatest(length({text}), {field.max_length}))" if field.padded else text
-    if field.type == "boolean":
+    if kind == "boolean":
         is_true, is_false = (spelled("(?i)" + "|".join(words)) for words in (TRUE_WORDS, FALSE_WORDS))
         return f"CASE WHEN {is_false} THEN false WHEN {is_true} THEN true END"
-    cast = f"try_cast({text} AS {field.type})"
-    if field.type in _SPELLINGS:
-        return f"CASE WHEN {spelled(_SPELLINGS[field.type])} THEN {cast} END"
+    cast = f"try_cast({text} AS {kind})"
+    if kind in _SPELLINGS:
+        return f"CASE WHEN {spelled(_SPELLINGS[kind])} THEN {cast} END"
     # An extreme exponent is sized up as a double, since expanding it as a decimal could stall the task.
     magnitude = f"abs(try_cast({text} AS double))"
     return f"""CASE
@@ -71,8 +74,12 @@ def default_text(field: Field, now: datetime) -> str:
     return f"'{now:%Y-%m-%d %H:%M:%S.%f}'" if field.default == LOAD_TIME else f"'{field.default}'"
 
 
+def fault(column: str, rule: str) -> str:
+    return f"named_struct('column_name', '{column}', 'rule', '{rule}')"
+
+
 def broken_rule(text: str, value: str, field: Field) -> str:
-    """`column:rule` for the first declared rule that a cell breaks, or null if it is sound."""
+    """The `fault` for the first declared rule that a cell breaks, or null if it is sound."""
     if field.type == "string":
         tests = {"length": f"length({text}) > {field.max_length}"}
     else:
@@ -81,5 +88,5 @@ def broken_rule(text: str, value: str, field: Field) -> str:
         tests["required"] = f"{text} IS NULL"
     if field.allowed:
         tests["check"] = f"{text} NOT IN ({', '.join(map(repr, field.allowed))})"
-    branches = " ".join(f"WHEN {test} THEN '{field.name}:{rule}'" for rule, test in tests.items())
+    branches = " ".join(f"WHEN {test} THEN {fault(field.name, rule)}" for rule, test in tests.items())
     return f"CASE {branches} END"

@@ -1,13 +1,16 @@
-"""What the columns of a declaration mean: cleaning rules and derived values."""
+"""What the columns of a declaration mean: cleaning rules, derived values and measures."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from portledger.functions.arithmetic import percentage
 from portledger.schema import MAX_SCORE, MIN_SCORE
 
 CLEARED = "CLEARED"
+# A declaration that arrives more days than this after its date is late.
+LATE_AFTER_DAYS = 7
 
 # Economic sectors by first and last Harmonized System chapter.
 SECTOR_CHAPTERS = (
@@ -63,6 +66,21 @@ def unit_value() -> Column:
     return F.try_divide(F.col("declared_value").cast("double"), F.col("weight_kg").cast("double"))
 
 
+def duty_at_rate(value: Column, percent: Column) -> Column:
+    """The duty on a value, rounded exactly to two places."""
+    return F.round(value * percent * F.expr("0.01"), 2)
+
+
+def flagged_percentage(places: int) -> Column:
+    """Aggregate: the flagged declarations as an exactly rounded percentage of all."""
+    return percentage(F.count_if("is_flagged"), F.count("*"), places)
+
+
+def level_count(level: str) -> Column:
+    """Aggregate: the declarations of one risk level."""
+    return F.count_if(F.col("risk_level") == level)
+
+
 def sector(hs_chapter: str) -> Column:
     """The economic sector of a tariff chapter, which must be written with exactly two digits."""
     chapter = F.col(hs_chapter)

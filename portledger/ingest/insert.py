@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.conflicts import insertable_in_turn
-from portledger.operators.dedupe import first_arrivals, is_complete, last_per_key
-from portledger.operators.joins import lookup, prefilter
+from portledger.operators.dedupe import first_arrivals, is_complete, last_per_key, without_stored
+from portledger.operators.joins import lookup
 from portledger.operators.numbering import greatest_key, number_rows
-from portledger.schema import ARRIVAL_ORDER, FACT, IMPORTERS, Table
+from portledger.schema import ARRIVAL_ORDER, FACT, IMPORTER_FEED, IMPORTERS, Table
 from portledger.sources.scratch import checkpoint
-from portledger.sources.warehouse import Warehouse
+from portledger.sources.warehouse import Change, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "INSERTED", "UPDATED", "UNCHANGED"
 SKIPPED, INVALID = "SKIPPED", "INVALID"
@@ -33,13 +33,16 @@ def new_rows(incoming: DataFrame, stored: DataFrame, table: Table, order: Sequen
     return fresh.unionByName(incoming.where(~is_complete(key)))
 
 
-def with_surrogate_keys(rows: DataFrame, table: Table, order: Sequence[str], after: int) -> DataFrame:
-    """Give rows consecutive keys above `after`, in the given order, if the table generates its keys."""
-    return number_rows(rows, order, table.surrogate_key, after) if table.surrogate_key else rows
+def with_surrogate_keys(change: Change, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give rows the table's next surrogate keys in the given order, if the table generates its keys."""
+    return number_rows(rows, order, table.surrogate_key, change.last_key(table)) if table.surrogate_key else rows
 
 
-def last_surrogate_key(stored: DataFrame, table: Table) -> int:
-    return greatest_key(stored, table.surrogate_key) if table.surrogate_key else 0
+def insert_rows(change: Change, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Append the `new_rows` under generated keys, and return them with their `order` columns in front."""
+    fresh = new_rows(rows, change.warehouse.read(table.name), table, order)
+    keyed = with_surrogate_keys(change, table, fresh, order)
+    return change.append(table.name, keyed.selectExpr(*order, *table.columns))
 
 
 def _stamped(messages: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def _stamped(messages: DataFrame) -> DataFrame:
 def number_messages(feed: DataFrame, fact: DataFrame) -> DataFrame:
     """Give every distinct message the declaration id it would get if all were stored in arrival order."""
     messages = feed.select("feed_id", "received_at", "declaration_no").distinct()
-    return with_surrogate_keys(messages, FACT, ARRIVAL_ORDER, last_surrogate_key(fact, FACT))
+    return number_rows(messages, ARRIVAL_ORDER, FACT.surrogate_key, greatest_key(fact, FACT.surrogate_key))
 
 
 def insert_new_declarations(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -58,10 +61,7 @@ def insert_new_declarations(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     Values are neither cleaned nor checked. Running it again adds nothing.
     """
     with warehouse.change() as change:
-        stored = warehouse.fact
-        fresh = new_rows(feed, stored, FACT, ARRIVAL_ORDER)
-        keyed = with_surrogate_keys(fresh, FACT, ARRIVAL_ORDER, last_surrogate_key(stored, FACT))
-        return change.append(FACT.name, _stamped(keyed).select("feed_id", *FACT.columns))
+        return insert_rows(change, FACT, _stamped(feed), ARRIVAL_ORDER).drop("received_at")
 
 
 def insert_keyed_importers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def insert_keyed_importers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     was inserted itself.
     """
     keys = ["importer_key", "importer_id"]
-    is_valid = is_complete([field.name for field in IMPORTERS.fields if field.required and field.name in feed.columns])
+    is_valid = is_complete([field.name for field in IMPORTER_FEED.fields if field.required])
     with warehouse.change() as change:
         winners = insertable_in_turn(feed.where(is_valid), warehouse.importers, keys, ARRIVAL_ORDER)
         inserted = change.append(IMPORTERS.name, _stamped(winners).select("feed_id", *IMPORTERS.columns))
@@ -95,7 +95,7 @@ def upsert_latest(warehouse: Warehouse, table: Table, feed: DataFrame) -> DataFr
     latest = checkpoint(last_per_key(keyed, key, ARRIVAL_ORDER))
 
     with warehouse.change() as change:
-        split = warehouse.split_files(table.name, latest.select(*key))
+        split = warehouse.split_by_keys(table.name, latest.select(*key))
         versions = latest.select(*key, "received_at", F.struct(*attributes).alias("sent"))
         differs = F.col("sent").isNotNull() & ~F.struct(*attributes).eqNullSafe(F.col("sent"))
         replacements = {column: f"sent.{column}" for column in attributes} | {"updated_at": "received_at"}
@@ -105,9 +105,7 @@ def upsert_latest(warehouse: Warehouse, table: Table, feed: DataFrame) -> DataFr
             .withColumns({old: F.expr(f"if(differs, {new}, {old})") for old, new in replacements.items()})
             .select(*table.columns, F.when(F.col("differs"), UPDATED).otherwise(UNCHANGED).alias("action"))
         )
-        taken = prefilter(split.touched.select(*key), latest.select(*key)).distinct()
-        last_key = last_surrogate_key(warehouse.read(table.name), table)
-        fresh = with_surrogate_keys(latest.join(taken, key, "left_anti"), table, ARRIVAL_ORDER, last_key)
+        fresh = with_surrogate_keys(change, table, without_stored(latest, split.touched, key), ARRIVAL_ORDER)
         added = _stamped(fresh).select(*table.columns, F.lit(INSERTED).alias("action"))
         written = change.replace(table.name, merged.unionByName(added), keep=split.untouched_files)
     return written.unionByName(split.untouched.withColumn("action", F.lit(UNCHANGED)))
@@ -118,7 +116,11 @@ def upsert_declarations(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return upsert_latest(warehouse, FACT, feed)
 
 
+def valid_registry_messages(feed: DataFrame) -> DataFrame:
+    """The registry messages that have every value the importer dimension requires, its key aside."""
+    return feed.where(is_complete([field.name for field in IMPORTERS.business_fields if field.required]))
+
+
 def upsert_importers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Keep the importer dimension current from the registry messages that have all required values."""
-    required = [field.name for field in IMPORTERS.business_fields if field.required]
-    return upsert_latest(warehouse, IMPORTERS, feed.where(is_complete(required)))
+    """Keep the importer dimension current from the valid registry messages."""
+    return upsert_latest(warehouse, IMPORTERS, valid_registry_messages(feed))

@@ -1,4 +1,4 @@
-"""A copy of the fact laid out for date ranges and drill-downs, which is what indexes do in a database."""
+"""The physical layout of tables: the fact arranged for date ranges and drill-downs, and files of a good size."""
 
 from __future__ import annotations
 
@@ -34,3 +34,16 @@ def read_date_range(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The declarations of a range of calendar days. Only the folders of its years are opened."""
     in_years = F.col("date_year").between(first.year, last.year)
     return warehouse.read(FACT_BY_DATE).where(in_years & between_dates(first, last))
+
+
+def compact_table(warehouse: Warehouse, name: str, small_bytes: int = 32 * 1024 * 1024) -> None:
+    """Merge the small files that frequent loads and streams leave in a table. Larger files are not rewritten.
+
+    Incremental refreshes of a compacted table start from scratch once.
+    """
+    if name == FACT_BY_DATE:
+        raise ValueError(f"{name} is written in files of even size already")
+    with warehouse.change() as change:
+        split = warehouse.split_by_size(name, small_bytes)
+        if len(split.touched.inputFiles()) > 1:
+            change.replace(name, split.touched.hint("rebalance"), keep=split.untouched_files)

@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
 from portledger.functions.dates import wall_clock
-from portledger.ingest.insert import last_surrogate_key, new_rows, with_surrogate_keys
+from portledger.ingest.insert import new_rows, with_surrogate_keys
 from portledger.ingest.records import (
     FILE,
+    IS_FAULTY,
     RECORD,
     compare_headers,
+    log_header_mismatches,
     parse_records,
     read_headers,
     with_foreign_key_faults,
 )
+from portledger.operators.dedupe import first_per_key
 from portledger.operators.joins import lookup, prefilter, union_all
 from portledger.schema import FACT, STAR_TABLES, Table, star_table
 from portledger.session import run_concurrently
 from portledger.sources.drop_folder import read_drop
-from portledger.sources.scratch import checkpoint, materialize
+from portledger.sources.scratch import materialize
 from portledger.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -39,6 +42,7 @@ LOAD_LOG = "load_log"
 LOAD_LOG_SCHEMA = (
     "target_table string, file_name string, status string, rows_read bigint, rows_inserted bigint,"
     " rows_skipped bigint, inserted_value decimal(25,2), extra_columns string, missing_columns string,"
+    " first_fault struct<line_no: bigint, column_name: string, rule: string>,"
     " excused_up_to bigint, loaded_at timestamp_ntz"
 )
 LOADED, REJECTED, EMPTY, UNKNOWN_TABLE = "LOADED", "REJECTED", "EMPTY", "UNKNOWN_TABLE"
@@ -56,11 +60,17 @@ class LoadResult:
     files: DataFrame
     inserted: dict[str, DataFrame]
 
-    def raise_if_rejected(self) -> None:
+    def report(self) -> int:
+        """Log how the headers fitted and why files were refused, and return the number of refused files."""
+        log_header_mismatches(self.files)
         refused = self.files.where(F.col("status").isin(REJECTED, UNKNOWN_TABLE))
-        count, example = refused.agg(F.count("*"), F.min("file_name")).first()
-        if count:
-            raise LoadRejected(f"{count} file(s) were not loaded, first {example}; see the table {LOAD_LOG}")
+        cause = F.when(F.col("status") == REJECTED, F.expr("trim(first_fault.column_name || ' ' || first_fault.rule)"))
+        example = F.min(F.concat_ws(" line ", "file_name", "first_fault.line_no"))
+        # There is at most one cause per declared column and rule.
+        causes = refused.groupBy(cause.otherwise("unknown table")).agg(F.count("*"), example).collect()
+        for why, files, where in sorted(causes):
+            logger.warning("%d file(s) refused (%s), such as %s", files, why, where)
+        return sum(files for _, files, _ in causes)
 
 
 def load_csv(
@@ -82,7 +92,8 @@ def load_csv(
     if dry_run:
         return LoadResult(preview(lines).withColumn("status", F.lit(DRY_RUN)), {})
     result = load_lines(warehouse, lines, tables, truncate=truncate, cascade=cascade, now=now)
-    result.raise_if_rejected()
+    if refused := result.report():
+        raise LoadRejected(f"{refused} file(s) were not loaded; see the table {LOAD_LOG}")
     return result
 
 
@@ -123,10 +134,9 @@ def load_lines(
 class _TableOutcome:
     inserted: DataFrame
     rejected_files: DataFrame
-    excused_up_to: int
 
 
-@dataclass(frozen=True)
+@dataclass
 class Load:
     """One load inside a warehouse change.
 
@@ -146,6 +156,8 @@ class Load:
         return self.change.warehouse
 
     def run(self, lines: DataFrame, tables: list[Table]) -> LoadResult:
+        if FACT in tables and self.excused_up_to is None:
+            self.excused_up_to = self.change.last_key(FACT)
         headers = read_headers(lines)
         results = run_concurrently(self.warehouse.spark, lambda table: self._load(table, lines, headers), tables)
         outcomes = dict(zip(tables, results))
@@ -154,41 +166,35 @@ class Load:
 
     def _load(self, table: Table, lines: DataFrame, headers: DataFrame) -> _TableOutcome:
         stored = self.warehouse.read(table.name)
-        last_key = last_surrogate_key(stored, table)
-        excused_up_to = last_key if self.excused_up_to is None else self.excused_up_to
         if self.truncate:
             stored = stored.limit(0)
 
         records = materialize(parse_records(lines, headers, table, self.now).drop("line_text", "is_well_formed"))
-        faulty = records.where("faults != ''").select("file_name")
+        faulty = records.where(IS_FAULTY).select(*RECORD, "faults")
         if table is FACT:
             stored = _stored_numbers(stored, records)
-            faulty = faulty.union(self._unexcused_orphans(records, stored, excused_up_to))
-        files = headers.where(F.col("target_table") == table.name).select(*FILE)
-        rejected = checkpoint(files.join(faulty.distinct(), "file_name", "left_semi"))
+            faulty = faulty.unionByName(self._unexcused_orphans(records, stored))
+        first_fault = "min(struct(line_no, faults[0].column_name, faults[0].rule)) AS first_fault"
+        rejected = materialize(faulty.groupBy("file_name").agg(F.expr(first_fault)))
 
         accepted = lookup(records, rejected.select("file_name"), "file_name", "left_anti", spread_by=RECORD)
         fresh = new_rows(accepted.drop("faults"), stored, table, RECORD)
-        rows = with_surrogate_keys(fresh, table, RECORD, last_key).select(*RECORD, *table.columns)
-        return _TableOutcome(self._write(table, rows), rejected, excused_up_to)
+        rows = with_surrogate_keys(self.change, table, fresh, RECORD).selectExpr(*RECORD, *table.columns)
+        return _TableOutcome(self._write(table, rows), rejected.withColumn("target_table", F.lit(table.name)))
 
-    def _unexcused_orphans(self, records: DataFrame, stored: DataFrame, excused_up_to: int) -> DataFrame:
-        """The files in which the first record of a new declaration number has an unknown foreign key."""
+    def _unexcused_orphans(self, records: DataFrame, stored: DataFrame) -> DataFrame:
+        """The records with an unknown foreign key that are their file's first for a new declaration number."""
         keys = records.select(*RECORD, "declaration_no", *FACT.foreign_keys, "faults")
-        orphans = (
-            with_foreign_key_faults(keys, FACT, self.warehouse)
-            .groupBy("file_name", "declaration_no")
-            .agg(F.expr("min_by(faults != '', line_no) AS is_faulty"))
-            .where("is_faulty")
-        )
-        limit = F.lit(excused_up_to)
+        firsts = first_per_key(keys, ["file_name", "declaration_no"], ["line_no"])
+        orphans = with_foreign_key_faults(firsts, FACT, self.warehouse, skew_of=records).where(IS_FAULTY)
+        limit = F.lit(self.excused_up_to)
         if self.warehouse.has(LOAD_LOG):
             logged = self.warehouse.read(LOAD_LOG).where(F.col("target_table") == FACT.name)
             first_sight = logged.groupBy("file_name").agg(F.min("excused_up_to").alias("excused_up_to"))
-            orphans = lookup(orphans, first_sight, "file_name", skew_of=records)
+            orphans = lookup(orphans, first_sight, "file_name", spread_by=RECORD, skew_of=records)
             limit = F.least(limit, "excused_up_to")
         is_excused = F.coalesce(F.col("first_id") <= limit, F.lit(False))
-        return orphans.join(stored, "declaration_no", "left").where(~is_excused).select("file_name")
+        return orphans.join(stored, "declaration_no", "left").where(~is_excused).select(*RECORD, "faults")
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
         if not self.truncate:
@@ -217,12 +223,12 @@ class Load:
         status = (
             F.when(~F.col("target_table").isin([table.name for table in outcomes]), UNKNOWN_TABLE)
             .when(F.col("rows_read") == 0, EMPTY)
-            .otherwise(F.coalesce("verdict", F.lit(LOADED)))
+            .when(F.col("first_fault").isNotNull(), REJECTED)
+            .otherwise(LOADED)
         )
-        excused_up_to = outcomes[FACT].excused_up_to if FACT in outcomes else None
         return (
             compare_headers(headers)
-            .join(rejected.withColumn("verdict", F.lit(REJECTED)), FILE, "left")
+            .join(rejected, FILE, "left")
             .join(counts, FILE, "left")
             .withColumns({"status": status, "rows_inserted": zero_if_null("inserted")})
             .select(
@@ -234,7 +240,8 @@ class Load:
                 zero_if_null("value").cast("decimal(25,2)").alias("inserted_value"),
                 "extra_columns",
                 "missing_columns",
-                F.lit(excused_up_to).cast("bigint").alias("excused_up_to"),
+                "first_fault",
+                F.lit(self.excused_up_to).cast("bigint").alias("excused_up_to"),
                 wall_clock(self.now).alias("loaded_at"),
             )
         )
@@ -248,4 +255,4 @@ def _stored_numbers(fact: DataFrame, records: DataFrame) -> DataFrame:
     sent = records.select("declaration_no")
     matching = prefilter(fact.select("declaration_no", "declaration_id"), sent)
     numbers = matching.groupBy("declaration_no").agg(F.min("declaration_id").alias("first_id"))
-    return checkpoint(numbers.join(sent.distinct(), "declaration_no", "left_semi"))
+    return materialize(numbers.join(sent.distinct(), "declaration_no", "left_semi"))

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.ingest.insert import INSERTED, SKIPPED, last_surrogate_key, new_rows, with_surrogate_keys
-from portledger.ingest.records import RECORD, parse_records, read_headers, with_foreign_key_faults
+from portledger.ingest.insert import INSERTED, SKIPPED, insert_rows
+from portledger.ingest.records import IS_FAULTY, IS_SOUND, RECORD, parse_records, read_headers, with_foreign_key_faults
 from portledger.schema import FACT
 from portledger.sources.scratch import materialize
 from portledger.sources.warehouse import Warehouse
@@ -20,24 +20,17 @@ QUARANTINED = "QUARANTINED"
 def load_with_quarantine(warehouse: Warehouse, lines: DataFrame, now: datetime | None = None) -> DataFrame:
     """Judge declaration records one by one, and return each one's `outcome` and `fault_count`.
 
-    A faulty record goes to the quarantine table with its raw line and its reasons, and blocks neither its
+    A faulty record goes to the quarantine table with its raw line and its faults, and blocks neither its
     file nor a later record with its number. Loading the same files again changes neither table.
     """
     lines = lines.where(F.col("target_table") == FACT.name)
-    parsed = parse_records(lines, read_headers(lines), FACT, now or datetime.now())
-    is_faulty = F.col("faults") != ""
-    records = materialize(
-        with_foreign_key_faults(parsed, FACT, warehouse).withColumn("line_text", F.when(is_faulty, F.col("line_text")))
-    )
+    parsed = parse_records(lines, read_headers(lines), FACT, now or datetime.now()).drop("is_well_formed")
+    checked = with_foreign_key_faults(parsed, FACT, warehouse)
+    records = materialize(checked.withColumn("line_text", F.expr(f"if({IS_FAULTY}, line_text, NULL)")))
 
     with warehouse.change() as change:
-        stored = warehouse.fact
-        sound = records.where(~is_faulty).drop("line_text", "is_well_formed", "faults")
-        fresh = new_rows(sound, stored, FACT, RECORD)
-        keyed = with_surrogate_keys(fresh, FACT, RECORD, last_surrogate_key(stored, FACT))
-        inserted = change.append(FACT.name, keyed.select(*RECORD, *FACT.columns))
-
-        set_aside = records.where(is_faulty).select(*RECORD, "line_text", F.split("faults", ";").alias("reasons"))
+        inserted = insert_rows(change, FACT, records.where(IS_SOUND).drop("line_text", "faults"), RECORD)
+        set_aside = records.where(IS_FAULTY).select(*RECORD, "line_text", "faults")
         if warehouse.has(QUARANTINE):
             set_aside = set_aside.join(warehouse.read(QUARANTINE), [*RECORD, "line_text"], "left_anti")
         change.append(QUARANTINE, set_aside)
@@ -45,6 +38,6 @@ def load_with_quarantine(warehouse: Warehouse, lines: DataFrame, now: datetime |
     return records.join(inserted.select(*RECORD, F.lit(INSERTED).alias("outcome")), RECORD, "left").select(
         *RECORD,
         "declaration_no",
-        F.coalesce("outcome", F.when(is_faulty, QUARANTINED).otherwise(SKIPPED)).alias("outcome"),
-        F.regexp_count("faults", F.lit(":")).cast("bigint").alias("fault_count"),
+        F.coalesce("outcome", F.when(F.expr(IS_FAULTY), QUARANTINED).otherwise(SKIPPED)).alias("outcome"),
+        F.array_size("faults").cast("bigint").alias("fault_count"),
     )

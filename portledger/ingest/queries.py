@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.ingest import insert, layout, loader, quarantine, records, seeds, setup
-from portledger.schema import COMMODITIES, FACT, IMPORTERS, ROUTES, Table
+from portledger.schema import COMMODITIES, EXPORTERS, FACT, IMPORTERS, ROUTES, Table
 from portledger.sources.scratch import scratch_folder
 from portledger.sources.star import Snapshot
 from portledger.sources.warehouse import Warehouse
@@ -25,6 +25,7 @@ def _load(spark: SparkSession, data_dir: str, table: Table, truncate: bool = Fal
     snapshot = Snapshot(spark, data_dir)
     warehouse = Warehouse.from_snapshot(snapshot)
     result = loader.load_table(warehouse, snapshot.csv_lines, table, truncate=truncate, now=REHEARSAL_TIME)
+    result.report()
     return result.inserted[table.name]
 
 
@@ -51,7 +52,7 @@ def csv_conform_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed declaration records in the fact's columns, types and defaults, sound or not."""
     lines = Snapshot(spark, data_dir).csv_lines.where(F.col("target_table") == FACT.name)
     headers = records.read_headers(lines)
-    records.log_header_mismatches(headers)
+    records.log_header_mismatches(records.compare_headers(headers))
     parsed = records.parse_records(lines, headers, FACT, REHEARSAL_TIME)
     return parsed.where("is_well_formed").drop("line_text", "is_well_formed", "faults")
 
@@ -77,6 +78,11 @@ def load_importers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, IMPORTERS)
 
 
+def load_exporters_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exporters that the dropped files add to their dimension."""
+    return _load(spark, data_dir, EXPORTERS)
+
+
 def load_commodities_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff codes that the dropped files add to their dimension."""
     return _load(spark, data_dir, COMMODITIES)
@@ -91,6 +97,7 @@ def load_all_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole drop folder and account for every file."""
     snapshot = Snapshot(spark, data_dir)
     result = loader.load_lines(Warehouse.from_snapshot(snapshot), snapshot.csv_lines, now=REHEARSAL_TIME)
+    result.report()
     return result.files.select(*records.FILE, "status", "rows_read", "rows_inserted", "rows_skipped")
 
 

@@ -24,8 +24,8 @@ logger = logging.getLogger(__name__)
 FILE = ["target_table", "file_name"]
 # Records are identified by these two columns, and loaded in their order.
 RECORD = ["file_name", "line_no"]
-
-_MALFORMED = ":malformed"
+# A checked record has the array `faults`, with the `column_name` and `rule` of everything it breaks.
+IS_FAULTY, IS_SOUND = "array_size(faults) > 0", "array_size(faults) = 0"
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -65,11 +65,11 @@ def compare_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def log_header_mismatches(headers: DataFrame, layouts: int = 20) -> None:
-    """Log the extra and missing columns of the most common layouts; `compare_headers` has every file."""
+def log_header_mismatches(compared: DataFrame, layouts: int = 20) -> None:
+    """Log the extra and missing columns of the most common layouts among compared headers."""
     if not logger.isEnabledFor(logging.INFO):
         return
-    counted = compare_headers(headers).groupBy("target_table", "extra_columns", "missing_columns").count()
+    counted = compared.groupBy("target_table", "extra_columns", "missing_columns").count().dropna()
     for table, extra, missing, files in counted.orderBy(F.desc("count")).take(layouts):
         logger.info("%d file(s) for %s: ignoring [%s], filling in [%s]", files, table, extra, missing)
 
@@ -104,46 +104,58 @@ def parse_records(lines: DataFrame, headers: DataFrame, table: Table, now: datet
     """The records of the files meant for `table`, in its columns and types, with their `faults`.
 
     Columns are matched by exact name. One that a file lacks takes its default, whereas an empty cell
-    stays null. A malformed record is kept, with that as its only fault.
+    stays null. A record that is not `is_well_formed` is kept, with that as its only fault.
     """
     fields, is_target = table.input_fields, F.col("target_table") == table.name
-    places = ", ".join(f"cast(array_position(names, '{field.name}') AS int) - 1" for field in fields)
+    declared = ", ".join(f"'{field.name}'" for field in fields)
     layouts = headers.where(is_target).selectExpr(
-        *FILE, "header_line", "array_size(names) AS width", f"array({places}) AS places"
+        *FILE,
+        "header_line",
+        "array_size(names) AS width",
+        f"transform(array({declared}), name -> int(array_position(names, name)) - 1) AS places",
+    )
+    defaults = ", ".join(csv.default_text(field, now) for field in fields)
+    text = f"if(place < 0, array({defaults})[index], {csv.cell_text('get(cells, place)')})"
+    texts = f"if(is_well_formed, transform(places, (place, index) -> {text}), NULL)"
+    # No filter can be pushed through `explode`, where it would split the line again for every cell it names.
+    records = _split_records(lines.where(is_target), layouts).selectExpr(
+        *RECORD, "line_text", f"explode(array({texts})) AS texts"
     )
-    texts = [
-        f"""CASE WHEN NOT is_well_formed THEN NULL
-                 WHEN places[{index}] < 0 THEN {csv.default_text(field, now)}
-                 ELSE {csv.cell_text(f"get(cells, places[{index}])")} END AS {field.name}"""
-        for index, field in enumerate(fields)
-    ]
-    cells = _split_records(lines.where(is_target), layouts)
-    checked = convert_and_check(cells.selectExpr(*RECORD, "line_text", "is_well_formed", *texts), table)
-    return checked.withColumn("faults", F.expr(f"if(is_well_formed, faults, '{_MALFORMED}')"))
-
-
-def convert_and_check(texts: DataFrame, table: Table) -> DataFrame:
-    """Convert text columns to the table's types, and add `faults`: `column:rule` items joined by `;`."""
+    return convert_and_check(records.selectExpr("*", "texts IS NOT NULL AS is_well_formed"), table)
+
+
+def convert_and_check(records: DataFrame, table: Table) -> DataFrame:
+    """Replace `texts`, one cell per input field or null for a malformed record, by typed columns and `faults`.
+
+    All cells of one type go through one `transform`. A conversion per column would make Spark generate a single
+    method too large for the JVM to compile, which then runs several times slower.
+    """
     fields = table.input_fields
-    others = [column for column in texts.columns if column not in table.columns]
-    rules = ", ".join(csv.broken_rule(field.name, f"typed_{field.name}", field) for field in fields)
-    return texts.selectExpr(
-        "*", *(f"{csv.convert(field.name, field)} AS typed_{field.name}" for field in fields)
-    ).selectExpr(
-        *others,
-        *(f"typed_{field.name} AS {field.name}" for field in fields),
-        f"concat_ws(';', {rules}) AS faults",
+    texts = {field: f"texts[{index}]" for index, field in enumerate(fields)}
+    values = {field: csv.pad(texts[field], field) for field in fields}
+    conversions = []
+    for number, kind in enumerate(sorted({field.type for field in fields} - {"string"})):
+        of_kind = [field for field in fields if field.type == kind]
+        cells = ", ".join(texts[field] for field in of_kind)
+        conversions.append(f"transform(array({cells}), text -> {csv.convert('text', kind)}) AS typed_{number}")
+        values |= {field: f"typed_{number}[{index}]" for index, field in enumerate(of_kind)}
+
+    broken = ", ".join(csv.broken_rule(texts[field], values[field], field) for field in fields)
+    return records.selectExpr("*", *conversions).selectExpr(
+        *records.drop("texts").columns,
+        *(f"{values[field]} AS {field.name}" for field in fields),
+        f"if(texts IS NULL, array({csv.fault('', 'malformed')}), array_compact(array({broken}))) AS faults",
     )
 
 
-def with_foreign_key_faults(records: DataFrame, table: Table, star: Star) -> DataFrame:
+def with_foreign_key_faults(records: DataFrame, table: Table, star: Star, skew_of: DataFrame | None = None) -> DataFrame:
     """Add to `faults` every readable foreign key that its dimension does not know."""
     if not table.foreign_keys:
         return records
-    unknown = ", ".join(f"if({is_unknown(key)}, '{key}:foreign_key', NULL)" for key in table.foreign_keys)
-    faults = F.expr(f"concat_ws(';', nullif(faults, ''), {unknown})")
-    checked = with_parents(records, table.foreign_keys, star, spread_by=RECORD)
-    return checked.withColumn("faults", faults).select(*records.columns)
+    unknown = ", ".join(f"if({is_unknown(key)}, {csv.fault(key, 'foreign_key')}, NULL)" for key in table.foreign_keys)
+    faults = F.expr(f"concat(faults, array_compact(array({unknown})))")
+    checked = with_parents(records, table.foreign_keys, star, spread_by=RECORD, skew_of=skew_of)
+    return checked.withColumn("faults", faults).selectExpr(*records.columns)
 
 
 def list_faults(lines: DataFrame, star: Star) -> DataFrame:
@@ -152,10 +164,8 @@ def list_faults(lines: DataFrame, star: Star) -> DataFrame:
 
     def faults_of(table: Table) -> DataFrame:
         records = parse_records(lines, headers, table, now).select(*RECORD, *table.foreign_keys, "faults")
-        return with_foreign_key_faults(records, table, star).selectExpr(
-            f"'{table.name}' AS target_table", *RECORD, "explode(array_remove(split(faults, ';'), '')) AS fault"
-        )
+        checked = with_foreign_key_faults(records, table, star)
+        return checked.selectExpr(f"'{table.name}' AS target_table", *RECORD, "inline_outer(faults)")
 
-    return union_all(map(faults_of, STAR_TABLES.values())).selectExpr(
-        *FILE, "line_no", "split_part(fault, ':', 1) AS column_name", "split_part(fault, ':', 2) AS rule"
-    )
+    # With a plain `inline`, Spark would add a filter on `faults` and so work every one of them out twice.
+    return union_all(map(faults_of, STAR_TABLES.values())).where("rule IS NOT NULL")

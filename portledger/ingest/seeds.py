@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from portledger.functions.csv import default_text
 from portledger.functions.dates import calendar_attributes
-from portledger.ingest.insert import last_surrogate_key, new_rows, with_surrogate_keys
+from portledger.ingest.insert import insert_rows
 from portledger.ingest.loader import LoadRejected
-from portledger.ingest.records import convert_and_check, with_foreign_key_faults
+from portledger.ingest.records import IS_FAULTY, convert_and_check, with_foreign_key_faults
 from portledger.schema import DATES, Table
 from portledger.sources.warehouse import Warehouse
 
@@ -52,14 +52,11 @@ def seed_rows(
         return pa.array([None if row.get(column) is None else str(row[column]) for row in rows], pa.string())
 
     given = pa.table({"line_no": pa.array(range(len(rows)), pa.int64())} | {name: as_text(name) for name in named})
-    defaults = [f"{default_text(f, now)} AS {f.name}" for f in table.input_fields if f.name not in named]
-    texts = warehouse.spark.createDataFrame(given).selectExpr("*", "'seed' AS file_name", *defaults)
+    cells = ", ".join(field.name if field.name in named else default_text(field, now) for field in table.input_fields)
+    texts = warehouse.spark.createDataFrame(given).selectExpr("'' AS file_name", "line_no", f"array({cells}) AS texts")
     records = with_foreign_key_faults(convert_and_check(texts, table), table, warehouse)
-    if faulty := records.where("faults != ''").select("line_no", "faults").first():
-        raise LoadRejected(f"row {faulty.line_no} for {table.name} breaks {faulty.faults}")
+    if fault := records.where(IS_FAULTY).selectExpr("line_no", "inline(faults)").first():
+        raise LoadRejected(f"row {fault.line_no} for {table.name} breaks {fault.column_name}:{fault.rule}")
 
     with warehouse.change() as change:
-        stored = warehouse.read(table.name)
-        fresh = new_rows(records, stored, table, ["line_no"])
-        keyed = with_surrogate_keys(fresh, table, ["line_no"], last_surrogate_key(stored, table))
-        return change.append(table.name, keyed.select(*table.columns))
+        return insert_rows(change, table, records.drop("faults"), ["line_no"]).drop("line_no")

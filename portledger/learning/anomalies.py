@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
+from portledger.operators.aggregates import summarize
 from portledger.operators.joins import lookup, star_join, with_known_size
 from portledger.operators.numbering import number_rows
 from portledger.sources.star import Star
@@ -26,7 +27,9 @@ _PRIOR_DECLARATIONS = 4
 def score_anomalies(star: Star) -> DataFrame:
     """Every declaration of a known importer with its surprises, their sum, its rank and its main reason."""
     declarations = star.fact.where("importer_key IS NOT NULL").selectExpr(
-        *("declaration_id", "importer_key", *_CHOICES.values()),
+        "declaration_id",
+        "importer_key",
+        *_CHOICES.values(),
         "ln(declared_value) AS log_value",
         "ln(weight_kg) AS log_weight",
         "ln(declared_value) - ln(weight_kg) AS log_price",
@@ -34,7 +37,7 @@ def score_anomalies(star: Star) -> DataFrame:
     habits = declarations.groupBy("importer_key").agg(*_moments("log_value"), *_moments("log_weight"))
     compared = declarations
     for name, key in _CHOICES.items():
-        uses = declarations.dropna(subset=key).groupBy("importer_key", key).agg(F.count("*").alias(f"{name}_uses"))
+        uses = with_known_size(summarize(declarations, ["importer_key", key], **{f"{name}_uses": F.count("*")}))
         usual = F.expr(f"sum({name}_uses * ln({name}_uses)) / sum({name}_uses) AS {name}_usual")
         habits = habits.join(uses.groupBy("importer_key").agg(usual), "importer_key", "left")
         compared = lookup(compared, uses, ["importer_key", key], spread_by=["declaration_id"], skew_of=declarations)
@@ -56,8 +59,13 @@ def score_anomalies(star: Star) -> DataFrame:
     surprises["amount"] = F.greatest(*map(_tail_surprise, _PRIOR_VARIANCE))
     # Rounding keeps the order in which sums were added up from deciding between equal scores.
     parts = described.select(
-        *("declaration_id", "importer_key", "importer_id", "exporter_id", "hs_code"),
-        *("origin_country_code", "transport_mode"),
+        "declaration_id",
+        "importer_key",
+        "importer_id",
+        "exporter_id",
+        "hs_code",
+        "origin_country_code",
+        "transport_mode",
         *(F.round(surprise, 6).alias(f"{name}_surprise") for name, surprise in surprises.items()),
     )
     columns = {name.upper(): F.col(f"{name}_surprise") for name in surprises}

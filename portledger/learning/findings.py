@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.declarations import has_finding, is_priced, unit_value, was_inspected
 from portledger.operators.joins import star_join, with_known_size
 from portledger.plans.staging import staged
-from portledger.sources.scratch import materialize
+from portledger.sources.scratch import checkpoint, materialize
 from portledger.sources.star import Star
 
 _RECORD_KEYS = ("importer_key", "exporter_key", "commodity_key")
@@ -25,7 +25,8 @@ _RECORD_KEYS = ("importer_key", "exporter_key", "commodity_key")
 _PRIOR_INSPECTIONS = 10
 # The log of the usual price over the declared one enters as a broken line with these corners.
 _DISCOUNT_KNOTS = (0.0, 0.25, 0.5, 0.75, 1.25)
-_PENALTY = 0.01
+# The ridge penalty on the summed, not the mean, log-likelihood, so that it fades as inspections add up.
+_PENALTY = 20
 _PROBABILITY_BINS = 10_000
 
 
@@ -47,10 +48,10 @@ def predict_findings(star: Star, cutoff: date) -> DataFrame:
         for key in _RECORD_KEYS
     ]
     records = [with_known_size(record) for record in records]
-    training = star_join(past, optional=records).select(
-        "label", array_to_vector(F.array(*_features(base_rate, is_training=True))).alias("features")
-    )
-    model = LogisticRegression(regParam=_PENALTY, maxIter=50, tol=1e-4).fit(training)
+    features = array_to_vector(F.array(*_features(base_rate, is_training=True)))
+    training = checkpoint(star_join(past, optional=records).select("label", features.alias("features")))
+    # With this few features, Newton steps reach the optimum in a handful of passes over the data.
+    model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY / inspections, tol=1e-3).fit(training)
 
     weighted = (feature * float(weight) for feature, weight in zip(_features(base_rate), model.coefficients))
     probability = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
@@ -67,8 +68,13 @@ def _describe(star: Star) -> DataFrame:
     commodities = star.commodities.select("commodity_key", "duty_rate", "is_restricted", "is_prohibited")
     days = star.dates.select("date_key", "full_date")
     return star_join(priced, days, optional=[commodities, with_known_size(prices)]).select(
-        *("declaration_id", "full_date", *_RECORD_KEYS),
-        *("risk_score", "is_flagged", "is_restricted", "is_prohibited"),
+        "declaration_id",
+        "full_date",
+        *_RECORD_KEYS,
+        "risk_score",
+        "is_flagged",
+        "is_restricted",
+        "is_prohibited",
         F.expr("try_divide(price_total - log_price, prices - 1) - log_price AS discount"),
         F.expr("try_divide(double(duty_amount) * 100, double(declared_value) * duty_rate) AS duty_paid_share"),
         F.when(was_inspected(), has_finding().cast("int")).alias("label"),
@@ -86,7 +92,7 @@ def _features(base_rate: float, is_training: bool = False) -> list[Column]:
     discounts = [
         f"least(greatest(discount, {low}D), {high}D)" for low, high in zip(_DISCOUNT_KNOTS, _DISCOUNT_KNOTS[1:])
     ]
-    terms = ["risk_score", "is_flagged", "is_restricted", "is_prohibited", "duty_paid_share < 0.9"]
+    terms = ["risk_score / 25", "is_flagged", "is_restricted", "is_prohibited", "duty_paid_share < 0.9"]
     return [F.expr(f"coalesce(double({term}), 0)") for term in (*terms, *discounts, *record_odds)]
 
 

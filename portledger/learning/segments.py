@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import mean
+from portledger.operators.aggregates import Distinct, summarize
 from portledger.plans.staging import staged
 from portledger.sources.scratch import checkpoint
 from portledger.sources.star import Star
@@ -15,14 +16,17 @@ from portledger.sources.star import Star
 
 def importer_features(star: Star) -> DataFrame:
     """Volume, value, risk and range of goods of every known importer with trade. Long tails are logged."""
-    profiles = staged(star).groupBy("importer_key").agg(
-        F.log1p(F.count("*")).alias("log_declarations"),
-        F.log1p(mean("declared_value")).alias("log_mean_value"),
-        mean("risk_score").alias("avg_risk_score"),
-        (F.count_if("is_flagged") / F.count("*")).alias("flagged_share"),
-        F.log1p(F.count_distinct("commodity_key")).alias("log_commodities"),
+    profiles = summarize(
+        staged(star),
+        ["importer_key"],
+        log_declarations=F.log1p(F.count("*")),
+        log_mean_value=F.log1p(mean("declared_value")),
+        avg_risk_score=mean("risk_score"),
+        flagged_share=F.count_if("is_flagged") / F.count("*"),
+        commodities=Distinct("commodity_key"),
     )
-    return star.importers.select("importer_key").join(profiles, "importer_key")
+    known = star.importers.select("importer_key").join(profiles, "importer_key")
+    return known.withColumn("log_commodities", F.log1p("commodities")).drop("commodities")
 
 
 def segment_importers(star: Star, segments: int = 6, seed: int = 0) -> DataFrame:

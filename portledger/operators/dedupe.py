@@ -1,32 +1,31 @@
-"""One row per key, and rows whose key is not stored yet.
+"""The first rows of every key, and rows whose key is not stored yet.
 
-Each task reduces its own rows before the shuffle, so a key with very many copies costs one row per task.
+A filter on a rank is applied by Spark in every task before the shuffle (a partial `WindowGroupLimit` in the
+plan). A key with very many rows therefore sends only a few from each task, and no task sorts all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import prefilter
 
 
-def _pick(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[[Column, Column], Column]
-) -> DataFrame:
-    others = [column for column in rows.columns if column not in key]
-    picked = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order)).alias("_picked"))
-    return picked.select(*key, "_picked.*").select(*rows.columns)
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: int, name: str) -> DataFrame:
+    """The first `count` rows of every key, with their place, from 1, in the column `name`."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(name, place).where(f"{name} <= {count:d}")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return _pick(rows, key, order, F.min_by)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return _pick(rows, key, order, F.max_by)
+    return first_per_key(rows, key, [F.desc(column) for column in order])
 
 
 def is_complete(columns: Sequence[str]) -> Column:
@@ -34,8 +33,17 @@ def is_complete(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def without_stored(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], keys_of: DataFrame | None = None
+) -> DataFrame:
+    """Those of `rows`, one per key, whose key is not stored. `keys_of` may offer their keys more cheaply."""
+    taken = prefilter(stored.select(*key), (rows if keys_of is None else keys_of).select(*key)).distinct()
+    # Spark would move an anti-join ahead of a deduplication, and so shuffle every copy of a key to one task.
+    marked = rows.join(taken.withColumn("_taken", F.lit(True)), list(key), "left")
+    return marked.where("_taken IS NULL").selectExpr(*rows.columns)
+
+
 def first_arrivals(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The earliest incoming row of every key that is not stored. Keys with a null are left out."""
     keyed = incoming.where(is_complete(key))
-    taken = prefilter(stored.select(*key), keyed.select(*key)).distinct()
-    return first_per_key(keyed, key, order).join(taken, list(key), "left_anti").select(*incoming.columns)
+    return without_stored(first_per_key(keyed, key, order), stored, key, keys_of=keyed)

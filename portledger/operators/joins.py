@@ -8,21 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.sources.scratch import checkpoint, materialize
+from portledger.operators.skew import hot_keys, with_pieces
+from portledger.session import BROADCAST_BYTES
+from portledger.sources.scratch import materialize
 
-# Session settings, with their defaults: the largest table to broadcast, by Spark's estimate of its
-# stored size, and the most rows of one key that a task should receive.
-BROADCAST_BYTES = ("spark.portledger.broadcastBytes", 16 * 1024 * 1024)
-HOT_KEY_ROWS = ("spark.portledger.hotKeyRows", 20_000)
-
-# A key just large enough to be hot is expected this often in the sample that looks for it.
-_SIGHTINGS = 50
-_MAX_HOT_KEYS = 100_000
-
-
-def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(rows.sparkSession.conf.get(name, str(default)))
+# The 64-bit words of the Bloom filter in `prefilter`.
+_FILTER_WORDS = 2**21
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,7 +22,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= _setting(table, BROADCAST_BYTES)
+    return estimated_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
@@ -43,29 +34,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys, null included, with too many rows for one task, and the number of `pieces` each needs.
-
-    The list has a fixed greatest length, so it may be broadcast. It is estimated from a sample and only
-    steers where rows go: a missed key costs time, never rows. It is frozen so that all its users agree.
-    """
-    piece_rows = _setting(rows, HOT_KEY_ROWS)
-    fraction = min(1.0, _SIGHTINGS / piece_rows)
-    most_pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(*on).sample(fraction, seed=0).groupBy(*on).count()
-    pieces = F.ceil(F.col("count") / (fraction * piece_rows))
-    largest = counts.where(pieces > 1).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return checkpoint(largest.select(*on, F.least(pieces, F.lit(most_pieces)).cast("int").alias("pieces")))
-
-
-def with_pieces(rows: DataFrame, hot: DataFrame, on: Sequence[str], name: str = "pieces") -> DataFrame:
-    """Add the number of pieces into which each row's key is cut: 1 unless `hot` lists it."""
-    listed = hot.toDF(*(f"_hot_{column}" for column in on), name)
-    same_key = [F.col(column).eqNullSafe(F.col(f"_hot_{column}")) for column in on]
-    joined = rows.join(F.broadcast(listed), same_key, "left")
-    return joined.select(*rows.columns, F.coalesce(name, F.lit(1)).alias(name))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -85,9 +53,9 @@ def lookup(
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    # A stream cannot be sampled ahead, but a micro-batch is bounded anyway.
+    # A stream cannot be sampled ahead; streams look up the dimensions that grow in their sinks instead.
     hot = None if rows.isStreaming else hot_keys(rows if skew_of is None else skew_of, on)
-    if hot is None or hot.isEmpty():
+    if hot is None:
         return rows.join(table, on, how)
     salt = F.pmod(F.hash(*(spread_by or rows.columns)), F.col("_pieces"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
@@ -104,18 +72,32 @@ def star_join(
 ) -> DataFrame:
     """Describe `rows`, whose first column identifies them, by dimensions keyed on their first column.
 
-    Rows that a `required` dimension does not know are dropped; `optional` ones give nulls.
+    Rows that a `required` dimension does not know are dropped; `optional` ones give nulls. The dimensions'
+    columns are added after those of `rows`.
     """
     options = {"spread_by": rows.columns[:1], "skew_of": rows if skew_of is None else skew_of}
+    described, columns = rows, rows.columns
     for dimensions, how in ((required, "inner"), (optional, "left")):
         for dimension in dimensions:
-            rows = lookup(rows, dimension, dimension.columns[0], how, **options)
-    return rows
+            key, *attributes = dimension.columns
+            described = lookup(described, dimension, key, how, **options)
+            columns = columns + attributes
+    return described.selectExpr(*columns)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that match none of `keys` if that needs no shuffle; otherwise keep them all.
+    """Drop, without a shuffle, most of the rows that match none of `keys`. Rows that match always stay.
 
-    This lets a small batch be checked against a huge table by scanning the table, not shuffling it.
+    This lets a batch be checked against a huge table by scanning the table, not shuffling it. The keys are
+    hashed into a Bloom filter of fixed size, which may therefore be broadcast. It lets one row in a hundred
+    through at ten million keys, and ever more beyond that.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    if estimated_bytes(rows) <= estimated_bytes(keys):
+        return rows
+    types = dict(rows.dtypes)
+    code = "xxhash64(" + ", ".join(f"try_cast({column} AS {types[column]})" for column in keys.columns) + ")"
+    three_bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (32, 40, 48))
+    hashed = [f"{code} & {_FILTER_WORDS - 1} AS _word", f"{three_bits} AS _bits"]
+    bloom = keys.selectExpr(*hashed).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
+    probed = rows.selectExpr("*", *hashed).join(F.broadcast(bloom), "_word")
+    return probed.where("(_bits & _set_bits) = _bits").selectExpr(*rows.columns)

@@ -34,6 +34,17 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after
     return placed.withColumn(name, F.expr(f"_slot + array({by_task})[_task]")).drop("_task", "_slot")
 
 
+def with_neighbour(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, offset: int) -> DataFrame:
+    """Add the struct `name`: the row of the same key that lies `offset` places later in `order`, or null.
+
+    This is `lag` or `lead` for keys of any size. The sort cuts a large key over many tasks, and rows then
+    find their neighbours by number.
+    """
+    numbered = number_rows(rows, [*key, *order], "_place")
+    neighbours = numbered.select(*key, (F.col("_place") - offset).alias("_place"), F.struct(*rows.columns).alias(name))
+    return numbered.join(neighbours, [*key, "_place"], "left").select(*rows.columns, name)
+
+
 def number_scanned_rows(scan: DataFrame, name: str, within: Column) -> DataFrame:
     """Number the rows of a file scan from 1 in stored order, files taken by name.
 

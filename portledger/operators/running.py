@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
-from portledger.operators.joins import hot_keys, with_pieces
+from portledger.operators.skew import hot_keys, with_pieces
 
 
 def running_totals(

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import zero_if_null
-from portledger.functions.declarations import sector
-from portledger.functions.measures import measures
+from portledger.functions.arithmetic import mean, zero_if_null
+from portledger.functions.declarations import flagged_percentage, level_count, sector, unit_value
+from portledger.operators.aggregates import Distinct, summarize
 from portledger.operators.joins import lookup, star_join
 from portledger.plans.staging import staged
 from portledger.sources.star import Star
@@ -19,12 +19,25 @@ from portledger.sources.star import Star
 
 def daily_trade(star: Star) -> DataFrame:
     """Volume, value, trader diversity and risk for every calendar day with trade."""
-    per_day = staged(star).groupBy("date_key").agg(
-        *measures("total_declarations", "distinct_importers", "distinct_exporters", "distinct_commodities"),
-        *measures("total_declared_value", "total_statistical_value", "total_weight_kg"),
-        *measures("total_duty_amount", "total_tax_amount", "avg_declared_value"),
-        *measures("avg_risk_score", "max_risk_score", "flagged_count"),
-        *measures("high_risk_count", "critical_risk_count", "flagged_pct"),
+    per_day = summarize(
+        staged(star),
+        ["date_key"],
+        total_declarations=F.count("*"),
+        distinct_importers=Distinct("importer_key"),
+        distinct_exporters=Distinct("exporter_key"),
+        distinct_commodities=Distinct("commodity_key"),
+        total_declared_value=F.sum("declared_value"),
+        total_statistical_value=F.sum("statistical_value"),
+        total_weight_kg=F.sum("weight_kg"),
+        total_duty_amount=F.sum("duty_amount"),
+        total_tax_amount=F.sum("tax_amount"),
+        avg_declared_value=mean("declared_value"),
+        avg_risk_score=mean("risk_score"),
+        max_risk_score=F.max("risk_score"),
+        flagged_count=F.count_if("is_flagged"),
+        high_risk_count=level_count("HIGH"),
+        critical_risk_count=level_count("CRITICAL"),
+        flagged_pct=flagged_percentage(2),
     )
     days = star.dates.select(
         "date_key", "full_date", "year", "quarter", "month", "month_name", "day_of_week", "day_name", "is_weekend"
@@ -34,41 +47,56 @@ def daily_trade(star: Star) -> DataFrame:
 
 def risk_summary(star: Star) -> DataFrame:
     """Score distribution, level counts, flags and diversity for every importer and month with trade."""
-    period, grain = ["year", "quarter", "month", "month_name"], ["importer_key", "year", "month"]
-    by_month = star_join(staged(star), star.dates.select("date_key", "year", "month")).groupBy(grain)
-    # The exact median keeps one counter per distinct score, and a cleaned score has at most 10,001 values.
-    risk = by_month.agg(
-        *measures("total_declarations", "total_declared_value", "total_duty_amount", "avg_declared_value"),
-        *measures("avg_risk_score", "max_risk_score", "min_risk_score"),
-        F.median(F.col("risk_score").cast("double")).alias("median_risk_score"),
-        F.stddev_samp("risk_score").alias("stddev_risk_score"),
-        *measures("low_risk_count", "medium_risk_count", "high_risk_count", "critical_risk_count"),
-        *measures("flagged_count", "flagged_pct"),
-    )
-    # Counted apart, so that the rows Spark makes for each distinct count carry none of the state above.
-    diversity = by_month.agg(*measures("distinct_commodities", "distinct_routes", "distinct_exporters"))
-    figures = risk.join(diversity, grain, "left")
-
-    months = star.dates.groupBy("year", "month").agg(
-        F.min("quarter").alias("quarter"), F.min("month_name").alias("month_name")
+    grain = ["importer_key", "year", "month"]
+    figures = summarize(
+        star_join(staged(star), star.dates.select("date_key", "year", "month")),
+        grain,
+        total_declarations=F.count("*"),
+        total_declared_value=F.sum("declared_value"),
+        total_duty_amount=F.sum("duty_amount"),
+        avg_declared_value=mean("declared_value"),
+        avg_risk_score=mean("risk_score"),
+        max_risk_score=F.max("risk_score"),
+        min_risk_score=F.min("risk_score"),
+        # The exact median keeps one counter per distinct score, and a cleaned score has at most 10,001 values.
+        median_risk_score=F.median(F.col("risk_score").cast("double")),
+        stddev_risk_score=F.stddev_samp("risk_score"),
+        low_risk_count=level_count("LOW"),
+        medium_risk_count=level_count("MEDIUM"),
+        high_risk_count=level_count("HIGH"),
+        critical_risk_count=level_count("CRITICAL"),
+        flagged_count=F.count_if("is_flagged"),
+        flagged_pct=flagged_percentage(2),
+        distinct_commodities=Distinct("commodity_key"),
+        distinct_routes=Distinct("route_key"),
+        distinct_exporters=Distinct("exporter_key"),
     )
+    months = summarize(star.dates, ["year", "month"], quarter=F.min("quarter"), month_name=F.min("month_name"))
     importers = star.importers.selectExpr(
         "importer_key", "importer_id", "importer_name", "country_code AS importer_country"
     )
     return (
         lookup(figures, months, ["year", "month"])
         .join(importers, "importer_key")
-        .select(*period, *importers.columns, *figures.columns[len(grain) :])
+        .select("year", "quarter", "month", "month_name", *importers.columns, *figures.drop(*grain).columns)
     )
 
 
 def enriched_commodities(star: Star) -> DataFrame:
     """Every commodity with its sector and usage. An untraded one has zeros, and no unit value or dates."""
-    usage = staged(star).groupBy("commodity_key").agg(
-        *measures("total_declarations", "distinct_importers", "distinct_exporters"),
-        *measures("total_declared_value", "total_weight_kg", "avg_unit_value", "avg_risk_score", "flagged_count"),
-        F.min("date_key").alias("first_seen_date_key"),
-        F.max("date_key").alias("last_seen_date_key"),
+    usage = summarize(
+        staged(star),
+        ["commodity_key"],
+        total_declarations=F.count("*"),
+        distinct_importers=Distinct("importer_key"),
+        distinct_exporters=Distinct("exporter_key"),
+        total_declared_value=F.sum("declared_value"),
+        total_weight_kg=F.sum("weight_kg"),
+        avg_unit_value=F.avg(unit_value()),
+        avg_risk_score=mean("risk_score"),
+        flagged_count=F.count_if("is_flagged"),
+        first_seen_date_key=F.min("date_key"),
+        last_seen_date_key=F.max("date_key"),
     )
     commodities = star.commodities.select(
         "commodity_key",

@@ -12,24 +12,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import mean_from_total, percentage
-from portledger.functions.measures import measures
+from portledger.functions.arithmetic import mean, mean_from_total, percentage
+from portledger.functions.declarations import flagged_percentage, unit_value
+from portledger.operators.aggregates import Distinct, summarize
 from portledger.operators.joins import star_join
 from portledger.sources.star import Star
 
 
 def daily_totals(declarations: DataFrame) -> DataFrame:
     """Sums and counts per date key. Those of two sets of declarations can simply be added up."""
-    return declarations.groupBy("date_key").agg(
-        *measures("total_declarations", "total_declared_value", "total_weight_kg"),
-        *measures("total_duty_amount", "total_tax_amount", "flagged_count"),
-        F.count("declared_value").alias("valued_count"),
-        F.sum("risk_score").cast("decimal(25,2)").alias("total_risk_score"),
-        F.count("risk_score").alias("scored_count"),
+    return summarize(
+        declarations,
+        ["date_key"],
+        total_declarations=F.count("*"),
+        total_declared_value=F.sum("declared_value"),
+        total_weight_kg=F.sum("weight_kg"),
+        total_duty_amount=F.sum("duty_amount"),
+        total_tax_amount=F.sum("tax_amount"),
+        flagged_count=F.count_if("is_flagged"),
+        valued_count=F.count("declared_value"),
+        total_risk_score=F.sum("risk_score").cast("decimal(25,2)"),
+        scored_count=F.count("risk_score"),
     )
 
 
 def summarize_daily_totals(totals: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows of the daily summary for those of the `daily_totals` whose day is in the calendar."""
     return dates.join(totals, "date_key").select(
         "full_date",
         "year",
@@ -57,16 +65,27 @@ def monthly_risk(star: Star) -> DataFrame:
     """Count, value and score for every month and risk level as stored, null included."""
     dated = star_join(star.fact, star.dates.select("date_key", "year", "month", "month_name"))
     return dated.groupBy("year", "month", "month_name", "risk_level").agg(
-        *measures("total_declarations as declaration_count", "total_declared_value as total_value"),
-        *measures("avg_risk_score", "max_risk_score", "flagged_count"),
+        F.count("*").alias("declaration_count"),
+        F.sum("declared_value").alias("total_value"),
+        mean("risk_score").alias("avg_risk_score"),
+        F.max("risk_score").alias("max_risk_score"),
+        F.count_if("is_flagged").alias("flagged_count"),
     )
 
 
 def importer_risk(star: Star) -> DataFrame:
     """The all-time risk profile of every importer with trade."""
-    per_importer = star.fact.groupBy("importer_key").agg(
-        *measures("total_declarations", "total_declared_value", "avg_risk_score", "max_risk_score"),
-        *measures("flagged_count", "flagged_pct", "distinct_commodities", "distinct_routes"),
+    per_importer = summarize(
+        star.fact,
+        ["importer_key"],
+        total_declarations=F.count("*"),
+        total_declared_value=F.sum("declared_value"),
+        avg_risk_score=mean("risk_score"),
+        max_risk_score=F.max("risk_score"),
+        flagged_count=F.count_if("is_flagged"),
+        flagged_pct=flagged_percentage(2),
+        distinct_commodities=Distinct("commodity_key"),
+        distinct_routes=Distinct("route_key"),
     )
     importers = star.importers.selectExpr(
         "importer_key", "importer_id", "importer_name", "country_code AS importer_country"
@@ -76,9 +95,17 @@ def importer_risk(star: Star) -> DataFrame:
 
 def commodity_concentration(star: Star) -> DataFrame:
     """Traders, value, mean value per kilogram and risk of every traded commodity."""
-    per_commodity = star.fact.groupBy("commodity_key").agg(
-        *measures("total_declarations", "distinct_importers", "distinct_exporters", "total_declared_value"),
-        *measures("total_weight_kg", "avg_unit_value", "avg_risk_score", "flagged_count"),
+    per_commodity = summarize(
+        star.fact,
+        ["commodity_key"],
+        total_declarations=F.count("*"),
+        distinct_importers=Distinct("importer_key"),
+        distinct_exporters=Distinct("exporter_key"),
+        total_declared_value=F.sum("declared_value"),
+        total_weight_kg=F.sum("weight_kg"),
+        avg_unit_value=F.avg(unit_value()),
+        avg_risk_score=mean("risk_score"),
+        flagged_count=F.count_if("is_flagged"),
     )
     commodities = star.commodities.selectExpr(
         "commodity_key", "hs_code", "hs_chapter", "description AS commodity_description"
@@ -88,10 +115,17 @@ def commodity_concentration(star: Star) -> DataFrame:
 
 def route_traffic(star: Star) -> DataFrame:
     """Volume, duty and risk of every route in use."""
-    per_route = star.fact.groupBy("route_key").agg(
-        *measures("total_declarations", "total_declared_value", "total_weight_kg"),
-        *measures("total_duty_amount as total_duty_collected", "avg_risk_score", "flagged_count"),
-        *measures("distinct_importers", "distinct_commodities"),
+    per_route = summarize(
+        star.fact,
+        ["route_key"],
+        total_declarations=F.count("*"),
+        total_declared_value=F.sum("declared_value"),
+        total_weight_kg=F.sum("weight_kg"),
+        total_duty_collected=F.sum("duty_amount"),
+        avg_risk_score=mean("risk_score"),
+        flagged_count=F.count_if("is_flagged"),
+        distinct_importers=Distinct("importer_key"),
+        distinct_commodities=Distinct("commodity_key"),
     )
     routes = star.routes.select(
         "route_key",
@@ -106,6 +140,8 @@ def route_traffic(star: Star) -> DataFrame:
 
 @dataclass(frozen=True)
 class Summary:
+    """How a summary is built, and the columns on which it must be unique."""
+
     build: Callable[[Star], DataFrame]
     grain: tuple[str, ...]
 

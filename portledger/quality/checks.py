@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.quality.foreign_keys import lacks_parent
 from portledger.quality.rules import (
     LEVEL_UNKNOWN,
     SCORE_OUT_OF_RANGE,
+    ParentRule,
     RowRule,
     Rule,
     ValueRule,
@@ -46,8 +46,7 @@ def unique(table: str, column: str) -> Check:
 
 
 def has_parent(table: str, key: str, parent: str) -> Check:
-    rule = RowRule(table, lacks_parent(key), foreign_key=(key, parent))
-    return Check(REFERENTIAL, f"{table}.{key} -> {parent}.{key}", "orphan(s)", rule)
+    return Check(REFERENTIAL, f"{table}.{key} -> {parent}.{key}", "orphan(s)", ParentRule(table, key, parent))
 
 
 def in_range(table: str, expectation: str, unit: str, broken_when: str) -> Check:

@@ -1,4 +1,4 @@
-"""Checking all foreign keys of a table in one pass over it."""
+"""Checking all foreign keys of incoming rows in one pass over them."""
 
 from __future__ import annotations
 
@@ -6,19 +6,28 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from portledger.operators.joins import lookup
+from portledger.operators.joins import fits_broadcast, lookup
+from portledger.sources.scratch import materialize
 from portledger.sources.star import Star
 
 
 def with_parents(
-    rows: DataFrame, foreign_keys: Mapping[str, str], star: Star, spread_by: Sequence[str]
+    rows: DataFrame,
+    foreign_keys: Mapping[str, str],
+    star: Star,
+    spread_by: Sequence[str],
+    skew_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Look every foreign key up in its parent table, so that `lacks_parent` can be asked of the rows."""
-    checked = rows
-    for key, parent in foreign_keys.items():
-        known = star.read(parent).selectExpr(key, f"true AS _has_{key}")
-        checked = lookup(checked, known, key, spread_by=spread_by, skew_of=rows)
-    return checked
+    """Look every foreign key up in its parent table, so that `lacks_parent` can be asked of the rows.
+
+    A large parent means a search for hot keys, in `skew_of` or else in a stored copy of the rows.
+    """
+    parents = {key: star.read(parent).selectExpr(key, f"true AS _has_{key}") for key, parent in foreign_keys.items()}
+    if skew_of is None and not all(map(fits_broadcast, parents.values())):
+        rows = skew_of = materialize(rows)
+    for key, known in parents.items():
+        rows = lookup(rows, known, key, spread_by=spread_by, skew_of=skew_of)
+    return rows
 
 
 def lacks_parent(key: str) -> str:

@@ -15,17 +15,18 @@ from portledger.operators.joins import union_all
 from portledger.plans.publishing import MODELS
 from portledger.plans.staging import STAGING_VIEW
 from portledger.quality.checks import REQUIRED_COLUMNS
-from portledger.quality.foreign_keys import is_unknown
 from portledger.quality.rules import (
     LEVEL_UNKNOWN,
     SCORE_OUT_OF_RANGE,
     Label,
+    ParentRule,
     RowRule,
     Rule,
     ValueRule,
     count_violations,
     offending_rows,
     offending_values,
+    orphans,
 )
 from portledger.schema import FACT
 from portledger.sources.star import Star
@@ -58,7 +59,7 @@ def _declared_tests() -> dict[Label, Rule]:
             tests[model, "not_null", column] = RowRule(model, f"{column} IS NULL")
     view = STAGING_VIEW
     for key in RELATED_KEYS:
-        tests[view, "relationships", key] = RowRule(view, is_unknown(key), (key, FACT.foreign_keys[key]))
+        tests[view, "relationships", key] = ParentRule(view, key, FACT.foreign_keys[key], among=f"{key} IS NOT NULL")
     tests[view, "accepted_values", "risk_level"] = ValueRule(view, "risk_level", times=1, among=LEVEL_UNKNOWN)
     tests[view, "assert_positive_values", ""] = RowRule(view, NEGATIVE_AMOUNT)
     tests[view, "assert_valid_risk_scores", ""] = RowRule(view, INVALID_RISK)
@@ -97,9 +98,11 @@ def missing_values(star: Star) -> DataFrame:
 
 def unknown_keys(star: Star) -> DataFrame:
     """One row per staged declaration and tested key that its dimension does not have."""
-    offending = offending_rows(_WithModels(star), _on_staging("relationships"), "column_name")
-    tested_key = F.coalesce(*(F.when(F.col("column_name") == key, F.col(key)) for key in RELATED_KEYS))
-    return offending.select("column_name", "declaration_id", tested_key.alias("missing_key"))
+    models = _WithModels(star)
+    return union_all(
+        orphans(models, rule).selectExpr(f"'{key}' AS column_name", "declaration_id", f"{key} AS missing_key")
+        for key, rule in _on_staging("relationships").items()
+    )
 
 
 def repeated_keys(star: Star) -> DataFrame:

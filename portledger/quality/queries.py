@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portledger.quality import checks, model_tests, reconcile
+from portledger.quality import checks, duplicates, model_tests, reconcile
 from portledger.sources.star import Snapshot
 
 
@@ -71,3 +71,8 @@ def invalid_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_raw_and_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning changes, month by month."""
     return reconcile.cleaning_effects(Snapshot(spark, data_dir))
+
+
+def repeated_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declarations that were stored again under a new id, and how each differs from its original."""
+    return duplicates.repeated_declarations(Snapshot(spark, data_dir))

@@ -1,15 +1,19 @@
-"""Counting and listing what breaks a set of rules, with one scan per table for all its row rules."""
+"""Counting and listing what breaks a set of rules.
+
+All row rules of a table share one scan. Rules on values and keys count per value before they shuffle, so a
+value that fills much of a table costs one row per task.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.operators.joins import union_all
-from portledger.quality.foreign_keys import with_parents
+from portledger.operators.joins import lookup, union_all
 from portledger.schema import MAX_SCORE, MIN_SCORE, RISK_LEVELS
 from portledger.sources.star import Star
 
@@ -26,14 +30,10 @@ class QualityFailure(Exception):
 
 @dataclass(frozen=True)
 class RowRule:
-    """Broken by every row for which the SQL condition `broken_when` is true.
-
-    `foreign_key` names a key and its parent table, if the condition asks whether the parent exists.
-    """
+    """Broken by every row for which the SQL condition `broken_when` is true."""
 
     table: str
     broken_when: str
-    foreign_key: tuple[str, str] | None = None
 
 
 @dataclass(frozen=True)
@@ -46,24 +46,27 @@ class ValueRule:
     among: str = "true"
 
 
-Rule = RowRule | ValueRule
+@dataclass(frozen=True)
+class ParentRule:
+    """Broken by every row that meets `among` and finds no row with its `key` in the table `parent`."""
+
+    table: str
+    key: str
+    parent: str
+    among: str = "true"
 
 
-def checkable(rows: DataFrame, rules: Sequence[RowRule], star: Star) -> DataFrame:
-    """The rows with all that the rules' conditions need. Their first column should identify them."""
-    foreign_keys = dict(rule.foreign_key for rule in rules if rule.foreign_key)
-    return with_parents(rows, foreign_keys, star, spread_by=rows.columns[:1])
+Rule = RowRule | ValueRule | ParentRule
 
 
 def offending_rows(star: Star, rules: Mapping[str, RowRule], label: str) -> DataFrame:
     """One row for each row of a table and each named rule that it breaks, with the name in `label`."""
     (table,) = {rule.table for rule in rules.values()}
-    rows = star.read(table)
     broken = ", ".join(f"if({rule.broken_when}, {_literal(name)}, NULL)" for name, rule in rules.items())
     return (
-        checkable(rows, list(rules.values()), star)
+        star.read(table)
         .where(" OR ".join(f"({rule.broken_when})" for rule in rules.values()))
-        .selectExpr(f"explode(array_compact(array({broken}))) AS {label}", *rows.columns)
+        .selectExpr(f"explode(array_compact(array({broken}))) AS {label}", "*")
     )
 
 
@@ -73,33 +76,55 @@ def offending_values(star: Star, rule: ValueRule) -> DataFrame:
     return counted.where(F.col("n_records") >= rule.times)
 
 
+def orphans(star: Star, rule: ParentRule) -> DataFrame:
+    """The rows that break a rule. The table's first column should identify them."""
+    rows, parents = star.read(rule.table).where(rule.among), star.read(rule.parent).select(rule.key)
+    return lookup(rows, parents, rule.key, "left_anti", spread_by=rows.columns[:1])
+
+
 def count_violations(star: Star, rules: Mapping[Label, Rule], columns: Sequence[str]) -> DataFrame:
     """One row per rule: its label in `columns`, and the number of `violations`, which may be 0."""
-    row_rules = {label: rule for label, rule in rules.items() if isinstance(rule, RowRule)}
-    value_rules = {label: rule for label, rule in rules.items() if isinstance(rule, ValueRule)}
-    counts = []
-    for table in dict.fromkeys(rule.table for rule in row_rules.values()):
-        own = {label: rule for label, rule in row_rules.items() if rule.table == table}
-        rows = checkable(star.read(table), list(own.values()), star)
-        counts.append(_count_each(rows, {label: rule.broken_when for label, rule in own.items()}))
-    if value_rules:
-        values = union_all(
-            star.read(rule.table).where(rule.among).selectExpr(f"{index} AS rule", f"string({rule.column}) AS value")
-            for index, rule in enumerate(value_rules.values())
-        )
-        conditions = {
-            label: f"rule = {index} AND count >= {rule.times}"
-            for index, (label, rule) in enumerate(value_rules.items())
-        }
-        counts.append(_count_each(values.groupBy("rule", "value").count(), conditions))
+    counters = {RowRule: _count_rows, ValueRule: _count_values, ParentRule: _count_orphans}
+    counted_together = defaultdict(dict)
+    for label, rule in rules.items():
+        counted_together[type(rule), rule.table if isinstance(rule, RowRule) else None][label] = rule
+    counts = [counters[kind](star, group) for (kind, _), group in counted_together.items()]
     return union_all(counts).toDF(*columns, "violations")
 
 
-def _count_each(rows: DataFrame, conditions: Mapping[Label, str]) -> DataFrame:
-    counts = ", ".join(
-        f"struct({', '.join(map(_literal, label))}, count_if({condition}))" for label, condition in conditions.items()
-    )
-    return rows.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+def _count_rows(star: Star, rules: Mapping[Label, RowRule]) -> DataFrame:
+    (table,) = {rule.table for rule in rules.values()}
+    return _row_per_label(star.read(table), {label: f"count_if({rule.broken_when})" for label, rule in rules.items()})
+
+
+def _count_values(star: Star, rules: Mapping[Label, ValueRule]) -> DataFrame:
+    values, counts = [], {}
+    for index, (label, rule) in enumerate(rules.items()):
+        rows = star.read(rule.table).where(rule.among)
+        values.append(rows.selectExpr(f"{index} AS rule", f"string({rule.column}) AS value"))
+        counts[label] = f"count_if(rule = {index} AND count >= {rule.times})"
+    return _row_per_label(union_all(values).groupBy("rule", "value").count(), counts)
+
+
+def _count_orphans(star: Star, rules: Mapping[Label, ParentRule]) -> DataFrame:
+    """Each table is scanned once for all its keys, and only counts per key meet the parents."""
+    pairs, parents, counts = defaultdict(list), [], {}
+    for index, (label, rule) in enumerate(rules.items()):
+        pairs[rule.table].append(f"if({rule.among}, named_struct('rule', {index}, 'key', {rule.key}), NULL)")
+        parents.append(star.read(rule.parent).selectExpr(f"{index} AS rule", f"{rule.key} AS key", "true AS is_parent"))
+        counts[label] = f"coalesce(sum(children) FILTER (WHERE rule = {index}), 0)"
+    children = [
+        star.read(table).selectExpr(f"inline(array({', '.join(own)}))", "false AS is_parent")
+        for table, own in pairs.items()
+    ]
+    per_key = union_all([*children, *parents]).groupBy("rule", "key")
+    families = per_key.agg(F.expr("count_if(NOT is_parent) AS children"), F.expr("any(is_parent) AS has_parent"))
+    return _row_per_label(families.where("key IS NULL OR NOT has_parent"), counts)
+
+
+def _row_per_label(rows: DataFrame, aggregates: Mapping[Label, str]) -> DataFrame:
+    labelled = ", ".join(f"struct({', '.join(map(_literal, label))}, {total})" for label, total in aggregates.items())
+    return rows.selectExpr(f"array({labelled}) AS counts").selectExpr("inline(counts)")
 
 
 def _literal(text: str) -> str:

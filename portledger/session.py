@@ -1,4 +1,4 @@
-"""Spark session defaults, and running independent jobs side by side."""
+"""Spark session defaults, the library's own settings, and running independent jobs side by side."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import contextvars
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,24 @@ SESSION_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Setting:
+    """An integer session setting."""
+
+    name: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+# The largest table to broadcast, by Spark's estimate of its stored size.
+BROADCAST_BYTES = Setting("spark.portledger.broadcastBytes", 16 * 1024 * 1024)
+# A key with no more rows than this is never worth spreading over several tasks.
+HOT_KEY_ROWS = Setting("spark.portledger.hotKeyRows", 20_000)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("portledger").config(map={**SESSION_DEFAULTS, **(settings or {})})
@@ -46,16 +65,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark job per item at the same time, so that small jobs fill the gaps of large ones.
 
     Waits for all of them, and then raises the first failure if there was one.
     """
     with ThreadPoolExecutor(max_workers=16) as pool:
         futures = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in items
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
         ]
     return [future.result() for future in futures]

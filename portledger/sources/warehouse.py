@@ -11,8 +11,9 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -21,12 +22,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portledger.operators.joins import lookup
-from portledger.schema import STAR_TABLES
+from portledger.operators.numbering import greatest_key
+from portledger.schema import STAR_TABLES, Table
 from portledger.sources.files import Folder, literal
 from portledger.sources.scratch import scratch_folder
 from portledger.sources.star import Snapshot, Star
 
 
+@dataclass
+class _StoredTable:
+    """`last_key` is the greatest surrogate key seen so far, in the first `paths_seen` of the paths or before."""
+
+    schema: str
+    paths: list[str]
+    last_key: int = 0
+    paths_seen: int = 0
+
+
+@dataclass
+class _Manifest:
+    version: int = 0
+    tables: dict[str, _StoredTable] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
+
+
 class Growth(NamedTuple):
     """A table that has only been appended to: the rows it had, and the rows it gained."""
 
@@ -35,7 +54,7 @@ class Growth(NamedTuple):
 
 
 class FileSplit(NamedTuple):
-    """A table cut, file by file, into the part that a merge must rewrite and the part it can keep."""
+    """A table cut, file by file, into the part that a job must rewrite and the part it can keep."""
 
     touched: DataFrame
     untouched: DataFrame
@@ -48,7 +67,7 @@ class Warehouse(Star):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._manifest = {"version": 0, "tables": {}, "marks": {}}
+        self._manifest = _Manifest()
         self._views: dict[str, Callable[[Star], DataFrame]] = {}
 
     @classmethod
@@ -62,7 +81,8 @@ class Warehouse(Star):
         source = Folder(snapshot.spark, snapshot.folder)
         with warehouse.change() as change:
             for name, table in STAR_TABLES.items():
-                change.create(name, table.ddl, source.find(f"{name}.parquet"))
+                file = f"{name}.parquet"
+                change.create(name, table.ddl, [source.child(file)] if source.has(file) else [])
         return warehouse
 
     def create_tables(self) -> None:
@@ -78,8 +98,8 @@ class Warehouse(Star):
         draft = copy.deepcopy(current)
         yield Change(self, draft)
         if draft != current:
-            draft["version"] += 1
-            self.folder.create_text(_manifest_name(draft["version"]), json.dumps(draft, indent=1))
+            draft.version += 1
+            self.folder.create_text(_manifest_name(draft.version), json.dumps(asdict(draft), indent=1))
             self._manifest = draft
             for name in self._views:
                 self.read(name).createOrReplaceTempView(name)
@@ -91,22 +111,20 @@ class Warehouse(Star):
 
     @property
     def version(self) -> int:
-        return self._current()["version"]
+        return self._current().version
 
     def has(self, name: str) -> bool:
-        return name in self._current()["tables"]
+        return name in self._current().tables
 
     def mark(self, name: str) -> int | None:
         """How far a job had come when it last changed the warehouse."""
-        return self._current()["marks"].get(name)
+        return self._current().marks.get(name)
 
     def read(self, name: str) -> DataFrame:
         if name in self._views:
             return self._views[name](self)
-        table = self._current()["tables"].get(name)
-        if table is None:
-            raise LookupError(f"the warehouse at {self.folder.path} has no table {name!r} yet")
-        return self._scan(table["schema"], table["paths"])
+        table = self._table(name)
+        return _scan(self.spark, table.schema, table.paths)
 
     def growth_since(self, name: str, version: int | None, source_columns: str = "") -> Growth | None:
         """What was appended to a table after `version`; None if it has been rewritten since.
@@ -115,53 +133,61 @@ class Warehouse(Star):
         """
         if version is None:
             return None
-        table, earlier = self._current()["tables"][name], self._load(version)["tables"][name]["paths"]
-        if table["paths"][: len(earlier)] != earlier:
+        table, earlier = self._table(name), self._load(version).tables[name].paths
+        if table.paths[: len(earlier)] != earlier:
             return None
-        wider = ", ".join(filter(None, [table["schema"], source_columns]))
-        return Growth(self._scan(table["schema"], earlier), self._scan(wider, table["paths"][len(earlier) :]))
+        wider = ", ".join(filter(None, [table.schema, source_columns]))
+        return Growth(_scan(self.spark, table.schema, earlier), _scan(self.spark, wider, table.paths[len(earlier) :]))
 
-    def split_files(self, name: str, keys: DataFrame) -> FileSplit:
+    def split_by_keys(self, name: str, keys: DataFrame) -> FileSplit:
         """Find the files of a table that hold any of the distinct `keys`, reading only the key columns."""
-        stored = self.read(name)
-        if not stored.inputFiles():
-            return FileSplit(stored, stored, [])
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-        per_file = (
-            lookup(located, keys.withColumn("hit", F.lit(True)), keys.columns)
-            .groupBy("file")
-            .agg(F.count("hit").alias("hits"))
-            .collect()
-        )
-        touched = [unquote(row.file) for row in per_file if row.hits]
-        untouched = [unquote(row.file) for row in per_file if not row.hits]
-        ddl = _ddl(stored.schema)
-        return FileSplit(self._scan(ddl, touched), self._scan(ddl, untouched), untouched)
+        if not self._table(name).paths:
+            return self._split(name, [])
+        located = self.read(name).select(*keys.columns, F.col("_metadata.file_path").alias("file"))
+        marked = lookup(located, keys.withColumn("hit", F.lit(True)), keys.columns)
+        per_file = marked.groupBy("file").agg(F.count("hit") > 0).collect()
+        return self._split(name, [(unquote(file), is_hit) for file, is_hit in per_file])
+
+    def split_by_size(self, name: str, small_bytes: int) -> FileSplit:
+        """Find the files of a table that are smaller than `small_bytes`, without opening any."""
+        paths = [literal(path) for path in self._table(name).paths]
+        if not paths:
+            return self._split(name, [])
+        files = self.spark.read.format("binaryFile").load(paths)
+        return self._split(name, files.select("path", F.col("length") < small_bytes).collect())
 
     def unused_folders(self) -> list[str]:
         """Data folders that no current table reads, for a retention job to expire."""
-        paths = [path for table in self._current()["tables"].values() for path in table["paths"]]
+        paths = [path for table in self._current().tables.values() for path in table.paths]
         in_use = {part for path in paths for part in path.split("/")[-2:]}
         return [folder for folder in self.folder.find("tables/*/*") if folder.split("/")[-1] not in in_use]
 
-    def _scan(self, ddl: str, paths: Sequence[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(ddl).parquet(*map(literal, paths))
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(ddl)]
-        return self.spark.range(1).select(columns).limit(0)
+    def _split(self, name: str, files: Iterable[tuple[str, bool]]) -> FileSplit:
+        touched, untouched, schema = [], [], self._table(name).schema
+        for file, is_touched in files:
+            (touched if is_touched else untouched).append(file)
+        return FileSplit(_scan(self.spark, schema, touched), _scan(self.spark, schema, untouched), untouched)
 
-    def _load(self, version: int) -> dict:
-        return json.loads(self.folder.read_text(_manifest_name(version)))
+    def _table(self, name: str) -> _StoredTable:
+        table = self._current().tables.get(name)
+        if table is None:
+            raise LookupError(f"the warehouse at {self.folder.path} has no table {name!r} yet")
+        return table
+
+    def _load(self, version: int) -> _Manifest:
+        stored = json.loads(self.folder.read_text(_manifest_name(version)))
+        tables = {name: _StoredTable(**table) for name, table in stored["tables"].items()}
+        return _Manifest(version, tables, stored["marks"])
 
-    def _current(self) -> dict:
+    def _current(self) -> _Manifest:
         """The newest manifest. Versions are consecutive, so a few probes find it without a listing."""
-        newest, step = self._manifest["version"], 1
+        newest, step = self._manifest.version, 1
         while step:
             if self.folder.has(_manifest_name(newest + step)):
                 newest, step = newest + step, step * 2
             else:
                 step //= 2
-        if newest != self._manifest["version"]:
+        if newest != self._manifest.version:
             self._manifest = self._load(newest)
         return self._manifest
 
@@ -173,16 +199,16 @@ class Change:
     such as the source of a row, stay in those files but are no part of the table.
     """
 
-    def __init__(self, warehouse: Warehouse, draft: dict):
+    def __init__(self, warehouse: Warehouse, draft: _Manifest):
         self.warehouse = warehouse
-        self._tables, self._marks = draft["tables"], draft["marks"]
+        self._tables, self._marks = draft.tables, draft.marks
 
     def create(self, name: str, schema: StructType | str, paths: Sequence[str] = ()) -> None:
         """Declare a table, empty or over existing Parquet files, unless it exists."""
-        self._tables.setdefault(name, {"schema": _ddl(schema), "paths": list(paths)})
+        self._tables.setdefault(name, _StoredTable(_ddl(schema), list(paths)))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.replace(name, rows, keep=self._tables[name]["paths"] if name in self._tables else ())
+        return self.replace(name, rows, keep=self._tables[name].paths if name in self._tables else ())
 
     def replace(
         self, name: str, rows: DataFrame, keep: Sequence[str] = (), partition_by: str | None = None
@@ -190,27 +216,41 @@ class Change:
         """Make the table consist of `rows` and the files in `keep`."""
         path = self.warehouse.folder.child(f"tables/{name}/{uuid.uuid4().hex}")
         rows.write.parquet(path, partitionBy=partition_by)
-        ddl = STAR_TABLES[name].ddl if name in STAR_TABLES else _ddl(rows.schema)
-        self._tables[name] = {"schema": ddl, "paths": [*keep, path]}
-        return self.warehouse.spark.read.schema(rows.schema).parquet(path)
+        schema = STAR_TABLES[name].ddl if name in STAR_TABLES else _ddl(rows.schema)
+        old = self._tables.get(name, _StoredTable(schema, []))
+        paths_seen = old.paths_seen if old.paths == list(keep) else 0
+        self._tables[name] = _StoredTable(schema, [*keep, path], old.last_key, paths_seen)
+        return self.warehouse.spark.read.schema(rows.schema).parquet(literal(path))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows with the same key, rewriting only the files hit."""
-        if name not in self._tables:
-            self.replace(name, rows)
-            return
-        split = self.warehouse.split_files(name, rows.select(*key))
+        split = self.warehouse.split_by_keys(name, rows.select(*key))
         others = split.touched.join(rows, list(key), "left_anti")
         self.replace(name, rows.unionByName(others), keep=split.untouched_files)
 
     def truncate(self, name: str) -> None:
-        self._tables[name]["paths"] = []
+        self._tables[name].paths, self._tables[name].paths_seen = [], 0
+
+    def last_key(self, table: Table) -> int:
+        """The number after which new surrogate keys start. Only rows written since the last call are scanned."""
+        stored = self._tables[table.name]
+        if unseen := stored.paths[stored.paths_seen :]:
+            greatest = greatest_key(_scan(self.warehouse.spark, stored.schema, unseen), table.surrogate_key)
+            stored.last_key, stored.paths_seen = max(stored.last_key, greatest), len(stored.paths)
+        return stored.last_key
 
     def mark(self, name: str, position: int) -> None:
         """Record a job's progress together with its output."""
         self._marks[name] = position
 
 
+def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    if paths:
+        return spark.read.schema(schema).parquet(*map(literal, paths))
+    nulls = [f"cast(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in StructType.fromDDL(schema)]
+    return spark.range(1).selectExpr(nulls).limit(0)
+
+
 def _ddl(schema: StructType | str) -> str:
     return schema if isinstance(schema, str) else schema.toNullable().toDDL()
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portledger.functions.arithmetic import mean_from_total
+from portledger.operators.aggregates import add_up
 from portledger.operators.dedupe import last_per_key
 from portledger.operators.joins import prefilter
-from portledger.plans.incremental import add_up
 from portledger.plans.staging import cleaning_rules
 from portledger.schema import ARRIVAL_ORDER
 from portledger.sources.warehouse import Warehouse
@@ -42,8 +42,12 @@ def track_daily_trade(
 
 def live_daily_trade(warehouse: Warehouse) -> DataFrame:
     """One row per calendar day that has a declaration, each counted by its latest message."""
-    return warehouse.read(LIVE_DAILY_TOTALS).join(warehouse.dates, "date_key").select(
-        *("full_date", "total_declarations", "total_declared_value", "total_duty_amount"),
+    dated = warehouse.read(LIVE_DAILY_TOTALS).join(warehouse.dates, "date_key")
+    return dated.select(
+        "full_date",
+        "total_declarations",
+        "total_declared_value",
+        "total_duty_amount",
         mean_from_total(F.col("total_risk_score"), F.col("total_declarations")).alias("avg_risk_score"),
         "flagged_count",
     )

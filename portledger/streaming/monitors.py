@@ -1,38 +1,40 @@
 """Alerts and counters over the live feed.
 
 Copies of a message are dropped by Spark's deduplication state. There is deliberately no watermark: a copy
-or a late message may come at any time, and none may be counted twice or lost. Dimensions are read as they
-were when the stream was last started.
+or a late message may come at any time, and none may be counted twice or lost.
+
+Importers and exporters are looked up batch by batch, where a large trader's messages can be salted and newly
+registered traders are seen. Commodities and posts that are joined in the stream are those at its last start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from portledger.functions.declarations import clean_amount, clean_code, clean_flag
+from portledger.functions.declarations import LATE_AFTER_DAYS, clean_amount, clean_code, clean_flag
+from portledger.operators.aggregates import add_up
 from portledger.operators.joins import star_join
 from portledger.quality import checks
-from portledger.quality.rules import checkable
+from portledger.quality.foreign_keys import lacks_parent, with_parents
 from portledger.schema import FACT
-from portledger.sources.scratch import materialize
-from portledger.sources.warehouse import Warehouse
-from portledger.streaming.runner import StreamOptions, once_per_batch, start_stream
+from portledger.sources.scratch import checkpoint, materialize
+from portledger.sources.warehouse import Change, Warehouse
+from portledger.streaming.runner import StreamOptions, drop_copies, once_per_batch, start_stream
 
 RISK_ALERTS = "risk_alerts"
 POST_TRAFFIC = "post_traffic"
 FEED_QUALITY = "feed_quality"
 
-LATE_AFTER_DAYS = 7
-_FAILURE_KINDS = {"incomplete": checks.COMPLETENESS, "orphaned": checks.REFERENTIAL, "out_of_range": checks.RANGE}
+_ALERTS_SCHEMA = (
+    "feed_id bigint, received_at timestamp_ntz, declaration_no string, importer_id string, hs_code string,"
+    " post_code string, risk_level string, reason string"
+)
+_QUALITY_COUNTERS = ("deliveries", "messages", "incomplete", "orphaned", "out_of_range", "late")
 
 
-def raise_risk_alerts(
-    feed: DataFrame, warehouse: Warehouse, options: StreamOptions = StreamOptions()
-) -> StreamingQuery:
+def raise_risk_alerts(feed: DataFrame, warehouse: Warehouse, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Append one alert for each message that declares controlled goods or carries high risk."""
     level, is_unflagged = clean_code("risk_level"), ~clean_flag()
     reason = (
@@ -42,48 +44,53 @@ def raise_risk_alerts(
         .when(F.col("is_restricted") & is_unflagged, "UNFLAGGED_RESTRICTED")
     )
     goods = warehouse.commodities.select("commodity_key", "hs_code", "is_prohibited", "is_restricted")
-    # Filtering comes first, so that only the ids of alerting messages are remembered.
-    alerting = (
-        star_join(feed, optional=[goods])
-        .withColumns({"reason": reason, "risk_level": level})
-        .where("reason IS NOT NULL")
-        .select(
-            *("feed_id", "received_at", "declaration_no", "importer_key", "customs_post_key"),
-            *("hs_code", "risk_level", "reason"),
-        )
-        .dropDuplicates(["feed_id"])
-    )
-    parties = [
-        warehouse.importers.select("importer_key", "importer_id"),
-        warehouse.posts.select("customs_post_key", "post_code"),
-    ]
-    alerts = star_join(alerting, optional=parties).select(
-        "feed_id", "received_at", "declaration_no", "importer_id", "hs_code", "post_code", "risk_level", "reason"
+    judged = star_join(feed, optional=[goods, warehouse.posts.select("customs_post_key", "post_code")]).select(
+        "feed_id",
+        "received_at",
+        "declaration_no",
+        "importer_key",
+        "hs_code",
+        "post_code",
+        level.alias("risk_level"),
+        reason.alias("reason"),
     )
+    # Filtering comes first, so that only the ids of alerting messages are remembered.
+    alerting = drop_copies(judged.where("reason IS NOT NULL"))
+
+    def append(change: Change, batch: DataFrame) -> None:
+        named = star_join(checkpoint(batch), optional=[warehouse.importers.select("importer_key", "importer_id")])
+        change.append(RISK_ALERTS, named.select(warehouse.read(RISK_ALERTS).columns))
+
     with warehouse.change() as change:
-        change.create(RISK_ALERTS, alerts.schema)
-    sink = once_per_batch(warehouse, RISK_ALERTS, lambda change, batch: change.append(RISK_ALERTS, batch))
-    return start_stream(alerts, warehouse, RISK_ALERTS, sink, options)
+        change.create(RISK_ALERTS, _ALERTS_SCHEMA)
+    return start_stream(alerting, warehouse, RISK_ALERTS, once_per_batch(warehouse, RISK_ALERTS, append), options)
 
 
 def track_post_traffic(
     feed: DataFrame, warehouse: Warehouse, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Count the messages arriving at each known post, in 24-hour windows that start every six hours."""
-    messages = (
-        star_join(feed, warehouse.posts.select("customs_post_key"))
-        .select("feed_id", "customs_post_key", "received_at", "is_flagged", "declared_value")
-        .dropDuplicates(["feed_id"])
-    )
-    traffic = messages.groupBy("customs_post_key", F.window("received_at", "24 hours", "6 hours")).agg(
-        F.count("*").alias("messages"),
-        F.count_if("is_flagged").alias("flagged_count"),
-        F.sum(clean_amount("declared_value")).alias("total_value"),
-    )
-    windows = traffic.selectExpr(
-        "customs_post_key", "window.start AS window_start", "window.end AS window_end", *traffic.columns[2:]
+    at_known_posts = star_join(feed, warehouse.posts.select("customs_post_key"))
+    messages = at_known_posts.select("feed_id", "customs_post_key", "received_at", "is_flagged", "declared_value")
+    figures = {
+        "messages": F.count("*"),
+        "flagged_count": F.count_if("is_flagged"),
+        "total_value": F.sum(clean_amount("declared_value")),
+    }
+    traffic = (
+        drop_copies(messages)
+        .groupBy("customs_post_key", F.window("received_at", "24 hours", "6 hours"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .selectExpr("customs_post_key", "window.start AS window_start", "window.end AS window_end", *figures)
     )
-    return _keep_current(windows, warehouse, POST_TRAFFIC, ["customs_post_key", "window_start"], options)
+
+    def store(changed_windows: DataFrame, _: int) -> None:
+        with warehouse.change() as change:
+            change.upsert(POST_TRAFFIC, materialize(changed_windows), ["customs_post_key", "window_start"])
+
+    with warehouse.change() as change:
+        change.create(POST_TRAFFIC, traffic.schema)
+    return start_stream(traffic, warehouse, POST_TRAFFIC, store, options, mode="update")
 
 
 def monitor_feed_quality(
@@ -93,36 +100,36 @@ def monitor_feed_quality(
 
     The checks are the same ones that the stored fact is held to.
     """
-    rules = {
-        kind: [check.rule for check in checks.standard_checks(category) if check.rule.table == FACT.name]
-        for kind, category in _FAILURE_KINDS.items()
-    }
-    verdicts = {kind: " OR ".join(f"({rule.broken_when})" for rule in own) for kind, own in rules.items()}
-    verdicts["late"] = f"datediff(received_date, full_date) > {LATE_AFTER_DAYS}"
-
-    deliveries = feed.withColumn("received_date", F.col("received_at").cast("date"))
-    checked = checkable(deliveries, [rule for own in rules.values() for rule in own], warehouse)
-    messages = (
-        star_join(checked, optional=[warehouse.dates.select("date_key", "full_date")])
-        .selectExpr("feed_id", "received_date", "true AS messages", *(f"{test} AS {kind}" for kind, test in verdicts.items()))
-        .dropDuplicates(["feed_id"])
-    )
-    events = messages.unionByName(deliveries.selectExpr("received_date", "true AS deliveries"), allowMissingColumns=True)
-    counters = events.groupBy("received_date").agg(
-        *(F.count_if(name).alias(name) for name in ("deliveries", "messages", *verdicts))
+    dated = feed.withColumn("received_date", F.col("received_at").cast("date"))
+    messages = dated.selectExpr(
+        "feed_id",
+        "received_date",
+        *FACT.foreign_keys,
+        "true AS messages",
+        f"{_fails_any(checks.COMPLETENESS)} AS incomplete",
+        f"{_fails_any(checks.RANGE)} AS out_of_range",
     )
-    return _keep_current(counters, warehouse, FEED_QUALITY, ["received_date"], options)
-
+    deliveries = dated.selectExpr("feed_id", "received_date", "true AS deliveries")
+    events = drop_copies(messages).unionByName(deliveries, allowMissingColumns=True)
+
+    def count(change: Change, batch: DataFrame) -> None:
+        batch = checkpoint(batch)
+        checked = with_parents(batch.where("messages"), FACT.foreign_keys, warehouse, ["feed_id"], skew_of=batch)
+        judged = star_join(checked, optional=[warehouse.dates.select("date_key", "full_date")]).selectExpr(
+            "*",
+            f"{' OR '.join(map(lacks_parent, FACT.foreign_keys))} AS orphaned",
+            f"datediff(received_date, full_date) > {LATE_AFTER_DAYS} AS late",
+        )
+        per_day = judged.unionByName(batch.where("deliveries"), allowMissingColumns=True).groupBy("received_date")
+        gains = per_day.agg(*(F.count_if(name).alias(name) for name in _QUALITY_COUNTERS))
+        change.replace(FEED_QUALITY, add_up([warehouse.read(FEED_QUALITY), gains], "received_date"))
 
-def _keep_current(
-    totals: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str], options: StreamOptions
-) -> StreamingQuery:
-    """Store a streaming aggregate. Each batch brings the full totals of the keys it changed."""
+    with warehouse.change() as change:
+        change.create(FEED_QUALITY, ", ".join(["received_date date", *(f"{name} bigint" for name in _QUALITY_COUNTERS)]))
+    return start_stream(events, warehouse, FEED_QUALITY, once_per_batch(warehouse, FEED_QUALITY, count), options)
 
-    def sink(batch: DataFrame, _: int) -> None:
-        with warehouse.change() as change:
-            change.upsert(name, materialize(batch), key)
 
-    with warehouse.change() as change:
-        change.create(name, totals.schema)
-    return start_stream(totals, warehouse, name, sink, options, mode="update")
+def _fails_any(category: str) -> str:
+    """SQL condition: a declaration breaks one of the standard row checks of a category."""
+    rules = [check.rule for check in checks.standard_checks(category) if check.rule.table == FACT.name]
+    return " OR ".join(f"({rule.broken_when})" for rule in rules)

@@ -1,7 +1,8 @@
 """The streaming jobs as queries on a snapshot folder.
 
-Each one replays the snapshot's archived input through a job, against a writable copy of the snapshot in
-scratch space, and returns the table that the job keeps.
+Each one streams the snapshot's archived input through a job, against a writable copy of the snapshot in
+scratch space, and returns the table that the job keeps. Jobs in which the first arrival wins get the archive
+replayed in order; the others read its files as they lie.
 """
 
 from __future__ import annotations
@@ -20,28 +21,37 @@ from portledger.sources.star import Snapshot
 from portledger.sources.warehouse import Warehouse
 from portledger.streaming import daily_trade, loading, monitors
 from portledger.streaming.replay import replay, state_partitions_for
-from portledger.streaming.runner import StreamOptions
+from portledger.streaming.runner import StreamOptions, read_arrivals
 
-_WITHOUT_PAUSE = "0 seconds"
+FeedJob = Callable[[DataFrame, Warehouse, StreamOptions], StreamingQuery]
 
+_WITHOUT_PAUSE = StreamOptions(interval="0 seconds")
 
-def _replay_feed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Warehouse:
+
+def _replay_feed(spark: SparkSession, data_dir: str, job: FeedJob) -> Warehouse:
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse.from_snapshot(snapshot)
+    replay(snapshot.declaration_feed, DECLARATION_FEED, "received_at", lambda feed: job(feed, warehouse, _WITHOUT_PAUSE))
+    return warehouse
+
+
+def _catch_up_on_feed(spark: SparkSession, data_dir: str, job: FeedJob) -> Warehouse:
     snapshot = Snapshot(spark, data_dir)
-    warehouse, archive = Warehouse.from_snapshot(snapshot), snapshot.declaration_feed
-    options = StreamOptions(_WITHOUT_PAUSE, state_partitions_for(archive))
-    replay(archive, DECLARATION_FEED, "received_at", lambda feed: job(feed, warehouse, options))
+    warehouse = Warehouse.from_snapshot(snapshot)
+    options = StreamOptions(state_partitions=state_partitions_for(snapshot.declaration_feed))
+    job(read_arrivals(spark, snapshot.path(DECLARATION_FEED.name)), warehouse, options).awaitTermination()
     return warehouse
 
 
 def stream_load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after the declaration files have arrived one group after another."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse, options = Warehouse.from_snapshot(snapshot), StreamOptions(_WITHOUT_PAUSE)
+    warehouse = Warehouse.from_snapshot(snapshot)
     replay(
         snapshot.csv_lines.where(F.col("target_table") == FACT.name),
         CSV_LINES,
         "file_name",
-        lambda lines: loading.load_arriving_lines(lines, warehouse, options, REHEARSAL_TIME),
+        lambda lines: loading.load_arriving_lines(lines, warehouse, _WITHOUT_PAUSE, REHEARSAL_TIME),
     )
     return warehouse.read(LOAD_LOG).select(
         "file_name", "status", "rows_read", "rows_inserted", "rows_skipped", "inserted_value"
@@ -62,19 +72,19 @@ def stream_importer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals of the streamed feed, every declaration counted by its latest version."""
-    return daily_trade.live_daily_trade(_replay_feed(spark, data_dir, daily_trade.track_daily_trade))
+    return daily_trade.live_daily_trade(_catch_up_on_feed(spark, data_dir, daily_trade.track_daily_trade))
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised on the streamed feed."""
-    return _replay_feed(spark, data_dir, monitors.raise_risk_alerts).read(monitors.RISK_ALERTS)
+    return _catch_up_on_feed(spark, data_dir, monitors.raise_risk_alerts).read(monitors.RISK_ALERTS)
 
 
 def stream_post_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load on each customs post over sliding 24-hour windows of the streamed feed."""
-    return _replay_feed(spark, data_dir, monitors.track_post_traffic).read(monitors.POST_TRAFFIC)
+    return _catch_up_on_feed(spark, data_dir, monitors.track_post_traffic).read(monitors.POST_TRAFFIC)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of copies, failed checks and late declarations in the streamed feed."""
-    return _replay_feed(spark, data_dir, monitors.monitor_feed_quality).read(monitors.FEED_QUALITY)
+    return _catch_up_on_feed(spark, data_dir, monitors.monitor_feed_quality).read(monitors.FEED_QUALITY)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from portledger.schema import DECLARATION_FEED, Table
 from portledger.session import session_settings
+from portledger.sources.files import literal
 from portledger.sources.scratch import scratch_scope
 from portledger.sources.warehouse import Change, Warehouse
 
 Sink = Callable[[DataFrame, int], None]
 
+BYTES_PER_BATCH = 16 * 1024**3
+
 # A copy of a message can come at any time, so the ids seen are kept for good: on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,13 +42,33 @@ class StreamOptions:
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: Table = DECLARATION_FEED, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: Table = DECLARATION_FEED, bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in or below a folder, oldest first, as a stream of declared schema."""
+    """The Parquet files that arrive at or below `path`, oldest first, as a stream of declared schema.
+
+    A backlog is worked off in batches of about `bytes_per_batch`; None takes all that has arrived at once.
+    """
     reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    # Spark insists that a plain path is a folder, whereas a pattern may also match a single file.
+    folder, slash, name = literal(path).rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}" if name.endswith(".parquet") else literal(path))
+
+
+def drop_copies(messages: DataFrame) -> DataFrame:
+    """The first delivery of every `feed_id` of a stream, however late its copies come.
+
+    Streaming deduplication shuffles every row, so a flood of copies of one message would all reach one task.
+    Each task therefore first drops the copies that it sees close together.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["feed_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(thin, messages.schema.toNullable()).dropDuplicates(["feed_id"])
 
 
 def start_stream(

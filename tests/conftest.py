@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from portledger import build_session
-from portledger.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
-from portledger.session import session_settings
+from portledger.session import BROADCAST_BYTES, HOT_KEY_ROWS, session_settings
 from tests.awkward import write_awkward_snapshot
 
 
@@ -47,8 +46,8 @@ def awkward_dir(data_root, tmp_path_factory) -> str:
 def as_if_large(spark) -> Iterator[None]:
     """Make tiny inputs take the paths meant for large ones: no broadcasts, hot keys, many partitions."""
     settings = {
-        BROADCAST_BYTES[0]: "-1",
-        HOT_KEY_ROWS[0]: "20",
+        BROADCAST_BYTES.name: "-1",
+        HOT_KEY_ROWS.name: "20",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

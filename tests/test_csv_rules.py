@@ -148,6 +148,7 @@ def test_dry_run(spark, folder, files):
     [
         (queries.load_declarations_csv, "fact_declarations"),
         (queries.load_importers_csv, "dim_importer"),
+        (queries.load_exporters_csv, "dim_exporter"),
         (queries.load_commodities_csv, "dim_commodity"),
         (queries.load_routes_csv, "dim_route"),
     ],

@@ -88,8 +88,8 @@ def test_quarantine_keeps_line_and_reasons_once(spark, warehouse):
     for _ in range(2):
         load_with_quarantine(warehouse, lines)
         assert values_of(warehouse.fact, "declaration_no") == ["A", "OLD"]
-        assert values_of(warehouse.read(QUARANTINE), "line_text", "reasons") == [
-            (faulty, ["declared_value:required", "importer_key:foreign_key"])
+        assert values_of(warehouse.read(QUARANTINE), "line_text", "faults") == [
+            (faulty, [("declared_value", "required"), ("importer_key", "foreign_key")])
         ]
 
 
