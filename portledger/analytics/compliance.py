@@ -19,7 +19,7 @@ def _imports(star: Star) -> DataFrame:
     return staged(star).where("declaration_type = 'IMPORT'")
 
 
-def controlled_goods(star: Star) -> DataFrame:
+def restricted_goods_compliance(star: Star) -> DataFrame:
     """Each importer's trade in restricted and prohibited goods, and what passed unflagged and uninspected."""
     controlled = star.commodities.where("is_restricted OR is_prohibited").selectExpr(
         "commodity_key", "if(is_prohibited, 'PROHIBITED', 'RESTRICTED') AS control_class"
@@ -55,7 +55,7 @@ def duty_shortfall(star: Star) -> DataFrame:
     return assessed.where("expected_duty > duty_amount").withColumn("shortfall", shortfall)
 
 
-def undervalued_declarations(star: Star, below_share: float = 0.5, min_peers: int = 5) -> DataFrame:
+def undervaluation_screen(star: Star, below_share: float = 0.5, min_peers: int = 5) -> DataFrame:
     """The declarations priced, per kilogram, under `below_share` of their commodity's exact median."""
     prices = star_join(star.fact.where(is_priced()), star.commodities.select("commodity_key")).select(
         "declaration_id", "importer_key", "commodity_key", unit_value().alias("unit_value")

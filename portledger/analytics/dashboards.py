@@ -16,7 +16,7 @@ HS_LEVELS = ("TOTAL", "CHAPTER", "HEADING", "SUBHEADING")
 HS_CODES = ("hs_chapter", "hs_heading", "hs_subheading")
 
 
-def trade_cube(star: Star) -> DataFrame:
+def trade_dashboard(star: Star) -> DataFrame:
     """Totals by month, importer and commodity, and by every subset of the three; null means all.
 
     A plain cube would shuffle every declaration eight times. Here the finest totals are gathered by importer,
@@ -51,7 +51,7 @@ def trade_cube(star: Star) -> DataFrame:
     return cube.withColumn("total_score", average).withColumnRenamed("total_score", "avg_risk_score")
 
 
-def daily_risk_series(star: Star) -> DataFrame:
+def risk_dashboard(star: Star) -> DataFrame:
     """Every calendar day and risk level, with or without trade, with day share and seven-day volume."""
     observed = summarize(
         staged(star),
@@ -77,7 +77,7 @@ def daily_risk_series(star: Star) -> DataFrame:
     )
 
 
-def tariff_rollup(star: Star) -> DataFrame:
+def hs_hierarchy_rollup(star: Star) -> DataFrame:
     """Totals at every traded node of the tariff hierarchy, with each node's share of its parent's value.
 
     A node's importers are kept as words of a bitmap, which merge upwards just as the sums do.
@@ -115,7 +115,7 @@ def tariff_rollup(star: Star) -> DataFrame:
     )
 
 
-def country_flows(star: Star) -> DataFrame:
+def country_trade_flows(star: Star) -> DataFrame:
     """Yearly trade between sellers' and buyers' countries, and the part shipped from a third country."""
     described = star_join(
         staged(star),

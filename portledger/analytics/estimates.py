@@ -7,7 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portledger.functions.arithmetic import zero_if_null
 from portledger.functions.declarations import is_priced, unit_value
+from portledger.operators.aggregates import summarize
 from portledger.operators.frequent import count_frequent
 from portledger.operators.joins import star_join
 from portledger.sources.star import Star
@@ -18,21 +20,26 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
-def active_traders(star: Star) -> DataFrame:
+def approx_active_traders(star: Star) -> DataFrame:
     """Distinct importers, exporters and trading pairs per month, per year (null month) and overall."""
     pair = F.expr("if(importer_key IS NULL OR exporter_key IS NULL, NULL, xxhash64(importer_key, exporter_key))")
     counted = {"importers": F.col("importer_key"), "exporters": F.col("exporter_key"), "trader_pairs": pair}
-    monthly = star_join(star.fact, star.dates.select("date_key", "year", "month")).groupBy("year", "month").agg(
-        F.count("*").alias("rows"),
-        *(F.hll_sketch_agg(value, _REGISTER_BITS).alias(name) for name, value in counted.items()),
+    monthly = summarize(
+        star_join(star.fact, star.dates.select("date_key", "year", "month")),
+        ["year", "month"],
+        rows=F.count("*"),
+        **{name: F.hll_sketch_agg(value, _REGISTER_BITS) for name, value in counted.items()},
     )
-    return monthly.rollup("year", "month").agg(
-        F.sum("rows").alias("declarations"),
+    merged = [
+        zero_if_null(F.sum("rows")).alias("declarations"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-    )
+    ]
+    periods = monthly.groupingSets([["year", "month"], ["year"]], "year", "month").agg(*merged)
+    # Unlike a rollup, this has the overall row even if there is no trade.
+    return periods.unionByName(monthly.agg(*merged), allowMissingColumns=True)
 
 
-def rolling_importers(star: Star, days: int = 30) -> DataFrame:
+def approx_rolling_importers(star: Star, days: int = 30) -> DataFrame:
     """Per calendar day and mode of transport: declarations and distinct importers of the last `days` days."""
     described = star_join(
         star.fact, star.dates.select("date_key", "full_date"), star.routes.select("route_key", "transport_mode")
@@ -52,7 +59,7 @@ def rolling_importers(star: Star, days: int = 30) -> DataFrame:
     )
 
 
-def unit_value_bands(star: Star) -> DataFrame:
+def approx_unit_value_bands(star: Star) -> DataFrame:
     """The 5th, 50th and 95th percentile of value per kilogram for every tariff heading."""
     priced = star_join(star.fact.where(is_priced()), star.commodities.select("commodity_key", "hs_heading"))
     return (
@@ -65,7 +72,7 @@ def unit_value_bands(star: Star) -> DataFrame:
     )
 
 
-def heavy_trade_pairs(star: Star, share: float = 0.0005, error: float = 0.0001) -> DataFrame:
+def approx_heavy_trade_pairs(star: Star, share: float = 0.0005, error: float = 0.0001) -> DataFrame:
     """The importer and commodity pairs with at least `share` of all declarations that name both.
 
     None is missed, none below `share - error` is reported, and counts fall short by at most `error` of all.

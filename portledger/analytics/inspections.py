@@ -54,7 +54,7 @@ def inspection_worklist(star: Star, per_post: int = 10) -> DataFrame:
     )
 
 
-def post_workload(star: Star) -> DataFrame:
+def customs_post_workload(star: Star) -> DataFrame:
     """Monthly volume, busiest day and inspection hit rate of every customs post."""
     daily = summarize(staged(star), ["customs_post_key", "date_key"], **_inspection_counts())
     return summarize(
@@ -93,7 +93,7 @@ def filing_delays(star: Star, late_after_days: int = LATE_AFTER_DAYS) -> DataFra
     )
 
 
-def score_calibration(star: Star, band_width: int = 10) -> DataFrame:
+def risk_score_calibration(star: Star, band_width: int = 10) -> DataFrame:
     """Per year and band of the upstream risk score, how often inspections found something.
 
     A useful score shows a `hit_pct` that rises with the band. `lift` is the band's hit rate over the year's,
@@ -115,7 +115,7 @@ def score_calibration(star: Star, band_width: int = 10) -> DataFrame:
     )
 
 
-def audit_sample(star: Star, rate: float = 0.02, seed: int = 0) -> DataFrame:
+def sample_for_inspection(star: Star, rate: float = 0.02, seed: int = 0) -> DataFrame:
     """A random sample of the unflagged declarations of every post and month: `rate` of them, rounded up.
 
     Each declaration draws a ticket, a one-to-one hash of its id under `seed`, and the lowest tickets of a

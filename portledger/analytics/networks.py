@@ -30,7 +30,7 @@ def _mark(kind: str, text: Column, country: Column | str = "") -> Column:
     return F.struct(F.lit(kind).alias("kind"), text.alias("text"), F.lit(country).alias("country"))
 
 
-def importer_firms(star: Star) -> DataFrame:
+def link_duplicate_importers(star: Star) -> DataFrame:
     """Group the registrations that share an id, a tax id, or a name and country, through any chain.
 
     Every importer gets `firm_key`, the least key of its firm, and the whole firm's size and record.
@@ -66,7 +66,7 @@ def _trading_pairs(star: Star, declarations: DataFrame, **figures: Column) -> Da
     return pairs
 
 
-def offending_networks(star: Star) -> DataFrame:
+def offending_trader_networks(star: Star) -> DataFrame:
     """The networks of traders tied together, through any chain, by declarations that failed inspection.
 
     Every such trader gets `network_key`, the least importer key of its network, and the network's size.
@@ -92,7 +92,7 @@ def offending_networks(star: Star) -> DataFrame:
     return described.select("trader_role", "trader_key", *networks.columns)
 
 
-def propagated_risk(star: Star, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
+def propagate_trader_risk(star: Star, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
     """Every trader's own mean score, and its score after risk has spread along trading relations.
 
     In each step all traders take `own_weight` of their own score, and the rest from their partners'

@@ -30,7 +30,7 @@ def top_risk_importers(spark: SparkSession, data_dir: str, as_of: date = REPORTI
 
 def trade_corridor_analysis(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """The corridors of one year, ranked by value and risk."""
-    return rankings.corridor_ranking(Snapshot(spark, data_dir), as_of)
+    return rankings.trade_corridor_analysis(Snapshot(spark, data_dir), as_of)
 
 
 def seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def commodity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's monthly traffic against a year earlier."""
-    return trends.route_trends(Snapshot(spark, data_dir))
+    return trends.route_monthly_trends(Snapshot(spark, data_dir))
 
 
 def fiscal_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,22 +60,22 @@ def unit_value_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by month, importer and commodity, with every subtotal."""
-    return dashboards.trade_cube(Snapshot(spark, data_dir))
+    return dashboards.trade_dashboard(Snapshot(spark, data_dir))
 
 
 def risk_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily series without gaps for each risk level."""
-    return dashboards.daily_risk_series(Snapshot(spark, data_dir))
+    return dashboards.risk_dashboard(Snapshot(spark, data_dir))
 
 
 def hs_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade at each level of the tariff hierarchy."""
-    return dashboards.tariff_rollup(Snapshot(spark, data_dir))
+    return dashboards.hs_hierarchy_rollup(Snapshot(spark, data_dir))
 
 
 def country_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly trade between countries, direct and indirect."""
-    return dashboards.country_flows(Snapshot(spark, data_dir))
+    return dashboards.country_trade_flows(Snapshot(spark, data_dir))
 
 
 def importer_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +85,12 @@ def importer_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exporter_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade and inspection record of every exporter."""
-    return traders.exporter_profiles(Snapshot(spark, data_dir))
+    return traders.exporter_risk_profile(Snapshot(spark, data_dir))
 
 
 def commodity_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each commodity is concentrated in a few importers."""
-    return traders.market_shares(Snapshot(spark, data_dir))
+    return traders.commodity_market_shares(Snapshot(spark, data_dir))
 
 
 def importer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def inspection_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customs_post_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly workload and hit rate of each post."""
-    return inspections.post_workload(Snapshot(spark, data_dir))
+    return inspections.customs_post_workload(Snapshot(spark, data_dir))
 
 
 def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +115,17 @@ def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether higher upstream scores lead to more findings, year by year."""
-    return inspections.score_calibration(Snapshot(spark, data_dir))
+    return inspections.risk_score_calibration(Snapshot(spark, data_dir))
 
 
 def sample_for_inspection(spark: SparkSession, data_dir: str, rate: float = 0.02, seed: int = 0) -> DataFrame:
     """A repeatable audit sample of the unflagged declarations of every post and month."""
-    return inspections.audit_sample(Snapshot(spark, data_dir), rate, seed)
+    return inspections.sample_for_inspection(Snapshot(spark, data_dir), rate, seed)
 
 
 def restricted_goods_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each importer's trade in controlled goods, and how much of it went unchecked."""
-    return compliance.controlled_goods(Snapshot(spark, data_dir))
+    return compliance.restricted_goods_compliance(Snapshot(spark, data_dir))
 
 
 def duty_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def duty_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undervaluation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declarations priced under half of their commodity's median."""
-    return compliance.undervalued_declarations(Snapshot(spark, data_dir))
+    return compliance.undervaluation_screen(Snapshot(spark, data_dir))
 
 
 def split_consignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,17 +150,17 @@ def tariff_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_duplicate_importers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firm behind every importer registration."""
-    return networks.importer_firms(Snapshot(spark, data_dir))
+    return networks.link_duplicate_importers(Snapshot(spark, data_dir))
 
 
 def offending_trader_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks of traders tied together by failed inspections."""
-    return networks.offending_networks(Snapshot(spark, data_dir))
+    return networks.offending_trader_networks(Snapshot(spark, data_dir))
 
 
 def propagate_trader_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trader's risk once that of its partners is taken into account."""
-    return networks.propagated_risk(Snapshot(spark, data_dir))
+    return networks.propagate_trader_risk(Snapshot(spark, data_dir))
 
 
 def declaration_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,19 +175,19 @@ def importer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active traders per month, year and overall."""
-    return estimates.active_traders(Snapshot(spark, data_dir))
+    return estimates.approx_active_traders(Snapshot(spark, data_dir))
 
 
 def approx_rolling_importers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated importers active in the last 30 days, per day and mode of transport."""
-    return estimates.rolling_importers(Snapshot(spark, data_dir))
+    return estimates.approx_rolling_importers(Snapshot(spark, data_dir))
 
 
 def approx_unit_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated bands of value per kilogram for each tariff heading."""
-    return estimates.unit_value_bands(Snapshot(spark, data_dir))
+    return estimates.approx_unit_value_bands(Snapshot(spark, data_dir))
 
 
 def approx_heavy_trade_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importer and commodity pairs that take a large share of all declarations."""
-    return estimates.heavy_trade_pairs(Snapshot(spark, data_dir))
+    return estimates.approx_heavy_trade_pairs(Snapshot(spark, data_dir))

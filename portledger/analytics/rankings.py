@@ -73,7 +73,7 @@ def top_risk_importers(
     return winners.join(variety, "firm").orderBy(*ranking).limit(limit).select("firm.*", "*").drop("firm")
 
 
-def corridor_ranking(star: Star, as_of: date | None = None) -> DataFrame:
+def trade_corridor_analysis(star: Star, as_of: date | None = None) -> DataFrame:
     """The corridors of the year of `as_of`, ranked by value and by risk, and labelled by risk quartile.
 
     A corridor is all routes between two countries by one mode of transport. There are no more corridors

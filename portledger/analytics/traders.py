@@ -47,7 +47,7 @@ def importer_drilldown(star: Star) -> DataFrame:
     )
 
 
-def exporter_profiles(star: Star) -> DataFrame:
+def exporter_risk_profile(star: Star) -> DataFrame:
     """Volume, reach, risk and inspection record of every exporter; zeros for one that never traded."""
     record = summarize(
         star_join(staged(star), optional=[star.dates.select("date_key", "full_date")]),
@@ -68,7 +68,7 @@ def exporter_profiles(star: Star) -> DataFrame:
     return exporters.join(record, "exporter_key", "left").withColumns(zeros)
 
 
-def market_shares(star: Star) -> DataFrame:
+def commodity_market_shares(star: Star) -> DataFrame:
     """How far each commodity's value is concentrated in a few importers.
 
     `concentration_index` is the Herfindahl-Hirschman index, from near 0 to 1 for a single importer.

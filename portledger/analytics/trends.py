@@ -109,7 +109,7 @@ def commodity_trends(star: Star, fast_pct: int = 50, slow_pct: int = 10) -> Data
     return compared.withColumn("trend_status", status).orderBy(*newest_first).drop("month")
 
 
-def route_trends(star: Star) -> DataFrame:
+def route_monthly_trends(star: Star) -> DataFrame:
     """Each route's cleaned monthly traffic against the same month of the year before."""
     grain = ["route_key", "year", "month"]
     attributes = ["origin_country_code", "dest_country_code", "transport_mode"]

@@ -3,80 +3,46 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from portledger.analytics import compliance, dashboards, estimates, inspections, networks, rankings, traders, trends
-from portledger.ingest import insert, layout, loader, quarantine, seeds, setup
-from portledger.learning import anomalies, segments, valuation
+from pyspark.sql import DataFrame
+
+from portledger.catalogue import ANALYSES, FEED_ANALYSES, FEED_STREAMS, MERGES
+from portledger.ingest import layout, loader, quarantine, records, seeds, setup
 from portledger.plans import full_run, incremental, publishing, reports
-from portledger.quality import checks, model_tests, reconcile
+from portledger.quality import checks, model_tests
 from portledger.quality.rules import QualityFailure, require_pass
-from portledger.schema import DECLARATION_FEED, FACT, IMPORTER_FEED, STAR_TABLES
+from portledger.schema import FACT, STAR_TABLES
 from portledger.session import build_session
 from portledger.sources.csv_export import write_csv
 from portledger.sources.drop_folder import read_drop
 from portledger.sources.scratch import checkpoint
 from portledger.sources.star import Snapshot
 from portledger.sources.warehouse import Warehouse
-from portledger.streaming import daily_trade, loading, monitors
+from portledger.streaming import loading
 from portledger.streaming.runner import StreamOptions, read_arrivals
 
 logger = logging.getLogger(__name__)
 
+_ROWS_SHOWN = 100
+_OUTPUT_HELP = "write all rows to this new folder as CSV, instead of showing the first ones"
+# How the option for a parameter of an analysis is read, by the parameter's annotation.
+_OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat, "date | None": date.fromisoformat}
 
-def _by_name(*jobs: Callable) -> dict[str, Callable]:
-    return {job.__name__: job for job in jobs}
-
-
-DATED_ANALYSES = _by_name(rankings.top_risk_importers, rankings.corridor_ranking)
-ANALYSES = DATED_ANALYSES | _by_name(
-    trends.seasonal_patterns,
-    trends.commodity_trends,
-    trends.route_trends,
-    trends.fiscal_revenue,
-    dashboards.trade_cube,
-    dashboards.daily_risk_series,
-    dashboards.tariff_rollup,
-    dashboards.country_flows,
-    traders.importer_drilldown,
-    traders.exporter_profiles,
-    traders.market_shares,
-    inspections.inspection_worklist,
-    inspections.post_workload,
-    inspections.audit_sample,
-    compliance.controlled_goods,
-    compliance.duty_shortfall,
-    compliance.undervalued_declarations,
-    networks.importer_firms,
-    networks.offending_networks,
-    networks.propagated_risk,
-    estimates.active_traders,
-    estimates.rolling_importers,
-    estimates.unit_value_bands,
-    estimates.heavy_trade_pairs,
-    segments.segment_importers,
-    valuation.value_weight_curves,
-    anomalies.score_anomalies,
-    reconcile.cleaning_effects,
-)
-MERGES = {
-    "insert_new_declarations": (insert.insert_new_declarations, DECLARATION_FEED),
-    "upsert_declarations": (insert.upsert_declarations, DECLARATION_FEED),
-    "insert_keyed_importers": (insert.insert_keyed_importers, IMPORTER_FEED),
-    "upsert_importers": (insert.upsert_importers, IMPORTER_FEED),
-}
-FEED_STREAMS = _by_name(
-    loading.insert_declarations,
-    loading.track_importer_risk,
-    daily_trade.track_daily_trade,
-    monitors.raise_risk_alerts,
-    monitors.track_post_traffic,
-    monitors.monitor_feed_quality,
-)
 
-_ROWS_SHOWN = 100
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        write_csv(rows, output)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=False)
+
+
+def _parameters(analysis: Callable) -> list[inspect.Parameter]:
+    """What an analysis takes besides the tables."""
+    return list(inspect.signature(analysis).parameters.values())[1:]
 
 
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -97,6 +63,11 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     loader.load_csv(warehouse, args.path, args.table, **options).files.show(_ROWS_SHOWN, truncate=False)
 
 
+def _faults(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List every rule that the records of CSV files break, without loading them."""
+    _deliver(records.list_faults(read_drop(warehouse.spark, args.path, args.table), warehouse), args.output)
+
+
 def _quarantine(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the sound records of declaration files and set the faulty ones aside."""
     lines = read_drop(warehouse.spark, args.path, FACT.name)
@@ -114,6 +85,17 @@ def _cluster(warehouse: Warehouse, _: argparse.Namespace) -> None:
     layout.cluster_fact_by_date(warehouse)
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge the small files of a table."""
+    layout.compact_table(warehouse, args.table)
+
+
+def _unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """List the data folders that no table reads any more."""
+    for folder in warehouse.unused_folders():
+        print(folder)
+
+
 def _build(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Rebuild the marts."""
     publishing.build_marts(warehouse)
@@ -142,11 +124,15 @@ def _test(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _analyse(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run an analysis, and show its first rows or write all of them as CSV."""
-    rows = ANALYSES[args.name](warehouse, *([args.as_of] if args.name in DATED_ANALYSES else []))
-    if args.output:
-        write_csv(rows, args.output)
-    else:
-        rows.show(_ROWS_SHOWN, truncate=False)
+    analysis = ANALYSES[args.name]
+    options = {parameter.name: getattr(args, parameter.name) for parameter in _parameters(analysis)}
+    _deliver(analysis(warehouse, **options), args.output)
+
+
+def _history(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show or write how the rows of an archived Parquet feed changed over time."""
+    analysis, feed = FEED_ANALYSES[args.name]
+    _deliver(analysis(warehouse.spark.read.schema(feed.ddl).parquet(args.path)), args.output)
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -171,15 +157,31 @@ def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     loading.watch_drop_folder(args.path, warehouse, StreamOptions(args.every)).awaitTermination()
 
 
+def _add_analyses(parser: argparse.ArgumentParser) -> None:
+    """One subcommand per analysis, with an option for each of its parameters."""
+    names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, analysis in ANALYSES.items():
+        about = inspect.getdoc(analysis)
+        option = names.add_parser(name, help=about.splitlines()[0], description=about).add_argument
+        option("--output", help=_OUTPUT_HELP)
+        for parameter in _parameters(analysis):
+            is_required = parameter.default is parameter.empty
+            details = {"required": True} if is_required else {"default": parameter.default, "help": "(%(default)s)"}
+            option(f"--{parameter.name.replace('_', '-')}", type=_OPTION_TYPES[parameter.annotation], **details)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="portledger", description="A warehouse of trade declarations on Spark.")
     parser.add_argument("--warehouse", required=True, help="the warehouse folder")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    def subparser(handler: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__)
+        added.set_defaults(handler=handler)
+        return added
+
     def command(handler: Callable) -> Callable:
-        subparser = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__)
-        subparser.set_defaults(handler=handler)
-        return subparser.add_argument
+        return subparser(handler).add_argument
 
     command(_init)("--snapshot", help="a folder with one <table>.parquet per table")
 
@@ -194,6 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--cascade", action="store_true", help="also empty the fact when a dimension is replaced")
     option("--dry-run", action="store_true", help="only count records and compare headers")
 
+    option = command(_faults)
+    option("path")
+    option("--table", choices=STAR_TABLES)
+    option("--output", help=_OUTPUT_HELP)
+
     command(_quarantine)("path")
 
     option = command(_merge)
@@ -201,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     option("path")
 
     command(_cluster)
+    command(_compact)("table")
+    command(_unused)
     command(_build)
     command(_refresh)("--new-days", action="store_true", help="only fold new rows into the daily summary")
 
@@ -209,11 +218,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--verbose", action="store_true", help="list the checks that passed too")
 
     command(_test)
+    _add_analyses(subparser(_analyse))
 
-    option = command(_analyse)
-    option("name", choices=ANALYSES)
-    option("--as-of", type=date.fromisoformat, help="the day of a ranking; today by default")
-    option("--output")
+    option = command(_history)
+    option("name", choices=FEED_ANALYSES)
+    option("path")
+    option("--output", help=_OUTPUT_HELP)
 
     option = command(_export)
     option("--report", choices=reports.REPORTS)

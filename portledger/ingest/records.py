@@ -148,7 +148,9 @@ def convert_and_check(records: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def with_foreign_key_faults(records: DataFrame, table: Table, star: Star, skew_of: DataFrame | None = None) -> DataFrame:
+def with_foreign_key_faults(
+    records: DataFrame, table: Table, star: Star, skew_of: DataFrame | None = None
+) -> DataFrame:
     """Add to `faults` every readable foreign key that its dimension does not know."""
     if not table.foreign_keys:
         return records

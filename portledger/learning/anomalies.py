@@ -24,7 +24,7 @@ _PRIOR_VARIANCE = {"log_value": 1.0, "log_weight": 1.0, "log_price": 0.25}
 _PRIOR_DECLARATIONS = 4
 
 
-def score_anomalies(star: Star) -> DataFrame:
+def score_declaration_anomalies(star: Star) -> DataFrame:
     """Every declaration of a known importer with its surprises, their sum, its rank and its main reason."""
     declarations = star.fact.where("importer_key IS NOT NULL").selectExpr(
         "declaration_id",

@@ -30,7 +30,7 @@ _PENALTY = 20
 _PROBABILITY_BINS = 10_000
 
 
-def predict_findings(star: Star, cutoff: date) -> DataFrame:
+def predict_inspection_findings(star: Star, cutoff: date) -> DataFrame:
     """Learn from inspections dated before `cutoff`, and score every declaration dated from then on.
 
     `label` is the later inspection's outcome, where there was one. It has no influence on any score.

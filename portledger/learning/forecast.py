@@ -72,12 +72,18 @@ def _network_model(days: DataFrame, volumes: DataFrame, is_past: Column) -> Data
     # Growth is measured between the same months of different years, so that seasons cannot pass for it.
     year = F.unix_date("full_date") / 365.25
     age = F.col("years_from_centre")
-    growth = past_sum((observed - expected) * age, every_day) / (past_sum(expected * age * age, every_day) + _GROWTH_PRIOR)
+    evidence = past_sum(expected * age * age, every_day) + _GROWTH_PRIOR
+    growth = past_sum((observed - expected) * age, every_day) / evidence
+    past_totals = {
+        "network_total": past_sum(observed, every_day),
+        "kind_total": past_sum(observed, same_kind),
+        "past_days": past_sum(F.lit(1), every_day),
+    }
     return (
         days.join(volumes.groupBy("date_key").agg(F.sum("volume").alias("observed")), "date_key", "left")
         .fillna(0, "observed")
-        .withColumns({"network_total": past_sum(observed, every_day), "past_days": past_sum(F.lit(1), every_day)})
-        .withColumns({"expected": F.try_divide("network_total", "past_days"), "kind_total": past_sum(observed, same_kind)})
+        .withColumns(past_totals)
+        .withColumn("expected", F.try_divide("network_total", "past_days"))
         .withColumn("expected", rescaled(same_kind))
         .withColumn("expected", rescaled(same_month))
         .withColumn("years_from_centre", zero_if_null(year - F.avg(F.when(is_past, year)).over(same_month)))

@@ -20,7 +20,7 @@ FORECAST_FROM, FORECAST_TO = date(2026, 7, 1), date(2026, 9, 30)
 
 def predict_inspection_findings(spark: SparkSession, data_dir: str, cutoff: date = SCORING_FROM) -> DataFrame:
     """The chance of a finding for every declaration from `cutoff` on. The ranking quality is logged."""
-    scored = checkpoint(findings.predict_findings(Snapshot(spark, data_dir), cutoff))
+    scored = checkpoint(findings.predict_inspection_findings(Snapshot(spark, data_dir), cutoff))
     quality = findings.ranking_quality(scored).first()
     logger.info("ranking quality on the inspections from %s on: %s", cutoff, quality)
     return scored
@@ -40,9 +40,9 @@ def forecast_post_volume(
 
 def fit_value_weight_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each commodity's declared value grows with weight."""
-    return valuation.value_weight_curves(Snapshot(spark, data_dir))
+    return valuation.fit_value_weight_curves(Snapshot(spark, data_dir))
 
 
 def score_declaration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All declarations ranked by how unusual they are for their importer."""
-    return anomalies.score_anomalies(Snapshot(spark, data_dir))
+    return anomalies.score_declaration_anomalies(Snapshot(spark, data_dir))

@@ -21,7 +21,7 @@ def _has_three_values(column: str) -> Column:
     )
 
 
-def value_weight_curves(star: Star, min_declarations: int = 10) -> DataFrame:
+def fit_value_weight_curves(star: Star, min_declarations: int = 10) -> DataFrame:
     """Per commodity, the least-squares line of log value on log weight, given three different weights.
 
     An `elasticity` of 1 means a constant price per kilogram, and less means a discount for bulk. The line

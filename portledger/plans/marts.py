@@ -17,7 +17,7 @@ from portledger.plans.staging import staged
 from portledger.sources.star import Star
 
 
-def daily_trade(star: Star) -> DataFrame:
+def fct_daily_trade(star: Star) -> DataFrame:
     """Volume, value, trader diversity and risk for every calendar day with trade."""
     per_day = summarize(
         staged(star),
@@ -45,7 +45,7 @@ def daily_trade(star: Star) -> DataFrame:
     return days.join(per_day, "date_key")
 
 
-def risk_summary(star: Star) -> DataFrame:
+def fct_risk_summary(star: Star) -> DataFrame:
     """Score distribution, level counts, flags and diversity for every importer and month with trade."""
     grain = ["importer_key", "year", "month"]
     figures = summarize(
@@ -82,7 +82,7 @@ def risk_summary(star: Star) -> DataFrame:
     )
 
 
-def enriched_commodities(star: Star) -> DataFrame:
+def dim_commodity_enriched(star: Star) -> DataFrame:
     """Every commodity with its sector and usage. An untraded one has zeros, and no unit value or dates."""
     usage = summarize(
         staged(star),
@@ -119,7 +119,7 @@ def enriched_commodities(star: Star) -> DataFrame:
 
 
 MARTS = {
-    "fct_daily_trade": daily_trade,
-    "fct_risk_summary": risk_summary,
-    "dim_commodity_enriched": enriched_commodities,
+    "fct_daily_trade": fct_daily_trade,
+    "fct_risk_summary": fct_risk_summary,
+    "dim_commodity_enriched": dim_commodity_enriched,
 }

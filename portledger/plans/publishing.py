@@ -7,6 +7,7 @@ keep seeing them if the rebuild fails.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +16,11 @@ from portledger.plans.marts import MARTS
 from portledger.plans.staging import STAGING_VIEW, staged
 from portledger.plans.summaries import SUMMARIES
 from portledger.session import run_concurrently
+from portledger.sources.star import Star
 from portledger.sources.warehouse import Change, Warehouse
 
 MODELS = {STAGING_VIEW: staged, **MARTS}
+DERIVED = MODELS | {name: summary.build for name, summary in SUMMARIES.items()}
 
 # The columns that hold a table's declaration count and declared value, under their various names.
 _COUNT_COLUMNS = ("total_declarations", "declaration_count")
@@ -28,6 +31,16 @@ class GrainViolation(Exception):
     """A summary has two rows for one key, which happens when a dimension repeats a key."""
 
 
+class Published(Star):
+    """A star in which models and summaries can be read by name too: as stored, or computed if never stored."""
+
+    def __init__(self, star: Star):
+        self._read = cache(lambda name: star.read(name) if star.has(name) else DERIVED[name](star))
+
+    def read(self, name: str) -> DataFrame:
+        return self._read(name)
+
+
 def store_mart(change: Change, name: str) -> None:
     change.replace(name, MARTS[name](change.warehouse))
 

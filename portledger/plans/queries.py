@@ -36,32 +36,32 @@ def stg_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_daily_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned volume, value, trader diversity and risk per day."""
-    return marts.daily_trade(Snapshot(spark, data_dir))
+    return marts.fct_daily_trade(Snapshot(spark, data_dir))
 
 
 def fct_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned risk distribution per importer and month."""
-    return marts.risk_summary(Snapshot(spark, data_dir))
+    return marts.fct_risk_summary(Snapshot(spark, data_dir))
 
 
 def dim_commodity_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commodity, traded or not, with its sector and usage."""
-    return marts.enriched_commodities(Snapshot(spark, data_dir))
+    return marts.dim_commodity_enriched(Snapshot(spark, data_dir))
 
 
 def daily_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw totals, means and flag rate per day."""
-    return summaries.daily_trade(Snapshot(spark, data_dir))
+    return summaries.daily_trade_summary(Snapshot(spark, data_dir))
 
 
 def monthly_risk_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw count, value and score per month and risk level."""
-    return summaries.monthly_risk(Snapshot(spark, data_dir))
+    return summaries.monthly_risk_trends(Snapshot(spark, data_dir))
 
 
 def importer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw all-time risk profile of every importer with trade."""
-    return summaries.importer_risk(Snapshot(spark, data_dir))
+    return summaries.importer_risk_profile(Snapshot(spark, data_dir))
 
 
 def commodity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def commodity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw volume, duty and risk per route in use."""
-    return summaries.route_traffic(Snapshot(spark, data_dir))
+    return summaries.route_analysis(Snapshot(spark, data_dir))
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:

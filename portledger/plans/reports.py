@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portledger.plans.publishing import MODELS
-from portledger.plans.summaries import SUMMARIES
+from portledger.plans.publishing import DERIVED, Published
 from portledger.schema import STAR_TABLES
 from portledger.sources.csv_export import read_csv, read_numbered_csv, write_csv
 from portledger.sources.warehouse import Warehouse
@@ -40,9 +39,8 @@ REPORTS = {
 }
 CUSTOM_REPORT = "custom_query"
 
-_DEFINITIONS = MODELS | {name: summary.build for name, summary in SUMMARIES.items()}
 _SYNONYMS = {"top_risk_importers": "importer_risk_profile"}
-SQL_NAMES = (*STAR_TABLES, *_DEFINITIONS, *_SYNONYMS)
+SQL_NAMES = (*STAR_TABLES, *DERIVED, *_SYNONYMS)
 
 
 @dataclass(frozen=True)
@@ -70,10 +68,9 @@ def report_rows(warehouse: Warehouse, name: str) -> DataFrame:
 
 def register_views(warehouse: Warehouse, names: Iterable[str] = SQL_NAMES) -> None:
     """Make tables, models and summaries known to Spark SQL: as stored, or computed if never stored."""
+    published = Published(warehouse)
     for name in names:
-        source = _SYNONYMS.get(name, name)
-        rows = warehouse.read(source) if warehouse.has(source) else _DEFINITIONS[source](warehouse)
-        rows.createOrReplaceTempView(name)
+        published.read(_SYNONYMS.get(name, name)).createOrReplaceTempView(name)
 
 
 def run_sql(warehouse: Warehouse, sql: str) -> DataFrame:

@@ -56,12 +56,12 @@ def summarize_daily_totals(totals: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def daily_trade(star: Star) -> DataFrame:
+def daily_trade_summary(star: Star) -> DataFrame:
     """Totals, means and flag rate for every calendar day with trade."""
     return summarize_daily_totals(daily_totals(star.fact), star.dates)
 
 
-def monthly_risk(star: Star) -> DataFrame:
+def monthly_risk_trends(star: Star) -> DataFrame:
     """Count, value and score for every month and risk level as stored, null included."""
     dated = star_join(star.fact, star.dates.select("date_key", "year", "month", "month_name"))
     return dated.groupBy("year", "month", "month_name", "risk_level").agg(
@@ -73,7 +73,7 @@ def monthly_risk(star: Star) -> DataFrame:
     )
 
 
-def importer_risk(star: Star) -> DataFrame:
+def importer_risk_profile(star: Star) -> DataFrame:
     """The all-time risk profile of every importer with trade."""
     per_importer = summarize(
         star.fact,
@@ -113,7 +113,7 @@ def commodity_concentration(star: Star) -> DataFrame:
     return commodities.join(per_commodity, "commodity_key")
 
 
-def route_traffic(star: Star) -> DataFrame:
+def route_analysis(star: Star) -> DataFrame:
     """Volume, duty and risk of every route in use."""
     per_route = summarize(
         star.fact,
@@ -149,9 +149,9 @@ class Summary:
 DAILY_SUMMARY = "daily_trade_summary"
 
 SUMMARIES = {
-    DAILY_SUMMARY: Summary(daily_trade, ("full_date",)),
-    "monthly_risk_trends": Summary(monthly_risk, ("year", "month", "risk_level")),
-    "importer_risk_profile": Summary(importer_risk, ("importer_key",)),
+    DAILY_SUMMARY: Summary(daily_trade_summary, ("full_date",)),
+    "monthly_risk_trends": Summary(monthly_risk_trends, ("year", "month", "risk_level")),
+    "importer_risk_profile": Summary(importer_risk_profile, ("importer_key",)),
     "commodity_concentration": Summary(commodity_concentration, ("commodity_key",)),
-    "route_analysis": Summary(route_traffic, ("route_key",)),
+    "route_analysis": Summary(route_analysis, ("route_key",)),
 }

@@ -1,18 +1,17 @@
 """The declared tests on the staging view and the marts.
 
 Unlike the checks on stored tables, these leave nulls to the not-null test: a null is neither a repeated
-value, nor an unknown key, nor an unexpected level.
+value, nor an unknown key, nor an unexpected level. A mart is tested as it was last published, or computed
+for the test if it never was.
 """
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import union_all
-from portledger.plans.publishing import MODELS
+from portledger.plans.publishing import MODELS, Published
 from portledger.plans.staging import STAGING_VIEW
 from portledger.quality.checks import REQUIRED_COLUMNS
 from portledger.quality.rules import (
@@ -70,35 +69,26 @@ def _declared_tests() -> dict[Label, Rule]:
 TESTS = _declared_tests()
 
 
-class _WithModels(Star):
-    """A star in which the models can be read by name too, each built from the current tables."""
-
-    def __init__(self, star: Star):
-        self._read = cache(lambda name: MODELS[name](star) if name in MODELS else star.read(name))
-
-    def read(self, name: str) -> DataFrame:
-        return self._read(name)
-
-
-def _on_staging(test_name: str) -> dict[str, Rule]:
-    return {column: rule for (model, test, column), rule in TESTS.items() if (model, test) == (STAGING_VIEW, test_name)}
+def _on_staging(name: str) -> dict[str, Rule]:
+    """The rules of one kind of test on the staging view, by column."""
+    return {column: rule for (model, test, column), rule in TESTS.items() if (model, test) == (STAGING_VIEW, name)}
 
 
 def run_model_tests(star: Star) -> DataFrame:
     """Every test with its number of `failures`. Pass the result to `require_pass` to use it as a gate."""
-    counted = count_violations(_WithModels(star), TESTS, ["model", "test_name", "column_name"])
+    counted = count_violations(Published(star), TESTS, ["model", "test_name", "column_name"])
     return counted.withColumnRenamed("violations", "failures").withColumn("passed", F.col("failures") == 0)
 
 
 def missing_values(star: Star) -> DataFrame:
     """One row per staged declaration and required column that is still null after cleaning."""
-    offending = offending_rows(_WithModels(star), _on_staging("not_null"), "column_name")
+    offending = offending_rows(Published(star), _on_staging("not_null"), "column_name")
     return offending.select("column_name", "declaration_id", "declaration_no")
 
 
 def unknown_keys(star: Star) -> DataFrame:
     """One row per staged declaration and tested key that its dimension does not have."""
-    models = _WithModels(star)
+    models = Published(star)
     return union_all(
         orphans(models, rule).selectExpr(f"'{key}' AS column_name", "declaration_id", f"{key} AS missing_key")
         for key, rule in _on_staging("relationships").items()
@@ -107,7 +97,7 @@ def unknown_keys(star: Star) -> DataFrame:
 
 def repeated_keys(star: Star) -> DataFrame:
     """The key values that occur more than once in a model, with their counts."""
-    models = _WithModels(star)
+    models = Published(star)
     return union_all(
         offending_values(models, rule).selectExpr(
             f"'{model}' AS model", f"'{column}' AS column_name", f"string({column}) AS repeated_value", "n_records"
@@ -119,7 +109,7 @@ def repeated_keys(star: Star) -> DataFrame:
 
 def unexpected_levels(star: Star) -> DataFrame:
     """The risk levels that are still unknown after cleaning, with their counts."""
-    return offending_values(_WithModels(star), _on_staging("accepted_values")["risk_level"])
+    return offending_values(Published(star), _on_staging("accepted_values")["risk_level"])
 
 
 def _before_and_after_cleaning(star: Star, condition: str, *columns: str) -> DataFrame:

@@ -70,7 +70,7 @@ def invalid_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_raw_and_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning changes, month by month."""
-    return reconcile.cleaning_effects(Snapshot(spark, data_dir))
+    return reconcile.reconcile_raw_and_staged(Snapshot(spark, data_dir))
 
 
 def repeated_declarations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from portledger.plans.staging import AMOUNTS, cleaning_rules
 from portledger.sources.star import Star
 
 
-def cleaning_effects(star: Star) -> DataFrame:
+def reconcile_raw_and_staged(star: Star) -> DataFrame:
     """Per month, how much value and how many rows cleaning changes. Undated rows form a null month.
 
     Each row is compared with its own cleaned values, so the fact is read once and joined to nothing large.

@@ -16,6 +16,10 @@ class Star(ABC):
     def read(self, name: str) -> DataFrame:
         """The rows of one table."""
 
+    def has(self, name: str) -> bool:
+        """Whether a table of that name is stored, be it one of the seven or derived from them."""
+        return name in schema.STAR_TABLES
+
     @property
     def fact(self) -> DataFrame:
         return self.read(schema.FACT.name)
@@ -82,3 +86,6 @@ class Frames(Star):
 
     def read(self, name: str) -> DataFrame:
         return self._tables[name]
+
+    def has(self, name: str) -> bool:
+        return name in self._tables

@@ -11,17 +11,16 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portledger.operators.joins import lookup
+from portledger.operators.joins import prefilter
 from portledger.operators.numbering import greatest_key
 from portledger.schema import STAR_TABLES, Table
 from portledger.sources.files import Folder, literal
@@ -141,20 +140,17 @@ class Warehouse(Star):
 
     def split_by_keys(self, name: str, keys: DataFrame) -> FileSplit:
         """Find the files of a table that hold any of the distinct `keys`, reading only the key columns."""
-        if not self._table(name).paths:
-            return self._split(name, [])
-        located = self.read(name).select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-        marked = lookup(located, keys.withColumn("hit", F.lit(True)), keys.columns)
-        per_file = marked.groupBy("file").agg(F.count("hit") > 0).collect()
-        return self._split(name, [(unquote(file), is_hit) for file, is_hit in per_file])
+        files = self._file_sizes(name)
+        if not files:
+            return self._split(name, files, touched=set())
+        located = self.read(name).select(*keys.columns, "_metadata.file_path")
+        hits = prefilter(located, keys).distinct().join(keys, keys.columns, "left_semi")
+        return self._split(name, files, {unquote(file) for (file,) in hits.select("file_path").distinct().collect()})
 
     def split_by_size(self, name: str, small_bytes: int) -> FileSplit:
         """Find the files of a table that are smaller than `small_bytes`, without opening any."""
-        paths = [literal(path) for path in self._table(name).paths]
-        if not paths:
-            return self._split(name, [])
-        files = self.spark.read.format("binaryFile").load(paths)
-        return self._split(name, files.select("path", F.col("length") < small_bytes).collect())
+        files = self._file_sizes(name)
+        return self._split(name, files, {file for file, size in files.items() if size < small_bytes})
 
     def unused_folders(self) -> list[str]:
         """Data folders that no current table reads, for a retention job to expire."""
@@ -162,11 +158,17 @@ class Warehouse(Star):
         in_use = {part for path in paths for part in path.split("/")[-2:]}
         return [folder for folder in self.folder.find("tables/*/*") if folder.split("/")[-1] not in in_use]
 
-    def _split(self, name: str, files: Iterable[tuple[str, bool]]) -> FileSplit:
-        touched, untouched, schema = [], [], self._table(name).schema
-        for file, is_touched in files:
-            (touched if is_touched else untouched).append(file)
-        return FileSplit(_scan(self.spark, schema, touched), _scan(self.spark, schema, untouched), untouched)
+    def _file_sizes(self, name: str) -> dict[str, int]:
+        paths = [literal(path) for path in self._table(name).paths]
+        if not paths:
+            return {}
+        return dict(self.spark.read.format("binaryFile").load(paths).select("path", "length").collect())
+
+    def _split(self, name: str, files: Collection[str], touched: set[str]) -> FileSplit:
+        if unlisted := touched.difference(files):
+            raise OSError(f"{name} was read from files that its listing lacks, such as {min(unlisted)}")
+        schema, untouched = self._table(name).schema, sorted(set(files) - touched)
+        return FileSplit(_scan(self.spark, schema, sorted(touched)), _scan(self.spark, schema, untouched), untouched)
 
     def _table(self, name: str) -> _StoredTable:
         table = self._current().tables.get(name)
@@ -229,6 +231,9 @@ class Change:
         self.replace(name, rows.unionByName(others), keep=split.untouched_files)
 
     def truncate(self, name: str) -> None:
+        """Empty a table. Its surrogate keys are not handed out again."""
+        if name in STAR_TABLES and STAR_TABLES[name].surrogate_key:
+            self.last_key(STAR_TABLES[name])
         self._tables[name].paths, self._tables[name].paths_seen = [], 0
 
     def last_key(self, table: Table) -> int:

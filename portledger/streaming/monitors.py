@@ -32,9 +32,12 @@ _ALERTS_SCHEMA = (
     " post_code string, risk_level string, reason string"
 )
 _QUALITY_COUNTERS = ("deliveries", "messages", "incomplete", "orphaned", "out_of_range", "late")
+_QUALITY_SCHEMA = ", ".join(["received_date date", *(f"{name} bigint" for name in _QUALITY_COUNTERS)])
 
 
-def raise_risk_alerts(feed: DataFrame, warehouse: Warehouse, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def raise_risk_alerts(
+    feed: DataFrame, warehouse: Warehouse, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Append one alert for each message that declares controlled goods or carries high risk."""
     level, is_unflagged = clean_code("risk_level"), ~clean_flag()
     reason = (
@@ -125,7 +128,7 @@ def monitor_feed_quality(
         change.replace(FEED_QUALITY, add_up([warehouse.read(FEED_QUALITY), gains], "received_date"))
 
     with warehouse.change() as change:
-        change.create(FEED_QUALITY, ", ".join(["received_date date", *(f"{name} bigint" for name in _QUALITY_COUNTERS)]))
+        change.create(FEED_QUALITY, _QUALITY_SCHEMA)
     return start_stream(events, warehouse, FEED_QUALITY, once_per_batch(warehouse, FEED_QUALITY, count), options)
 
 

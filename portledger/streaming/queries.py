@@ -30,8 +30,8 @@ _WITHOUT_PAUSE = StreamOptions(interval="0 seconds")
 
 def _replay_feed(spark: SparkSession, data_dir: str, job: FeedJob) -> Warehouse:
     snapshot = Snapshot(spark, data_dir)
-    warehouse = Warehouse.from_snapshot(snapshot)
-    replay(snapshot.declaration_feed, DECLARATION_FEED, "received_at", lambda feed: job(feed, warehouse, _WITHOUT_PAUSE))
+    warehouse, archive = Warehouse.from_snapshot(snapshot), snapshot.declaration_feed
+    replay(archive, DECLARATION_FEED, "received_at", lambda feed: job(feed, warehouse, _WITHOUT_PAUSE))
     return warehouse
 
 

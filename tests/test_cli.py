@@ -30,7 +30,7 @@ def test_from_an_empty_folder_to_a_report(spark, tmp_path):
     assert run("load", sound, "--table", "fact_declarations") == 1
     assert run("load", tmp_path / "drop") == run("load", sound, "--table", "fact_declarations") == 0
     assert run("build") == run("refresh") == run("check") == run("test") == 0
-    assert run("analyse", "corridor_ranking", "--as-of", "2026-06-30") == 0
+    assert run("analyse", "trade_corridor_analysis", "--as-of", "2026-06-30") == 0
     assert run("export", "--report", "commodity_concentration", "--output", tmp_path / "report.csv") == 0
     (part,) = (tmp_path / "report.csv").glob("*.csv")
     with part.open(newline="") as file:

@@ -7,7 +7,7 @@ import pytest
 
 from portledger import Frames, Snapshot
 from portledger.analytics import queries
-from portledger.analytics.inspections import audit_sample
+from portledger.analytics.inspections import sample_for_inspection
 from portledger.definitions import definition
 from tests.comparison import rows_of, run_duckdb, values_of
 
@@ -96,10 +96,12 @@ def test_sample_has_its_exact_quota_and_no_bias_by_id(spark, folder):
 def test_sample_depends_on_the_seed_and_not_on_row_order(spark, data_dir):
     snapshot = Snapshot(spark, data_dir)
     shuffled = Frames(
-        fact_declarations=snapshot.fact.repartition(5, "route_key"), dim_date=snapshot.dates, dim_customs_post=snapshot.posts
+        fact_declarations=snapshot.fact.repartition(5, "route_key"),
+        dim_date=snapshot.dates,
+        dim_customs_post=snapshot.posts,
     )
     first, again, other = (
-        values_of(audit_sample(tables, rate=0.1, seed=seed), "declaration_id")
+        values_of(sample_for_inspection(tables, rate=0.1, seed=seed), "declaration_id")
         for tables, seed in ((snapshot, 1), (shuffled, 1), (snapshot, 2))
     )
     assert first == again != other

@@ -46,7 +46,7 @@ def test_later_results_have_no_influence_on_any_score(spark, data_dir):
     snapshot = Snapshot(spark, data_dir)
     rewritten = snapshot.fact.withColumn("inspection_result", F.expr("if(date_key > 20260000, 'X', inspection_result)"))
     original, changed = (
-        findings.predict_findings(tables, queries.SCORING_FROM).toPandas().sort_values("declaration_id")
+        findings.predict_inspection_findings(tables, queries.SCORING_FROM).toPandas().sort_values("declaration_id")
         for tables in (snapshot, with_fact(snapshot, rewritten))
     )
     assert np.allclose(original.finding_probability, changed.finding_probability, atol=1e-9)
@@ -58,7 +58,7 @@ def test_later_results_have_no_influence_on_any_score(spark, data_dir):
 def test_rows_full_of_nulls_are_scored_from_hardly_any_history(spark, results):
     past = [{"date_key": 20250101, "inspection_result": result} for result in results]
     blank = dict.fromkeys(["importer_key", "commodity_key", "declared_value", "weight_kg", "risk_score"])
-    (row,) = findings.predict_findings(star(spark, [*past, blank]), date(2026, 1, 1)).collect()
+    (row,) = findings.predict_inspection_findings(star(spark, [*past, blank]), date(2026, 1, 1)).collect()
     assert row.label is None and 0 < row.finding_probability < 1
 
 
@@ -118,7 +118,7 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark):
         {"importer_key": 99},
     ]
     rows = [habit[0] | oddity for oddity in planted.values()] + habit + harmless
-    ranked = anomalies.score_anomalies(star(spark, rows, dim_importer=[{}, {}]))
+    ranked = anomalies.score_declaration_anomalies(star(spark, rows, dim_importer=[{}, {}]))
     assert values_of(ranked, "anomaly_rank") == list(range(1, len(rows)))
     assert values_of(ranked.where("anomaly_rank <= 4"), "declaration_id", "main_reason") == list(enumerate(planted, 1))
     assert max(values_of(ranked.where("anomaly_rank > 4"), "anomaly_score")) < 1

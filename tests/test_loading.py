@@ -23,7 +23,7 @@ def warehouse(spark, tmp_path):
     return builders.warehouse(spark, tmp_path, [{"declaration_id": 50, "declaration_no": "OLD"}])
 
 
-def test_a_rejected_file_fails_the_call_and_the_others_load(warehouse, tmp_path):
+def test_a_rejected_file_fails_the_call_and_the_others_load(warehouse, tmp_path, caplog):
     drop = tmp_path / "drop"
     files = {
         "fact_declarations/good.csv": [HEADER, declaration_line("A"), declaration_line("OLD")],
@@ -39,6 +39,8 @@ def test_a_rejected_file_fails_the_call_and_the_others_load(warehouse, tmp_path)
     assert values_of(warehouse.fact, "declaration_id", "declaration_no") == [(50, "OLD"), (51, "A")]
     assert values_of(warehouse.importers, "importer_id", "country_code") == [("007", "NA"), ("N1", "N1")]
     assert values_of(warehouse.read(LOAD_LOG), "status") == ["LOADED", "LOADED", "REJECTED", "UNKNOWN_TABLE"]
+    assert values_of(warehouse.read(LOAD_LOG), "first_fault") == [None, None, None, (3, "declared_value", "type")]
+    assert "1 file(s) refused (declared_value type), such as bad.csv line 3" in caplog.messages
 
 
 def test_a_dry_run_writes_nothing(warehouse, tmp_path):
@@ -189,3 +191,29 @@ def test_clustered_fact_is_sorted_within_year_folders_and_ranges_prune_them(spar
     january = layout.read_date_range(warehouse, date(2025, 1, 1), date(2025, 1, 31))
     assert "PartitionFilters: [isnotnull(date_year" in physical_plan(january)
     assert values_of(january, "declaration_id") == [4, 6]
+
+
+def test_keys_continue_after_rows_that_brought_their_own_and_after_a_truncation(spark, warehouse):
+    def load_one(code: str) -> list[int]:
+        lines = csv_lines(spark, IMPORTERS, {"a.csv": [IMPORTER_FILE[0], f"{code},Firm,NA,Nowhere"]})
+        return values_of(load_table(warehouse, lines, IMPORTERS).inserted[IMPORTERS.name], "importer_key")
+
+    assert load_one("A") == [2]
+    brought = builders.frame(spark, IMPORTER_FEED, [{"importer_key": 2**40, "importer_id": "B"}])
+    insert.insert_keyed_importers(warehouse, brought)
+    assert load_one("C") == [2**40 + 1]
+    with warehouse.change() as change:
+        change.truncate(IMPORTERS.name)
+    assert load_one("D") == [2**40 + 2]
+
+
+def test_compaction_merges_small_files_and_leaves_large_ones(spark, tmp_path):
+    warehouse = builders.warehouse(spark, tmp_path, [{}] * 5000)
+    (large,) = warehouse.fact.inputFiles()
+    for number in "ABC":
+        insert.insert_new_declarations(warehouse, builders.frame(spark, DECLARATION_FEED, [{"declaration_no": number}]))
+    before = rows_of(warehouse.fact)
+    layout.compact_table(warehouse, FACT.name, small_bytes=20_000)
+    files = warehouse.fact.inputFiles()
+    assert len(files) == 2 and large in files
+    assert_same_rows(rows_of(warehouse.fact), before)

@@ -54,7 +54,8 @@ def test_firms_link_through_chains_but_not_across_kinds_or_on_blanks(spark):
         {"importer_name": "CAFÉ", "country_code": "xa"},
         {"importer_id": "T", "tax_id": " ", "importer_name": "Cafe", "country_code": "XA"},
     ]
-    assert values_of(networks.importer_firms(star(spark, dim_importer=importers)), "firm_key") == [1, 1, 1, 1, 5]
+    firms = networks.link_duplicate_importers(star(spark, dim_importer=importers))
+    assert values_of(firms, "firm_key") == [1, 1, 1, 1, 5]
 
 
 def test_offending_networks(spark, folder):

@@ -5,16 +5,19 @@ import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from portledger.operators.aggregates import Distinct, summarize
 from portledger.operators.components import connected_components, linked_groups
 from portledger.operators.conflicts import insertable_in_turn
 from portledger.operators.dedupe import first_arrivals, last_per_key
 from portledger.operators.frequent import count_frequent
-from portledger.operators.joins import lookup
-from portledger.operators.numbering import number_rows
+from portledger.operators.joins import lookup, prefilter
+from portledger.operators.numbering import number_rows, with_neighbour
 from portledger.operators.running import running_totals
 from portledger.operators.selection import exact_median
+from portledger.operators.skew import hot_keys
 from tests.builders import columns_frame
 from tests.comparison import least_reachable, values_of
 
@@ -39,6 +42,46 @@ def test_salted_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large):
     assert max(per_task.values()) < 3000 / 5
 
 
+def test_only_keys_that_would_unbalance_a_shuffle_are_hot(spark, as_if_large):
+    many_frequent = spark.range(32_000).selectExpr("id % 100 AS key")
+    assert hot_keys(many_frequent, ["key"]) is None
+    two_large = many_frequent.selectExpr("CASE WHEN key < 25 THEN 0 WHEN key >= 35 THEN key END AS key")
+    assert values_of(hot_keys(two_large, ["key"]), "key", "pieces") == [(None, 4), (0, 8)]
+
+
+def test_prefilter_keeps_every_match_and_little_else(spark):
+    rows = spark.range(-50_000, 50_000).selectExpr("id", "string(id % 3) AS code")
+    keys = spark.range(-300, 300, 7).selectExpr("int(id) AS id", "string(id % 3) AS code")
+    kept = set(values_of(prefilter(rows, keys), "id"))
+    assert kept >= set(range(-300, 300, 7)) and len(kept) < 100
+
+
+def test_distinct_counts_are_exact_for_negative_huge_and_missing_values(spark, as_if_large):
+    chance = random.Random(5)
+    pool = [None, -(2**63), 2**63 - 1, 2**40, *range(-130, 130)]
+    rows = [(key, chance.choice(pool), chance.choice(pool[:4])) for key in skewed_keys(2000)]
+    rows += [(None, 1, 1), (99, None, None)]
+    groups = defaultdict(list)
+    for key, *values in rows:
+        groups[key].append(values)
+    expected = [
+        (key, len({a for a, _ in own} - {None}), len(own), len({b for _, b in own} - {None}))
+        for key, own in groups.items()
+        if key is not None
+    ]
+    frame = columns_frame(spark, **dict(zip(["key", "a", "b"], zip(*rows))))
+    result = summarize(frame, ["key"], in_a=Distinct("a"), rows=F.count("*"), in_b=Distinct("b"))
+    assert values_of(result, *result.columns) == sorted(expected)
+
+
+@pytest.mark.parametrize("offset", [-1, 2])
+def test_neighbours_equal_lead_and_lag(spark, as_if_large, offset):
+    rows = columns_frame(spark, key=skewed_keys(600), id=random.Random(6).sample(range(5000), 600))
+    expected = rows.withColumn("other", F.lead("id", offset).over(Window.partitionBy("key").orderBy("id")))
+    result = with_neighbour(rows, ["key"], ["id"], "other", offset)
+    assert values_of(result, "id", "other.id") == values_of(expected, "id", "other")
+
+
 def test_rows_are_numbered_consecutively_across_partitions(spark, as_if_large):
     shuffled = random.Random(0).sample(range(1000), 1000)
     numbered = number_rows(columns_frame(spark, x=shuffled), [F.desc("x")], "number", after=2**40)

@@ -1,30 +1,46 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from datetime import date
+from inspect import signature
 
 import pytest
 
 from portledger import Snapshot
 from portledger.analytics import inspections, queries
-from portledger.cli import ANALYSES
-from portledger.plans import summaries
-from portledger.plans.publishing import MODELS
+from portledger.catalogue import ANALYSES
+from portledger.operators.dedupe import first_arrivals
+from portledger.plans.publishing import DERIVED
+from portledger.schema import ARRIVAL_ORDER
 from tests import builders
 from tests.comparison import physical_plan
 
-READ_ONLY_JOBS = ANALYSES | MODELS | {name: summary.build for name, summary in summaries.SUMMARIES.items()}
+READ_ONLY_JOBS = ANALYSES | DERIVED
+DAYS = {"cutoff": date(2026, 1, 1), "first": date(2026, 7, 1), "last": date(2026, 7, 3)}
+
+
+def run(name, tables):
+    job = READ_ONLY_JOBS[name]
+    return job(tables, **{option: day for option, day in DAYS.items() if option in signature(job).parameters})
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_cross_join_and_no_row_wise_python(spark, awkward_dir, name):
-    plan = physical_plan(READ_ONLY_JOBS[name](Snapshot(spark, awkward_dir)))
+    plan = physical_plan(run(name, Snapshot(spark, awkward_dir)))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_an_empty_fact_gives_only_the_rows_that_dimensions_call_for(spark, name):
-    expected = {"dim_commodity_enriched": 1, "exporter_profiles": 1, "importer_firms": 1, "daily_risk_series": 4 * 1096}
-    assert len(READ_ONLY_JOBS[name](builders.star(spark)).collect()) == expected.get(name, 0)
+    expected = {
+        "approx_active_traders": 1,
+        "dim_commodity_enriched": 1,
+        "exporter_risk_profile": 1,
+        "forecast_post_volume": 3,
+        "link_duplicate_importers": 1,
+        "risk_dashboard": 4 * 1096,
+    }
+    assert len(run(name, builders.star(spark)).collect()) == expected.get(name, 0)
 
 
 def test_the_year_reaches_the_fact_scan(spark, data_dir):
@@ -41,3 +57,9 @@ def test_staging_does_not_defeat_column_pruning(spark, data_dir):
 def test_top_ten_per_post_is_cut_before_the_shuffle(spark, data_dir):
     plan = physical_plan(inspections.inspection_worklist(Snapshot(spark, data_dir)))
     assert re.search(r"row_number\(\), 10, Partial", plan)
+
+
+def test_copies_are_dropped_before_the_shuffle_that_checks_them_against_the_fact(spark, data_dir, as_if_large):
+    snapshot = Snapshot(spark, data_dir)
+    plan = physical_plan(first_arrivals(snapshot.declaration_feed, snapshot.fact, ["declaration_no"], ARRIVAL_ORDER))
+    assert re.search(r"row_number\(\), 1, Partial", plan)

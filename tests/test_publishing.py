@@ -34,7 +34,8 @@ def test_a_refresh_that_breaks_a_grain_keeps_all_old_summaries(spark, warehouse)
 def test_incremental_refresh_touches_new_days_once_and_starts_over_after_an_amendment(spark, warehouse):
     def refreshed_days() -> list[int]:
         days = [day.day for day in values_of(incremental.refresh_daily_summary(warehouse), "full_date")]
-        assert_same_rows(rows_of(warehouse.read(summaries.DAILY_SUMMARY)), rows_of(summaries.daily_trade(warehouse)))
+        afresh = summaries.daily_trade_summary(warehouse)
+        assert_same_rows(rows_of(warehouse.read(summaries.DAILY_SUMMARY)), rows_of(afresh))
         return days
 
     assert refreshed_days() == [5, 6]

@@ -1,17 +1,18 @@
 """Cases worked out by hand, which would catch a misreading that a job and its SQL definition share."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from portledger.analytics import compliance, rankings, trends
-from portledger.learning.valuation import value_weight_curves
+from portledger.analytics import compliance, history, inspections, rankings, traders, trends
+from portledger.learning.valuation import fit_value_weight_curves
 from portledger.plans import marts, summaries
 from portledger.plans.staging import clean, staged
-from portledger.quality import checks, model_tests
+from portledger.quality import checks, duplicates, model_tests
 from portledger.quality.rules import QualityFailure, require_pass
-from tests.builders import star
+from portledger.schema import DECLARATION_FEED, IMPORTER_FEED
+from tests.builders import frame, star
 from tests.comparison import assert_same_rows, rows_of, values_of
 
 AS_OF = date(2026, 8, 31)
@@ -37,7 +38,7 @@ def test_staging_clamps_fills_and_standardises_once_and_for_all(spark):
 def test_unit_value_is_a_mean_of_ratios_and_untraded_commodities_get_zeros(spark):
     tables = star(spark, [{"declared_value": 10, "weight_kg": kg} for kg in (1, 4, 0)], dim_commodity=[{}, {}])
     assert values_of(summaries.commodity_concentration(tables), "avg_unit_value") == [6.25]
-    enriched = marts.enriched_commodities(tables)
+    enriched = marts.dim_commodity_enriched(tables)
     assert values_of(enriched, "total_declarations", "avg_risk_score", "avg_unit_value", "first_seen_date_key") == [
         (0, 0.0, None, None),
         (3, 1.0, 6.25, 20260105),
@@ -47,7 +48,7 @@ def test_unit_value_is_a_mean_of_ratios_and_untraded_commodities_get_zeros(spark
 def test_median_and_deviation_of_scores(spark):
     scores = {1: ["0.01", "0.02"], 2: [7], 3: ["33.33"] * 3, 4: [10, 10, 10, 20, 90, 90]}
     rows = [{"importer_key": key, "risk_score": score} for key, own in scores.items() for score in own]
-    mart = marts.risk_summary(star(spark, rows, dim_importer=[{}] * 4)).orderBy("importer_key").collect()
+    mart = marts.fct_risk_summary(star(spark, rows, dim_importer=[{}] * 4)).orderBy("importer_key").collect()
     assert [row.median_risk_score for row in mart] == pytest.approx([0.015, 7, 33.33, 15])
     assert [row.stddev_risk_score for row in mart[:3]] == [pytest.approx(0.005 * 2**0.5), None, 0]
 
@@ -71,7 +72,7 @@ def test_tied_corridors_share_a_rank_but_not_a_quartile(spark):
         {"route_key": key, "risk_score": score, "declared_value": 10 - key}
         for key, score in enumerate([90, 80, 80, 70, 60, 50], start=1)
     ]
-    ranked = rankings.corridor_ranking(star(spark, rows, dim_route=[{}] * 6), AS_OF).collect()
+    ranked = rankings.trade_corridor_analysis(star(spark, rows, dim_route=[{}] * 6), AS_OF).collect()
     assert [row.risk_rank for row in ranked] == [1, 2, 2, 4, 5, 6]
     assert [rankings.RISK_CATEGORIES.index(row.risk_category) for row in ranked] == [0, 0, 1, 1, 2, 3]
 
@@ -104,14 +105,14 @@ def test_trend_thresholds_are_strict_and_skip_months_without_trade(spark):
 def test_undervaluation_is_strict_and_needs_five_peers(spark):
     prices = {1: [4, 5, 10, 20, 30], 2: [1, 10, 20, 30]}
     rows = [{"commodity_key": key, "declared_value": price} for key, own in prices.items() for price in own]
-    found = compliance.undervalued_declarations(star(spark, rows, dim_commodity=[{}, {}]))
+    found = compliance.undervaluation_screen(star(spark, rows, dim_commodity=[{}, {}]))
     assert values_of(found, "unit_value", "median_unit_value", "peer_count") == [(4.0, 10.0, 5)]
 
 
 def test_a_curve_needs_three_weights_and_is_flat_for_equal_values(spark):
     weights = {1: ["0.001", "999999999.999"] * 5, 2: ["0.001"] * 8 + ["0.002", "999999999.999"]}
     rows = [{"commodity_key": key, "weight_kg": kg, "declared_value": 7} for key, own in weights.items() for kg in own]
-    curves = value_weight_curves(star(spark, rows, dim_commodity=[{}, {}]))
+    curves = fit_value_weight_curves(star(spark, rows, dim_commodity=[{}, {}]))
     assert values_of(curves, "commodity_key", "elasticity", "r_squared") == [(2, 0.0, None)]
 
 
@@ -140,3 +141,74 @@ def test_a_check_of_ones_own(spark):
     check = checks.in_range("fact_declarations", "buyer's tax >= 0", "negative", "tax_amount < 0")
     results = checks.run_checks(star(spark, [{"tax_amount": -1}]), [check])
     assert values_of(results, "name", "detail") == [("fact_declarations.buyer's tax >= 0", "1 negative")]
+
+
+def test_a_run_of_small_imports_ends_after_a_pause_of_more_than_a_week(spark):
+    values = {20260101: 6000, 20260108: 4000, 20260112: 10_000, 20260116: 6000, 20260124: 6000}
+    rows = [{"date_key": day, "declared_value": value} for day, value in values.items()]
+    rows.append({"date_key": 20260116, "declared_value": 6000, "currency_code": "EUR"})
+    runs = compliance.split_consignments(star(spark, rows))
+    assert values_of(runs, "first_date", "last_date", "total_value") == [(date(2026, 1, 1), date(2026, 1, 8), 10_000)]
+
+
+def test_only_a_move_to_a_lower_rate_within_a_heading_is_a_tariff_shift(spark):
+    goods = [{"hs_heading": heading, "duty_rate": rate} for heading, rate in [("0805", 12), ("0805", 2), ("0901", 0)]]
+    trade = [(20250101, 1, 100), (20250701, 1, 50), (20250701, 2, 300), (20251001, 3, 900), (20260101, 1, 10)]
+    rows = [dict(zip(["date_key", "commodity_key", "declared_value"], row)) for row in trade]
+    shifts = compliance.tariff_shifts(star(spark, rows, dim_commodity=goods))
+    assert values_of(shifts, "quarter", "previous_commodity_key", "commodity_key", "duty_at_stake") == [(3, 1, 2, 30)]
+
+
+def test_doubled_prices_at_half_the_weight_leave_the_value_unchanged(spark):
+    trade = [(20250101, 1, 100, 10), (20260101, 1, 100, 5), (20260101, 2, 999, 1), (20240401, 1, 5, 1)]
+    rows = [dict(zip(["date_key", "commodity_key", "declared_value", "weight_kg"], row)) for row in trade]
+    indexes = trends.unit_value_indexes(star(spark, rows, dim_commodity=[{"hs_chapter": "08"}] * 2))
+    assert values_of(indexes, "commodities", "value_index", "price_index", "volume_index") == [(1, 100, 200, 50)]
+
+
+def test_a_cohort_counts_an_importer_that_comes_back(spark):
+    trade = [(1, 20250101), (2, 20250331), (1, 20250701), (1, 20250702)]
+    rows = [{"importer_key": key, "date_key": day} for key, day in trade]
+    cohorts = traders.importer_cohorts(star(spark, rows, dim_importer=[{}, {}]))
+    assert values_of(cohorts, "quarter_start", "retained_pct") == [(date(2025, 1, 1), 100), (date(2025, 7, 1), 50)]
+
+
+def test_a_declaration_is_late_from_the_eighth_day(spark):
+    rows = [{"date_key": 20260101, "created_at": datetime(2026, 1, day, 23, 59)} for day in (1, 1, 8, 9)]
+    delays = inspections.filing_delays(star(spark, rows))
+    assert values_of(delays, "late_count", "median_delay_days", "max_delay_days") == [(1, 3.5, 8)]
+
+
+def test_the_top_score_band_includes_a_hundred(spark):
+    inspected = [(100, "NO_PERMIT"), (90, "CLEARED"), (None, "CLEARED"), ("9.99", " cleared"), (5, None)]
+    rows = [{"risk_score": score, "inspection_result": result} for score, result in inspected]
+    bands = inspections.risk_score_calibration(star(spark, rows))
+    assert values_of(bands, "score_from", "declarations", "hit_pct", "lift") == [(0, 3, 0, 0), (90, 2, 50, 2)]
+
+
+def test_repeats_are_compared_with_the_lowest_id_after_cleaning(spark):
+    rows = [{"declaration_no": "A"}, {"declaration_no": " A", "risk_level": "low"}]
+    rows += [{"declaration_no": "A", "quantity": None, "route_key": 2}, *[{"declaration_no": None}] * 2]
+    repeats = duplicates.repeated_declarations(star(spark, rows))
+    assert values_of(repeats, "declaration_id", "original_id", "differs_in") == [
+        (2, 1, ""),
+        (3, 1, "route_key, quantity"),
+    ]
+
+
+def test_an_amendment_to_or_from_null_is_listed_and_a_copy_is_not(spark):
+    messages = [{"feed_id": key, "declaration_no": "A", "quantity": sent} for key, sent in [(1, 2), (2, None), (3, 2)]]
+    trail = history.declaration_amendments(frame(spark, DECLARATION_FEED, messages * 2))
+    assert values_of(trail, "feed_id", "old_value", "new_value") == [(2, "2.000", None), (3, None, "2.000")]
+
+
+def test_a_registry_message_that_changes_nothing_opens_no_version(spark):
+    firm = {"importer_id": "A", "importer_name": "Firm", "country_code": "NA", "country_name": "Nowhere"}
+    days = [datetime(2026, 1, day) for day in (1, 2, 3, 4)]
+    messages = [firm | {"received_at": day, "city": city} for day, city in zip(days, ["X", "X", None, "X"])]
+    versions = history.importer_history(frame(spark, IMPORTER_FEED, messages))
+    assert values_of(versions, "valid_from", "valid_to", "changed") == [
+        (days[0], days[2], None),
+        (days[2], days[3], "city"),
+        (days[3], None, "city"),
+    ]
