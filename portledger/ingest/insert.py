@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators.conflicts import insertable_in_turn
 from portledger.operators.dedupe import first_arrivals, is_complete, last_per_key, without_stored
-from portledger.operators.joins import lookup
+from portledger.operators.joins import fits_broadcast, lookup, sieve, union_all
 from portledger.operators.numbering import greatest_key, number_rows
 from portledger.schema import ARRIVAL_ORDER, FACT, IMPORTER_FEED, IMPORTERS, Table
 from portledger.sources.scratch import checkpoint
@@ -87,30 +87,43 @@ def upsert_latest(warehouse: Warehouse, table: Table, feed: DataFrame) -> DataFr
     """Apply the latest message of every natural key, and return the whole table with each row's `action`.
 
     A stored row that differs takes the message's values but keeps its surrogate key and `created_at`; an
-    unknown natural key is inserted. Only the files that hold one of the feed's keys are rewritten.
+    unknown natural key is inserted. Only the files that hold one of the feed's keys are rewritten, and only
+    the rows in them that may have such a key are shuffled.
     """
     (key,) = map(list, table.unique_keys)
-    attributes = [column for column in table.business_columns if column not in key]
-    keyed = feed.where(is_complete(key)).select(*key, *attributes, *ARRIVAL_ORDER)
+    keyed = feed.where(is_complete(key)).select(*table.business_columns, *ARRIVAL_ORDER)
     latest = checkpoint(last_per_key(keyed, key, ARRIVAL_ORDER))
 
     with warehouse.change() as change:
         split = warehouse.split_by_keys(table.name, latest.select(*key))
-        versions = latest.select(*key, "received_at", F.struct(*attributes).alias("sent"))
-        differs = F.col("sent").isNotNull() & ~F.struct(*attributes).eqNullSafe(F.col("sent"))
-        replacements = {column: f"sent.{column}" for column in attributes} | {"updated_at": "received_at"}
-        merged = (
-            lookup(split.touched, versions, key, spread_by=[table.surrogate_key])
-            .withColumn("differs", differs)
-            .withColumns({old: F.expr(f"if(differs, {new}, {old})") for old, new in replacements.items()})
-            .select(*table.columns, F.when(F.col("differs"), UPDATED).otherwise(UNCHANGED).alias("action"))
-        )
+        candidates, bystanders = split.touched, split.touched.limit(0)
+        if not fits_broadcast(latest):
+            candidates, bystanders = sieve(split.touched, latest.select(*key))
         fresh = with_surrogate_keys(change, table, without_stored(latest, split.touched, key), ARRIVAL_ORDER)
-        added = _stamped(fresh).select(*table.columns, F.lit(INSERTED).alias("action"))
-        written = change.replace(table.name, merged.unionByName(added), keep=split.untouched_files)
+        parts = [
+            _amended(candidates, latest, table),
+            bystanders.withColumn("action", F.lit(UNCHANGED)),
+            _stamped(fresh).select(*table.columns, F.lit(INSERTED).alias("action")),
+        ]
+        written = change.replace(table.name, union_all(parts), keep=split.untouched_files)
     return written.unionByName(split.untouched.withColumn("action", F.lit(UNCHANGED)))
 
 
+def _amended(stored: DataFrame, latest: DataFrame, table: Table) -> DataFrame:
+    """The stored rows with the values of their latest message, if there is one, and their `action`."""
+    (key,) = map(list, table.unique_keys)
+    attributes = [column for column in table.business_columns if column not in key]
+    versions = latest.select(*key, "received_at", F.struct(*attributes).alias("sent"))
+    differs = F.col("sent").isNotNull() & ~F.struct(*attributes).eqNullSafe(F.col("sent"))
+    replacements = {column: f"sent.{column}" for column in attributes} | {"updated_at": "received_at"}
+    return (
+        lookup(stored, versions, key, spread_by=[table.surrogate_key])
+        .withColumn("differs", differs)
+        .withColumns({old: F.expr(f"if(differs, {new}, {old})") for old, new in replacements.items()})
+        .select(*table.columns, F.when(F.col("differs"), UPDATED).otherwise(UNCHANGED).alias("action"))
+    )
+
+
 def upsert_declarations(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Apply amended and new declarations to the fact, uncleaned and unchecked."""
     return upsert_latest(warehouse, FACT, feed)

@@ -1,4 +1,7 @@
-"""The physical layout of tables: the fact arranged for date ranges and drill-downs, and files of a good size."""
+"""The physical layout of tables: the fact arranged for date ranges and drill-downs, and files of a good size.
+
+Neither job changes a row. Incremental refreshes of a rearranged table start from scratch once.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from portledger.operators.joins import star_join
 from portledger.schema import FACT
 from portledger.sources.warehouse import Warehouse
 
+# The fact as it was last arranged, with the partition column `date_year`. It shares its files with the fact.
 FACT_BY_DATE = "fact_declarations_by_date"
 
 # The id comes last so that range partitioning can cut even one importer's busiest day.
@@ -19,28 +23,32 @@ _FILE_ORDER = ("date_year", "date_key", "importer_key", "commodity_key", "declar
 
 
 def cluster_fact_by_date(warehouse: Warehouse) -> DataFrame:
-    """Store the fact with one folder per year, in files of even size sorted by day, importer and commodity.
+    """Rewrite the fact with one folder per year, in files of even size sorted by day, importer and commodity.
 
-    Rows without a calendar day go under a null year. Running it again replaces the table.
+    This does what indexes do in a database: every filter on dates can then skip most files. Rows without a
+    calendar day go under a null year. Running it again replaces the table.
     """
     years = warehouse.dates.select("date_key", F.col("year").cast("int").alias("date_year"))
-    dated = star_join(warehouse.fact, optional=[years]).select(*FACT.columns, "date_year")
-    arranged = dated.repartitionByRange(*_FILE_ORDER).sortWithinPartitions(*_FILE_ORDER)
     with warehouse.change() as change:
-        return change.replace(FACT_BY_DATE, arranged, partition_by="date_year")
+        dated = star_join(warehouse.fact, optional=[years])
+        arranged = dated.repartitionByRange(*_FILE_ORDER).sortWithinPartitions(*_FILE_ORDER)
+        written = change.replace(FACT_BY_DATE, arranged, partition_by="date_year")
+        change.share_partitions(FACT.name, of=FACT_BY_DATE)
+        change.mark(FACT_BY_DATE, warehouse.version + 1)
+        return written
 
 
 def read_date_range(warehouse: Warehouse, first: date, last: date) -> DataFrame:
-    """The declarations of a range of calendar days. Only the folders of its years are opened."""
-    in_years = F.col("date_year").between(first.year, last.year)
-    return warehouse.read(FACT_BY_DATE).where(in_years & between_dates(first, last))
+    """The declarations of a range of calendar days. Of an arranged fact, only that range's years are opened."""
+    candidates = warehouse.fact
+    if growth := warehouse.growth_since(FACT.name, warehouse.mark(FACT_BY_DATE)):
+        of_years = warehouse.read(FACT_BY_DATE).where(F.col("date_year").between(first.year, last.year))
+        candidates = of_years.drop("date_year").unionByName(growth.added)
+    return star_join(candidates.where(between_dates(first, last)), warehouse.dates.select("date_key"))
 
 
 def compact_table(warehouse: Warehouse, name: str, small_bytes: int = 32 * 1024 * 1024) -> None:
-    """Merge the small files that frequent loads and streams leave in a table. Larger files are not rewritten.
-
-    Incremental refreshes of a compacted table start from scratch once.
-    """
+    """Merge the small files that frequent loads and streams leave in a table. Larger files are not rewritten."""
     if name == FACT_BY_DATE:
         raise ValueError(f"{name} is written in files of even size already")
     with warehouse.change() as change:

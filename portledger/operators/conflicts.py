@@ -3,10 +3,10 @@
 Deduplicating on one key after the other is wrong: of (1, a), (2, a), (2, b) the second row loses to the
 first and so must not block the third. Such chains can be of any length.
 
-Rows are therefore range-partitioned in arrival order, and each task replays its own stretch. A row stays
-open if its fate hangs on an open row or on one in an earlier stretch. Winners then knock out their open
-rivals, and the rest go into another pass. A pass settles every row that is first on all its keys, every
-chain within a stretch, and the whole first stretch, so few passes are needed.
+Each pass finds rows that certainly win, and drops them and their rivals from the rows that are still open.
+Usually the rows are range-partitioned in arrival order and each task replays its own stretch, which settles
+all but the conflicts that reach back into an earlier stretch. A chain through many stretches would need a
+pass for each, so when progress stalls, a pass follows the chains instead, in a logarithmic number of steps.
 """
 
 from __future__ import annotations
@@ -17,37 +17,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.operators.dedupe import first_per_key
+from portledger.operators.aggregates import summarize
+from portledger.operators.components import connected_components
+from portledger.operators.dedupe import first_per_key, top_per_key
 from portledger.operators.joins import lookup, prefilter, union_all
+from portledger.operators.numbering import number_rows
 from portledger.sources.scratch import checkpoint, materialize
 
 
-def insertable_in_turn(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def insertable_in_turn(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The incoming rows that share none of the `keys` with a stored row or an earlier inserted one.
 
     Keys must not be null, and `order` must tell any two different rows apart.
     """
     keys, order = list(keys), list(order)
-    candidates = offered = checkpoint(first_per_key(incoming, keys, order))
-    for key in keys:
-        taken = prefilter(stored.select(key), offered.select(key)).distinct()
-        candidates = lookup(candidates, taken, key, "left_anti", spread_by=order, skew_of=offered)
-
-    open_rows, winners = checkpoint(candidates.select(*keys, *order)), []
-    while not open_rows.isEmpty():
-        survivors = materialize(_replay(open_rows, keys, order))
-        winners.append(survivors.where("wins").select(*keys))
-        open_rows = survivors.where("NOT wins").drop("wins")
-        for key in keys:
-            open_rows = lookup(open_rows, winners[-1].select(key), key, "left_anti", skew_of=survivors)
-        open_rows = checkpoint(open_rows)
+    offered = checkpoint(first_per_key(incoming, keys, order))
+    open_rows = _without_rivals(offered.select(*keys, *order), stored, keys)
+    winners, open_count, follow_chains = [], open_rows.count(), False
+    while open_count:
+        judged = materialize((_follow_chains if follow_chains else _replay)(open_rows, keys, order))
+        winners.append(judged.where("wins").select(*keys))
+        undecided = judged.where("NOT wins").drop("wins")
+        if undecided.isEmpty():
+            break
+        open_rows = _without_rivals(undecided, winners[-1], keys)
+        count_before, open_count = open_count, open_rows.count()
+        follow_chains = not follow_chains and open_count > count_before / 2
     if not winners:
         return offered.limit(0)
     return offered.join(union_all(winners), keys, "left_semi").select(*incoming.columns)
 
 
+def _without_rivals(rows: DataFrame, inserted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that share no key with an inserted one."""
+    remaining = rows
+    for key in keys:
+        taken = prefilter(inserted.select(key), rows.select(key)).distinct()
+        remaining = lookup(remaining, taken, key, "left_anti", skew_of=rows)
+    return checkpoint(remaining)
+
+
 def _replay(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Drop the rows that certainly lose, and mark with `wins` those that certainly win."""
     columns, position = [*keys, *order], F.struct(*order)
@@ -82,3 +91,27 @@ def _replay(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     schema = rows.select(*columns, F.lit(True).alias("wins")).schema.toNullable()
     stretches = marked.select(*columns, *leads).repartitionByRange(*order).sortWithinPartitions(*order)
     return stretches.mapInArrow(replay_stretch, schema)
+
+
+def _follow_chains(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Mark with `wins` the rows without an earlier rival, and every other row of the chains that they head.
+
+    A row with a single earlier rival wins exactly if that rival loses. Two such links in a row therefore
+    join rows with the same fate, and all of a connected component fare as its earliest row does.
+    """
+    marked = placed = number_rows(rows, order, "place")
+    for key in keys:
+        front = {f"first_{key}": F.min("place"), f"second_{key}": F.max("place")}
+        first_two = summarize(top_per_key(placed, [key], ["place"], 2, "rank"), [key], **front)
+        marked = lookup(marked, first_two, key, "inner", spread_by=["place"], skew_of=rows)
+    rivals = " + ".join(f"CASE place WHEN first_{key} THEN 0 WHEN second_{key} THEN 1 ELSE 2 END" for key in keys)
+    rival = F.least("place", *(f"first_{key}" for key in keys))
+    marked = checkpoint(marked.select(*placed.columns, F.expr(rivals).alias("rivals"), rival.alias("rival")))
+
+    links = marked.where("rivals = 1").select("place", "rival")
+    same_fate = links.toDF("source", "between").join(links.toDF("between", "target"), "between")
+    heads = marked.where("rivals = 0").selectExpr("place AS component")
+    followers = lookup(connected_components(same_fate), heads, "component", "inner")
+    return marked.join(followers.withColumnRenamed("node", "place"), "place", "left").selectExpr(
+        *rows.columns, "rivals = 0 OR component IS NOT NULL AS wins"
+    )

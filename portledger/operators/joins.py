@@ -12,7 +12,7 @@ from portledger.operators.skew import hot_keys, with_pieces
 from portledger.session import BROADCAST_BYTES
 from portledger.sources.scratch import materialize
 
-# The 64-bit words of the Bloom filter in `prefilter`.
+# The 64-bit words of the Bloom filter in `sieve`.
 _FILTER_WORDS = 2**21
 
 
@@ -85,19 +85,24 @@ def star_join(
     return described.selectExpr(*columns)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, most of the rows that match none of `keys`. Rows that match always stay.
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without a shuffle, into those that may match one of `keys` and those that certainly do not.
 
-    This lets a batch be checked against a huge table by scanning the table, not shuffling it. The keys are
-    hashed into a Bloom filter of fixed size, which may therefore be broadcast. It lets one row in a hundred
-    through at ten million keys, and ever more beyond that.
+    The keys are hashed into a Bloom filter of fixed size, which may therefore be broadcast. It mistakes one row
+    in a hundred for a match at ten million keys, and ever more beyond that.
     """
-    if estimated_bytes(rows) <= estimated_bytes(keys):
-        return rows
     types = dict(rows.dtypes)
     code = "xxhash64(" + ", ".join(f"try_cast({column} AS {types[column]})" for column in keys.columns) + ")"
-    three_bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (32, 40, 48))
-    hashed = [f"{code} & {_FILTER_WORDS - 1} AS _word", f"{three_bits} AS _bits"]
-    bloom = keys.selectExpr(*hashed).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
-    probed = rows.selectExpr("*", *hashed).join(F.broadcast(bloom), "_word")
-    return probed.where("(_bits & _set_bits) = _bits").selectExpr(*rows.columns)
+    word = f"({code} & {_FILTER_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (32, 40, 48))
+    bloom = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    is_set = F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most of the rows that match none of `keys`, where that pays. Rows that match always stay.
+
+    This lets a batch be checked against a huge table by scanning the table, not shuffling it.
+    """
+    return sieve(rows, keys)[0] if estimated_bytes(rows) > estimated_bytes(keys) else rows

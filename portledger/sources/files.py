@@ -33,7 +33,7 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern."""
-        matches = self._file_system.globStatus(self._locate(pattern)) or []
+        matches = self._file_system.globStatus(self._path_class(f"{literal(self.path)}/{pattern}")) or []
         return [status.getPath().toString() for status in matches]
 
     def make_folder(self, name: str) -> None:

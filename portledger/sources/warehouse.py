@@ -155,7 +155,7 @@ class Warehouse(Star):
     def unused_folders(self) -> list[str]:
         """Data folders that no current table reads, for a retention job to expire."""
         paths = [path for table in self._current().tables.values() for path in table.paths]
-        in_use = {part for path in paths for part in path.split("/")[-2:]}
+        in_use = {part for path in paths for part in path.split("/")}
         return [folder for folder in self.folder.find("tables/*/*") if folder.split("/")[-1] not in in_use]
 
     def _file_sizes(self, name: str) -> dict[str, int]:
@@ -230,6 +230,11 @@ class Change:
         others = split.touched.join(rows, list(key), "left_anti")
         self.replace(name, rows.unionByName(others), keep=split.untouched_files)
 
+    def share_partitions(self, name: str, of: str) -> None:
+        """Make a table consist of the partition folders of another, which must have all its columns."""
+        (root,) = self._tables[of].paths
+        self._tables[name].paths, self._tables[name].paths_seen = Folder(self.warehouse.spark, root).find("*=*"), 0
+
     def truncate(self, name: str) -> None:
         """Empty a table. Its surrogate keys are not handed out again."""
         if name in STAR_TABLES and STAR_TABLES[name].surrogate_key:

@@ -191,6 +191,18 @@ def test_clustered_fact_is_sorted_within_year_folders_and_ranges_prune_them(spar
     january = layout.read_date_range(warehouse, date(2025, 1, 1), date(2025, 1, 31))
     assert "PartitionFilters: [isnotnull(date_year" in physical_plan(january)
     assert values_of(january, "declaration_id") == [4, 6]
+    assert sorted(warehouse.fact.inputFiles()) == sorted(clustered.inputFiles())
+
+
+def test_date_ranges_see_what_happened_to_the_fact_after_it_was_arranged(spark, tmp_path):
+    warehouse = builders.warehouse(spark, tmp_path, [{"date_key": day} for day in (20250101, 20260101, None)])
+    layout.cluster_fact_by_date(warehouse)
+    steps = [(insert.insert_new_declarations, "NEW", [1, 4]), (insert.upsert_declarations, "N2", [1, 2, 4])]
+    for merge, number, expected in steps:
+        merge(warehouse, builders.frame(spark, DECLARATION_FEED, [{"declaration_no": number, "date_key": 20250102}]))
+        january = layout.read_date_range(warehouse, date(2025, 1, 1), date(2025, 1, 31))
+        assert values_of(january, "declaration_id") == expected
+    assert warehouse.fact.columns == FACT.columns and warehouse.fact.count() == 4
 
 
 def test_keys_continue_after_rows_that_brought_their_own_and_after_a_truncation(spark, warehouse):

@@ -3,11 +3,13 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from portledger.operators import conflicts
 from portledger.operators.aggregates import Distinct, summarize
 from portledger.operators.components import connected_components, linked_groups
 from portledger.operators.conflicts import insertable_in_turn
@@ -150,22 +152,36 @@ def test_a_skipped_row_blocks_nothing(spark):
     assert values_of(insertable_in_turn(incoming, incoming.limit(0), ["key", "code"], ["order"]), "order") == [1, 3]
 
 
-def test_insertion_in_turn_follows_chains_across_partitions(spark, as_if_large):
-    chance = random.Random(4)
-    chain = [(1000 + (link + 1) // 2, f"c{link // 2}") for link in range(300)]
-    noise = [(key, f"n{chance.randrange(60)}") for key in skewed_keys(300)]
-    offered = [pair for both in zip(chain, noise) for pair in both]
+def assert_inserted_in_turn(spark, offered: list[tuple[int, str]]):
     taken, expected = {3, "n5"}, []
     for order, pair in enumerate(offered):
         if taken.isdisjoint(pair):
             taken.update(pair)
             expected.append(order)
     keys, codes = zip(*offered)
-    incoming = columns_frame(spark, key=keys, code=codes, order=range(600))
+    incoming = columns_frame(spark, key=keys, code=codes, order=range(len(offered)))
     stored = columns_frame(spark, key=[3], code=["n5"])
     assert values_of(insertable_in_turn(incoming, stored, ["key", "code"], ["order"]), "order") == expected
 
 
+def chain(length: int) -> list[tuple[int, str]]:
+    """Rows that collide with the one before, on the key and on the code by turns."""
+    return [(1000 + (link + 1) // 2, f"c{link // 2}") for link in range(length)]
+
+
+def test_insertion_in_turn_follows_chains_across_partitions(spark, as_if_large):
+    chance = random.Random(4)
+    noise = [(key, f"n{chance.randrange(60)}") for key in skewed_keys(300)]
+    assert_inserted_in_turn(spark, [pair for both in zip(chain(300), noise) for pair in both])
+
+
+def test_a_chain_through_all_partitions_is_not_replayed_stretch_by_stretch(spark, as_if_large, monkeypatch):
+    replay = Mock(wraps=conflicts._replay)
+    monkeypatch.setattr(conflicts, "_replay", replay)
+    assert_inserted_in_turn(spark, chain(500))
+    assert replay.call_count == 1
+
+
 def test_frequent_counts_stay_within_their_bound(spark):
     keys = skewed_keys(6000, others=500)
     estimates = defaultdict(int, count_frequent(columns_frame(spark, key=keys), ["key"], error=0.02).collect())
