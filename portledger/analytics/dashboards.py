@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import mean, mean_from_total, sum_where, zero_if_null
-from portledger.operators.aggregates import bitmap_bits, bitmap_word, representative_keys, summarize
+from portledger.operators import bitmaps
+from portledger.operators.aggregates import representative_keys, summarize
 from portledger.operators.joins import star_join
 from portledger.plans.staging import staged
 from portledger.schema import RISK_LEVELS
@@ -85,12 +86,12 @@ def hs_hierarchy_rollup(star: Star) -> DataFrame:
     leaves = representative_keys(star.commodities, "commodity_key", HS_CODES, "leaf_key")
     per_leaf = (
         star_join(staged(star), leaves)
-        .groupBy("leaf_key", bitmap_word("importer_key").alias("word"))
+        .groupBy("leaf_key", bitmaps.word_of("importer_key"))
         .agg(
             F.count("*").alias("declarations"),
             F.sum("declared_value").alias("total_value"),
             F.sum("duty_amount").alias("total_duty"),
-            bitmap_bits("importer_key").alias("bits"),
+            bitmaps.bits_of("importer_key"),
         )
     )
     added_up = [

@@ -19,6 +19,7 @@ from portledger.schema import FACT, STAR_TABLES
 from portledger.session import build_session
 from portledger.sources.csv_export import write_csv
 from portledger.sources.drop_folder import read_drop
+from portledger.sources.manifest import ConflictingChange
 from portledger.sources.scratch import checkpoint
 from portledger.sources.star import Snapshot
 from portledger.sources.warehouse import Warehouse
@@ -27,6 +28,15 @@ from portledger.streaming.runner import StreamOptions, read_arrivals
 
 logger = logging.getLogger(__name__)
 
+# These are reported in one line; anything else is a bug and keeps its traceback.
+_EXPECTED_FAILURES = (
+    ConflictingChange,
+    loader.LoadRejected,
+    publishing.GrainViolation,
+    QualityFailure,
+    LookupError,
+    ValueError,
+)
 _ROWS_SHOWN = 100
 _OUTPUT_HELP = "write all rows to this new folder as CSV, instead of showing the first ones"
 # How the option for a parameter of an analysis is read, by the parameter's annotation.
@@ -252,7 +262,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("portledger").setLevel(logging.INFO)
     try:
         args.handler(Warehouse(build_session(), args.warehouse), args)
-    except (loader.LoadRejected, publishing.GrainViolation, QualityFailure, LookupError, ValueError) as failure:
+    except _EXPECTED_FAILURES as failure:
         logger.error("%s", failure)
         return 1
     return 0

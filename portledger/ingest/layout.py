@@ -28,23 +28,23 @@ def cluster_fact_by_date(warehouse: Warehouse) -> DataFrame:
     This does what indexes do in a database: every filter on dates can then skip most files. Rows without a
     calendar day go under a null year. Running it again replaces the table.
     """
-    years = warehouse.dates.select("date_key", F.col("year").cast("int").alias("date_year"))
     with warehouse.change() as change:
-        dated = star_join(warehouse.fact, optional=[years])
+        years = change.warehouse.dates.select("date_key", F.col("year").cast("int").alias("date_year"))
+        dated = star_join(change.warehouse.fact, optional=[years])
         arranged = dated.repartitionByRange(*_FILE_ORDER).sortWithinPartitions(*_FILE_ORDER)
         written = change.replace(FACT_BY_DATE, arranged, partition_by="date_year")
         change.share_partitions(FACT.name, of=FACT_BY_DATE)
-        change.mark(FACT_BY_DATE, warehouse.version + 1)
         return written
 
 
 def read_date_range(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The declarations of a range of calendar days. Of an arranged fact, only that range's years are opened."""
-    candidates = warehouse.fact
-    if growth := warehouse.growth_since(FACT.name, warehouse.mark(FACT_BY_DATE)):
-        of_years = warehouse.read(FACT_BY_DATE).where(F.col("date_year").between(first.year, last.year))
-        candidates = of_years.drop("date_year").unionByName(growth.added)
-    return star_join(candidates.where(between_dates(first, last)), warehouse.dates.select("date_key"))
+    tables = warehouse.frozen()
+    candidates = tables.fact
+    if (added := tables.appended_since(FACT.name, tables.mark(FACT_BY_DATE))) is not None:
+        of_years = tables.read(FACT_BY_DATE).where(F.col("date_year").between(first.year, last.year))
+        candidates = of_years.drop("date_year").unionByName(added)
+    return star_join(candidates.where(between_dates(first, last)), tables.dates.select("date_key"))
 
 
 def compact_table(warehouse: Warehouse, name: str, small_bytes: int = 32 * 1024 * 1024) -> None:

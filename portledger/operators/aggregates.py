@@ -2,18 +2,18 @@
 
 In one `agg`, Spark makes a copy of every row for each distinct count, and shuffles the buffers of all the
 other aggregates along with every distinct value. Here distinct values are counted in a branch of their own,
-which reads only key columns and packs 64 neighbouring values into the bits of one long. The values of a
-large group are spread over many tasks, and no task ever holds a group's whole set.
+which reads only key columns and shuffles them as bitmap words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portledger.operators import bitmaps
 from portledger.operators.dedupe import is_complete
 
 
@@ -32,24 +32,8 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Column | Dist
     totals = keyed.groupBy(*keys).agg(*others)
     if not counted:
         return totals
-    return totals.join(_count_distinct(keyed, keys, counted), list(keys), "left").selectExpr(*keys, *measures)
-
-
-def bitmap_word(column: str) -> Column:
-    """Which run of 64 integers a value lies in."""
-    return F.shiftright(column, 6)
-
-
-def bitmap_bits(column: str) -> Column:
-    """Aggregate within one `bitmap_word`: a long with one bit set for every value that occurs."""
-    return F.expr(f"coalesce(bit_or(shiftleft(1L, int({column} & 63))), 0)")
-
-
-def _count_distinct(rows: DataFrame, keys: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
-    values = rows.selectExpr(*keys, f"posexplode(array({', '.join(counted.values())})) AS (_which, _value)")
-    words = values.groupBy(*keys, "_which", bitmap_word("_value")).agg(bitmap_bits("_value").alias("_bits"))
-    counts = [F.expr(f"sum(if(_which = {which}, bit_count(_bits), 0)) AS {name}") for which, name in enumerate(counted)]
-    return words.groupBy(*keys).agg(*counts)
+    counts = bitmaps.count_values(bitmaps.collect_words(keyed, keys, counted.values()), keys, counted)
+    return totals.join(counts, list(keys), "left").selectExpr(*keys, *measures)
 
 
 def representative_keys(dimension: DataFrame, key: str, attributes: Sequence[str], name: str) -> DataFrame:
@@ -61,13 +45,13 @@ def representative_keys(dimension: DataFrame, key: str, attributes: Sequence[str
 
 
 def add_up(parts: Sequence[DataFrame], key: str, greatest: Sequence[str] = ()) -> DataFrame:
-    """Combine partial totals per key, in the types of the first part. Later parts may lack columns."""
+    """Combine partial totals per key, keeping their types. A part need not have every column."""
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     combined = [
         F.expr(f"cast({'max' if name in greatest else 'sum'}({name}) AS {kind}) AS {name}")
-        for name, kind in parts[0].dtypes
+        for name, kind in stacked.dtypes
         if name != key
     ]
     return stacked.groupBy(key).agg(*combined)

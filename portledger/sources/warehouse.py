@@ -1,19 +1,15 @@
 """A folder of Parquet tables that changes all at once or not at all.
 
-Spark writes every result to a new folder. A small numbered manifest then says which folders make up
-each table, and readers follow the newest manifest. A job that stops half-way has therefore changed
-nothing, and a job may replace a table that it is reading. Nothing is overwritten or removed.
-One writer at a time is assumed.
+A job that stops half-way has changed nothing, and a job may replace a table that it is reading, because no
+file is ever overwritten or removed. Jobs that write different tables can run side by side.
 """
 
 from __future__ import annotations
 
 import copy
-import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -24,34 +20,11 @@ from portledger.operators.joins import prefilter
 from portledger.operators.numbering import greatest_key
 from portledger.schema import STAR_TABLES, Table
 from portledger.sources.files import Folder, literal
+from portledger.sources.manifest import Manifest, StoredTable, commit, newest_manifest
 from portledger.sources.scratch import scratch_folder
 from portledger.sources.star import Snapshot, Star
 
 
-@dataclass
-class _StoredTable:
-    """`last_key` is the greatest surrogate key seen so far, in the first `paths_seen` of the paths or before."""
-
-    schema: str
-    paths: list[str]
-    last_key: int = 0
-    paths_seen: int = 0
-
-
-@dataclass
-class _Manifest:
-    version: int = 0
-    tables: dict[str, _StoredTable] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
-
-
-class Growth(NamedTuple):
-    """A table that has only been appended to: the rows it had, and the rows it gained."""
-
-    before: DataFrame
-    added: DataFrame
-
-
 class FileSplit(NamedTuple):
     """A table cut, file by file, into the part that a job must rewrite and the part it can keep."""
 
@@ -66,7 +39,8 @@ class Warehouse(Star):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._manifest = _Manifest()
+        self._manifest = Manifest()
+        self._is_frozen = False
         self._views: dict[str, Callable[[Star], DataFrame]] = {}
 
     @classmethod
@@ -78,6 +52,8 @@ class Warehouse(Star):
         """
         warehouse = cls(snapshot.spark, root or scratch_folder(snapshot.spark))
         source = Folder(snapshot.spark, snapshot.folder)
+        if not source.has("."):
+            raise FileNotFoundError(source.path)
         with warehouse.change() as change:
             for name, table in STAR_TABLES.items():
                 file = f"{name}.parquet"
@@ -90,16 +66,20 @@ class Warehouse(Star):
             for name, table in STAR_TABLES.items():
                 change.create(name, table.ddl)
 
+    def frozen(self) -> Warehouse:
+        """The warehouse as it is now, for reading several tables consistently while others write."""
+        view = copy.copy(self)
+        view._manifest, view._is_frozen = self._current(), True
+        return view
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Group writes that become visible together when the block ends without an error."""
-        current = self._current()
-        draft = copy.deepcopy(current)
-        yield Change(self, draft)
-        if draft != current:
-            draft.version += 1
-            self.folder.create_text(_manifest_name(draft.version), json.dumps(asdict(draft), indent=1))
-            self._manifest = draft
+        before = self.frozen()
+        draft = copy.deepcopy(before._manifest)
+        yield Change(before, draft)
+        if draft != before._manifest:
+            self._manifest = commit(self.folder, before._manifest, draft)
             for name in self._views:
                 self.read(name).createOrReplaceTempView(name)
 
@@ -125,18 +105,19 @@ class Warehouse(Star):
         table = self._table(name)
         return _scan(self.spark, table.schema, table.paths)
 
-    def growth_since(self, name: str, version: int | None, source_columns: str = "") -> Growth | None:
-        """What was appended to a table after `version`; None if it has been rewritten since.
+    def position(self, name: str) -> int:
+        """A number for the present state of a table, to be given to `appended_since` later."""
+        return self._table(name).position
+
+    def appended_since(self, name: str, position: int | None, source_columns: str = "") -> DataFrame | None:
+        """The rows appended to a table after `position`; None without one, or if the table was rewritten since.
 
         `source_columns` declares further columns that were written with the appended rows.
         """
-        if version is None:
-            return None
-        table, earlier = self._table(name), self._load(version).tables[name].paths
-        if table.paths[: len(earlier)] != earlier:
+        table = self._table(name)
+        if (paths := table.paths_since(position)) is None:
             return None
-        wider = ", ".join(filter(None, [table.schema, source_columns]))
-        return Growth(_scan(self.spark, table.schema, earlier), _scan(self.spark, wider, table.paths[len(earlier) :]))
+        return _scan(self.spark, ", ".join(filter(None, [table.schema, source_columns])), paths)
 
     def split_by_keys(self, name: str, keys: DataFrame) -> FileSplit:
         """Find the files of a table that hold any of the distinct `keys`, reading only the key columns."""
@@ -154,8 +135,7 @@ class Warehouse(Star):
 
     def unused_folders(self) -> list[str]:
         """Data folders that no current table reads, for a retention job to expire."""
-        paths = [path for table in self._current().tables.values() for path in table.paths]
-        in_use = {part for path in paths for part in path.split("/")}
+        in_use = {part for table in self._current().tables.values() for path in table.paths for part in path.split("/")}
         return [folder for folder in self.folder.find("tables/*/*") if folder.split("/")[-1] not in in_use]
 
     def _file_sizes(self, name: str) -> dict[str, int]:
@@ -170,59 +150,49 @@ class Warehouse(Star):
         schema, untouched = self._table(name).schema, sorted(set(files) - touched)
         return FileSplit(_scan(self.spark, schema, sorted(touched)), _scan(self.spark, schema, untouched), untouched)
 
-    def _table(self, name: str) -> _StoredTable:
+    def _table(self, name: str) -> StoredTable:
         table = self._current().tables.get(name)
         if table is None:
             raise LookupError(f"the warehouse at {self.folder.path} has no table {name!r} yet")
         return table
 
-    def _load(self, version: int) -> _Manifest:
-        stored = json.loads(self.folder.read_text(_manifest_name(version)))
-        tables = {name: _StoredTable(**table) for name, table in stored["tables"].items()}
-        return _Manifest(version, tables, stored["marks"])
-
-    def _current(self) -> _Manifest:
-        """The newest manifest. Versions are consecutive, so a few probes find it without a listing."""
-        newest, step = self._manifest.version, 1
-        while step:
-            if self.folder.has(_manifest_name(newest + step)):
-                newest, step = newest + step, step * 2
-            else:
-                step //= 2
-        if newest != self._manifest.version:
-            self._manifest = self._load(newest)
-        return self._manifest
+    def _current(self) -> Manifest:
+        if self._is_frozen:
+            return self._manifest
+        self._manifest = newest = newest_manifest(self.folder, self._manifest)
+        return newest
 
 
 class Change:
     """Writes that nobody sees yet. Different tables may be written from different threads.
 
-    `append` and `replace` return the rows as read back from storage. Columns beyond a table's schema,
-    such as the source of a row, stay in those files but are no part of the table.
+    `warehouse` shows the tables as they were when the change began. `append` and `replace` return the rows as
+    read back from storage. Columns beyond a table's schema, such as the source of a row, stay in those files
+    but are no part of the table.
     """
 
-    def __init__(self, warehouse: Warehouse, draft: _Manifest):
+    def __init__(self, warehouse: Warehouse, draft: Manifest):
         self.warehouse = warehouse
         self._tables, self._marks = draft.tables, draft.marks
 
     def create(self, name: str, schema: StructType | str, paths: Sequence[str] = ()) -> None:
         """Declare a table, empty or over existing Parquet files, unless it exists."""
-        self._tables.setdefault(name, _StoredTable(_ddl(schema), list(paths)))
+        if name not in self._tables:
+            self._tables[name] = StoredTable(_declared(name, schema), list(paths))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.replace(name, rows, keep=self._tables[name].paths if name in self._tables else ())
+        path, written = self._write(name, rows)
+        self._tables[name].paths.append(path)
+        return written
 
     def replace(
         self, name: str, rows: DataFrame, keep: Sequence[str] = (), partition_by: str | None = None
     ) -> DataFrame:
         """Make the table consist of `rows` and the files in `keep`."""
-        path = self.warehouse.folder.child(f"tables/{name}/{uuid.uuid4().hex}")
-        rows.write.parquet(path, partitionBy=partition_by)
-        schema = STAR_TABLES[name].ddl if name in STAR_TABLES else _ddl(rows.schema)
-        old = self._tables.get(name, _StoredTable(schema, []))
-        paths_seen = old.paths_seen if old.paths == list(keep) else 0
-        self._tables[name] = _StoredTable(schema, [*keep, path], old.last_key, paths_seen)
-        return self.warehouse.spark.read.schema(rows.schema).parquet(literal(path))
+        path, written = self._write(name, rows, partition_by)
+        self._tables[name].schema = _declared(name, rows.schema)
+        self._tables[name].rewrite([*keep, path])
+        return written
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows with the same key, rewriting only the files hit."""
@@ -231,28 +201,35 @@ class Change:
         self.replace(name, rows.unionByName(others), keep=split.untouched_files)
 
     def share_partitions(self, name: str, of: str) -> None:
-        """Make a table consist of the partition folders of another, which must have all its columns."""
+        """Make a table consist of the partition folders of another, and mark its position under the other's name."""
         (root,) = self._tables[of].paths
-        self._tables[name].paths, self._tables[name].paths_seen = Folder(self.warehouse.spark, root).find("*=*"), 0
+        self._tables[name].rewrite(Folder(self.warehouse.spark, root).find("*=*"))
+        self.mark(of, self._tables[name].position)
 
     def truncate(self, name: str) -> None:
         """Empty a table. Its surrogate keys are not handed out again."""
         if name in STAR_TABLES and STAR_TABLES[name].surrogate_key:
             self.last_key(STAR_TABLES[name])
-        self._tables[name].paths, self._tables[name].paths_seen = [], 0
+        self._tables[name].rewrite([])
 
     def last_key(self, table: Table) -> int:
         """The number after which new surrogate keys start. Only rows written since the last call are scanned."""
         stored = self._tables[table.name]
-        if unseen := stored.paths[stored.paths_seen :]:
+        if unseen := stored.paths_since(max(stored.last_key_at, stored.rewritten_at)):
             greatest = greatest_key(_scan(self.warehouse.spark, stored.schema, unseen), table.surrogate_key)
-            stored.last_key, stored.paths_seen = max(stored.last_key, greatest), len(stored.paths)
+            stored.last_key, stored.last_key_at = max(stored.last_key, greatest), stored.position
         return stored.last_key
 
     def mark(self, name: str, position: int) -> None:
         """Record a job's progress together with its output."""
         self._marks[name] = position
 
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> tuple[str, DataFrame]:
+        path = self.warehouse.folder.child(f"tables/{name}/{uuid.uuid4().hex}")
+        rows.write.parquet(path, partitionBy=partition_by)
+        self.create(name, rows.schema)
+        return path, self.warehouse.spark.read.schema(rows.schema).parquet(literal(path))
+
 
 def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
     if paths:
@@ -261,9 +238,7 @@ def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
     return spark.range(1).selectExpr(nulls).limit(0)
 
 
-def _ddl(schema: StructType | str) -> str:
+def _declared(name: str, schema: StructType | str) -> str:
+    if name in STAR_TABLES:
+        return STAR_TABLES[name].ddl
     return schema if isinstance(schema, str) else schema.toNullable().toDDL()
-
-
-def _manifest_name(version: int) -> str:
-    return f"manifests/{version:010d}.json"

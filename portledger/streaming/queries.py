@@ -28,11 +28,9 @@ FeedJob = Callable[[DataFrame, Warehouse, StreamOptions], StreamingQuery]
 _WITHOUT_PAUSE = StreamOptions(interval="0 seconds")
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, job: FeedJob) -> Warehouse:
-    snapshot = Snapshot(spark, data_dir)
-    warehouse, archive = Warehouse.from_snapshot(snapshot), snapshot.declaration_feed
+def _replay_feed(snapshot: Snapshot, warehouse: Warehouse, job: FeedJob) -> None:
+    archive = snapshot.declaration_feed
     replay(archive, DECLARATION_FEED, "received_at", lambda feed: job(feed, warehouse, _WITHOUT_PAUSE))
-    return warehouse
 
 
 def _catch_up_on_feed(spark: SparkSession, data_dir: str, job: FeedJob) -> Warehouse:
@@ -60,14 +58,20 @@ def stream_load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_insert_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declarations that the streamed feed appended to the fact, each with the message it came from."""
-    warehouse = _replay_feed(spark, data_dir, loading.insert_declarations)
-    appended = warehouse.growth_since(FACT.name, version=1, source_columns="feed_id bigint").added
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse.from_snapshot(snapshot)
+    start = warehouse.position(FACT.name)
+    _replay_feed(snapshot, warehouse, loading.insert_declarations)
+    appended = warehouse.appended_since(FACT.name, start, source_columns="feed_id bigint")
     return appended.select("feed_id", FACT.surrogate_key, *FACT.business_columns)
 
 
 def stream_importer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every importer's all-time profile after the streamed feed has been folded into it."""
-    return importer_profiles(_replay_feed(spark, data_dir, loading.track_importer_risk))
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse.from_snapshot(snapshot)
+    _replay_feed(snapshot, warehouse, loading.track_importer_risk)
+    return importer_profiles(warehouse)
 
 
 def stream_daily_trade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ DIMENSION_FILES = {
 }
 
 
-def test_from_an_empty_folder_to_a_report(spark, tmp_path):
+def test_from_an_empty_folder_to_a_report(spark, tmp_path, capsys):
     def run(*arguments) -> int:
         return main(["--warehouse", str(tmp_path / "warehouse"), *map(str, arguments)])
 
@@ -28,6 +28,8 @@ def test_from_an_empty_folder_to_a_report(spark, tmp_path):
 
     assert run("init") == run("calendar", "2026-01-01", "2026-12-31") == 0
     assert run("load", sound, "--table", "fact_declarations") == 1
+    assert run("faults", sound, "--table", "fact_declarations") == 0
+    assert capsys.readouterr().out.count("foreign_key") == 5
     assert run("load", tmp_path / "drop") == run("load", sound, "--table", "fact_declarations") == 0
     assert run("build") == run("refresh") == run("check") == run("test") == 0
     assert run("analyse", "trade_corridor_analysis", "--as-of", "2026-06-30") == 0
@@ -39,3 +41,8 @@ def test_from_an_empty_folder_to_a_report(spark, tmp_path):
 
     assert run("load", negative, "--table", "fact_declarations") == 0
     assert (run("check", "--category", "uniqueness"), run("check", "--category", "range")) == (0, 1)
+
+    assert run("cluster") == run("compact", "load_log") == run("refresh", "--new-days") == 0
+    capsys.readouterr()
+    assert run("analyse", "split_consignments", "--threshold", "5") == run("unused") == 0
+    assert "/tables/fact_declarations/" in capsys.readouterr().out

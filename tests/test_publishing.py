@@ -1,6 +1,7 @@
 """Stored summaries, incremental refreshes, reports and the whole run."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from portledger.definitions import definition
 from portledger.ingest.insert import insert_new_declarations, upsert_declarations
 from portledger.ingest.loader import LOAD_LOG
+from portledger.ingest.seeds import seed_calendar
 from portledger.plans import full_run, incremental, publishing, queries, reports, summaries
 from portledger.schema import DECLARATION_FEED, FACT, IMPORTERS, INPUT_TABLES, STAR_TABLES
 from tests import builders, sequential_loader
@@ -47,6 +49,13 @@ def test_incremental_refresh_touches_new_days_once_and_starts_over_after_an_amen
     assert refreshed_days() == [9, 6]
 
 
+def test_a_day_appears_in_the_summary_once_the_calendar_has_it(spark, tmp_path):
+    warehouse = builders.warehouse(spark, tmp_path, [{"date_key": 20261231}, {"date_key": 20270101}])
+    incremental.refresh_daily_summary(warehouse)
+    seed_calendar(warehouse, date(2027, 1, 1), date(2027, 1, 31))
+    assert values_of(incremental.refresh_daily_summary(warehouse), "full_date") == [date(2027, 1, 1)]
+
+
 def test_an_empty_report_goes_to_the_default_path_with_its_header(spark, tmp_path):
     warehouse = builders.warehouse(spark, tmp_path)
     publishing.refresh_summaries(warehouse, ["monthly_risk_trends"])

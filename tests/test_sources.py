@@ -12,6 +12,7 @@ from portledger.schema import FACT, IMPORTERS, STAR_TABLES
 from portledger.session import session_settings
 from portledger.sources.csv_export import read_csv, read_numbered_csv, write_csv
 from portledger.sources.drop_folder import read_drop
+from portledger.sources.manifest import ConflictingChange
 from portledger.sources.scratch import scratch_folder, scratch_scope, shared_root
 from tests import builders
 from tests.comparison import values_of
@@ -51,13 +52,23 @@ def test_a_failed_change_leaves_every_table_as_it_was(spark, tmp_path):
 
 def test_a_change_made_on_an_outdated_version_is_refused(spark, tmp_path):
     first = builders.warehouse(spark, tmp_path)
-    with pytest.raises(FileExistsError), first.change() as slow:
+    with pytest.raises(ConflictingChange), first.change() as slow:
         slow.mark("job", 1)
         with Warehouse(spark, first.folder.path).change() as quick:
             quick.mark("job", 2)
     assert first.mark("job") == 2
 
 
+def test_overlapping_changes_to_different_tables_both_count(spark, tmp_path):
+    first = builders.warehouse(spark, tmp_path, [{}])
+    with first.change() as slow:
+        with Warehouse(spark, first.folder.path).change() as quick:
+            quick.append(FACT.name, declarations(spark, 2))
+        slow.replace("ids", slow.warehouse.fact.select("declaration_id"))
+    assert values_of(first.fact, "declaration_id") == [1, 2]
+    assert values_of(first.read("ids"), "declaration_id") == [1]
+
+
 def test_a_published_view_follows_the_fact(spark, tmp_path):
     warehouse = builders.warehouse(spark, tmp_path, [{}])
     warehouse.publish_view("followed", staged)
