@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import sum_where
 from portledger.functions.declarations import duty_at_rate, has_finding, is_priced, unit_value, was_inspected
+from portledger.functions.measures import total
 from portledger.operators.aggregates import summarize
 from portledger.operators.dedupe import first_per_key
 from portledger.operators.joins import star_join
@@ -29,7 +30,7 @@ def restricted_goods_compliance(star: Star) -> DataFrame:
         star_join(staged(star), controlled),
         ["importer_key", "control_class"],
         declarations=F.count("*"),
-        total_value=F.sum("declared_value"),
+        total_value=total("declared_value"),
         distinct_commodities=F.count_distinct("commodity_key"),
         finding_count=F.count_if(has_finding()),
         unchecked_count=F.count_if(is_unchecked),
@@ -83,7 +84,7 @@ def split_consignments(star: Star, threshold: int = 10_000, max_gap_days: int =
         star_join(small, star.dates.select("date_key", "full_date")),
         [*trade, "full_date"],
         rows=F.count("*"),
-        value=F.sum("declared_value"),
+        value=total("declared_value"),
         inspected=F.count_if(was_inspected()),
     )
     in_order = Window.partitionBy(*trade).orderBy("full_date")
@@ -111,7 +112,7 @@ def tariff_shifts(star: Star) -> DataFrame:
     quarterly = summarize(
         star_join(_imports(star), star.dates.select("date_key", "year", "quarter")),
         ["importer_key", "commodity_key", "year", "quarter"],
-        total_value=F.sum("declared_value"),
+        total_value=total("declared_value"),
     )
     rates = star.commodities.where("duty_rate IS NOT NULL").select("commodity_key", "hs_heading", "duty_rate")
     # One importer has at most a row per commodity and quarter here, and this shuffle serves both windows.

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import mean, mean_from_total, sum_where, zero_if_null
+from portledger.functions.arithmetic import mean_from_total, zero_if_null
+from portledger.functions.measures import mean, total
 from portledger.operators import bitmaps
 from portledger.operators.aggregates import representative_keys, summarize
-from portledger.operators.joins import star_join
+from portledger.operators.joins import lookup, star_join
 from portledger.plans.staging import staged
 from portledger.schema import RISK_LEVELS
 from portledger.sources.star import Star
@@ -30,10 +31,10 @@ def trade_dashboard(star: Star) -> DataFrame:
         star_join(staged(star), months, star.commodities.select(commodity)),
         axes,
         declarations=F.count("*"),
-        total_declared_value=F.sum("declared_value"),
-        total_weight_kg=F.sum("weight_kg"),
-        total_duty_amount=F.sum("duty_amount"),
-        total_score=F.sum("risk_score").cast("decimal(18,2)"),
+        total_declared_value=total("declared_value"),
+        total_weight_kg=total("weight_kg"),
+        total_duty_amount=total("duty_amount"),
+        total_score=total("risk_score"),
         flagged_count=F.count_if("is_flagged"),
     )
     added_up = [F.sum(name).cast(kind).alias(name) for name, kind in finest.dtypes if name not in axes]
@@ -58,7 +59,7 @@ def risk_dashboard(star: Star) -> DataFrame:
         staged(star),
         ["date_key", "risk_level"],
         declarations=F.count("*"),
-        total_value=F.sum("declared_value"),
+        total_value=total("declared_value"),
         flagged_count=F.count_if("is_flagged"),
         avg_risk_score=mean("risk_score"),
     )
@@ -89,8 +90,8 @@ def hs_hierarchy_rollup(star: Star) -> DataFrame:
         .groupBy("leaf_key", bitmaps.word_of("importer_key"))
         .agg(
             F.count("*").alias("declarations"),
-            F.sum("declared_value").alias("total_value"),
-            F.sum("duty_amount").alias("total_duty"),
+            total("declared_value").alias("total_value"),
+            total("duty_amount").alias("total_duty"),
             bitmaps.bits_of("importer_key"),
         )
     )
@@ -100,7 +101,7 @@ def hs_hierarchy_rollup(star: Star) -> DataFrame:
         F.sum("total_duty").cast("decimal(22,2)").alias("total_duty"),
     ]
     nodes = (
-        star_join(per_leaf, star.commodities.selectExpr("commodity_key AS leaf_key", *HS_CODES))
+        lookup(per_leaf, star.commodities.selectExpr("commodity_key AS leaf_key", *HS_CODES), "leaf_key")
         .groupingSets([["word", *HS_CODES[:depth]] for depth in range(len(HS_LEVELS))], "word", *HS_CODES)
         .agg((len(HS_CODES) - F.bit_count(F.grouping_id())).alias("depth"), *added_up, F.bit_or("bits").alias("bits"))
         .groupBy("depth", *HS_CODES)
@@ -117,20 +118,35 @@ def hs_hierarchy_rollup(star: Star) -> DataFrame:
 
 
 def country_trade_flows(star: Star) -> DataFrame:
-    """Yearly trade between sellers' and buyers' countries, and the part shipped from a third country."""
-    described = star_join(
+    """Yearly trade between sellers' and buyers' countries, and the part that is indirect.
+
+    A declaration is indirect if its route starts in another country than the seller's, which is where rules
+    of origin deserve a second look. One without a known route is not.
+    """
+    sold = star_join(
         staged(star),
         star.dates.select("date_key", "year"),
         star.exporters.selectExpr("exporter_key", "country_code AS exporter_country"),
-        star.importers.selectExpr("importer_key", "country_code AS importer_country"),
         optional=[star.routes.select("route_key", "origin_country_code")],
     )
-    is_indirect = F.col("origin_country_code") != F.col("exporter_country")
-    return described.groupBy("year", "exporter_country", "importer_country").agg(
-        F.count("*").alias("declarations"),
-        F.sum("declared_value").alias("total_value"),
-        F.sum("weight_kg").alias("total_weight_kg"),
-        F.count_distinct("exporter_key", "importer_key").alias("trader_pairs"),
-        F.count_if(is_indirect).alias("indirect_declarations"),
-        sum_where(is_indirect, "declared_value").alias("indirect_value"),
+    is_indirect = "origin_country_code != exporter_country"
+    pairs = summarize(
+        sold,
+        ["exporter_key", "importer_key", "year", "exporter_country"],
+        rows=F.count("*"),
+        value=total("declared_value"),
+        weight=total("weight_kg"),
+        indirect_rows=F.count_if(F.expr(is_indirect)),
+        indirect_value=total("declared_value", where=is_indirect),
+    )
+    buyers = star.importers.selectExpr("importer_key", "country_code AS importer_country")
+    return summarize(
+        star_join(pairs, buyers, skew_of=star.fact),
+        ["year", "exporter_country", "importer_country"],
+        declarations=F.sum("rows"),
+        total_value=F.sum("value").cast("decimal(25,2)"),
+        total_weight_kg=F.sum("weight").cast("decimal(22,3)"),
+        trader_pairs=F.count("*"),
+        indirect_declarations=F.sum("indirect_rows"),
+        indirect_value=zero_if_null(F.sum("indirect_value").cast("decimal(25,2)")),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
 from portledger.functions.declarations import has_finding
+from portledger.functions.measures import total
 from portledger.operators.aggregates import summarize
 from portledger.operators.components import linked_groups
 from portledger.operators.joins import lookup, star_join, with_known_size
@@ -100,7 +101,7 @@ def propagate_trader_risk(star: Star, steps: int = 10, own_weight: float = 0.5)
     salted once, and only its score is repeated in each step.
     """
     trader, sender = ["is_importer", "trader_key"], ["from_importer", "sender_key"]
-    points = F.sum("risk_score").cast("double")
+    points = total("risk_score").cast("double")
     pairs = materialize(_trading_pairs(star, staged(star), shared=F.count("*"), points=points))
     relations = pairs.selectExpr(
         "stack(2, true, importer_key, false, exporter_key, false, exporter_key, true, importer_key)"

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import percentage, rounded_mean, rounded_ratio
+from portledger.functions.arithmetic import percentage, rounded_ratio
 from portledger.functions.dates import between_dates, since_months_before
-from portledger.functions.declarations import flagged_percentage
+from portledger.functions.measures import flagged_percentage, rounded_mean_score, total
 from portledger.operators.aggregates import Distinct, representative_keys, summarize
 from portledger.operators.joins import star_join, with_known_size
 from portledger.sources.scratch import checkpoint
@@ -37,8 +37,8 @@ def top_risk_importers(
         recent,
         ["importer_key"],
         rows=F.count("*"),
-        value=F.sum("declared_value"),
-        score=F.sum("risk_score"),
+        value=total("declared_value"),
+        score=total("risk_score"),
         scored=F.count("risk_score"),
         top_score=F.max("risk_score"),
         flagged=F.count_if("is_flagged"),
@@ -90,16 +90,16 @@ def trade_corridor_analysis(star: Star, as_of: date | None = None) -> DataFrame:
         ["corridor_key"],
         total_declarations=F.count("*"),
         distinct_importers=Distinct("importer_key"),
-        total_declared_value=F.sum("declared_value"),
-        total_weight_kg=F.sum("weight_kg"),
-        total_duty_collected=F.sum("duty_amount"),
-        avg_risk_score=rounded_mean("risk_score", 2).cast("decimal(5,2)"),
+        total_declared_value=total("declared_value"),
+        total_weight_kg=total("weight_kg"),
+        total_duty_collected=total("duty_amount"),
+        avg_risk_score=rounded_mean_score(),
         flagged_count=F.count_if("is_flagged"),
         flagged_pct=flagged_percentage(1),
     )
     by_risk, by_value = F.desc_nulls_first("avg_risk_score"), F.desc_nulls_first("total_declared_value")
     quartile = F.ntile(len(RISK_CATEGORIES)).over(Window.orderBy(by_risk, by_value, *CORRIDOR))
-    ranked = star_join(figures, star.routes.selectExpr("route_key AS corridor_key", *CORRIDOR)).withColumns(
+    ranked = figures.join(star.routes.selectExpr("route_key AS corridor_key", *CORRIDOR), "corridor_key").withColumns(
         {
             "value_rank": F.rank().over(Window.orderBy(by_value)),
             "risk_rank": F.rank().over(Window.orderBy(by_risk)),

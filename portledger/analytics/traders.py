@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import mean, percentage, zero_if_null
+from portledger.functions.arithmetic import percentage, zero_if_null
 from portledger.functions.declarations import has_finding, was_inspected
+from portledger.functions.measures import mean, total
 from portledger.operators.aggregates import Distinct, summarize
 from portledger.operators.dedupe import top_per_key
 from portledger.operators.joins import star_join
@@ -53,7 +54,7 @@ def exporter_risk_profile(star: Star) -> DataFrame:
         star_join(staged(star), optional=[star.dates.select("date_key", "full_date")]),
         ["exporter_key"],
         total_declarations=F.count("*"),
-        total_declared_value=F.sum("declared_value"),
+        total_declared_value=total("declared_value"),
         distinct_importers=Distinct("importer_key"),
         avg_risk_score=mean("risk_score"),
         flagged_count=F.count_if("is_flagged"),
@@ -74,7 +75,7 @@ def commodity_market_shares(star: Star) -> DataFrame:
     `concentration_index` is the Herfindahl-Hirschman index, from near 0 to 1 for a single importer.
     """
     valued = star.fact.where("declared_value > 0")
-    holdings = summarize(valued, ["commodity_key", "importer_key"], value=F.sum("declared_value")).join(
+    holdings = summarize(valued, ["commodity_key", "importer_key"], value=total("declared_value")).join(
         star.importers, "importer_key", "left_semi"
     )
     markets = summarize(
@@ -91,7 +92,7 @@ def commodity_market_shares(star: Star) -> DataFrame:
         top_value=F.max("value").cast("double"),
         top3_value=F.sum("value").cast("double"),
     )
-    total = F.col("total_value").cast("double")
+    market_value = F.col("total_value").cast("double")
     described = markets.join(leaders, "commodity_key").join(star.commodities, "commodity_key")
     return described.select(
         "commodity_key",
@@ -99,9 +100,9 @@ def commodity_market_shares(star: Star) -> DataFrame:
         "total_value",
         "importers",
         "top_importer_key",
-        (F.col("top_value") / total).alias("top_share"),
-        (F.col("top3_value") / total).alias("top3_share"),
-        F.least(F.col("squares") / F.pow(total, 2), F.lit(1.0)).alias("concentration_index"),
+        (F.col("top_value") / market_value).alias("top_share"),
+        (F.col("top3_value") / market_value).alias("top3_share"),
+        F.least(F.col("squares") / F.pow(market_value, 2), F.lit(1.0)).alias("concentration_index"),
     )
 
 
@@ -115,7 +116,7 @@ def importer_cohorts(star: Star) -> DataFrame:
         star_join(staged(star), star.dates.selectExpr("date_key", "trunc(full_date, 'quarter') AS quarter_start")),
         ["importer_key", "quarter_start"],
         rows=F.count("*"),
-        value=F.sum("declared_value"),
+        value=total("declared_value"),
         flagged=F.count_if("is_flagged"),
     )
     first_quarter = F.min("quarter_start").over(Window.partitionBy("importer_key"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import percent_change, rounded_mean, rounded_mean_of_quotients, rounded_ratio
 from portledger.functions.declarations import is_priced
+from portledger.functions.measures import rounded_mean_score, total
 from portledger.operators.aggregates import Distinct, representative_keys, summarize
 from portledger.operators.joins import star_join
 from portledger.plans.staging import staged
@@ -33,10 +34,10 @@ def seasonal_patterns(star: Star, peak_index: int = 120, normal_index: int = 80)
         star_join(star.fact, _months(star)),
         _MONTH,
         declarations=F.count("*"),
-        value=F.sum("declared_value"),
-        weight=F.sum("weight_kg"),
-        duty=F.sum("duty_amount"),
-        mean_score=F.try_divide(F.sum("risk_score"), F.count("risk_score")),
+        value=total("declared_value"),
+        weight=total("weight_kg"),
+        duty=total("duty_amount"),
+        mean_score=F.try_divide(total("risk_score"), F.count("risk_score")),
         flagged=F.count_if("is_flagged"),
         importers=Distinct("importer_key"),
     )
@@ -75,24 +76,22 @@ def commodity_trends(star: Star, fast_pct: int = 50, slow_pct: int = 10) -> Data
     exact_unit_value = F.try_divide("declared_value", "weight_kg")
     figures = {
         "declarations": F.count("*"),
-        "total_value": F.sum("declared_value"),
+        "total_value": total("declared_value"),
         "avg_unit_value": rounded_mean_of_quotients(exact_unit_value, 2).cast("decimal(25,2)"),
-        "avg_risk_score": rounded_mean("risk_score", 2).cast("decimal(5,2)"),
+        "avg_risk_score": rounded_mean_score(),
         "flagged_count": F.count_if("is_flagged"),
         "distinct_importers": Distinct("importer_key"),
     }
     chapter_keys = representative_keys(star.commodities, "commodity_key", chapter, "chapter_key")
-    monthly = star_join(
-        summarize(star_join(star.fact, _months(star), chapter_keys), [*_MONTH, "chapter_key"], **figures),
-        star.commodities.selectExpr("commodity_key AS chapter_key", *chapter),
-    )
+    monthly = summarize(star_join(star.fact, _months(star), chapter_keys), [*_MONTH, "chapter_key"], **figures)
+    chapters = star.commodities.selectExpr("commodity_key AS chapter_key", *chapter)
     history = Window.partitionBy("hs_chapter").orderBy("year", "month", F.asc_nulls_last("chapter_desc"))
 
     def change(column: str) -> Column:
         return percent_change(F.col(column), F.lag(column).over(history))
 
     score, growth = F.col("avg_risk_score"), F.col("value_change_pct")
-    compared = monthly.select(
+    compared = monthly.join(chapters, "chapter_key").select(
         *_MONTH,
         *chapter,
         *figures,
@@ -117,8 +116,8 @@ def route_monthly_trends(star: Star) -> DataFrame:
         star_join(staged(star), _months(star)),
         grain,
         declarations=F.count("*"),
-        total_value=F.sum("declared_value"),
-        total_weight_kg=F.sum("weight_kg"),
+        total_value=total("declared_value"),
+        total_weight_kg=total("weight_kg"),
     )
     return (
         monthly.join(star.routes, "route_key")
@@ -133,9 +132,9 @@ def fiscal_revenue(star: Star) -> DataFrame:
     dated = star_join(staged(star), star.dates.select("date_key", "fiscal_year", "fiscal_quarter"))
     quarterly = dated.groupBy("fiscal_year", "fiscal_quarter", "currency_code").agg(
         F.count("*").alias("declarations"),
-        F.sum("duty_amount").alias("total_duty"),
-        F.sum("tax_amount").alias("total_tax"),
-        (F.sum("duty_amount") + F.sum("tax_amount")).cast("decimal(25,2)").alias("revenue"),
+        total("duty_amount").alias("total_duty"),
+        total("tax_amount").alias("total_tax"),
+        (total("duty_amount") + total("tax_amount")).cast("decimal(25,2)").alias("revenue"),
     )
     year_to_date = Window.partitionBy("fiscal_year", "currency_code").orderBy("fiscal_quarter")
     return quarterly.withColumn("revenue_to_date", F.sum("revenue").over(year_to_date).cast("decimal(25,2)"))
@@ -152,8 +151,8 @@ def unit_value_indexes(star: Star) -> DataFrame:
     quarterly = summarize(
         star_join(staged(star).where(is_priced()), star.dates.select("date_key", "year", "quarter")),
         [*series, "year"],
-        value=F.sum("declared_value").cast("double"),
-        weight=F.sum("weight_kg").cast("double"),
+        value=total("declared_value").cast("double"),
+        weight=total("weight_kg").cast("double"),
     )
     matched = (
         quarterly.withColumns({f"old_{name}": _year_before(name, *series) for name in ("value", "weight")})

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from portledger.catalogue import ANALYSES, FEED_ANALYSES, FEED_STREAMS, MERGES
@@ -30,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 # These are reported in one line; anything else is a bug and keeps its traceback.
 _EXPECTED_FAILURES = (
+    AnalysisException,
     ConflictingChange,
     loader.LoadRejected,
     publishing.GrainViolation,

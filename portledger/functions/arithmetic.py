@@ -1,4 +1,4 @@
-"""Exact ratios, means and percentages.
+"""Exact sums, ratios, means and percentages.
 
 Rounded figures feed ranks and labels, so an error in the last digit changes which rows come back.
 Spark divides integers as doubles and keeps only four extra places in a decimal `avg`; the functions
@@ -12,11 +12,26 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LOW_BITS = 21
+
 
 def _last_place(places: int) -> Column:
     return F.lit(Decimal(1).scaleb(-places))
 
 
+def decimal_sum(column: str, places: int, result_digits: int) -> Column:
+    """Aggregate: `sum` for a decimal of at most fifteen digits, exact but several times faster.
+
+    Spark keeps a sum of more than eighteen digits as a byte array, which it decodes and encodes for every row.
+    Here each value becomes a whole number of its last place, which a double carries exactly at this size, and
+    the high and low bits of that are added up as two longs. Those have room for trillions of rows.
+    """
+    units = f"bigint(rint(double({column}) * {10**places}))"
+    high, low = f"sum({units} >> {_LOW_BITS})", f"sum({units} & {2**_LOW_BITS - 1})"
+    whole = f"cast({high} AS decimal(19,0)) * {2**_LOW_BITS} + {low}"
+    return F.expr(f"cast(({whole}) * 1e-{places}BD AS decimal({result_digits},{places}))")
+
+
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient of two decimals or integers, rounded once.
 
@@ -43,11 +58,6 @@ def mean_from_total(total: Column, count: Column) -> Column:
     return F.try_divide((total * 100).cast("double"), count * 100)
 
 
-def mean(column: str) -> Column:
-    """Aggregate: the unrounded mean of a two-place decimal column."""
-    return mean_from_total(F.sum(column), F.count(column))
-
-
 def rounded_mean(column: str, places: int) -> Column:
     """Aggregate: the exactly rounded mean of a decimal or integer column."""
     return rounded_ratio(F.sum(column), F.count(column), places)

@@ -11,7 +11,7 @@ from portledger.operators.conflicts import insertable_in_turn
 from portledger.operators.dedupe import first_arrivals, is_complete, last_per_key, without_stored
 from portledger.operators.joins import fits_broadcast, lookup, sieve, union_all
 from portledger.operators.numbering import greatest_key, number_rows
-from portledger.schema import ARRIVAL_ORDER, FACT, IMPORTER_FEED, IMPORTERS, Table
+from portledger.schema import ARRIVAL_ORDER, FACT, IMPORTERS, IMPORTER_FEED, Table
 from portledger.sources.scratch import checkpoint
 from portledger.sources.warehouse import Change, Warehouse
 

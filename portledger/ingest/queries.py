@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portledger.functions.measures import total
 from portledger.ingest import insert, layout, loader, quarantine, records, seeds, setup
 from portledger.schema import COMMODITIES, EXPORTERS, FACT, IMPORTERS, ROUTES, Table
 from portledger.sources.scratch import scratch_folder
@@ -157,7 +158,7 @@ def cluster_fact_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     written = layout.cluster_fact_by_date(Warehouse.from_snapshot(Snapshot(spark, data_dir)))
     return written.groupBy("date_year", "date_key").agg(
         F.count("*").alias("row_count"),
-        F.sum("declared_value").alias("total_declared_value"),
+        total("declared_value").alias("total_declared_value"),
         F.min("declaration_id").alias("min_declaration_id"),
         F.max("declaration_id").alias("max_declaration_id"),
     )

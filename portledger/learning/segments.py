@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import mean
+from portledger.functions.measures import mean
 from portledger.operators.aggregates import Distinct, summarize
 from portledger.plans.staging import staged
 from portledger.sources.scratch import checkpoint

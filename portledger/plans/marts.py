@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import mean, zero_if_null
-from portledger.functions.declarations import flagged_percentage, level_count, sector, unit_value
+from portledger.functions.arithmetic import zero_if_null
+from portledger.functions.declarations import sector, unit_value
+from portledger.functions.measures import flagged_percentage, level_count, mean, total
 from portledger.operators.aggregates import Distinct, summarize
 from portledger.operators.joins import lookup, star_join
 from portledger.plans.staging import staged
@@ -26,11 +27,11 @@ def fct_daily_trade(star: Star) -> DataFrame:
         distinct_importers=Distinct("importer_key"),
         distinct_exporters=Distinct("exporter_key"),
         distinct_commodities=Distinct("commodity_key"),
-        total_declared_value=F.sum("declared_value"),
-        total_statistical_value=F.sum("statistical_value"),
-        total_weight_kg=F.sum("weight_kg"),
-        total_duty_amount=F.sum("duty_amount"),
-        total_tax_amount=F.sum("tax_amount"),
+        total_declared_value=total("declared_value"),
+        total_statistical_value=total("statistical_value"),
+        total_weight_kg=total("weight_kg"),
+        total_duty_amount=total("duty_amount"),
+        total_tax_amount=total("tax_amount"),
         avg_declared_value=mean("declared_value"),
         avg_risk_score=mean("risk_score"),
         max_risk_score=F.max("risk_score"),
@@ -52,8 +53,8 @@ def fct_risk_summary(star: Star) -> DataFrame:
         star_join(staged(star), star.dates.select("date_key", "year", "month")),
         grain,
         total_declarations=F.count("*"),
-        total_declared_value=F.sum("declared_value"),
-        total_duty_amount=F.sum("duty_amount"),
+        total_declared_value=total("declared_value"),
+        total_duty_amount=total("duty_amount"),
         avg_declared_value=mean("declared_value"),
         avg_risk_score=mean("risk_score"),
         max_risk_score=F.max("risk_score"),
@@ -90,8 +91,8 @@ def dim_commodity_enriched(star: Star) -> DataFrame:
         total_declarations=F.count("*"),
         distinct_importers=Distinct("importer_key"),
         distinct_exporters=Distinct("exporter_key"),
-        total_declared_value=F.sum("declared_value"),
-        total_weight_kg=F.sum("weight_kg"),
+        total_declared_value=total("declared_value"),
+        total_weight_kg=total("weight_kg"),
         avg_unit_value=F.avg(unit_value()),
         avg_risk_score=mean("risk_score"),
         flagged_count=F.count_if("is_flagged"),

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import mean, mean_from_total, percentage
-from portledger.functions.declarations import flagged_percentage, unit_value
+from portledger.functions.arithmetic import mean_from_total, percentage
+from portledger.functions.declarations import unit_value
+from portledger.functions.measures import flagged_percentage, mean, total
 from portledger.operators.aggregates import Distinct, summarize
 from portledger.operators.joins import star_join
 from portledger.sources.star import Star
@@ -25,13 +26,13 @@ def daily_totals(declarations: DataFrame) -> DataFrame:
         declarations,
         ["date_key"],
         total_declarations=F.count("*"),
-        total_declared_value=F.sum("declared_value"),
-        total_weight_kg=F.sum("weight_kg"),
-        total_duty_amount=F.sum("duty_amount"),
-        total_tax_amount=F.sum("tax_amount"),
+        total_declared_value=total("declared_value"),
+        total_weight_kg=total("weight_kg"),
+        total_duty_amount=total("duty_amount"),
+        total_tax_amount=total("tax_amount"),
         flagged_count=F.count_if("is_flagged"),
         valued_count=F.count("declared_value"),
-        total_risk_score=F.sum("risk_score").cast("decimal(25,2)"),
+        total_risk_score=total("risk_score"),
         scored_count=F.count("risk_score"),
     )
 
@@ -66,7 +67,7 @@ def monthly_risk_trends(star: Star) -> DataFrame:
     dated = star_join(star.fact, star.dates.select("date_key", "year", "month", "month_name"))
     return dated.groupBy("year", "month", "month_name", "risk_level").agg(
         F.count("*").alias("declaration_count"),
-        F.sum("declared_value").alias("total_value"),
+        total("declared_value").alias("total_value"),
         mean("risk_score").alias("avg_risk_score"),
         F.max("risk_score").alias("max_risk_score"),
         F.count_if("is_flagged").alias("flagged_count"),
@@ -79,7 +80,7 @@ def importer_risk_profile(star: Star) -> DataFrame:
         star.fact,
         ["importer_key"],
         total_declarations=F.count("*"),
-        total_declared_value=F.sum("declared_value"),
+        total_declared_value=total("declared_value"),
         avg_risk_score=mean("risk_score"),
         max_risk_score=F.max("risk_score"),
         flagged_count=F.count_if("is_flagged"),
@@ -101,8 +102,8 @@ def commodity_concentration(star: Star) -> DataFrame:
         total_declarations=F.count("*"),
         distinct_importers=Distinct("importer_key"),
         distinct_exporters=Distinct("exporter_key"),
-        total_declared_value=F.sum("declared_value"),
-        total_weight_kg=F.sum("weight_kg"),
+        total_declared_value=total("declared_value"),
+        total_weight_kg=total("weight_kg"),
         avg_unit_value=F.avg(unit_value()),
         avg_risk_score=mean("risk_score"),
         flagged_count=F.count_if("is_flagged"),
@@ -119,9 +120,9 @@ def route_analysis(star: Star) -> DataFrame:
         star.fact,
         ["route_key"],
         total_declarations=F.count("*"),
-        total_declared_value=F.sum("declared_value"),
-        total_weight_kg=F.sum("weight_kg"),
-        total_duty_collected=F.sum("duty_amount"),
+        total_declared_value=total("declared_value"),
+        total_weight_kg=total("weight_kg"),
+        total_duty_collected=total("duty_amount"),
         avg_risk_score=mean("risk_score"),
         flagged_count=F.count_if("is_flagged"),
         distinct_importers=Distinct("importer_key"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import zero_if_null
+from portledger.functions.arithmetic import decimal_sum, zero_if_null
+from portledger.functions.measures import total
 from portledger.operators.joins import star_join
 from portledger.plans.staging import AMOUNTS, cleaning_rules
 from portledger.sources.star import Star
@@ -22,8 +23,10 @@ def reconcile_raw_and_staged(star: Star) -> DataFrame:
         after = F.struct(*(cleaned[column].alias(column) for column in columns))
         return F.count_if(F.struct(*columns) != after)
 
-    raw_value, staged_value = zero_if_null(F.sum("declared_value")), F.sum(cleaned["declared_value"])
-    dated = star_join(star.fact, optional=[star.dates.select("date_key", "year", "month")])
+    raw_value = zero_if_null(total("declared_value"))
+    staged_value = decimal_sum("cleaned_value", places=2, result_digits=25)
+    valued = star.fact.withColumn("cleaned_value", cleaned["declared_value"])
+    dated = star_join(valued, optional=[star.dates.select("date_key", "year", "month")])
     return dated.groupBy("year", "month").agg(
         F.count("*").alias("declarations"),
         raw_value.alias("raw_value"),

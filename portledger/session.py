@@ -38,7 +38,7 @@ class Setting:
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # The largest table to broadcast, by Spark's estimate of its stored size.
-BROADCAST_BYTES = Setting("spark.portledger.broadcastBytes", 16 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.portledger.broadcastBytes", 10 * 1024 * 1024)
 # A key with no more rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS = Setting("spark.portledger.hotKeyRows", 20_000)
 

@@ -79,7 +79,7 @@ class Snapshot(Star):
 
 
 class Frames(Star):
-    """The caller's own DataFrames, by table name: `Frames(fact_declarations=..., dim_date=...)`."""
+    """The caller's own DataFrames, in the declared types: `Frames(fact_declarations=..., dim_date=...)`."""
 
     def __init__(self, **tables: DataFrame):
         self._tables = tables

@@ -18,6 +18,18 @@ def rounded(exact: Fraction, places: int) -> Decimal:
     return Decimal(units if exact >= 0 else -units).scaleb(-places)
 
 
+@pytest.mark.parametrize(("digits", "places"), [(15, 2), (12, 3), (5, 2)])
+def test_decimal_sum_is_exact_up_to_the_largest_values(spark, digits, places):
+    chance, largest = random.Random(0), 10**digits - 1
+    units = [largest, -largest, 0, -1, None] + [chance.randint(-largest, largest) for _ in range(20_000)]
+    texts = [None if number is None else f"{number}e-{places}" for number in units]
+    rows = columns_frame(spark, id=range(len(texts)), text=texts).withColumn(
+        "x", F.col("text").cast(f"decimal({digits},{places})")
+    )
+    sums = rows.rollup("id").agg(F.sum("x").alias("plain"), arithmetic.decimal_sum("x", places, 25).alias("fast"))
+    assert sums.where("plain IS DISTINCT FROM fast").collect() == []
+
+
 def test_percent_change_is_exact_even_a_hair_from_a_half(spark):
     chance = random.Random(1)
     cents = [(chance.randrange(-4000, 4000), chance.choice([-2000, -16, 3, 80, 2000])) for _ in range(300)]
