@@ -156,6 +156,8 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load, rebuild, check and export in one resumable run."""
     result = full_run.run_warehouse(warehouse.spark, args.drop, warehouse.folder.path, args.reports)
     result.control_totals().show(_ROWS_SHOWN, truncate=False)
+    if args.strict:
+        result.require_quality()
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -245,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_run)
     option("drop", help="the drop folder, with one subfolder per table")
     option("--reports", default="reports")
+    option("--strict", action="store_true", help="exit with 1 at the end if a quality check failed")
 
     interval_help = 'keep running at this interval, such as "1 minute"; otherwise catch up and stop'
     option = command(_stream)

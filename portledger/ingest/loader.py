@@ -15,21 +15,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import zero_if_null
-from portledger.functions.dates import wall_clock
 from portledger.ingest.insert import new_rows, with_surrogate_keys
+from portledger.ingest.load_log import LOAD_LOG, TableOutcome, log_entries, report
 from portledger.ingest.records import (
     FILE,
     IS_FAULTY,
     RECORD,
     compare_headers,
-    log_header_mismatches,
     parse_records,
     read_headers,
     with_foreign_key_faults,
 )
 from portledger.operators.dedupe import first_per_key
-from portledger.operators.joins import lookup, prefilter, union_all
+from portledger.operators.joins import lookup, prefilter
 from portledger.schema import FACT, STAR_TABLES, Table, star_table
 from portledger.session import run_concurrently
 from portledger.sources.drop_folder import read_drop
@@ -38,14 +36,6 @@ from portledger.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
 
-LOAD_LOG = "load_log"
-LOAD_LOG_SCHEMA = (
-    "target_table string, file_name string, status string, rows_read bigint, rows_inserted bigint,"
-    " rows_skipped bigint, inserted_value decimal(25,2), extra_columns string, missing_columns string,"
-    " first_fault struct<line_no: bigint, column_name: string, rule: string>,"
-    " excused_up_to bigint, loaded_at timestamp_ntz"
-)
-LOADED, REJECTED, EMPTY, UNKNOWN_TABLE = "LOADED", "REJECTED", "EMPTY", "UNKNOWN_TABLE"
 DRY_RUN = "DRY_RUN"
 
 
@@ -55,23 +45,11 @@ class LoadRejected(Exception):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """`files` has one row per file; `inserted` has each table's new rows with their file and line."""
+    """`files` has the load log's row for each file; `inserted` has each table's new rows with file and line."""
 
     files: DataFrame
     inserted: dict[str, DataFrame]
 
-    def report(self) -> int:
-        """Log how the headers fitted and why files were refused, and return the number of refused files."""
-        log_header_mismatches(self.files)
-        refused = self.files.where(F.col("status").isin(REJECTED, UNKNOWN_TABLE))
-        cause = F.when(F.col("status") == REJECTED, F.expr("trim(first_fault.column_name || ' ' || first_fault.rule)"))
-        example = F.min(F.concat_ws(" line ", "file_name", "first_fault.line_no"))
-        # There is at most one cause per declared column and rule.
-        causes = refused.groupBy(cause.otherwise("unknown table")).agg(F.count("*"), example).collect()
-        for why, files, where in sorted(causes):
-            logger.warning("%d file(s) refused (%s), such as %s", files, why, where)
-        return sum(files for _, files, _ in causes)
-
 
 def load_csv(
     warehouse: Warehouse,
@@ -92,7 +70,7 @@ def load_csv(
     if dry_run:
         return LoadResult(preview(lines).withColumn("status", F.lit(DRY_RUN)), {})
     result = load_lines(warehouse, lines, tables, truncate=truncate, cascade=cascade, now=now)
-    if refused := result.report():
+    if refused := report(result.files):
         raise LoadRejected(f"{refused} file(s) were not loaded; see the table {LOAD_LOG}")
     return result
 
@@ -130,12 +108,6 @@ def load_lines(
         return Load(change, now or datetime.now(), truncate, cascade).run(lines, tables)
 
 
-@dataclass(frozen=True)
-class _TableOutcome:
-    inserted: DataFrame
-    rejected_files: DataFrame
-
-
 @dataclass
 class Load:
     """One load inside a warehouse change.
@@ -160,11 +132,11 @@ class Load:
             self.excused_up_to = self.change.last_key(FACT)
         headers = read_headers(lines)
         results = run_concurrently(self.warehouse.spark, lambda table: self._load(table, lines, headers), tables)
-        outcomes = dict(zip(tables, results))
-        files = self.change.append(LOAD_LOG, self._log(headers, outcomes))
-        return LoadResult(files, {table.name: outcome.inserted for table, outcome in outcomes.items()})
+        outcomes = {table.name: outcome for table, outcome in zip(tables, results)}
+        files = self.change.append(LOAD_LOG, log_entries(headers, outcomes, self.excused_up_to, self.now))
+        return LoadResult(files, {name: outcome.inserted for name, outcome in outcomes.items()})
 
-    def _load(self, table: Table, lines: DataFrame, headers: DataFrame) -> _TableOutcome:
+    def _load(self, table: Table, lines: DataFrame, headers: DataFrame) -> TableOutcome:
         stored = self.warehouse.read(table.name)
         if self.truncate:
             stored = stored.limit(0)
@@ -180,7 +152,7 @@ class Load:
         accepted = lookup(records, rejected.select("file_name"), "file_name", "left_anti", spread_by=RECORD)
         fresh = new_rows(accepted.drop("faults"), stored, table, RECORD)
         rows = with_surrogate_keys(self.change, table, fresh, RECORD).selectExpr(*RECORD, *table.columns)
-        return _TableOutcome(self._write(table, rows), rejected.withColumn("target_table", F.lit(table.name)))
+        return TableOutcome(self._write(table, rows), rejected)
 
     def _unexcused_orphans(self, records: DataFrame, stored: DataFrame) -> DataFrame:
         """The records with an unknown foreign key that are their file's first for a new declaration number."""
@@ -208,44 +180,6 @@ class Load:
             self.change.truncate(FACT.name)
         return self.change.replace(table.name, rows)
 
-    def _log(self, headers: DataFrame, outcomes: dict[Table, _TableOutcome]) -> DataFrame:
-        """One row per file: what became of it and its records, and how its header fitted."""
-        rejected = union_all(outcome.rejected_files for outcome in outcomes.values())
-        inserted = union_all(
-            outcome.inserted.selectExpr(
-                f"'{table.name}' AS target_table",
-                "file_name",
-                "declared_value" if table is FACT else "0.00 AS declared_value",
-            )
-            for table, outcome in outcomes.items()
-        )
-        counts = inserted.groupBy(FILE).agg(F.count("*").alias("inserted"), F.sum("declared_value").alias("value"))
-        status = (
-            F.when(~F.col("target_table").isin([table.name for table in outcomes]), UNKNOWN_TABLE)
-            .when(F.col("rows_read") == 0, EMPTY)
-            .when(F.col("first_fault").isNotNull(), REJECTED)
-            .otherwise(LOADED)
-        )
-        return (
-            compare_headers(headers)
-            .join(rejected, FILE, "left")
-            .join(counts, FILE, "left")
-            .withColumns({"status": status, "rows_inserted": zero_if_null("inserted")})
-            .select(
-                *FILE,
-                "status",
-                "rows_read",
-                "rows_inserted",
-                F.expr(f"if(status = '{LOADED}', rows_read - rows_inserted, 0) AS rows_skipped"),
-                zero_if_null("value").cast("decimal(25,2)").alias("inserted_value"),
-                "extra_columns",
-                "missing_columns",
-                "first_fault",
-                F.lit(self.excused_up_to).cast("bigint").alias("excused_up_to"),
-                wall_clock(self.now).alias("loaded_at"),
-            )
-        )
-
 
 def _stored_numbers(fact: DataFrame, records: DataFrame) -> DataFrame:
     """Those declaration numbers of the records that are stored, each with its `first_id`.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.functions.measures import total
-from portledger.ingest import insert, layout, loader, quarantine, records, seeds, setup
+from portledger.ingest import insert, layout, load_log, loader, quarantine, records, seeds, setup
 from portledger.schema import COMMODITIES, EXPORTERS, FACT, IMPORTERS, ROUTES, Table
 from portledger.sources.scratch import scratch_folder
 from portledger.sources.star import Snapshot
@@ -26,7 +26,7 @@ def _load(spark: SparkSession, data_dir: str, table: Table, truncate: bool = Fal
     snapshot = Snapshot(spark, data_dir)
     warehouse = Warehouse.from_snapshot(snapshot)
     result = loader.load_table(warehouse, snapshot.csv_lines, table, truncate=truncate, now=REHEARSAL_TIME)
-    result.report()
+    load_log.report(result.files)
     return result.inserted[table.name]
 
 
@@ -98,7 +98,7 @@ def load_all_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole drop folder and account for every file."""
     snapshot = Snapshot(spark, data_dir)
     result = loader.load_lines(Warehouse.from_snapshot(snapshot), snapshot.csv_lines, now=REHEARSAL_TIME)
-    result.report()
+    load_log.report(result.files)
     return result.files.select(*records.FILE, "status", "rows_read", "rows_inserted", "rows_skipped")
 
 

@@ -66,7 +66,7 @@ def score_declaration_anomalies(star: Star) -> DataFrame:
         "hs_code",
         "origin_country_code",
         "transport_mode",
-        *(F.round(surprise, 6).alias(f"{name}_surprise") for name, surprise in surprises.items()),
+        *((F.rint(surprise * 1e6) / 1e6).alias(f"{name}_surprise") for name, surprise in surprises.items()),
     )
     columns = {name.upper(): F.col(f"{name}_surprise") for name in surprises}
     greatest = F.greatest(*columns.values())

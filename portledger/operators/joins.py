@@ -12,8 +12,9 @@ from portledger.operators.skew import hot_keys, with_pieces
 from portledger.session import BROADCAST_BYTES
 from portledger.sources.scratch import materialize
 
-# The 64-bit words of the Bloom filter in `sieve`.
+# The 64-bit words of the Bloom filter in `sieve`, and the size of keys that would set nearly all their bits.
 _FILTER_WORDS = 2**21
+_FILTER_FULL_BYTES = 2**30
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -105,4 +106,5 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     This lets a batch be checked against a huge table by scanning the table, not shuffling it.
     """
-    return sieve(rows, keys)[0] if estimated_bytes(rows) > estimated_bytes(keys) else rows
+    pays = estimated_bytes(keys) < min(estimated_bytes(rows) // 2, _FILTER_FULL_BYTES)
+    return sieve(rows, keys)[0] if pays else rows

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portledger.ingest import load_log
 from portledger.ingest.loader import Load
 from portledger.plans.marts import MARTS
 from portledger.plans.publishing import MODELS, control_totals, store_mart, store_summary
@@ -17,6 +18,7 @@ from portledger.plans.reports import REPORTS, Export, export_report
 from portledger.plans.staging import STAGING_VIEW, staged
 from portledger.plans.summaries import SUMMARIES
 from portledger.quality.checks import quality_report
+from portledger.quality.rules import require_pass
 from portledger.schema import FACT
 from portledger.session import run_concurrently
 from portledger.sources.drop_folder import read_drop
@@ -30,9 +32,15 @@ _STEPS_DONE = "full_run_steps_done"
 
 @dataclass(frozen=True)
 class RunResult:
+    """The warehouse after a run, and the run's exports by report name."""
+
     warehouse: Warehouse
     exports: dict[str, Export]
 
+    def require_quality(self) -> None:
+        """Raise `QualityFailure` if the stored quality report has a failed check."""
+        require_pass(self.warehouse.read(QUALITY_REPORT))
+
     def control_totals(self) -> DataFrame:
         """The row count and declared value of every output, read back from where it was published."""
         stored = {name: self.warehouse.read(name) for name in (FACT.name, *MODELS, *SUMMARIES, QUALITY_REPORT)}
@@ -70,7 +78,7 @@ def run_warehouse(
 
 def _load_declarations(drop_folder: str, now: datetime, change: Change) -> None:
     lines = read_drop(change.warehouse.spark, drop_folder).where(F.col("target_table") == FACT.name)
-    Load(change, now).run(lines, [FACT])
+    load_log.report(Load(change, now).run(lines, [FACT]).files)
 
 
 def _publish(change: Change) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from portledger.ingest.loader import LOAD_LOG
+from portledger.ingest.load_log import LOAD_LOG
 from portledger.ingest.queries import REHEARSAL_TIME
 from portledger.plans.incremental import importer_profiles
 from portledger.schema import CSV_LINES, DECLARATION_FEED, FACT

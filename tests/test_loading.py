@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from portledger.ingest import insert, layout, queries, seeds
-from portledger.ingest.loader import LOAD_LOG, LoadRejected, load_csv, load_table
+from portledger.ingest.load_log import LOAD_LOG
+from portledger.ingest.loader import LoadRejected, load_csv, load_table
 from portledger.ingest.quarantine import QUARANTINE, load_with_quarantine
 from portledger.schema import DECLARATION_FEED, FACT, IMPORTER_FEED, IMPORTERS, POSTS, STAR_TABLES
 from tests import builders

@@ -187,3 +187,18 @@ def test_frequent_counts_stay_within_their_bound(spark):
     estimates = defaultdict(int, count_frequent(columns_frame(spark, key=keys), ["key"], error=0.02).collect())
     assert len(estimates) < len(set(keys))
     assert all(count - 0.02 * 6000 <= estimates[key] <= count for key, count in Counter(keys).items())
+
+
+def test_following_chains_never_names_a_false_winner(spark):
+    chance = random.Random(8)
+    offered = list(dict.fromkeys((chance.randrange(1500), f"c{chance.randrange(1500)}") for _ in range(2500)))
+    taken, winners = set(), set()
+    for order, pair in enumerate(offered):
+        if taken.isdisjoint(pair):
+            taken.update(pair)
+            winners.add(order)
+    keys, codes = zip(*offered)
+    rows = columns_frame(spark, key=keys, code=codes, order=range(len(offered)))
+    judged = conflicts._follow_chains(rows, ["key", "code"], ["order"])
+    found = set(values_of(judged.where("wins"), "order"))
+    assert found <= winners and len(found) > len(winners) / 2

@@ -9,7 +9,7 @@ import pytest
 
 from portledger.definitions import definition
 from portledger.ingest.insert import insert_new_declarations, upsert_declarations
-from portledger.ingest.loader import LOAD_LOG
+from portledger.ingest.load_log import LOAD_LOG
 from portledger.ingest.seeds import seed_calendar
 from portledger.plans import full_run, incremental, publishing, queries, reports, summaries
 from portledger.schema import DECLARATION_FEED, FACT, IMPORTERS, INPUT_TABLES, STAR_TABLES
