@@ -21,7 +21,11 @@ def _imports(star: Star) -> DataFrame:
 
 
 def restricted_goods_compliance(star: Star) -> DataFrame:
-    """Each importer's trade in restricted and prohibited goods, and what passed unflagged and uninspected."""
+    """Each importer's trade in restricted and prohibited goods, and what passed unflagged and uninspected.
+
+    The unchecked part is where a licence audit should start. A commodity that is both restricted and prohibited
+    counts as prohibited.
+    """
     controlled = star.commodities.where("is_restricted OR is_prohibited").selectExpr(
         "commodity_key", "if(is_prohibited, 'PROHIBITED', 'RESTRICTED') AS control_class"
     )
@@ -40,7 +44,11 @@ def restricted_goods_compliance(star: Star) -> DataFrame:
 
 
 def duty_shortfall(star: Star) -> DataFrame:
-    """The import declarations that paid less duty than their commodity's rate demands."""
+    """The import declarations that paid less duty than their commodity's rate demands.
+
+    Each row is a claim to raise, in the declaration's own currency and on its cleaned amounts. Commodities without
+    a rate cannot be assessed and are left out.
+    """
     rates = star.commodities.where("duty_rate IS NOT NULL").select("commodity_key", "hs_code", "duty_rate")
     assessed = star_join(_imports(star), rates).select(
         "declaration_id",
@@ -57,7 +65,11 @@ def duty_shortfall(star: Star) -> DataFrame:
 
 
 def undervaluation_screen(star: Star, below_share: float = 0.5, min_peers: int = 5) -> DataFrame:
-    """The declarations priced, per kilogram, under `below_share` of their commodity's exact median."""
+    """The declarations priced, per kilogram, under `below_share` of their commodity's exact median.
+
+    Understating the value is the commonest way to pay less duty. The median is that of all the commodity's stored
+    declarations with a positive value and weight, and is trusted only if there are `min_peers` of them.
+    """
     prices = star_join(star.fact.where(is_priced()), star.commodities.select("commodity_key")).select(
         "declaration_id", "importer_key", "commodity_key", unit_value().alias("unit_value")
     )

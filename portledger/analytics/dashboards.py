@@ -54,7 +54,11 @@ def trade_dashboard(star: Star) -> DataFrame:
 
 
 def risk_dashboard(star: Star) -> DataFrame:
-    """Every calendar day and risk level, with or without trade, with day share and seven-day volume."""
+    """Every calendar day and risk level, with or without trade, with day share and seven-day volume.
+
+    A chart needs the quiet days too, so they get zeros, and a null mean. Declarations whose level is none of the
+    four, even after cleaning, count nowhere, not even in the day's total.
+    """
     observed = summarize(
         staged(star),
         ["date_key", "risk_level"],

@@ -21,7 +21,11 @@ _QUANTILE_ACCURACY = 1000
 
 
 def approx_active_traders(star: Star) -> DataFrame:
-    """Distinct importers, exporters and trading pairs per month, per year (null month) and overall."""
+    """Distinct importers, exporters and trading pairs per month, per year (null month) and overall.
+
+    A year merges the sketches of its months, so a trader active in several counts once. The number of declarations
+    is exact; the other counts are typically within one percent.
+    """
     pair = F.expr("if(importer_key IS NULL OR exporter_key IS NULL, NULL, xxhash64(importer_key, exporter_key))")
     counted = {"importers": F.col("importer_key"), "exporters": F.col("exporter_key"), "trader_pairs": pair}
     monthly = summarize(
@@ -40,7 +44,11 @@ def approx_active_traders(star: Star) -> DataFrame:
 
 
 def approx_rolling_importers(star: Star, days: int = 30) -> DataFrame:
-    """Per calendar day and mode of transport: declarations and distinct importers of the last `days` days."""
+    """Per calendar day and mode of transport: declarations and distinct importers of the last `days` days.
+
+    Each day's sketch is merged into the periods that contain it, so no declaration is read more than once. The
+    number of declarations is exact; that of importers is typically within one percent.
+    """
     described = star_join(
         star.fact, star.dates.select("date_key", "full_date"), star.routes.select("route_key", "transport_mode")
     )
@@ -60,7 +68,11 @@ def approx_rolling_importers(star: Star, days: int = 30) -> DataFrame:
 
 
 def approx_unit_value_bands(star: Star) -> DataFrame:
-    """The 5th, 50th and 95th percentile of value per kilogram for every tariff heading."""
+    """The 5th, 50th and 95th percentile of value per kilogram for every tariff heading.
+
+    Officers hold a declared price against this band. Each percentile is an actual price whose rank is off by at
+    most a thousandth of the heading's declarations with a positive value and weight.
+    """
     priced = star_join(star.fact.where(is_priced()), star.commodities.select("commodity_key", "hs_heading"))
     return (
         priced.groupBy("hs_heading")

@@ -30,7 +30,11 @@ def _inspection_counts() -> dict[str, Column]:
 
 
 def inspection_worklist(star: Star, per_post: int = 10) -> DataFrame:
-    """Each post's riskiest flagged declarations that have not been inspected yet, by `priority`."""
+    """Each post's riskiest flagged declarations that have not been inspected yet, by `priority`.
+
+    Only the levels HIGH and CRITICAL qualify, however old the declaration. The higher cleaned score goes first,
+    then the greater value, then the lower id.
+    """
     waiting = staged(star).where(F.col("is_flagged") & F.col("risk_level").isin(*URGENT_LEVELS) & ~was_inspected())
     urgency = [F.desc("risk_score"), F.desc("declared_value"), "declaration_id"]
     return (
@@ -55,7 +59,11 @@ def inspection_worklist(star: Star, per_post: int = 10) -> DataFrame:
 
 
 def customs_post_workload(star: Star) -> DataFrame:
-    """Monthly volume, busiest day and inspection hit rate of every customs post."""
+    """Monthly volume, busiest day and inspection hit rate of every customs post.
+
+    For staffing, it counts apart the work on weekends and holidays. Of equally busy days the earliest is the peak.
+    `hit_pct` is findings per inspection, flagged or not, and null without inspections.
+    """
     daily = summarize(staged(star), ["customs_post_key", "date_key"], **_inspection_counts())
     return summarize(
         daily.join(star.dates, "date_key").join(star.posts, "customs_post_key"),

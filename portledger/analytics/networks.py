@@ -13,7 +13,7 @@ from portledger.operators.components import linked_groups
 from portledger.operators.joins import lookup, star_join, with_known_size
 from portledger.operators.skew import hot_keys, with_pieces
 from portledger.plans.staging import staged
-from portledger.sources.scratch import materialize
+from portledger.scratch import materialize
 from portledger.sources.star import Star
 
 IMPORTER, EXPORTER = "IMPORTER", "EXPORTER"

@@ -12,7 +12,7 @@ from portledger.functions.dates import between_dates, since_months_before
 from portledger.functions.measures import flagged_percentage, rounded_mean_score, total
 from portledger.operators.aggregates import Distinct, representative_keys, summarize
 from portledger.operators.joins import star_join, with_known_size
-from portledger.sources.scratch import checkpoint
+from portledger.scratch import checkpoint
 from portledger.sources.star import Star
 
 # Routes that agree on these columns form one corridor.

@@ -17,7 +17,11 @@ from portledger.sources.star import Star
 
 
 def importer_drilldown(star: Star) -> DataFrame:
-    """Every known importer's cleaned declarations in date order, fully described, with running totals."""
+    """Every known importer's cleaned declarations in date order, fully described, with running totals.
+
+    This is the statement of account that a case officer reads. Declarations of one day follow their ids. One
+    without a calendar day is left out; any other unknown key only leaves its description null.
+    """
     dated = star_join(staged(star).where("importer_key IS NOT NULL"), star.dates.select("date_key", "full_date"))
     totals = {"sequence_no": F.lit(1), "running_value": F.col("declared_value"), "running_duty": F.col("duty_amount")}
     described = star_join(
@@ -49,7 +53,11 @@ def importer_drilldown(star: Star) -> DataFrame:
 
 
 def exporter_risk_profile(star: Star) -> DataFrame:
-    """Volume, reach, risk and inspection record of every exporter; zeros for one that never traded."""
+    """Volume, reach, risk and inspection record of every exporter; zeros for one that never traded.
+
+    It shows sellers whose goods fail inspection across many buyers, which no importer's profile would. All cleaned
+    declarations count, but only those with a calendar day set the first and last date.
+    """
     record = summarize(
         star_join(staged(star), optional=[star.dates.select("date_key", "full_date")]),
         ["exporter_key"],

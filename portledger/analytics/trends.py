@@ -109,7 +109,11 @@ def commodity_trends(star: Star, fast_pct: int = 50, slow_pct: int = 10) -> Data
 
 
 def route_monthly_trends(star: Star) -> DataFrame:
-    """Each route's cleaned monthly traffic against the same month of the year before."""
+    """Each route's cleaned monthly traffic against the same month of the year before.
+
+    Comparing like months takes the seasons out, so that trade moving between routes stands out. A month is never
+    compared with any other: without trade a year earlier, the prior value and the change are null.
+    """
     grain = ["route_key", "year", "month"]
     attributes = ["origin_country_code", "dest_country_code", "transport_mode"]
     monthly = summarize(
@@ -128,7 +132,11 @@ def route_monthly_trends(star: Star) -> DataFrame:
 
 
 def fiscal_revenue(star: Star) -> DataFrame:
-    """Cleaned duty and tax per fiscal quarter and currency, with the fiscal year's running total."""
+    """Cleaned duty and tax per fiscal quarter and currency, with the fiscal year's running total.
+
+    These are the figures that the treasury is owed, so currencies are never added together; a missing currency is
+    one of its own. Fiscal periods are those of the stored calendar.
+    """
     dated = star_join(staged(star), star.dates.select("date_key", "fiscal_year", "fiscal_quarter"))
     quarterly = dated.groupBy("fiscal_year", "fiscal_quarter", "currency_code").agg(
         F.count("*").alias("declarations"),

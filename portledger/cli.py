@@ -11,17 +11,18 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from portledger import full_run
 from portledger.catalogue import ANALYSES, FEED_ANALYSES, FEED_STREAMS, MERGES
 from portledger.ingest import layout, loader, quarantine, records, seeds, setup
-from portledger.plans import full_run, incremental, publishing, reports
+from portledger.plans import incremental, publishing, reports
 from portledger.quality import checks, model_tests
 from portledger.quality.rules import QualityFailure, require_pass
 from portledger.schema import FACT, STAR_TABLES
+from portledger.scratch import checkpoint
 from portledger.session import build_session
 from portledger.sources.csv_export import write_csv
 from portledger.sources.drop_folder import read_drop
 from portledger.sources.manifest import ConflictingChange
-from portledger.sources.scratch import checkpoint
 from portledger.sources.star import Snapshot
 from portledger.sources.warehouse import Warehouse
 from portledger.streaming import loading

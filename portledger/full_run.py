@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from portledger.ingest import load_log
 from portledger.ingest.loader import Load
+from portledger.ingest.queries import REHEARSAL_TIME
 from portledger.plans.marts import MARTS
 from portledger.plans.publishing import MODELS, control_totals, store_mart, store_summary
 from portledger.plans.reports import REPORTS, Export, export_report
@@ -19,9 +20,10 @@ from portledger.plans.staging import STAGING_VIEW, staged
 from portledger.plans.summaries import SUMMARIES
 from portledger.quality.checks import quality_report
 from portledger.quality.rules import require_pass
-from portledger.schema import FACT
+from portledger.schema import CSV_LINES, FACT
 from portledger.session import run_concurrently
 from portledger.sources.drop_folder import read_drop
+from portledger.sources.star import Snapshot
 from portledger.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -76,6 +78,14 @@ def run_warehouse(
     return RunResult(warehouse, dict(zip(REPORTS, exports)))
 
 
+def rehearse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the whole run on a scratch copy of a snapshot and its dropped files, and return the control totals."""
+    snapshot = Snapshot(spark, data_dir)
+    folder = Warehouse.from_snapshot(snapshot).folder
+    drop = snapshot.path(CSV_LINES.name)
+    return run_warehouse(spark, drop, folder.path, folder.child("reports"), REHEARSAL_TIME).control_totals()
+
+
 def _load_declarations(drop_folder: str, now: datetime, change: Change) -> None:
     lines = read_drop(change.warehouse.spark, drop_folder).where(F.col("target_table") == FACT.name)
     load_log.report(Load(change, now).run(lines, [FACT]).files)

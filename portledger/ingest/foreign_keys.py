@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from portledger.operators.joins import fits_broadcast, lookup
-from portledger.sources.scratch import materialize
+from portledger.scratch import materialize
 from portledger.sources.star import Star
 
 

@@ -12,7 +12,7 @@ from portledger.operators.dedupe import first_arrivals, is_complete, last_per_ke
 from portledger.operators.joins import fits_broadcast, lookup, sieve, union_all
 from portledger.operators.numbering import greatest_key, number_rows
 from portledger.schema import ARRIVAL_ORDER, FACT, IMPORTERS, IMPORTER_FEED, Table
-from portledger.sources.scratch import checkpoint
+from portledger.scratch import checkpoint
 from portledger.sources.warehouse import Change, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "INSERTED", "UPDATED", "UNCHANGED"

@@ -29,9 +29,9 @@ from portledger.ingest.records import (
 from portledger.operators.dedupe import first_per_key
 from portledger.operators.joins import lookup, prefilter
 from portledger.schema import FACT, STAR_TABLES, Table, star_table
+from portledger.scratch import materialize
 from portledger.session import run_concurrently
 from portledger.sources.drop_folder import read_drop
-from portledger.sources.scratch import materialize
 from portledger.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)

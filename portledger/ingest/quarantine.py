@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from portledger.ingest.insert import INSERTED, SKIPPED, insert_rows
 from portledger.ingest.records import IS_FAULTY, IS_SOUND, RECORD, parse_records, read_headers, with_foreign_key_faults
 from portledger.schema import FACT
-from portledger.sources.scratch import materialize
+from portledger.scratch import materialize
 from portledger.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantined_declarations"

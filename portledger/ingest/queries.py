@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portledger.functions.measures import total
 from portledger.ingest import insert, layout, load_log, loader, quarantine, records, seeds, setup
 from portledger.schema import COMMODITIES, EXPORTERS, FACT, IMPORTERS, ROUTES, Table
-from portledger.sources.scratch import scratch_folder
+from portledger.scratch import scratch_folder
 from portledger.sources.star import Snapshot
 from portledger.sources.warehouse import Warehouse
 

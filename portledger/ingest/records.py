@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions import csv
+from portledger.ingest.foreign_keys import is_unknown, with_parents
 from portledger.operators.joins import fits_broadcast, lookup, union_all
-from portledger.quality.foreign_keys import is_unknown, with_parents
 from portledger.schema import STAR_TABLES, Table
-from portledger.sources.scratch import checkpoint, materialize
+from portledger.scratch import checkpoint, materialize
 from portledger.sources.star import Star
 
 logger = logging.getLogger(__name__)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from portledger.functions.declarations import has_finding, is_priced, unit_value, was_inspected
 from portledger.operators.joins import star_join, with_known_size
 from portledger.plans.staging import staged
-from portledger.sources.scratch import checkpoint, materialize
+from portledger.scratch import checkpoint, materialize
 from portledger.sources.star import Star
 
 _RECORD_KEYS = ("importer_key", "exporter_key", "commodity_key")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
-from portledger.sources.scratch import checkpoint
+from portledger.scratch import checkpoint
 from portledger.sources.star import Star
 
 # Each estimate is pulled towards "no effect" with the weight of this many declarations.

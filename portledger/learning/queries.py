@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.learning import anomalies, findings, forecast, segments, valuation
-from portledger.sources.scratch import checkpoint
+from portledger.scratch import checkpoint
 from portledger.sources.star import Snapshot
 
 logger = logging.getLogger(__name__)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from portledger.functions.measures import mean
 from portledger.operators.aggregates import Distinct, summarize
 from portledger.plans.staging import staged
-from portledger.sources.scratch import checkpoint
+from portledger.scratch import checkpoint
 from portledger.sources.star import Star
 
 
@@ -30,7 +30,11 @@ def importer_features(star: Star) -> DataFrame:
 
 
 def segment_importers(star: Star, segments: int = 6, seed: int = 0) -> DataFrame:
-    """Each importer's features and `segment`. Features are standardised, so that all weigh the same."""
+    """Each importer's features and `segment`. Features are standardised, so that all weigh the same.
+
+    Segments let one control regime be set for a whole kind of importer. Their numbers mean nothing, and can change
+    from run to run when the data does.
+    """
     importers = checkpoint(importer_features(star))
     names = importers.columns[1:]
     moments = importers.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in names)).first()

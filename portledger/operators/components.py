@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup
-from portledger.sources.scratch import checkpoint, materialize
+from portledger.scratch import checkpoint, materialize
 
 # Bounds the memory of the combiner, whatever the size of a partition.
 _EDGES_PER_CHUNK = 2_000_000

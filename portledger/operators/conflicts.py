@@ -22,7 +22,7 @@ from portledger.operators.components import connected_components
 from portledger.operators.dedupe import first_per_key, top_per_key
 from portledger.operators.joins import lookup, prefilter, union_all
 from portledger.operators.numbering import number_rows
-from portledger.sources.scratch import checkpoint, materialize
+from portledger.scratch import checkpoint, materialize
 
 
 def insertable_in_turn(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.skew import hot_keys, with_pieces
+from portledger.scratch import materialize
 from portledger.session import BROADCAST_BYTES
-from portledger.sources.scratch import materialize
 
 # The 64-bit words of the Bloom filter in `sieve`, and the size of keys that would set nearly all their bits.
 _FILTER_WORDS = 2**21

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup, with_known_size
-from portledger.sources.scratch import checkpoint
+from portledger.scratch import checkpoint
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup, union_all
-from portledger.sources.scratch import materialize
+from portledger.scratch import materialize
 
 _BINS_PER_DOUBLING = 32
 

@@ -1 +1 @@
-"""What the warehouse publishes: the staging view, marts, summaries and reports, and the run that makes them."""
+"""What the warehouse publishes: the staging view, marts, summaries and reports."""

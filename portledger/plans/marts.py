@@ -19,7 +19,10 @@ from portledger.sources.star import Star
 
 
 def fct_daily_trade(star: Star) -> DataFrame:
-    """Volume, value, trader diversity and risk for every calendar day with trade."""
+    """Volume, value, trader diversity and risk for every calendar day with trade.
+
+    Distinct counts take every non-null key, whether or not its dimension knows it.
+    """
     per_day = summarize(
         staged(star),
         ["date_key"],
@@ -47,7 +50,11 @@ def fct_daily_trade(star: Star) -> DataFrame:
 
 
 def fct_risk_summary(star: Star) -> DataFrame:
-    """Score distribution, level counts, flags and diversity for every importer and month with trade."""
+    """Score distribution, level counts, flags and diversity for every importer and month with trade.
+
+    The median and deviation tell a steadily risky importer from one with a single bad declaration. Only known
+    importers and calendar days count, and a level that is none of the four is in no level count.
+    """
     grain = ["importer_key", "year", "month"]
     figures = summarize(
         star_join(staged(star), star.dates.select("date_key", "year", "month")),
@@ -84,7 +91,10 @@ def fct_risk_summary(star: Star) -> DataFrame:
 
 
 def dim_commodity_enriched(star: Star) -> DataFrame:
-    """Every commodity with its sector and usage. An untraded one has zeros, and no unit value or dates."""
+    """Every commodity with its sector and usage. An untraded one has zeros, and no unit value or dates.
+
+    `avg_unit_value` is the mean of the declarations' values per kilogram, not total value over total weight.
+    """
     usage = summarize(
         staged(star),
         ["commodity_key"],

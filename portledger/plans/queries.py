@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
 from portledger.ingest import insert
-from portledger.ingest.queries import REHEARSAL_TIME
-from portledger.plans import full_run, incremental, marts, publishing, reports, summaries
+from portledger.plans import incremental, marts, publishing, reports, summaries
 from portledger.plans.staging import STAGING_VIEW, staged
-from portledger.schema import CSV_LINES
 from portledger.sources.star import Snapshot
 from portledger.sources.warehouse import Warehouse
 
@@ -30,8 +28,9 @@ TRADE_BY_IMPORTER_KIND = """
 
 def stg_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declaration cleaned and standardised, read through the published staging view."""
-    Warehouse.from_snapshot(Snapshot(spark, data_dir)).publish_view(STAGING_VIEW, staged)
-    return spark.table(STAGING_VIEW)
+    warehouse = Warehouse.from_snapshot(Snapshot(spark, data_dir))
+    warehouse.publish_view(STAGING_VIEW, staged)
+    return warehouse.read(STAGING_VIEW)
 
 
 def fct_daily_trade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +149,3 @@ def export_custom_sql(spark: SparkSession, data_dir: str, sql: str = TRADE_BY_IM
     """The exported result of a statement; by default, trade per country and type of importer."""
     warehouse = Warehouse.from_snapshot(Snapshot(spark, data_dir))
     return reports.export_report(warehouse, sql=sql, folder=warehouse.folder.child("reports")).read()
-
-
-def run_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do the whole run on the snapshot's dropped files, and return the control totals of its outputs."""
-    snapshot = Snapshot(spark, data_dir)
-    folder = Warehouse.from_snapshot(snapshot).folder
-    drop = snapshot.path(CSV_LINES.name)
-    return full_run.run_warehouse(spark, drop, folder.path, folder.child("reports"), REHEARSAL_TIME).control_totals()

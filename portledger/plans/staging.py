@@ -36,4 +36,5 @@ def clean(declarations: DataFrame) -> DataFrame:
 
 
 def staged(star: Star) -> DataFrame:
+    """Every stored declaration, cleaned."""
     return clean(star.fact)

@@ -75,7 +75,10 @@ def monthly_risk_trends(star: Star) -> DataFrame:
 
 
 def importer_risk_profile(star: Star) -> DataFrame:
-    """The all-time risk profile of every importer with trade."""
+    """The all-time risk profile of every importer with trade.
+
+    Registrations stay apart even if they share an id, and declarations count whatever their date key.
+    """
     per_importer = summarize(
         star.fact,
         ["importer_key"],
@@ -95,7 +98,10 @@ def importer_risk_profile(star: Star) -> DataFrame:
 
 
 def commodity_concentration(star: Star) -> DataFrame:
-    """Traders, value, mean value per kilogram and risk of every traded commodity."""
+    """Traders, value, mean value per kilogram and risk of every traded commodity.
+
+    `avg_unit_value` is the mean of the declarations' own ratios, skipping zero weights and keeping negative ones.
+    """
     per_commodity = summarize(
         star.fact,
         ["commodity_key"],

@@ -10,7 +10,7 @@ from portledger.operators.aggregates import summarize
 from portledger.operators.joins import prefilter, star_join
 from portledger.plans.staging import staged
 from portledger.schema import FACT
-from portledger.sources.scratch import materialize
+from portledger.scratch import materialize
 from portledger.sources.star import Star
 
 

@@ -1 +1 @@
-"""Where rows come from and go to: Parquet snapshots, the warehouse, CSV files and scratch space."""
+"""Where rows come from and go to: Parquet snapshots, the warehouse and CSV files."""

@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portledger.files import literal
 from portledger.functions.csv import ENDS_INSIDE_QUOTES
 from portledger.operators.joins import lookup
 from portledger.operators.numbering import number_rows, number_scanned_rows
 from portledger.schema import CSV_LINES
-from portledger.sources.files import literal
-from portledger.sources.scratch import materialize
+from portledger.scratch import materialize
 
 # A quote that stays open for more lines than this is taken to be unclosed. Its lines then stay apart and
 # are reported as malformed, rather than the rest of the file being gathered into one cell.

@@ -11,7 +11,7 @@ import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from portledger.sources.files import Folder
+from portledger.files import Folder
 
 _committing = threading.Lock()
 

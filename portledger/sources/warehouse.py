@@ -16,12 +16,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from portledger.files import Folder, literal
 from portledger.operators.joins import prefilter
 from portledger.operators.numbering import greatest_key
 from portledger.schema import STAR_TABLES, Table
-from portledger.sources.files import Folder, literal
+from portledger.scratch import scratch_folder
 from portledger.sources.manifest import Manifest, StoredTable, commit, newest_manifest
-from portledger.sources.scratch import scratch_folder
 from portledger.sources.star import Snapshot, Star
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portledger.functions.declarations import LATE_AFTER_DAYS, clean_amount, clean_code, clean_flag
+from portledger.ingest.foreign_keys import lacks_parent, with_parents
 from portledger.operators.aggregates import add_up
 from portledger.operators.joins import star_join
 from portledger.quality import checks
-from portledger.quality.foreign_keys import lacks_parent, with_parents
 from portledger.schema import FACT
-from portledger.sources.scratch import checkpoint, materialize
+from portledger.scratch import checkpoint, materialize
 from portledger.sources.warehouse import Change, Warehouse
 from portledger.streaming.runner import StreamOptions, drop_copies, once_per_batch, start_stream
 
@@ -38,7 +38,11 @@ _QUALITY_SCHEMA = ", ".join(["received_date date", *(f"{name} bigint" for name i
 def raise_risk_alerts(
     feed: DataFrame, warehouse: Warehouse, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Append one alert for each message that declares controlled goods or carries high risk."""
+    """Append one alert for each message that declares controlled goods or carries high risk.
+
+    The alert gives the gravest reason that applies. High risk and restricted goods alert only if the message is not
+    flagged already. An amendment is a message of its own and may alert again; a copy never does.
+    """
     level, is_unflagged = clean_code("risk_level"), ~clean_flag()
     reason = (
         F.when(F.col("is_prohibited"), "PROHIBITED_GOODS")
@@ -72,7 +76,11 @@ def raise_risk_alerts(
 def track_post_traffic(
     feed: DataFrame, warehouse: Warehouse, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Count the messages arriving at each known post, in 24-hour windows that start every six hours."""
+    """Count the messages arriving at each known post, in 24-hour windows that start every six hours.
+
+    Windows follow the stored clock time of arrival, so each message lies in four. A window's row is in the table
+    from its first message on, and is replaced whenever a later batch adds to it.
+    """
     at_known_posts = star_join(feed, warehouse.posts.select("customs_post_key"))
     messages = at_known_posts.select("feed_id", "customs_post_key", "received_at", "is_flagged", "declared_value")
     figures = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -10,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from portledger.files import literal
 from portledger.schema import DECLARATION_FEED, Table
+from portledger.scratch import scratch_scope
 from portledger.session import session_settings
-from portledger.sources.files import literal
-from portledger.sources.scratch import scratch_scope
 from portledger.sources.warehouse import Change, Warehouse
 
 Sink = Callable[[DataFrame, int], None]
@@ -27,6 +28,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def start_stream(
     )
     partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
     # The stream takes its own copy of the settings when it starts.
-    with session_settings(rows.sparkSession, _STATE_ON_DISK | partitions):
+    with _starting, session_settings(rows.sparkSession, _STATE_ON_DISK | partitions):
         return writer.start()
 
 

@@ -20,11 +20,13 @@ def spark() -> Iterator[SparkSession]:
         # The tests are thousands of tiny jobs, on which the optimising compiler and large pages only cost time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, to show that no result depends on the time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

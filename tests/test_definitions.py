@@ -37,7 +37,18 @@ def test_awkward_data(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["importer_drilldown", "top_risk_importers", "upsert_declarations", "dq_referential", "stream_risk_alerts"]
+    "name",
+    [
+        "country_trade_flows",
+        "dq_referential",
+        "importer_drilldown",
+        "repeated_declarations",
+        "stream_quality_monitor",
+        "stream_risk_alerts",
+        "top_risk_importers",
+        "unknown_keys",
+        "upsert_declarations",
+    ],
 )
 def test_awkward_data_without_broadcasts(spark, awkward_dir, as_if_large, name):
     check(spark, awkward_dir, name)

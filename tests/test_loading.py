@@ -5,16 +5,19 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
+from portledger import Snapshot, Warehouse
+from portledger.definitions import definition
 from portledger.ingest import insert, layout, queries, seeds
 from portledger.ingest.load_log import LOAD_LOG
 from portledger.ingest.loader import LoadRejected, load_csv, load_table
 from portledger.ingest.quarantine import QUARANTINE, load_with_quarantine
-from portledger.schema import DECLARATION_FEED, FACT, IMPORTER_FEED, IMPORTERS, POSTS, STAR_TABLES
+from portledger.schema import DECLARATION_FEED, FACT, IMPORTERS, IMPORTER_FEED, POSTS, STAR_TABLES
 from tests import builders
 from tests.builders import DECLARATION_HEADER as HEADER
 from tests.builders import NOW, csv_lines, declaration_line
-from tests.comparison import assert_same_rows, physical_plan, rows_of, values_of
+from tests.comparison import assert_same_rows, assert_same_table, physical_plan, rows_of, run_duckdb, values_of
 
 IMPORTER_FILE = ["importer_id,importer_name,country_code,country_name", "007,Fresh Firm,NA,Nowhere"]
 
@@ -107,6 +110,20 @@ def test_merging_a_feed_twice_equals_merging_it_once(spark, warehouse, merge):
     assert_same_rows(rows_of(warehouse.fact), once)
 
 
+def test_tasks_that_die_half_way_change_neither_rows_nor_keys(spark, awkward_dir, as_if_large):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+
+    snapshot = Snapshot(spark, awkward_dir)
+    feed = snapshot.declaration_feed.repartition(3).mapInArrow(die_on_first_attempt, DECLARATION_FEED.ddl)
+    inserted = insert.insert_new_declarations(Warehouse.from_snapshot(snapshot), feed)
+    expected = run_duckdb(awkward_dir, definition("insert_new_declarations"))
+    assert_same_table(inserted.drop("created_at", "updated_at"), expected)
+
+
 def test_upsert_into_an_empty_table(spark, tmp_path):
     warehouse = builders.warehouse(spark, tmp_path)
     with warehouse.change() as change:

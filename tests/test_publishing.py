@@ -7,11 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from portledger import full_run
 from portledger.definitions import definition
 from portledger.ingest.insert import insert_new_declarations, upsert_declarations
 from portledger.ingest.load_log import LOAD_LOG
 from portledger.ingest.seeds import seed_calendar
-from portledger.plans import full_run, incremental, publishing, queries, reports, summaries
+from portledger.plans import incremental, publishing, reports, summaries
 from portledger.schema import DECLARATION_FEED, FACT, IMPORTERS, INPUT_TABLES, STAR_TABLES
 from tests import builders, sequential_loader
 from tests.comparison import assert_same_rows, rows_of, run_duckdb, values_of
@@ -109,7 +110,7 @@ def test_the_whole_run_publishes_what_the_definitions_say(spark, awkward_dir, tm
     for name, table in tables.items():
         pq.write_table(table, tmp_path / f"{name}.parquet")
 
-    totals = rows_of(queries.run_warehouse(spark, awkward_dir))
+    totals = rows_of(full_run.rehearse_run(spark, awkward_dir))
     assert len(totals) == 16
     for row in totals:
         name = row["output_name"]

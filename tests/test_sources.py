@@ -9,11 +9,11 @@ import pytest
 from portledger import Warehouse
 from portledger.plans.staging import staged
 from portledger.schema import FACT, IMPORTERS, STAR_TABLES
+from portledger.scratch import scratch_folder, scratch_scope, shared_root
 from portledger.session import session_settings
 from portledger.sources.csv_export import read_csv, read_numbered_csv, write_csv
 from portledger.sources.drop_folder import read_drop
 from portledger.sources.manifest import ConflictingChange
-from portledger.sources.scratch import scratch_folder, scratch_scope, shared_root
 from tests import builders
 from tests.comparison import values_of
 
