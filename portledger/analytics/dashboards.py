@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import mean_from_total, zero_if_null
-from portledger.functions.measures import mean, total
+from portledger.functions.measures import finished_total, mean, partial_totals, total
 from portledger.operators import bitmaps
 from portledger.operators.aggregates import representative_keys, summarize
-from portledger.operators.joins import lookup, star_join
+from portledger.operators.joins import lookup, star_join, union_all
 from portledger.plans.staging import staged
 from portledger.schema import RISK_LEVELS
 from portledger.sources.star import Star
@@ -27,30 +27,30 @@ def trade_dashboard(star: Star) -> DataFrame:
     """
     month, importer, commodity = axes = ["month_key", "importer_key", "commodity_key"]
     months = star.dates.selectExpr("date_key", "year * 100 + month AS month_key")
-    finest = summarize(
-        star_join(staged(star), months, star.commodities.select(commodity)),
-        axes,
-        declarations=F.count("*"),
-        total_declared_value=total("declared_value"),
-        total_weight_kg=total("weight_kg"),
-        total_duty_amount=total("duty_amount"),
-        total_score=total("risk_score"),
-        flagged_count=F.count_if("is_flagged"),
+    sums = {
+        "declarations": F.count("*"),
+        "flagged_count": F.count_if("is_flagged"),
+        **partial_totals("declared_value", "weight_kg", "duty_amount", "risk_score"),
+    }
+    added_up = [F.sum(name).alias(name) for name in sums]
+    finest = (
+        summarize(star_join(staged(star), months, star.commodities.select(commodity)), axes, **sums)
+        .repartition(importer)
+        .join(star.importers, importer, "left_semi")
     )
-    added_up = [F.sum(name).cast(kind).alias(name) for name, kind in finest.dtypes if name not in axes]
-    known = finest.repartition(importer).join(star.importers, importer, "left_semi")
-
-    # Unlike `cube`, `explode` keeps the partitioning.
-    with_importer = (
-        known.withColumn(month, F.explode(F.array(month, F.lit(None))))
-        .withColumn(commodity, F.explode(F.array(commodity, F.lit(None))))
-        .groupBy(axes)
-        .agg(*added_up)
+    # Unlike grouping sets, a generator keeps the partitioning.
+    coarser = f"stack(3, {month}, NULL, NULL, {commodity}, NULL, NULL) AS ({month}, {commodity})"
+    per_importer = finest.selectExpr(coarser, importer, *sums).groupBy(axes).agg(*added_up)
+    market = finest.groupBy(month, commodity).agg(*added_up).cube(month, commodity).agg(*added_up)
+    return union_all([finest, per_importer, market.withColumn(importer, F.lit(None))]).select(
+        *axes,
+        "declarations",
+        finished_total("declared_value").alias("total_declared_value"),
+        finished_total("weight_kg").alias("total_weight_kg"),
+        finished_total("duty_amount").alias("total_duty_amount"),
+        mean_from_total(finished_total("risk_score"), F.col("declarations")).alias("avg_risk_score"),
+        "flagged_count",
     )
-    market = known.groupBy(month, commodity).agg(*added_up).cube(month, commodity).agg(*added_up)
-    cube = with_importer.unionByName(market, allowMissingColumns=True)
-    average = mean_from_total(F.col("total_score"), F.col("declarations"))
-    return cube.withColumn("total_score", average).withColumnRenamed("total_score", "avg_risk_score")
 
 
 def risk_dashboard(star: Star) -> DataFrame:

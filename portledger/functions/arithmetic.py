@@ -23,13 +23,24 @@ def decimal_sum(column: str, places: int, result_digits: int) -> Column:
     """Aggregate: `sum` for a decimal of at most fifteen digits, exact but several times faster.
 
     Spark keeps a sum of more than eighteen digits as a byte array, which it decodes and encodes for every row.
-    Here each value becomes a whole number of its last place, which a double carries exactly at this size, and
-    the high and low bits of that are added up as two longs. Those have room for trillions of rows.
+    """
+    return join_halves(*sum_in_halves(column, places), places, result_digits)
+
+
+def sum_in_halves(column: str, places: int) -> tuple[str, str]:
+    """Two SQL aggregates of longs that together hold the sum of a decimal, with room for trillions of rows.
+
+    Each value becomes a whole number of its last place, which a double carries exactly up to fifteen digits,
+    and the high and low bits of that are added up apart.
     """
     units = f"bigint(rint(double({column}) * {10**places}))"
-    high, low = f"sum({units} >> {_LOW_BITS})", f"sum({units} & {2**_LOW_BITS - 1})"
-    whole = f"cast({high} AS decimal(19,0)) * {2**_LOW_BITS} + {low}"
-    return F.expr(f"cast(({whole}) * 1e-{places}BD AS decimal({result_digits},{places}))")
+    return f"sum({units} >> {_LOW_BITS})", f"sum({units} & {2**_LOW_BITS - 1})"
+
+
+def join_halves(high: str, low: str, places: int, result_digits: int) -> Column:
+    """The decimal that the results of `sum_in_halves`, or sums of such results, stand for."""
+    units = f"cast({high} AS decimal(19,0)) * {2**_LOW_BITS} + {low}"
+    return F.expr(f"cast(({units}) * 1e-{places}BD AS decimal({result_digits},{places}))")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:

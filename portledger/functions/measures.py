@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import decimal_sum, mean_from_total, percentage, rounded_ratio
+from portledger.functions.arithmetic import (
+    decimal_sum,
+    join_halves,
+    mean_from_total,
+    percentage,
+    rounded_ratio,
+    sum_in_halves,
+)
 
 # For each figure of a declaration, its decimal places and the digits that its totals get.
 _TOTAL_TYPES = {
@@ -23,6 +30,19 @@ def total(figure: str, where: str | None = None) -> Column:
     return decimal_sum(f"if({where}, {figure}, NULL)" if where else figure, *_TOTAL_TYPES[figure])
 
 
+def partial_totals(*figures: str) -> dict[str, Column]:
+    """Totals as named integer columns, which are cheap to add up further. `finished_total` reads them."""
+    return {
+        f"{figure}_{half}": F.expr(aggregate)
+        for figure in figures
+        for half, aggregate in zip(("high", "low"), sum_in_halves(figure, _TOTAL_TYPES[figure][0]))
+    }
+
+
+def finished_total(figure: str) -> Column:
+    return join_halves(f"{figure}_high", f"{figure}_low", *_TOTAL_TYPES[figure])
+
+
 def mean(figure: str) -> Column:
     """The unrounded mean, as a double."""
     return mean_from_total(total(figure), F.count(figure))

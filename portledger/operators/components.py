@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.operators.joins import lookup
+from portledger.operators.joins import lookup, with_known_size
 from portledger.scratch import checkpoint, materialize
 
 # Bounds the memory of the combiner, whatever the size of a partition.
@@ -32,7 +32,8 @@ def linked_groups(memberships: DataFrame, node: str, link: Sequence[str]) -> Dat
         .agg(F.min(node).alias("source"), F.max(node).alias("greatest"))
         .where("source < greatest")
     )
-    edges = lookup(memberships, shared, link, "inner").select("source", F.col(node).alias("target"))
+    tied = lookup(memberships, with_known_size(shared), link, "inner")
+    edges = tied.select("source", F.col(node).alias("target"))
     return connected_components(edges).withColumnRenamed("node", node)
 
 

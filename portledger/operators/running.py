@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
+from portledger.operators.aggregates import summarize
 from portledger.operators.skew import hot_keys, with_pieces
+from portledger.scratch import checkpoint
 
 
 def running_totals(
@@ -21,28 +23,24 @@ def running_totals(
 ) -> DataFrame:
     """Add the sums in `totals` up to each row, and `previous_period`, the period of the row before.
 
-    Within a key, rows follow `period` and then the unique integer `row_id`. An ordinary key is one block
-    and needs one window. A hot key is cut into blocks by period and range of ids, none larger than
+    Within a key, rows follow `period` and then the unique integer `row_id`; none of the three may be null.
+    An ordinary key needs one window. A hot key is cut into blocks by period and range of ids, none larger than
     `ids_per_block`; each block is summed on its own and starts from the total of the blocks before it.
     """
+    hot = hot_keys(rows, [key])
+    if hot is None:
+        return _running_within(rows, [key], period, row_id, totals)
+
     is_hot = F.col("pieces") > 1
     block = [key, "_period", "_range"]
-    blocked = with_pieces(rows, hot_keys(rows, [key]), [key]).withColumns(
+    blocked = with_pieces(rows, hot, [key]).withColumns(
         {
             "_period": F.when(is_hot, F.col(period)),
             "_range": F.when(is_hot, F.expr(f"{row_id} div {ids_per_block}")),
         }
     )
-    block_totals = (
-        blocked.where(is_hot).groupBy(block).agg(*(F.sum(term).alias(name) for name, term in totals.items()))
-    )
-
-    in_block = Window.partitionBy(*block).orderBy(period, row_id)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = blocked.withColumns(
-        {name: F.sum(term).over(so_far) for name, term in totals.items()}
-        | {"previous_period": F.lag(period).over(in_block)}
-    )
+    block_totals = checkpoint(summarize(blocked, block, **{name: F.sum(term) for name, term in totals.items()}))
+    local = _running_within(blocked, block, period, row_id, totals)
     types = dict(local.dtypes)
     return local.join(_carried_over(block_totals, key, list(totals)), block, "left").select(
         *rows.columns,
@@ -51,6 +49,15 @@ def running_totals(
     )
 
 
+def _running_within(
+    rows: DataFrame, block: list[str], period: str, row_id: str, totals: Mapping[str, Column]
+) -> DataFrame:
+    in_order = Window.partitionBy(*block).orderBy(period, row_id)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(term).over(so_far) for name, term in totals.items()}
+    return rows.withColumns(sums | {"previous_period": F.lag(period).over(in_order)})
+
+
 def _carried_over(block_totals: DataFrame, key: str, names: list[str]) -> DataFrame:
     """What precedes each block: earlier periods of its key, plus earlier blocks of its period."""
     periods = Window.partitionBy(key).orderBy("_period")

@@ -107,19 +107,13 @@ def _count_values(star: Star, rules: Mapping[Label, ValueRule]) -> DataFrame:
 
 
 def _count_orphans(star: Star, rules: Mapping[Label, ParentRule]) -> DataFrame:
-    """Each table is scanned once for all its keys, and only counts per key meet the parents."""
-    pairs, parents, counts = defaultdict(list), [], {}
+    unknown_keys, counts = [], {}
     for index, (label, rule) in enumerate(rules.items()):
-        pairs[rule.table].append(f"if({rule.among}, named_struct('rule', {index}, 'key', {rule.key}), NULL)")
-        parents.append(star.read(rule.parent).selectExpr(f"{index} AS rule", f"{rule.key} AS key", "true AS is_parent"))
-        counts[label] = f"coalesce(sum(children) FILTER (WHERE rule = {index}), 0)"
-    children = [
-        star.read(table).selectExpr(f"inline(array({', '.join(own)}))", "false AS is_parent")
-        for table, own in pairs.items()
-    ]
-    per_key = union_all([*children, *parents]).groupBy("rule", "key")
-    families = per_key.agg(F.expr("count_if(NOT is_parent) AS children"), F.expr("any(is_parent) AS has_parent"))
-    return _row_per_label(families.where("key IS NULL OR NOT has_parent"), counts)
+        per_key = star.read(rule.table).where(rule.among).groupBy(rule.key).count()
+        unknown = per_key.join(star.read(rule.parent), rule.key, "left_anti")
+        unknown_keys.append(unknown.selectExpr(f"{index} AS rule", "count"))
+        counts[label] = f"coalesce(sum(count) FILTER (WHERE rule = {index}), 0)"
+    return _row_per_label(union_all(unknown_keys), counts)
 
 
 def _row_per_label(rows: DataFrame, aggregates: Mapping[Label, str]) -> DataFrame:
