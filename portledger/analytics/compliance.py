@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portledger.functions.arithmetic import sum_where
 from portledger.functions.declarations import duty_at_rate, has_finding, is_priced, unit_value, was_inspected
 from portledger.functions.measures import total
-from portledger.operators.aggregates import summarize
+from portledger.operators.aggregates import add_up, summarize
 from portledger.operators.dedupe import first_per_key
 from portledger.operators.joins import star_join
 from portledger.operators.selection import exact_median
@@ -143,3 +143,25 @@ def tariff_shifts(star: Star) -> DataFrame:
     )
     at_stake = duty_at_rate(F.col("total_value"), F.col("previous_duty_rate") - F.col("duty_rate"))
     return compared.where("duty_rate < previous_duty_rate").withColumn("duty_at_stake", at_stake.cast("decimal(25,2)"))
+
+
+def importer_watchlist(star: Star, min_kinds: int = 2) -> DataFrame:
+    """The known importers against which at least `min_kinds` kinds of signal stand, with a count of each.
+
+    The signals are inspection findings and the hits of this module's five screens. Any one screen raises many
+    false alarms; an audit is best spent where several agree and the counts are high for the importer's volume.
+    """
+    key = ["importer_key"]
+    parts = [
+        summarize(staged(star), key, declarations=F.count("*"), findings=F.count_if(has_finding())),
+        summarize(duty_shortfall(star), key, duty_shortfalls=F.count("*")),
+        summarize(undervaluation_screen(star), key, undervaluations=F.count("*")),
+        summarize(restricted_goods_compliance(star), key, unchecked_controls=F.sum("unchecked_count")),
+        summarize(split_consignments(star), key, split_runs=F.count("*")),
+        summarize(tariff_shifts(star), key, tariff_shifts=F.count("*")),
+    ]
+    counts = add_up(parts, "importer_key").fillna(0)
+    signals = counts.drop("importer_key", "declarations").columns
+    rated = counts.withColumn("kinds_of_signal", sum((F.col(signal) > 0).cast("int") for signal in signals))
+    importers = star.importers.select("importer_key", "importer_id", "importer_name")
+    return importers.join(rated.where(F.col("kinds_of_signal") >= min_kinds), "importer_key")

@@ -148,6 +148,11 @@ def tariff_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.tariff_shifts(Snapshot(spark, data_dir))
 
 
+def importer_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importers on which inspections and the compliance screens agree, as candidates for an audit."""
+    return compliance.importer_watchlist(Snapshot(spark, data_dir))
+
+
 def link_duplicate_importers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firm behind every importer registration."""
     return networks.link_duplicate_importers(Snapshot(spark, data_dir))

@@ -17,7 +17,7 @@ from portledger.analytics import (
 )
 from portledger.ingest import insert
 from portledger.learning import anomalies, findings, forecast, segments, valuation
-from portledger.quality import duplicates, reconcile
+from portledger.quality import duplicates, reconcile, volumes
 from portledger.schema import DECLARATION_FEED, IMPORTER_FEED
 from portledger.streaming import daily_trade, loading, monitors
 
@@ -53,6 +53,7 @@ ANALYSES = _by_name(
     compliance.undervaluation_screen,
     compliance.split_consignments,
     compliance.tariff_shifts,
+    compliance.importer_watchlist,
     networks.link_duplicate_importers,
     networks.offending_trader_networks,
     networks.propagate_trader_risk,
@@ -67,6 +68,7 @@ ANALYSES = _by_name(
     anomalies.score_declaration_anomalies,
     reconcile.reconcile_raw_and_staged,
     duplicates.repeated_declarations,
+    volumes.daily_volume_check,
 )
 # Each takes the feed named beside it and returns a DataFrame.
 FEED_ANALYSES = {

@@ -59,18 +59,21 @@ def load_csv(
     truncate: bool = False,
     cascade: bool = False,
     dry_run: bool = False,
+    strict: bool = True,
     now: datetime | None = None,
 ) -> LoadResult:
     """Load a CSV file or folder into `table`, or a drop folder with one subfolder per table.
 
-    Raises `LoadRejected` if any file was refused; the other files are loaded all the same.
+    `truncate` and `cascade` are those of `load_lines`, and a `dry_run` gives only the `preview`. Refused files are
+    logged and, if `strict`, raise `LoadRejected`; the other files are loaded all the same.
     """
     tables = [star_table(table)] if table else STAR_TABLES.values()
     lines = read_drop(warehouse.spark, path, table)
     if dry_run:
         return LoadResult(preview(lines).withColumn("status", F.lit(DRY_RUN)), {})
     result = load_lines(warehouse, lines, tables, truncate=truncate, cascade=cascade, now=now)
-    if refused := report(result.files):
+    refused = report(result.files)
+    if refused and strict:
         raise LoadRejected(f"{refused} file(s) were not loaded; see the table {LOAD_LOG}")
     return result
 
@@ -81,11 +84,6 @@ def preview(lines: DataFrame) -> DataFrame:
     return compared.select(*FILE, "rows_read", "matched_columns", "extra_columns", "missing_columns")
 
 
-def load_table(warehouse: Warehouse, lines: DataFrame, table: Table, **options) -> LoadResult:
-    """Load the files meant for one table and leave all others alone. Options are those of `load_lines`."""
-    return load_lines(warehouse, lines.where(F.col("target_table") == table.name), [table], **options)
-
-
 def load_lines(
     warehouse: Warehouse,
     lines: DataFrame,

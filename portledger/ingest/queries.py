@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.functions.measures import total
-from portledger.ingest import insert, layout, load_log, loader, quarantine, records, seeds, setup
-from portledger.schema import COMMODITIES, EXPORTERS, FACT, IMPORTERS, ROUTES, Table
+from portledger.ingest import insert, layout, loader, quarantine, records, seeds, setup
+from portledger.schema import COMMODITIES, CSV_LINES, EXPORTERS, FACT, IMPORTERS, ROUTES, Table
 from portledger.scratch import scratch_folder
 from portledger.sources.star import Snapshot
 from portledger.sources.warehouse import Warehouse
@@ -22,12 +22,14 @@ from portledger.sources.warehouse import Warehouse
 REHEARSAL_TIME = datetime(2027, 1, 1)
 
 
+def _load_drop(snapshot: Snapshot, warehouse: Warehouse, table: str | None = None, **options) -> loader.LoadResult:
+    drop = snapshot.path(CSV_LINES.name)
+    return loader.load_csv(warehouse, drop, table, strict=False, now=REHEARSAL_TIME, **options)
+
+
 def _load(spark: SparkSession, data_dir: str, table: Table, truncate: bool = False) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
-    warehouse = Warehouse.from_snapshot(snapshot)
-    result = loader.load_table(warehouse, snapshot.csv_lines, table, truncate=truncate, now=REHEARSAL_TIME)
-    load_log.report(result.files)
-    return result.inserted[table.name]
+    return _load_drop(snapshot, Warehouse.from_snapshot(snapshot), table.name, truncate=truncate).inserted[table.name]
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +99,7 @@ def load_routes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole drop folder and account for every file."""
     snapshot = Snapshot(spark, data_dir)
-    result = loader.load_lines(Warehouse.from_snapshot(snapshot), snapshot.csv_lines, now=REHEARSAL_TIME)
-    load_log.report(result.files)
+    result = _load_drop(snapshot, Warehouse.from_snapshot(snapshot))
     return result.files.select(*records.FILE, "status", "rows_read", "rows_inserted", "rows_skipped")
 
 
@@ -112,7 +113,7 @@ def reload_dimension_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = Warehouse.from_snapshot(snapshot)
     before = setup.row_counts(warehouse, "rows_before")
-    loader.load_table(warehouse, snapshot.csv_lines, IMPORTERS, truncate=True, cascade=True, now=REHEARSAL_TIME)
+    _load_drop(snapshot, warehouse, IMPORTERS.name, truncate=True, cascade=True)
     return before.join(setup.row_counts(warehouse, "rows_after"), "table_name")
 
 

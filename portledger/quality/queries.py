@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portledger.quality import checks, duplicates, model_tests, reconcile
+from portledger.quality import checks, duplicates, model_tests, reconcile, volumes
 from portledger.sources.star import Snapshot
 
 
@@ -76,3 +76,8 @@ def reconcile_raw_and_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declarations that were stored again under a new id, and how each differs from its original."""
     return duplicates.repeated_declarations(Snapshot(spark, data_dir))
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each post's daily volume is in line with earlier weeks, to catch lost or doubled deliveries."""
+    return volumes.daily_volume_check(Snapshot(spark, data_dir))

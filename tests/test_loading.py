@@ -11,7 +11,7 @@ from portledger import Snapshot, Warehouse
 from portledger.definitions import definition
 from portledger.ingest import insert, layout, queries, seeds
 from portledger.ingest.load_log import LOAD_LOG
-from portledger.ingest.loader import LoadRejected, load_csv, load_table
+from portledger.ingest.loader import LoadRejected, load_csv, load_lines
 from portledger.ingest.quarantine import QUARANTINE, load_with_quarantine
 from portledger.schema import DECLARATION_FEED, FACT, IMPORTERS, IMPORTER_FEED, POSTS, STAR_TABLES
 from tests import builders
@@ -65,7 +65,7 @@ def test_unknown_keys_are_excused_only_on_numbers_stored_before_or_earlier_in_th
         "3.csv": [HEADER, declaration_line("A", importer_key=9), declaration_line("C")],
     }
     for inserted in ([1, 1, 0], [0, 0, 0]):
-        log = load_table(warehouse, csv_lines(spark, FACT, files), FACT).files
+        log = load_lines(warehouse, csv_lines(spark, FACT, files), [FACT]).files
         assert values_of(log, "file_name", "status", "rows_inserted") == list(
             zip(files, ["LOADED", "LOADED", "REJECTED"], inserted)
         )
@@ -74,16 +74,16 @@ def test_unknown_keys_are_excused_only_on_numbers_stored_before_or_earlier_in_th
 
 def test_a_reload_without_an_accepted_record_keeps_both_tables(spark, warehouse):
     lines = csv_lines(spark, IMPORTERS, {"empty.csv": IMPORTER_FILE[:1], "bad.csv": [*IMPORTER_FILE, "008"]})
-    load_table(warehouse, lines, IMPORTERS, truncate=True, cascade=True)
+    load_lines(warehouse, lines, [IMPORTERS], truncate=True, cascade=True)
     assert (values_of(warehouse.importers, "importer_id"), warehouse.fact.count()) == (["N1"], 1)
 
 
 def test_replacing_a_dimension_needs_cascade_and_reuses_no_key(spark, warehouse):
     lines = csv_lines(spark, IMPORTERS, {"new.csv": IMPORTER_FILE})
     with pytest.raises(ValueError, match="cascade"):
-        load_table(warehouse, lines, IMPORTERS, truncate=True)
+        load_lines(warehouse, lines, [IMPORTERS], truncate=True)
     assert warehouse.version == 1
-    load_table(warehouse, lines, IMPORTERS, truncate=True, cascade=True)
+    load_lines(warehouse, lines, [IMPORTERS], truncate=True, cascade=True)
     assert values_of(warehouse.importers, "importer_key", "importer_id") == [(2, "007")]
     assert warehouse.fact.isEmpty() and warehouse.fact.columns == FACT.columns
 
@@ -226,7 +226,7 @@ def test_date_ranges_see_what_happened_to_the_fact_after_it_was_arranged(spark,
 def test_keys_continue_after_rows_that_brought_their_own_and_after_a_truncation(spark, warehouse):
     def load_one(code: str) -> list[int]:
         lines = csv_lines(spark, IMPORTERS, {"a.csv": [IMPORTER_FILE[0], f"{code},Firm,NA,Nowhere"]})
-        return values_of(load_table(warehouse, lines, IMPORTERS).inserted[IMPORTERS.name], "importer_key")
+        return values_of(load_lines(warehouse, lines, [IMPORTERS]).inserted[IMPORTERS.name], "importer_key")
 
     assert load_one("A") == [2]
     brought = builders.frame(spark, IMPORTER_FEED, [{"importer_key": 2**40, "importer_id": "B"}])

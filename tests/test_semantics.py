@@ -1,6 +1,6 @@
 """Cases worked out by hand, which would catch a misreading that a job and its SQL definition share."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -9,7 +9,7 @@ from portledger.analytics import compliance, history, inspections, rankings, tra
 from portledger.learning.valuation import fit_value_weight_curves
 from portledger.plans import marts, summaries
 from portledger.plans.staging import clean, staged
-from portledger.quality import checks, duplicates, model_tests
+from portledger.quality import checks, duplicates, model_tests, volumes
 from portledger.quality.rules import QualityFailure, require_pass
 from portledger.schema import DECLARATION_FEED, IMPORTER_FEED
 from tests.builders import frame, star
@@ -212,3 +212,17 @@ def test_a_registry_message_that_changes_nothing_opens_no_version(spark):
         (days[2], days[3], "city"),
         (days[3], None, "city"),
     ]
+
+
+def test_a_post_that_falls_silent_is_noticed(spark):
+    *usual, silent = (int(f"{date(2026, 1, 5) + timedelta(weeks=week):%Y%m%d}") for week in range(9))
+    rows = [{"date_key": monday} for monday in usual] * 10 + [{"date_key": silent, "customs_post_key": 2}]
+    checked = volumes.daily_volume_check(star(spark, rows, dim_customs_post=[{}, {}]))
+    assert values_of(checked, "customs_post_key", "declarations", "expected", "verdict") == [(1, 0, 10, "LOW")]
+
+
+def test_the_watchlist_needs_two_kinds_of_signal_not_two_hits(spark):
+    underpaid = {"declared_value": 500, "duty_amount": 0}
+    rows = [underpaid, underpaid, underpaid | {"importer_key": 2, "inspection_result": "NO_PERMIT"}]
+    watched = compliance.importer_watchlist(star(spark, rows, dim_importer=[{}, {}]))
+    assert values_of(watched, "importer_key", "findings", "duty_shortfalls", "kinds_of_signal") == [(2, 1, 1, 2)]
