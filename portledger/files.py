@@ -19,7 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(str(path))
-        self._file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._file_system.makeQualified(location).toString()
 
     def child(self, name: str) -> str:
