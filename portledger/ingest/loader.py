@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.ingest.insert import new_rows, with_surrogate_keys
-from portledger.ingest.load_log import LOAD_LOG, TableOutcome, log_entries, report
+from portledger.ingest.load_log import LOAD_LOG, REJECTED, TableOutcome, log_entries, report
 from portledger.ingest.records import (
     FILE,
     IS_FAULTY,
@@ -111,8 +111,8 @@ class Load:
     """One load inside a warehouse change.
 
     A declaration that was stored beforehand is skipped, so its unknown foreign keys are excused.
-    "Beforehand" means up to the id `excused_up_to`, by default the last one stored, and for a file in the
-    load log what it meant at first sight. A repeated load therefore rejects the same files again.
+    "Beforehand" means up to the id `excused_up_to`, by default the last one stored, and for a file that
+    was rejected before what it meant then. A repeated load therefore rejects the same files again.
     """
 
     change: Change
@@ -126,9 +126,12 @@ class Load:
         return self.change.warehouse
 
     def run(self, lines: DataFrame, tables: list[Table]) -> LoadResult:
+        """Load the tables side by side, and append every file's fate to the load log."""
+        headers = read_headers(lines)
+        if len(tables) > 1:
+            tables = _with_files(tables, headers) or tables[-1:]
         if FACT in tables and self.excused_up_to is None:
             self.excused_up_to = self.change.last_key(FACT)
-        headers = read_headers(lines)
         results = run_concurrently(self.warehouse.spark, lambda table: self._load(table, lines, headers), tables)
         outcomes = {table.name: outcome for table, outcome in zip(tables, results)}
         files = self.change.append(LOAD_LOG, log_entries(headers, outcomes, self.excused_up_to, self.now))
@@ -159,7 +162,7 @@ class Load:
         orphans = with_foreign_key_faults(firsts, FACT, self.warehouse, skew_of=records).where(IS_FAULTY)
         limit = F.lit(self.excused_up_to)
         if self.warehouse.has(LOAD_LOG):
-            logged = self.warehouse.read(LOAD_LOG).where(F.col("target_table") == FACT.name)
+            logged = self.warehouse.read(LOAD_LOG).where(f"target_table = '{FACT.name}' AND status = '{REJECTED}'")
             first_sight = logged.groupBy("file_name").agg(F.min("excused_up_to").alias("excused_up_to"))
             orphans = lookup(orphans, first_sight, "file_name", spread_by=RECORD, skew_of=records)
             limit = F.least(limit, "excused_up_to")
@@ -179,6 +182,13 @@ class Load:
         return self.change.replace(table.name, rows)
 
 
+def _with_files(tables: list[Table], headers: DataFrame) -> list[Table]:
+    """The tables for which a file was sent. The others, the fact above all, need not be searched or changed."""
+    targets = headers.where(F.col("target_table").isin([table.name for table in tables])).select("target_table")
+    sent = {name for (name,) in targets.distinct().collect()}
+    return [table for table in tables if table.name in sent]
+
+
 def _stored_numbers(fact: DataFrame, records: DataFrame) -> DataFrame:
     """Those declaration numbers of the records that are stored, each with its `first_id`.
 

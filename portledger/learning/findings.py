@@ -7,6 +7,10 @@ exporter and the commodity.
 
 from __future__ import annotations
 
+import logging
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -15,11 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.declarations import has_finding, is_priced, unit_value, was_inspected
+from portledger.operators.aggregates import summarize
 from portledger.operators.joins import star_join, with_known_size
 from portledger.plans.staging import staged
 from portledger.scratch import checkpoint, materialize
 from portledger.sources.star import Star
 
+logger = logging.getLogger(__name__)
+
 _RECORD_KEYS = ("importer_key", "exporter_key", "commodity_key")
 # A record of this many inspections weighs as much as the overall finding rate.
 _PRIOR_INSPECTIONS = 10
@@ -30,33 +37,49 @@ _PENALTY = 20
 _PROBABILITY_BINS = 10_000
 
 
+@dataclass(frozen=True)
+class _Model:
+    """The weights of the features, and the inspection records that some of the features are read from."""
+
+    base_rate: float
+    intercept: float
+    weights: Sequence[float] = ()
+    records: Sequence[DataFrame] = ()
+
+
 def predict_inspection_findings(star: Star, cutoff: date) -> DataFrame:
     """Learn from inspections dated before `cutoff`, and score every declaration dated from then on.
 
-    `label` is the later inspection's outcome, where there was one. It has no influence on any score.
+    `label` is the later inspection's outcome, where there was one. It has no influence on any score, and serves
+    to judge the model: the `ranking_quality` is logged.
     """
     declarations = _describe(star)
-    later = declarations.where(F.col("full_date") >= cutoff)
-    past = materialize(declarations.where((F.col("full_date") < cutoff) & F.col("label").isNotNull()))
-    inspections, findings = past.selectExpr("count(*)", "count_if(label = 1)").first()
+    model = _fit(materialize(declarations.where((F.col("full_date") < cutoff) & F.col("label").isNotNull())))
+
+    later = star_join(declarations.where(F.col("full_date") >= cutoff), optional=model.records, skew_of=star.fact)
+    weighted = (feature * weight for feature, weight in zip(_features(model.base_rate), model.weights))
+    probability = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+    scored = checkpoint(later.select("declaration_id", "label", probability.alias("finding_probability")))
+    logger.info("ranking quality on the inspections from %s on: %s", cutoff, ranking_quality(scored).first())
+    return scored
+
+
+def _fit(inspected: DataFrame) -> _Model:
+    """Without both outcomes to learn from, the model gives every declaration the smoothed finding rate."""
+    inspections, findings = inspected.selectExpr("count(*)", "count_if(label = 1)").first()
     base_rate = (findings + 1) / (inspections + 2)
     if findings in (0, inspections):
-        return later.select("declaration_id", "label", F.lit(base_rate).alias("finding_probability"))
+        return _Model(base_rate, intercept=math.log(base_rate / (1 - base_rate)))
 
     records = [
-        past.groupBy(key).agg(F.count("*").alias(f"{key}_seen"), F.sum("label").alias(f"{key}_found"))
+        with_known_size(summarize(inspected, [key], **{f"{key}_seen": F.count("*"), f"{key}_found": F.sum("label")}))
         for key in _RECORD_KEYS
     ]
-    records = [with_known_size(record) for record in records]
     features = array_to_vector(F.array(*_features(base_rate, is_training=True)))
-    training = checkpoint(star_join(past, optional=records).select("label", features.alias("features")))
+    training = checkpoint(star_join(inspected, optional=records).select("label", features.alias("features")))
     # With this few features, Newton steps reach the optimum in a handful of passes over the data.
-    model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY / inspections, tol=1e-3).fit(training)
-
-    weighted = (feature * float(weight) for feature, weight in zip(_features(base_rate), model.coefficients))
-    probability = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
-    scored = star_join(later, optional=records, skew_of=star.fact)
-    return scored.select("declaration_id", "label", probability.alias("finding_probability"))
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY / inspections, tol=1e-3).fit(training)
+    return _Model(base_rate, fitted.intercept, fitted.coefficients.toArray().tolist(), records)
 
 
 def _describe(star: Star) -> DataFrame:

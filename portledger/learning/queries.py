@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.learning import anomalies, findings, forecast, segments, valuation
-from portledger.scratch import checkpoint
 from portledger.sources.star import Snapshot
 
-logger = logging.getLogger(__name__)
-
 # The held-out periods on which the models are shown.
 SCORING_FROM = date(2026, 1, 1)
 FORECAST_FROM, FORECAST_TO = date(2026, 7, 1), date(2026, 9, 30)
@@ -20,10 +16,7 @@ FORECAST_FROM, FORECAST_TO = date(2026, 7, 1), date(2026, 9, 30)
 
 def predict_inspection_findings(spark: SparkSession, data_dir: str, cutoff: date = SCORING_FROM) -> DataFrame:
     """The chance of a finding for every declaration from `cutoff` on. The ranking quality is logged."""
-    scored = checkpoint(findings.predict_inspection_findings(Snapshot(spark, data_dir), cutoff))
-    quality = findings.ranking_quality(scored).first()
-    logger.info("ranking quality on the inspections from %s on: %s", cutoff, quality)
-    return scored
+    return findings.predict_inspection_findings(Snapshot(spark, data_dir), cutoff)
 
 
 def segment_importers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger import schema
+from portledger.files import literal
 
 
 class Star(ABC):
@@ -63,7 +64,7 @@ class Snapshot(Star):
 
     def read(self, name: str) -> DataFrame:
         table = schema.INPUT_TABLES.get(name) or schema.star_table(name)
-        return self.spark.read.schema(table.ddl).parquet(self.path(name))
+        return self.spark.read.schema(table.ddl).parquet(literal(self.path(name)))
 
     @property
     def csv_lines(self) -> DataFrame:

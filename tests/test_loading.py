@@ -47,6 +47,14 @@ def test_a_rejected_file_fails_the_call_and_the_others_load(warehouse, tmp_path,
     assert "1 file(s) refused (declared_value type), such as bad.csv line 3" in caplog.messages
 
 
+def test_a_drop_without_declarations_leaves_the_fact_alone(spark, warehouse):
+    before = warehouse.position(FACT.name)
+    load_lines(warehouse, csv_lines(spark, IMPORTERS, {"new.csv": IMPORTER_FILE}))
+    stray = load_lines(warehouse, csv_lines(spark, IMPORTER_FEED, {"stray.csv": IMPORTER_FILE}))
+    assert values_of(stray.files, "status") == ["UNKNOWN_TABLE"]
+    assert (warehouse.importers.count(), warehouse.position(FACT.name)) == (2, before)
+
+
 def test_a_dry_run_writes_nothing(warehouse, tmp_path):
     (tmp_path / "one.csv").write_text("\n".join(IMPORTER_FILE))
     result = load_csv(warehouse, tmp_path / "one.csv", IMPORTERS.name, truncate=True, dry_run=True)
