@@ -29,7 +29,7 @@ from portledger.ingest.records import (
 from portledger.operators.dedupe import first_per_key
 from portledger.operators.joins import lookup, prefilter
 from portledger.schema import FACT, STAR_TABLES, Table, star_table
-from portledger.scratch import materialize
+from portledger.scratch import materialize, scratch_scope
 from portledger.session import run_concurrently
 from portledger.sources.drop_folder import read_drop
 from portledger.sources.warehouse import Change, Warehouse
@@ -68,10 +68,11 @@ def load_csv(
     logged and, if `strict`, raise `LoadRejected`; the other files are loaded all the same.
     """
     tables = [star_table(table)] if table else STAR_TABLES.values()
-    lines = read_drop(warehouse.spark, path, table)
     if dry_run:
-        return LoadResult(preview(lines).withColumn("status", F.lit(DRY_RUN)), {})
-    result = load_lines(warehouse, lines, tables, truncate=truncate, cascade=cascade, now=now)
+        return LoadResult(preview(read_drop(warehouse.spark, path, table)).withColumn("status", F.lit(DRY_RUN)), {})
+    with scratch_scope():
+        lines = read_drop(warehouse.spark, path, table)
+        result = load_lines(warehouse, lines, tables, truncate=truncate, cascade=cascade, now=now)
     refused = report(result.files)
     if refused and strict:
         raise LoadRejected(f"{refused} file(s) were not loaded; see the table {LOAD_LOG}")
@@ -174,7 +175,7 @@ class Load:
             return self.change.append(table.name, rows)
         if rows.isEmpty():
             logger.warning("no accepted file has a record, so %s stays as it is", table.name)
-            return rows
+            return rows.limit(0)
         if table is not FACT:
             if not self.cascade and not self.warehouse.fact.isEmpty():
                 raise ValueError(f"replacing {table.name} would strand the fact's keys; pass cascade to empty it")

@@ -20,7 +20,7 @@ from portledger.files import Folder, literal
 from portledger.operators.joins import prefilter
 from portledger.operators.numbering import greatest_key
 from portledger.schema import STAR_TABLES, Table
-from portledger.scratch import scratch_folder
+from portledger.scratch import scratch_folder, scratch_scope
 from portledger.sources.manifest import Manifest, StoredTable, commit, newest_manifest
 from portledger.sources.star import Snapshot, Star
 
@@ -74,10 +74,14 @@ class Warehouse(Star):
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Group writes that become visible together when the block ends without an error."""
+        """Group writes that become visible together when the block ends without an error.
+
+        Scratch data made inside the block is removed at its end, so keep only what was written to a table.
+        """
         before = self.frozen()
         draft = copy.deepcopy(before._manifest)
-        yield Change(before, draft)
+        with scratch_scope():
+            yield Change(before, draft)
         if draft != before._manifest:
             self._manifest = commit(self.folder, before._manifest, draft)
             for name in self._views:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from portledger import Snapshot, Warehouse
+from portledger import Snapshot, Warehouse, scratch
 from portledger.definitions import definition
 from portledger.ingest import insert, layout, queries, seeds
 from portledger.ingest.load_log import LOAD_LOG
@@ -55,6 +55,16 @@ def test_a_drop_without_declarations_leaves_the_fact_alone(spark, warehouse):
     assert (warehouse.importers.count(), warehouse.position(FACT.name)) == (2, before)
 
 
+def test_a_load_leaves_no_scratch_folder_behind(spark, warehouse, tmp_path, monkeypatch):
+    (tmp_path / "one.csv").write_text("\n".join(IMPORTER_FILE))
+    scratch.shared_root(spark)
+    # Other applications may be using the session's shared folder, so the test watches one of its own.
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path / "scratch"))
+    result = load_csv(warehouse, tmp_path / "one.csv", IMPORTERS.name)
+    assert list((tmp_path / "scratch").iterdir()) == []
+    assert values_of(result.inserted[IMPORTERS.name], "importer_id") == ["007"]
+
+
 def test_a_dry_run_writes_nothing(warehouse, tmp_path):
     (tmp_path / "one.csv").write_text("\n".join(IMPORTER_FILE))
     result = load_csv(warehouse, tmp_path / "one.csv", IMPORTERS.name, truncate=True, dry_run=True)
@@ -82,7 +92,8 @@ def test_unknown_keys_are_excused_only_on_numbers_stored_before_or_earlier_in_th
 
 def test_a_reload_without_an_accepted_record_keeps_both_tables(spark, warehouse):
     lines = csv_lines(spark, IMPORTERS, {"empty.csv": IMPORTER_FILE[:1], "bad.csv": [*IMPORTER_FILE, "008"]})
-    load_lines(warehouse, lines, [IMPORTERS], truncate=True, cascade=True)
+    result = load_lines(warehouse, lines, [IMPORTERS], truncate=True, cascade=True)
+    assert result.inserted[IMPORTERS.name].collect() == []
     assert (values_of(warehouse.importers, "importer_id"), warehouse.fact.count()) == (["N1"], 1)
 
 
