@@ -24,7 +24,7 @@ from portledger.sources.csv_export import write_csv
 from portledger.sources.drop_folder import read_drop
 from portledger.sources.manifest import ConflictingChange
 from portledger.sources.star import Snapshot
-from portledger.sources.warehouse import Warehouse
+from portledger.sources.warehouse import MissingTable, Warehouse
 from portledger.streaming import loading
 from portledger.streaming.runner import StreamOptions, read_arrivals
 
@@ -37,7 +37,7 @@ _EXPECTED_FAILURES = (
     loader.LoadRejected,
     publishing.GrainViolation,
     QualityFailure,
-    LookupError,
+    MissingTable,
     ValueError,
 )
 _ROWS_SHOWN = 100

@@ -25,6 +25,10 @@ from portledger.sources.manifest import Manifest, StoredTable, commit, newest_ma
 from portledger.sources.star import Snapshot, Star
 
 
+class MissingTable(LookupError):
+    """The job that creates this table has not run yet."""
+
+
 class FileSplit(NamedTuple):
     """A table cut, file by file, into the part that a job must rewrite and the part it can keep."""
 
@@ -157,7 +161,7 @@ class Warehouse(Star):
     def _table(self, name: str) -> StoredTable:
         table = self._current().tables.get(name)
         if table is None:
-            raise LookupError(f"the warehouse at {self.folder.path} has no table {name!r} yet")
+            raise MissingTable(f"the warehouse at {self.folder.path} has no table {name!r} yet")
         return table
 
     def _current(self) -> Manifest:

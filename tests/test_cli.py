@@ -1,7 +1,10 @@
-"""The quick start of the README, from an empty folder to an exported report."""
+"""The command line, as an operator would use it."""
 
 import csv
 
+import pytest
+
+from portledger import Warehouse
 from portledger.cli import main
 from tests.builders import DECLARATION_HEADER, declaration_line
 
@@ -15,10 +18,12 @@ DIMENSION_FILES = {
 }
 
 
-def test_from_an_empty_folder_to_a_report(spark, tmp_path, capsys):
-    def run(*arguments) -> int:
-        return main(["--warehouse", str(tmp_path / "warehouse"), *map(str, arguments)])
+@pytest.fixture
+def run(spark, tmp_path):
+    return lambda *arguments: main(["--warehouse", str(tmp_path / "warehouse"), *map(str, arguments)])
+
 
+def test_from_an_empty_folder_to_a_report(run, tmp_path, capsys):
     for table, text in DIMENSION_FILES.items():
         (tmp_path / "drop" / table).mkdir(parents=True)
         (tmp_path / "drop" / table / "first.csv").write_text(text)
@@ -46,3 +51,23 @@ def test_from_an_empty_folder_to_a_report(spark, tmp_path, capsys):
     capsys.readouterr()
     assert run("analyse", "split_consignments", "--threshold", "5") == run("unused") == 0
     assert "/tables/fact_declarations/" in capsys.readouterr().out
+
+
+def test_from_a_snapshot_through_feeds_and_streams(spark, run, tmp_path, data_root, capsys):
+    snapshot, warehouse = data_root / "sf0.001", Warehouse(spark, tmp_path / "warehouse")
+    assert run("init", "--snapshot", snapshot) == 0
+    importers = warehouse.importers.count()
+    assert run("merge", "upsert_importers", snapshot / "importer_feed.parquet") == 0
+    assert run("stream", "raise_risk_alerts", snapshot / "declaration_feed.parquet") == 0
+    assert run("quarantine", snapshot / "csv_lines.parquet") == 0
+    assert run("history", "importer_history", snapshot / "importer_feed.parquet") == 0
+    assert warehouse.importers.count() > importers and not warehouse.read("risk_alerts").isEmpty()
+    assert run("run", snapshot / "csv_lines.parquet", "--reports", tmp_path / "reports", "--strict") == 1
+    assert len(list((tmp_path / "reports").iterdir())) == 5
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("QUARANTINED", "valid_from", "export_daily_trade"))
+
+
+def test_mistakes_end_with_a_message_instead_of_a_traceback(run, caplog):
+    assert run("export", "--report", "daily_trade") == run("export", "--sql", "SELECT nothing") == run("export") == 1
+    assert "has no table 'daily_trade_summary' yet" in caplog.text

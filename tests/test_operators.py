@@ -21,7 +21,7 @@ from portledger.operators.running import running_totals
 from portledger.operators.selection import exact_median
 from portledger.operators.skew import hot_keys
 from tests.builders import columns_frame
-from tests.comparison import least_reachable, values_of
+from tests.comparison import least_reachable, physical_plan, values_of
 
 
 def skewed_keys(count: int, seed: int = 0, others: int = 40) -> list[int]:
@@ -37,6 +37,12 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert values_of(lookup(rows, table, "key", how), *expected.columns) == values_of(expected, *expected.columns)
 
 
+@pytest.mark.parametrize(("table_rows", "is_broadcast"), [(10**3, True), (10**9, False)])
+def test_lookup_broadcasts_only_a_small_table(spark, table_rows, is_broadcast):
+    table = spark.range(table_rows).withColumn("twice", F.col("id") * 2)
+    assert ("BroadcastExchange" in physical_plan(lookup(spark.range(10), table, "id"))) == is_broadcast
+
+
 def test_salted_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large):
     rows = columns_frame(spark, key=skewed_keys(3000, others=1000), id=range(3000))
     joined = lookup(rows, columns_frame(spark, key=range(1000)), "key", "inner")
