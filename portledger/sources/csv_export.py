@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from portledger.files import literal
 from portledger.operators.numbering import number_scanned_rows
 
 # RFC 4180 in UTF-8. Spark would otherwise escape with backslashes and strip padding.
@@ -31,7 +32,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", **_DIALECT)
+    return spark.read.csv(literal(path), schema, multiLine=True, mode="FAILFAST", **_DIALECT)
 
 
 def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

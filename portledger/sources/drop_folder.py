@@ -27,7 +27,7 @@ def read_drop(spark: SparkSession, path: str, table: str | None = None) -> DataF
     """The lines at `path`: CSV files as for `read_csv_files`, or a `.parquet` archive of their lines."""
     if not str(path).rstrip("/").endswith(".parquet"):
         return read_csv_files(spark, [str(path)], table)
-    lines = spark.read.schema(CSV_LINES.ddl).parquet(str(path))
+    lines = spark.read.schema(CSV_LINES.ddl).parquet(literal(path))
     return lines.where(F.col("target_table") == table) if table else lines
 
 

@@ -147,3 +147,9 @@ def test_a_single_column_export_keeps_its_null_rows(spark, tmp_path):
     rows = builders.columns_frame(spark, text=["a", None, ""])
     write_csv(rows, str(tmp_path / "report.csv"))
     assert values_of(read_csv(spark, str(tmp_path / "report.csv"), rows.schema), "text") == [None, None, "a"]
+
+
+def test_brackets_in_a_path_are_no_pattern(spark, tmp_path):
+    rows, path = builders.columns_frame(spark, text=["a"]), str(tmp_path / "report [final].csv")
+    write_csv(rows, path)
+    assert values_of(read_csv(spark, path, rows.schema), "text") == ["a"]
