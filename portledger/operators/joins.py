@@ -23,7 +23,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
+    """Whether a table is within both the library's limit and the cluster's own for broadcast joins."""
+    spark = table.sparkSession
+    cluster_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= min(BROADCAST_BYTES.get(spark), cluster_limit)
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
