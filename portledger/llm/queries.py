@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 
 from portledger.files import literal
 from portledger.llm import bpe
+from portledger.llm.extraction import extract_main_text
+from portledger.llm.language import identify_languages, train_language_model
+from portledger.llm.licences import scan_licences, train_licence_model
+from portledger.llm.mixing import Recipe, mix_sources
+from portledger.llm.quality import STATISTICS, apply_quality_rules
+from portledger.llm.search import quantize, top_inner_products
+from portledger.llm.simhash import near_duplicate_groups
+from portledger.llm.texts import word_count
+from portledger.scratch import materialize
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -29,3 +38,49 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, and the digests that prove its encoding lossless."""
     documents = read_table(spark, sf_dir, "documents")
     return tokenize(documents).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts, what it loses as its source's boilerplate, and whether it is kept."""
+    judged = apply_quality_rules(read_table(spark, sf_dir, "documents"))
+    verdicts = "base_failed", "kept", "depleted", "n_removed_lines", "n_removed_words"
+    return judged.select("doc_id", *STATISTICS, *verdicts)
+
+
+def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A mix of one and a half times the corpus, with nearly even sources, none read more than four times."""
+    documents = read_table(spark, sf_dir, "documents")
+    sized = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("n_tokens")))
+    return mix_sources(sized, Recipe(budget=1.5, target_entropy=0.99, max_epochs=4), F.col("n_tokens"))
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by a model that never saw the third of the documents marked `held_out`."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out)
+    model = train_language_model(documents.where("NOT held_out"))
+    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, and the first document of its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest inner product at eight bits of precision."""
+    vectors = read_table(spark, sf_dir, "embeddings").withColumn("embedding", quantize(F.col("embedding"), 256))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's licence family, with the paragraphs that state it."""
+    documents = read_table(spark, sf_dir, "documents")
+    return scan_licences(documents, train_licence_model(documents)).select("doc_id", "licence", "licences", "notices")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's article, and how many of its blocks were its site's template."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars", "n_blocks", "n_template_blocks")
