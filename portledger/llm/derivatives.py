@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.llm.http_response import Response
-from portledger.llm.page_outline import BLOCKS
+from portledger.llm.page_outline import BLOCKS, without_endless_references
 from portledger.llm.texts import decoded, utf8
 from portledger.llm.warc import header_field, in_batches, parse_fields
 
@@ -106,7 +106,7 @@ def _check_digest(stated: str | None, data: bytes) -> dict:
 
 def _read_html(page: str) -> tuple[str, str | None, list[str]]:
     """All visible text with one line per block, the title, and the targets of the links as written."""
-    page = _UNSEEN.sub("", page.replace("\0", ""))
+    page = _UNSEEN.sub("", without_endless_references(page).replace("\0", ""))
     title = _TITLE.search(page)
     links = [html.unescape("".join(quoted)) for quoted in _LINK.findall(page)]
     pieces = _TAG.split(page)

@@ -32,6 +32,12 @@ FURNITURE_WORDS = frozenset(
 )
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
+
+
+def without_endless_references(html: str) -> str:
+    """Numeric references too long for Python to read as a number stand for U+FFFD, like all that are out of range."""
+    return _ENDLESS_REFERENCE.sub("&#65533", html)
 
 
 @dataclass
@@ -67,7 +73,7 @@ class Outline(HTMLParser):
         self._pieces, self._link_chars, self._in_link = [], 0, False
         self._unseen_tag, self._unseen_open = None, Counter()
         # The standard parser raises on unknown marked sections, which browsers take for comments.
-        self.feed(html.replace("<![", "<! ["))
+        self.feed(without_endless_references(html).replace("<![", "<! ["))
         self.close()
         while self._open:
             self._end_element()
