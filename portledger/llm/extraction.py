@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from portledger.llm.frames import packed, unpacked
 from portledger.llm.page_outline import HEADINGS, PROSE, Outline, Subtree
@@ -21,13 +22,9 @@ from portledger.llm.texts import decoded, map_texts
 from portledger.llm.urls import url_host
 from portledger.scratch import materialize
 
-_PAGE = pa.struct(
-    {
-        "blocks": pa.list_(pa.string()),
-        "subtrees": pa.list_(pa.struct({"hash": pa.int64(), "first": pa.int32(), "end": pa.int32(), "guarded": pa.bool_()})),
-    }
-)
-_PAGE_TYPE = "blocks array<string>, subtrees array<struct<hash bigint, first int, end int, guarded boolean>>"
+_SUBTREE = pa.struct({"hash": pa.int64(), "first": pa.int32(), "end": pa.int32(), "guarded": pa.bool_()})
+_PAGE = pa.struct({"blocks": pa.list_(pa.string()), "subtrees": pa.list_(_SUBTREE), "is_marked": pa.bool_()})
+_PAGE_TYPE = from_arrow_type(_PAGE).simpleString()
 _MENU_LINK_SHARE = 0.7
 
 
@@ -52,7 +49,8 @@ def extract_main_text(
     The text is the article's blocks in page order, joined by line feeds, with character references decoded and
     white space collapsed. Every row is returned, and columns named like the results are replaced. Null or empty
     HTML gives an empty text. Pages without a host form one site. Pages of a site that agree in all subtrees,
-    repeated rows among them, count as one, so copies of a page do not erase each other.
+    repeated rows among them, count as one, and a marked article that recurs whole stays, so copies of a page do not
+    erase each other.
     """
     outline = map_texts(lambda texts: pa.array(map(_read_page, decoded(texts)), _PAGE), F.col(html), _PAGE_TYPE)
     parsed = packed(pages, url=F.xxhash64(url), host=F.xxhash64(url_host(F.col(url))), page=outline)
@@ -68,24 +66,27 @@ def extract_main_text(
     marked = with_listed_places(keyed, F.col("keys"), distinct, template, spread_by="url")
     deleted = "array_distinct(flatten(transform(places, p -> sequence(subtrees[p].first, subtrees[p].end - 1))))"
     others = "array_except(transform(blocks, (block, place) -> place), deleted)"
-    cleaned = marked.withColumn("deleted", F.expr(deleted)).withColumn(
-        "text", F.array_join(F.expr(f"transform({others}, place -> blocks[place])"), "\n")
+    cleaned = (
+        marked.withColumn("deleted", F.expr(deleted))
+        .withColumn("rest", F.array_compact(F.expr(f"transform({others}, place -> blocks[place])")))
+        .withColumn("text", F.array_join(F.expr("if(is_marked AND size(rest) = 0, blocks, rest)"), "\n"))
     )
     sizes = {"n_chars": F.length("text"), "n_blocks": F.size("blocks"), "n_template_blocks": F.size("deleted")}
     return unpacked(cleaned, {"text": F.col("text")} | {name: size.cast("long") for name, size in sizes.items()})
 
 
-def _read_page(html: str) -> tuple[list[str | None], list[tuple[int, int, int, bool]]]:
-    """The blocks, null where markup alone rules them out, and each subtree's hash, blocks and whether it is guarded."""
+def _read_page(html: str) -> tuple[list[str | None], list[tuple[int, int, int, bool]], bool]:
+    """The blocks, null where markup alone rules them out; the hashed subtrees; and whether the article is marked."""
     page = Outline(html)
     if not page.blocks:
-        return [], []
+        return [], [], False
     whole = page.subtrees[-1]
     is_out = _covered([subtree for subtree in page.subtrees if _is_furniture(subtree, whole)], len(page.blocks))
     kept_chars = [0, *accumulate(0 if out else len(block) for block, out in zip(page.blocks, is_out))]
     standing = [subtree for subtree in page.subtrees if kept_chars[subtree.end] > kept_chars[subtree.first]]
 
-    if article := _marked_article(standing, kept_chars):
+    article = marked = _marked_article(standing, kept_chars)
+    if marked:
         outside, boxes = [Subtree("", 0, end=article.first), Subtree("", article.end, end=whole.end)], []
         for place in _headline_places(page, article):
             is_out[place] = False
@@ -100,7 +101,7 @@ def _read_page(html: str) -> tuple[list[str | None], list[tuple[int, int, int, b
         (s.hasher.intdigest() - 2**63, s.first, s.end, s.tag in PROSE or s.has_title or article.holds(s) or s.holds(article))
         for s in page.subtrees
     ]
-    return [None if out or beyond else block for block, out, beyond in blocks], hashes + boxes
+    return [None if out or beyond else block for block, out, beyond in blocks], hashes + boxes, bool(marked)
 
 
 def _is_furniture(subtree: Subtree, whole: Subtree) -> bool:
