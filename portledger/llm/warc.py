@@ -8,7 +8,7 @@ from __future__ import annotations
 import gzip
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -64,7 +64,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def _records(chunks: Iterable[bytes]) -> Iterator[tuple[str | None, bytes, str | None]]:
     """Put records together from the stretches between blank lines. The length in a header says where a block ends."""
     stretches = (stretch for chunk in chunks for stretch in chunk.removesuffix(_SEPARATOR).split(_SEPARATOR))
-    for stretch in stretches:
+    stretches = pairwise(chain(stretches, [None]))
+    for stretch, following in stretches:
         head = stretch.lstrip(b"\r\n")
         stated = head.startswith(b"WARC/") and _CONTENT_LENGTH.search(head)
         if not stated:
@@ -72,11 +73,13 @@ def _records(chunks: Iterable[bytes]) -> Iterator[tuple[str | None, bytes, str |
                 yield None, head, "malformed"
             continue
         length, parts, size = int(stated[1]), [], 0
-        while size < length and (part := next(stretches, None)) is not None:
+        while size < length and following is not None:
+            part, following = next(stretches)
             parts += [part, _SEPARATOR]
             size += len(part) + len(_SEPARATOR)
         data = b"".join(parts)
-        fault = "truncated" if size < length else "malformed" if data[length:].strip(b"\r\n") else None
+        is_cut = following is None and size < length + len(_SEPARATOR)
+        fault = "truncated" if is_cut else "malformed" if data[length:].strip(b"\r\n") else None
         yield head.decode(errors="replace"), data.removesuffix(_SEPARATOR) if fault else data[:length], fault
 
 
