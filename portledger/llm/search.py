@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, with dual cover trees.
 
 Queries and candidates are hashed into blocks of bounded size, and each block is indexed once. Blocks then travel
-as single rows. A task searches many candidate trees with one query tree and carries the rankings along, so that
-its bounds only tighten, and returns no more than `k` rows per query.
+as single rows. A task holds a batch of query trees while a shard of candidate trees streams past. It carries the
+rankings along, so that its bounds only tighten, and returns no more than `k` rows per query.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from portledger.llm.cover_tree import VACANT, CoverTree, Rankings
 from portledger.scratch import materialize
 from portledger.session import SHUFFLE_PARTITIONS
 
-_TREES_PER_GROUP = 8
+# The trees in a batch of queries, which bounds a task's memory, and in a shard of candidates, which bounds its time.
+_TREES_PER_BATCH, _TREES_PER_SHARD = 64, 32
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -49,37 +50,44 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
+    def search(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for chunk in chunks for row in zip(*chunk.columns))
         for _, group in groupby(rows, lambda row: row[0].as_py()):
-            trees = (CoverTree.from_bytes(tree.as_py()) for _, tree in group)
-            rankings = Rankings(next(trees), k)
-            for tree in trees:
-                rankings.search(tree)
-            held = rankings.scores != VACANT
-            query_ids = np.repeat(rankings.queries.ids, held.sum(axis=1))
-            yield pa.record_batch({"query_id": query_ids, "id": rankings.ids[held], "score": rankings.scores[held]})
-
+            batch = []
+            for _, is_data, stored in group:
+                tree = CoverTree.from_bytes(stored.as_py())
+                if not is_data.as_py():
+                    batch.append(Rankings(tree, k))
+                    continue
+                for rankings in batch:
+                    rankings.search(tree)
+            yield from map(_as_rows, batch)
+
+    tasks = SHUFFLE_PARTITIONS.get(queries.sparkSession)
     query_trees, query_blocks = _index(queries, key, vector, block_size, leaf_size)
     data_trees, data_blocks = _index(candidates, key, vector, block_size, leaf_size)
-    shards = math.ceil(data_blocks / _TREES_PER_GROUP)
-    asking = query_trees.withColumn("shard", _each_below(shards)).select(
-        (F.col("block") * shards + F.col("shard")).alias("group"), F.lit(False).alias("is_data"), "tree"
-    )
-    answering = data_trees.withColumn("asker", _each_below(query_blocks)).select(
-        (F.col("asker") * shards + F.col("block") % shards).alias("group"), F.lit(True).alias("is_data"), "tree"
-    )
-    groups = asking.union(answering.join(asking.select("group"), "group", "left_semi"))
+    batches = math.ceil(query_blocks / _TREES_PER_BATCH)
+    shards = max(math.ceil(data_blocks / _TREES_PER_SHARD), min(data_blocks, tasks // batches))
+    asking = query_trees.select(F.col("block") % batches, _each_below(shards), F.lit(False), "tree")
+    answering = data_trees.select(_each_below(batches), F.col("block") % shards, F.lit(True), "tree")
     found = (
-        groups.repartition(SHUFFLE_PARTITIONS.get(queries.sparkSession), "group")
+        asking.union(answering)
+        .toDF("batch", "shard", "is_data", "tree")
+        .selectExpr(f"batch * {shards} + shard AS group", "is_data", "tree")
+        .repartition(tasks, "group")
         .sortWithinPartitions("group", "is_data")
-        .select("group", "tree")
         .mapInArrow(search, "query_id bigint, id bigint, score bigint")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(key), "score").where(F.col("rank") <= k)
 
 
+def _as_rows(rankings: Rankings) -> pa.RecordBatch:
+    held = rankings.scores != VACANT
+    query_ids = np.repeat(rankings.queries.ids, held.sum(axis=1))
+    return pa.record_batch({"query_id": query_ids, "id": rankings.ids[held], "score": rankings.scores[held]})
+
+
 def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
