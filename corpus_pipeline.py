@@ -7,16 +7,21 @@ rows, extra columns and an empty table are handled as the stage's operator descr
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portledger.files import Folder, literal
 from portledger.llm.frames import packed, unpacked
 from portledger.llm.language import identify_languages, train_language_model
 from portledger.llm.mixing import Recipe, mix_sources
 from portledger.llm.quality import apply_quality_rules
 from portledger.llm.queries import read_table, tokenize
 from portledger.llm.simhash import SimHash, drop_near_duplicates
-from portledger.scratch import materialize
+from portledger.scratch import scratch_folder, scratch_scope
+from portledger.session import build_session
 
 # Four fifths of the tokens, from sources as even as they can be without reading any document twice.
 MIX = Recipe(budget=0.8, target_entropy=1.0, max_epochs=1.0)
@@ -63,9 +68,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Their results lie under `spark.checkpoint.dir`."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`, and return the last one's result.
+
+    Each result is written to a folder of the stage's name in `output_dir`, by default under `spark.checkpoint.dir`.
+    A stage whose result is already complete there is not run again, so a stopped run resumes.
+    """
+    output = Folder(spark, output_dir or scratch_folder(spark))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not output.has(name):
+            draft = f"{name}.{uuid.uuid4().hex}.draft"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(output.child(draft))
+            output.rename(draft, name)
+        docs = spark.read.parquet(literal(output.child(name)))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
