@@ -76,7 +76,7 @@ class CoverTree:
 
 
 def _cover(offsets: np.ndarray, radius: float, leaf_size: int) -> list[tuple[int, np.ndarray]]:
-    """Centres more than `radius` apart, from the origin on, each with the points within `radius` that are nearest to it.
+    """Centres more than `radius` apart, the origin first, each with its nearest points, all within `radius`.
 
     Balls too small to be worth a node are pooled into leaves, and so are points that all coincide.
     """

@@ -101,7 +101,8 @@ def _check_digest(stated: str | None, data: bytes) -> dict:
         return {"stated": stated, "actual": digest(data), "matches": None}
     actual = digest(data, algorithm)
     in_base_32 = actual.lower().rstrip("=") == f"{algorithm}:{value}".rstrip("=")
-    return {"stated": stated, "actual": actual, "matches": in_base_32 or value == hashlib.new(algorithm, data).hexdigest()}
+    matches = in_base_32 or value == hashlib.new(algorithm, data).hexdigest()
+    return {"stated": stated, "actual": actual, "matches": matches}
 
 
 def _read_html(page: str) -> tuple[str, str | None, list[str]]:

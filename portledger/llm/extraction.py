@@ -59,7 +59,8 @@ def extract_main_text(
     # A key's lowest bit tells whether the subtree is guarded on that page. It is counted under both.
     keyed = parsed.withColumn("keys", F.expr("transform(subtrees, s -> xxhash64(host, s.hash) & -2 | int(s.guarded))"))
     distinct = distinct_documents(keyed)
-    recurring = recurring_keys(distinct.withColumn("keys", F.expr("transform(keys, key -> key & -2)")), limits.min_pages)
+    either_way = distinct.withColumn("keys", F.expr("transform(keys, key -> key & -2)"))
+    recurring = recurring_keys(either_way, limits.min_pages)
     is_site_wide = (F.col("documents") >= limits.min_pages_in_article) & (F.col("share") >= limits.min_share_in_article)
     template = recurring.select(F.explode(F.sequence("key", F.col("key") + is_site_wide.cast("int"))).alias("key"))
 
@@ -92,18 +93,21 @@ def _read_page(html: str) -> tuple[list[str | None], list[tuple[int, int, int, b
             is_out[place] = False
     else:
         article = max(standing or [whole], key=lambda subtree: subtree.prose_chars)
-        beside = [s for s in standing if not (s.has_title or article.holds(s) or s.holds(article))]
+        beside = [s for s in standing if not _belongs_to(article, s)]
         outside = [subtree for subtree in beside if subtree.link_chars > _MENU_LINK_SHARE * subtree.chars]
         boxes = _boxes_by_heading(page, beside)
 
     blocks = zip(page.blocks, is_out, _covered(outside, len(page.blocks)))
     hashes = [
-        (s.hasher.intdigest() - 2**63, s.first, s.end, s.tag in PROSE or s.has_title or article.holds(s) or s.holds(article))
-        for s in page.subtrees
+        (s.hasher.intdigest() - 2**63, s.first, s.end, s.tag in PROSE or _belongs_to(article, s)) for s in page.subtrees
     ]
     return [None if out or beyond else block for block, out, beyond in blocks], hashes + boxes, bool(marked)
 
 
+def _belongs_to(article: Subtree, subtree: Subtree) -> bool:
+    return subtree.has_title or article.holds(subtree) or subtree.holds(article)
+
+
 def _is_furniture(subtree: Subtree, whole: Subtree) -> bool:
     """A form or oddly named wrapper around the title and most of the page is no furniture."""
     is_wrapper = subtree.tag in ("article", "div", "form", "section") and subtree.has_title
@@ -116,7 +120,8 @@ def _marked_article(standing: list[Subtree], kept_chars: list[int]) -> Subtree |
     def weight(subtree: Subtree) -> tuple[bool, int]:
         return subtree.has_title, kept_chars[subtree.end] - kept_chars[subtree.first]
 
-    article, main = (max((s for s in standing if s.tag == tag), key=weight, default=None) for tag in ("article", "main"))
+    article = max((s for s in standing if s.tag == "article"), key=weight, default=None)
+    main = max((s for s in standing if s.tag == "main"), key=weight, default=None)
     # An untitled <article> with little of the text is a teaser for another page.
     is_teaser = article and not article.has_title and 4 * weight(article)[1] < kept_chars[-1]
     return main if main and (is_teaser or not article) else article
@@ -132,7 +137,9 @@ def _headline_places(page: Outline, article: Subtree) -> list[int]:
 def _boxes_by_heading(page: Outline, beside: list[Subtree]) -> list[tuple[int, int, int, bool]]:
     """A second hash for each box beside the article, of its first block alone: "Comments" recurs, comments do not."""
     boxes = (box for box in beside if box.end - box.first > 1)
-    return [(xxhash.xxh3_64_intdigest(page.blocks[box.first].encode()) - 2**63, box.first, box.end, True) for box in boxes]
+    return [
+        (xxhash.xxh3_64_intdigest(page.blocks[box.first].encode()) - 2**63, box.first, box.end, True) for box in boxes
+    ]
 
 
 def _covered(subtrees: list[Subtree], size: int) -> list[bool]:

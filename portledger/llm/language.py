@@ -111,7 +111,7 @@ def train_language_model(
     documents: DataFrame, training: Training = Training(), text: str = "text", label: str = "lang", key: str = "doc_id"
 ) -> LanguageModel:
     """Fit and calibrate a model on the rows that have a label and a letter. `key` only steers the sampling."""
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
+    rows = documents.select(key, text, F.col(label).cast("string")).toDF("key", "text", "label")
     names, examples = _draw_examples(rows.where("label IS NOT NULL"), training)
     languages, labels = np.unique(names, return_inverse=True)
     random = np.random.default_rng(training.seed)
@@ -132,7 +132,8 @@ def train_language_model(
 def _draw_examples(rows: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The labels and subwords of the sample. It depends on the rows alone, not on their order or partitioning."""
     sizes = rows.groupBy("label").count().orderBy(F.desc("count"), "label").take(training.max_languages)
-    rates = constant({label: training.max_documents / len(sizes) / size for label, size in sizes}, "map<string, double>")
+    rate_by_label = {label: training.max_documents / len(sizes) / size for label, size in sizes}
+    rates = constant(rate_by_label, "map<string, double>")
 
     def draw_subwords(texts: pa.Array) -> pa.Array:
         drawn = [

@@ -81,7 +81,9 @@ def scan_licences(
     notices = F.transform(found, lambda one: one.dropFields("words", "grams", "logits", "odds"))
 
     confirmed = F.expr("filter(notices, notice -> notice.confirmed)")
-    ranked = F.transform(confirmed, lambda one: F.struct(one["similarity"], -one["paragraph"], one["family"].alias("family")))
+    ranked = F.transform(
+        confirmed, lambda one: F.struct(one["similarity"], -one["paragraph"], one["family"].alias("family"))
+    )
     return unpacked(
         packed(documents, notices=notices),
         {
@@ -164,8 +166,11 @@ def train_licence_model(
     ]
     wordings = constant_rows(spark, listed, "label int, wording string").withColumn("words", _words(F.col("wording")))
     own = wordings.where("label > 0").select("label", "words", F.array_distinct(_pairs(F.col("words")))).collect()
-    templates = {family: [pairs or words for label, words, pairs in own if families[label] == family] for family in notices}
-    vocabulary = sorted({gram for _, words, pairs in own for gram in words + pairs if set(gram.split()) - FUNCTION_WORDS})
+    templates = {family: [] for family in notices}
+    for label, words, pairs in own:
+        templates[families[label]].append(pairs or words)
+    grams = {gram for _, words, pairs in own for gram in words + pairs}
+    vocabulary = sorted(gram for gram in grams if not FUNCTION_WORDS.issuperset(gram.split()))
 
     background = _background(documents.select(F.col(text).alias("text")), paragraph_break, max_background, vocabulary)
     examples = materialize(_variants(wordings).unionByName(background))
@@ -177,7 +182,7 @@ def train_licence_model(
 
     weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(3).tolist()))
     model = LicenceModel(families, weights, fitted.interceptVector.toArray().round(3).tolist(), templates)
-    judged = fitted.transform(examples.where(held_back)).select("label", vector_to_array("rawPrediction").alias("logits"))
+    judged = fitted.transform(examples.where(held_back)).withColumn("logits", vector_to_array("rawPrediction"))
     return _calibrate(model, judged, max_false_alarms)
 
 
@@ -185,7 +190,8 @@ def _variants(wordings: DataFrame) -> DataFrame:
     """Each wording in many settings, and with a few of its words and word pairs lost."""
     rows = wordings.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS_PER_WORDING))))
     rows = rows.withColumn("lot", F.xxhash64("wording", "variant"))
-    before, after = (F.lit(list(words))[F.pmod(F.hash("lot", F.lit(words[1])), len(words))] for words in (LEAD_INS, FOLLOW_UPS))
+    before = F.lit(list(LEAD_INS))[F.pmod(F.hash("lot"), len(LEAD_INS))]
+    after = F.lit(list(FOLLOW_UPS))[F.pmod(F.hash("lot", "variant"), len(FOLLOW_UPS))]
     rows = rows.withColumn("words", _words(F.concat_ws(" ", before, "wording", after)))
     grams = F.filter(_grams(F.col("words")), lambda gram: F.pmod(F.hash("lot", gram), 6) > 0)
     return rows.select("lot", "label", grams.alias("grams"))

@@ -140,7 +140,8 @@ def _schedule(rows: DataFrame, seed: int) -> DataFrame:
     stretches = permuted.groupBy(*one_stretch).agg(F.sum("tokens").alias("tokens"))
     starts = stretches.select(*one_stretch, _tokens_before(one_pass, "stretch").alias("start"))
     spent = F.expr("epoch * source_tokens + start") + _tokens_before(one_stretch, "turn", "block")
-    visits = materialize(permuted.join(starts, one_stretch).withColumn("room", F.col("quota") - spent).where("room >= 0"))
+    visits = permuted.join(starts, one_stretch).withColumn("room", F.col("quota") - spent)
+    visits = materialize(visits.where("room >= 0"))
 
     # Only one block of a source does not fit whole. It is cut between two documents.
     last = visits.where("tokens > room").drop("tokens")

@@ -22,7 +22,14 @@ BLOCKS = PROSE | FURNITURE | frozenset(
     main ol section summary table tbody td tfoot th thead tr ul""".split()
 )
 # Start tags that end an open element without its end tag.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words by which a class, id or role marks an element as not part of the article.
 FURNITURE_WORDS = frozenset(

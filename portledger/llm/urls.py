@@ -60,7 +60,9 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(words(1, "host"), words(2, "path"), words(3, "query")))
 
 
-def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url: str = "url", key: str = "page_id") -> DataFrame:
+def filter_urls(
+    pages: DataFrame, listed: DataFrame, mined: DataFrame, url: str = "url", key: str = "page_id"
+) -> DataFrame:
     """Add or replace `host`, `path`, `rule`, `verdict`, `mined_rule` and `confidence`. Every row is returned.
 
     An entry of `listed` (`host`, `path`, `verdict`) fits its host and all subdomains, if the URL's path starts with
@@ -109,7 +111,9 @@ def _fitting_entries(urls: DataFrame, listed: DataFrame) -> DataFrame:
     return lookup(asked, entries, ["host", "path"], "inner").select("url", entry.alias("entry"))
 
 
-def mine_block_rules(labelled: DataFrame, mining: Mining = Mining(), url: str = "url", blocked: str = "blocked") -> DataFrame:
+def mine_block_rules(
+    labelled: DataFrame, mining: Mining = Mining(), url: str = "url", blocked: str = "blocked"
+) -> DataFrame:
     """The shortest token combinations that predict a block: `antecedent`, `anchor`, `support` and `confidence`.
 
     Each distinct URL counts once, as blocked if any of its rows is. Rows with a null URL or label are ignored, and
@@ -130,7 +134,7 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining(), url: str =
     baskets = materialize(baskets.agg(F.slice(by_confidence, 1, mining.max_tokens)["item"].alias("items")))
 
     combinations = _frequent_combinations(baskets, least).where(F.size("items") <= mining.max_rule_tokens)
-    candidates = combinations.select(F.sort_array("items.token").alias("antecedent"), F.array_min("items")["token"].alias("anchor"))
+    candidates = combinations.selectExpr("sort_array(items.token) AS antecedent", "array_min(items).token AS anchor")
     counted = _match(examples, candidates).groupBy("antecedent", "anchor").agg(*tallies)
     rules = materialize(counted.where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)))
     implied = _match(rules.select(F.col("antecedent").alias("tokens")), rules).where("size(antecedent) < size(tokens)")

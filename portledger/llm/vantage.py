@@ -63,7 +63,8 @@ def _depth(shards_wanted: float, bits: int, reach: int) -> int:
 
 def _deal(fingerprints: DataFrame, masks: list[int], reach: int, depth: int) -> DataFrame:
     """Send each fingerprint down every tree. A node's vantage point is the hash of its number."""
-    rows = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("mask"), F.lit(1).cast("long").alias("shard"))
+    root = F.lit(1).cast("long")
+    rows = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("mask"), root.alias("shard"))
     beyond_radius = F.expr("bit_count((fingerprint ^ xxhash64(shard)) & mask) - bit_count(bigint(mask)) div 2")
     first, last = ((beyond_radius > margin).cast("long") + 2 * F.col("shard") for margin in (0, -reach))
     for _ in range(depth):

@@ -22,6 +22,7 @@ BLANK_LINE = "\r\n\r\n"
 
 _SEPARATOR = BLANK_LINE.encode()
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})[ \t]*(?:\r|$)", re.IGNORECASE)
+_FOLD = re.compile(r"\r?\n[ \t]+")
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _READ = pa.schema({"file": pa.string(), "header": pa.string(), "block": pa.binary(), "fault": pa.string()})
 
@@ -34,7 +35,7 @@ def header_field(name: str, header: str = "header") -> Column:
 
 def parse_fields(head: str) -> list[tuple[str, str]]:
     """The named fields below the first line of a WARC or HTTP head, in order, folded lines joined."""
-    lines = re.sub(r"\r?\n[ \t]+", " ", head).split("\n")[1:] if "\n " in head or "\n\t" in head else head.split("\n")[1:]
+    lines = _FOLD.sub(" ", head).split("\n")[1:]
     return [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
 
 

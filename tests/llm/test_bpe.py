@@ -28,7 +28,8 @@ def codec(ranks):
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,7 @@ def test_digests_of_the_sample_documents(spark, data_dir, expected_ids):
         assert row["decoded_sha256"] == hashlib.sha256(texts[row["doc_id"]].encode()).hexdigest()
 
 
-FRAGMENTS = ["a", "the", "'s", "'", "ll", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "7", "é", "中", "!"]
+FRAGMENTS = ["the", "'s", "ll", "  ", *"a' \n\t\u00a0\u2003\u3000\x85\x1c7é中!"]
 
 
 @settings(max_examples=40, deadline=None, database=None)
@@ -71,7 +72,8 @@ def test_a_vocabulary_whose_merges_reach_far_and_skip_ranks():
     # In a run of ascending signs the last pair merges first, so the end of the run decides how its start is cut.
     signs = [chr(0x2500 + number).encode() for number in range(200)]
     tokens = [bytes([byte]) for byte in range(256)] + [b"abab", b"xyz", b"ba", b"ab"]
-    tokens += [*dict.fromkeys(sign[:2] for sign in signs), *signs, *reversed(list(map(bytes.__add__, signs, signs[1:])))]
+    neighbours = [first + second for first, second in zip(signs, signs[1:])]
+    tokens += [*dict.fromkeys(sign[:2] for sign in signs), *signs, *reversed(neighbours)]
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = [b"".join(signs[:199] * 2 + signs).decode(), "xyz", "xyzxyz", "ab" * 300]
     with duckdb.connect() as database:
@@ -94,7 +96,8 @@ def test_odd_rows(spark, ranks, expected_ids):
 
 def test_unknown_ids_and_malformed_text_become_replacement_characters(spark, ranks):
     ids = corpus.table(spark, "token_ids array<bigint>", [([ranks[b"a"], None, -5, 2**40],), (None,), ([],)])
-    assert [row["decoded"].decode() for row in rows_of(bpe.decode(ids.coalesce(1), ranks))] == ["a" + "\ufffd" * 3, "", ""]
+    decoded = [row["decoded"].decode() for row in rows_of(bpe.decode(ids.coalesce(1), ranks))]
+    assert decoded == ["a" + "\ufffd" * 3, "", ""]
     malformed = spark.range(0, 1, 1, 1).select(F.lit(b"caf\xe9").cast("string").alias("text"))
     assert bpe.encode_and_decode(malformed, ranks).select("decoded").first()[0].decode() == "caf\ufffd"
 

@@ -16,15 +16,25 @@ PAGES = "page_id bigint, url string, html string"
 
 # Pages made up for the test, each alone on its host, and their main text.
 LONE_PAGES = {
-    "<p>One &amp; two&#33; &lt;b&gt;\n\t <i>th</i>ree<br>four</p><p> </p><ul><li>a<li>b</ul>": "One & two! <b> three four\na\nb",
+    "<p>One &amp; two&#33; &lt;b&gt;\n\t <i>th</i>ree<br>four</p><p> </p><ul><li>a<li>b</ul>": (
+        "One & two! <b> three four\na\nb"
+    ),
     "<title>t</title><script>x='<p>no</p>'</script><style>p{}</style><!-- <p>no</p> -->plain": "plain",
     "<header><h1>Site</h1></header><nav>menu</nav><main><p>body</p><aside>side</aside></main><p>after": "body",
-    "<article><header><h1>Title</h1><p>by me</p></header><p>text<form>join</form><footer>tags</footer></article>": "Title\ntext",
-    "<article><h1>T</h1><p>short</p></article><div id='comments'><article>a much longer comment</article></div>": "T\nshort",
+    "<article><header><h1>Title</h1><p>by me</p></header><p>text<form>join</form><footer>tags</footer></article>": (
+        "Title\ntext"
+    ),
+    "<article><h1>T</h1><p>short</p></article><div id='comments'><article>a much longer comment</article></div>": (
+        "T\nshort"
+    ),
     "<div class='cookieBanner'>ok?</div><div class='shadow head'>kept</div><div role='navigation'>no</div>": "kept",
-    "<form><div class='has-sidebar'><h1>Title</h1><p>the whole page is in a form</p></div></form>": "Title\nthe whole page is in a form",
+    "<form><div class='has-sidebar'><h1>Title</h1><p>the whole page is in a form</p></div></form>": (
+        "Title\nthe whole page is in a form"
+    ),
     "<p hidden>no<p>yes<span style='display: none'>no</span><div><svg><title>no</title></div>too": "yes\ntoo",
-    "<div><a href=a>Home</a> <a href=b>About</a></div><div><p>Text with <a href=c>a link</a></p><p>end</p></div>": "Text with a link\nend",
+    "<div><a href=a>Home</a> <a href=b>About</a></div><div><p>Text with <a href=c>a link</a></p><p>end</p></div>": (
+        "Text with a link\nend"
+    ),
     "</div><![bogus[x]]><p>a < b</b></table><td>c": "a < b\nc",
     "<div>" * 5000 + "deep": "deep",
     "<p>huge &#" + "9" * 5000 + ";": "huge \ufffd",
@@ -57,7 +67,8 @@ def test_a_template_without_telling_markup_is_found_by_recurrence(spark, broadca
     def page(number: int) -> str:
         return (
             f"<div class=a>Welcome to our site</div><div class=b>Offer {number % 2}</div>"
-            f"<div class=c><h1>Story {number}</h1><p>{prose(number)}</p><p>Follow us</p>{'<p>A proverb</p>' * (number < 3)}</div>"
+            f"<div class=c><h1>Story {number}</h1><p>{prose(number)}</p><p>Follow us</p>"
+            f"{'<p>A proverb</p>' * (number < 3)}</div>"
             f"<div class=d><h3>Readers say</h3><div>{prose(100 + number, 5)}</div></div>"
         )
 
@@ -70,7 +81,7 @@ def test_a_template_without_telling_markup_is_found_by_recurrence(spark, broadca
 
 def test_copies_of_an_article_do_not_erase_each_other(spark):
     same = [("http://a.test/", "<div>just this</div>")] * 8
-    reframed = [("http://b.test/", f"<nav>{number}</nav><article><p>one</p><p>two</p></article>") for number in range(8)]
+    reframed = [("http://b.test/", f"<nav>{n}</nav><article><p>one</p><p>two</p></article>") for n in range(8)]
     assert extract(spark, same + reframed) == ["just this"] * 8 + ["one\ntwo"] * 8
 
 

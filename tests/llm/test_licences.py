@@ -40,12 +40,14 @@ def test_standard_and_unseen_wordings(spark, model):
 
 def test_exactly_the_documents_with_a_notice_are_found(spark, data_dir, model):
     scanned = scan_licences(read_table(spark, data_dir, "documents"), model)
-    outcomes = scanned.select(F.col("text").rlike("(?i)licensed under|MIT License|rights reserved"), F.col("licence") != UNKNOWN)
+    has_notice = F.col("text").rlike("(?i)licensed under|MIT License|rights reserved")
+    outcomes = scanned.select(has_notice, F.col("licence") != UNKNOWN)
     assert set(map(tuple, outcomes.collect())) == {(True, True), (False, False)}
 
 
 def test_every_paragraph_of_a_long_text_is_read(spark, model):
-    text = "\n".join(["All rights reserved.", *map(prose, range(500)), f"{prose(1, 3000)} Licensed under the MIT License"])
+    last = f"{prose(1, 3000)} Licensed under the MIT License"
+    text = "\n".join(["All rights reserved.", *map(prose, range(500)), last])
     (row,) = scan(spark, model, [text])
     assert [(notice["paragraph"], notice["family"]) for notice in row["notices"]] == [(1, "proprietary"), (502, "mit")]
     assert (row["licence"], row["licences"]) == ("proprietary", ["mit", "proprietary"])

@@ -79,7 +79,8 @@ def test_the_mix_does_not_depend_on_partitioning(spark, request):
 def test_odd_rows(spark):
     mixed = rows_of(mix_sources(corpus.odd_documents(spark), Recipe(budget=2, max_epochs=2)))
     corpus.assert_clashing_columns_survive(mixed)
-    assert Counter((row["doc_id"], row["text"]) for row in mixed) == Counter(row[:2] for row in 2 * corpus.ODD_DOCUMENTS)
+    twice = Counter(row[:2] for row in 2 * corpus.ODD_DOCUMENTS)
+    assert Counter((row["doc_id"], row["text"]) for row in mixed) == twice
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

@@ -25,7 +25,10 @@ def with_lengths(rows):
 
 
 def test_each_stage_removes_its_own_kind_of_document(spark):
-    clean = [(100 + n, f"{prose(100 + n, 80, language)}\nBack to top", language, "big" if n % 4 else "small") for n, language in enumerate(["aa", "bb", "cc"] * 20)]
+    clean = [
+        (100 + n, f"{prose(100 + n, 80, language)}\nBack to top", language, "big" if n % 4 else "small")
+        for n, language in enumerate(["aa", "bb", "cc"] * 20)
+    ]
     foreign = (200, " ".join(f"сло{chr(0x430 + n % 32)}во{chr(0x430 + n // 3)}" for n in range(80)), None, "big")
     repetitive, copy = (201, "kalo mine " * 50, "aa", "big"), (202, *clean[0][1:])
     docs = with_lengths(table(spark, DOCUMENTS, [*clean, foreign, repetitive, copy]))
@@ -54,8 +57,10 @@ def test_empty_table(spark):
     assert not any(run_stages(spark, with_lengths(corpus.documents(spark, []))).values())
 
 
-def test_the_sample_documents(spark, data_root):
+def test_a_run_on_the_sample_documents_is_not_repeated(spark, data_root, tmp_path, monkeypatch):
     folder = str(data_root / "sf0.001")
-    encoded = rows_of(corpus_pipeline.run(spark, folder))
+    encoded = rows_of(corpus_pipeline.run(spark, folder, tmp_path))
     assert len({row["doc_id"] for row in encoded}) == len({row["decoded_sha256"] for row in encoded}) == len(encoded)
     assert len(encoded) / read_table(spark, folder, "documents").count() == pytest.approx(0.7, abs=0.15)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, folder, tmp_path).count() == len(encoded)

@@ -57,7 +57,8 @@ def test_a_tree_finds_every_close_pair():
 @pytest.mark.parametrize(("distance", "shard_size"), [(3, 20), (3, 5000), (4, 100), (1, 100)])
 def test_sharded_trees_connect_what_all_pairs_connect(spark, distance, shard_size):
     points = scattered_and_clustered(500)
-    links = close_links(table(spark, "fingerprint bigint", [(point,) for point in points.tolist()]), distance, shard_size)
+    fingerprints = table(spark, "fingerprint bigint", [(point,) for point in points.tolist()])
+    links = close_links(fingerprints, distance, shard_size)
     expected = least_reachable([points[list(pair)].tolist() for pair in all_close_pairs(points, distance)])
     assert least_reachable(links.distinct().collect()) == expected
 
@@ -65,12 +66,13 @@ def test_sharded_trees_connect_what_all_pairs_connect(spark, distance, shard_siz
 def test_near_copies_and_a_hot_group_leave_one_document_each(spark, as_if_large):
     original = prose(0, 3000)
     texts = [prose(1), f"{original} more", original.upper(), f"less {original}", *[prose(2)] * 100, prose(3)]
-    assert values_of(drop_near_duplicates(corpus.documents(spark, texts), SimHash(shard_size=2)), "doc_id") == [0, 1, 4, 104]
+    kept = drop_near_duplicates(corpus.documents(spark, texts), SimHash(shard_size=2))
+    assert values_of(kept, "doc_id") == [0, 1, 4, 104]
 
 
 def test_odd_rows(spark):
     odd = corpus.odd_documents(spark)
-    groups = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in near_duplicate_groups(odd).collect())
+    groups = Counter((key, own % 2**64, least) for key, own, least in near_duplicate_groups(odd).collect())
     expected = [(key, fingerprint_plainly(text), 1 if key in (2, 3) else key) for key, text, *_ in corpus.ODD_DOCUMENTS]
     assert groups == Counter(expected)
     kept = rows_of(drop_near_duplicates(odd))

@@ -44,7 +44,8 @@ JUDGED = {
 def test_the_longest_entry_decides_and_then_the_mined_rules(spark, request, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
-    pages = corpus.with_clashing_columns(table(spark, "page_id bigint, url string", [(None, url) for url in JUDGED] * 2))
+    twice = [(None, url) for url in JUDGED] * 2
+    pages = corpus.with_clashing_columns(table(spark, "page_id bigint, url string", twice))
     mined = table(spark, RULES, [(["host:free", "path:win"], "path:win", 9, 0.95)])
     result = filter_urls(pages, table(spark, ENTRIES, LISTED), mined)
     judged = rows_of(result)

@@ -16,7 +16,10 @@ from tests.llm.corpus import table
 
 RECORDS = "header string, block binary"
 # The page and all records here are made up for the tests.
-PAGE = "<title>Caf&eacute;</title><script>'<p>'</script><p>Un <b>thé</b><br>noir<!-- no --> <a class=x href='/a?b&amp;c'>ici</a>"
+PAGE = (
+    "<title>Caf&eacute;</title><script>'<p>'</script>"
+    "<p>Un <b>thé</b><br>noir<!-- no --> <a class=x href='/a?b&amp;c'>ici</a>"
+)
 
 
 def sha1(data: bytes) -> str:
@@ -41,7 +44,8 @@ def derive(spark, records) -> list[tuple[dict, bytes]]:
     return [(dict(parse_fields(row["header"])), row["block"]) for row in rows_of(derived)]
 
 
-AWKWARD_BLOCKS = [b"", b"\r\n", b"x\r\n\r\n", b"\r\n\r\n\r\ny\r", bytes(range(256)) * 9000, serialized([record(9, b"inner")])]
+NESTED_ARCHIVE = serialized([record(9, b"inner")])
+AWKWARD_BLOCKS = [b"", b"\r\n", b"x\r\n\r\n", b"\r\n\r\n\r\ny\r", bytes(range(256)) * 9000, NESTED_ARCHIVE]
 AWKWARD = [record(number, block) for number, block in enumerate([*AWKWARD_BLOCKS, b"end\r\n"])]
 
 
@@ -62,7 +66,8 @@ def test_derivatives_are_linked_and_keep_the_source_fields_and_digests(spark):
     assert [": ".join(field) for field in description["warc_fields"]] == source[0].split("\r\n")[1:]
     assert description["http_fields"][1:] == [["Via", "a"], ["Via", "b"]]
     assert description["digests"]["block"]["matches"]
-    assert description["digests"]["payload"] == {"stated": sha1(b"something else"), "actual": sha1(body), "matches": False}
+    payload = description["digests"]["payload"]
+    assert payload == {"stated": sha1(b"something else"), "actual": sha1(body), "matches": False}
     assert (description["status"], description["title"], description["links"]) == (200, "Café", ["/a?b&c"])
 
 
@@ -93,7 +98,8 @@ def test_odd_rows(spark):
         *[record(7, http(long_text, "Content-Type: text/plain"))] * 2,
     ]
     derived = derive(spark, records)
-    assert Counter(fields["WARC-Refers-To"][-2] for fields, _ in derived) == {"2": 1, "3": 1, "4": 1, "5": 2, "6": 2, "7": 4}
+    per_source = Counter(int(fields["WARC-Refers-To"][-2]) for fields, _ in derived)
+    assert per_source == {2: 1, 3: 1, 4: 1, 5: 2, 6: 2, 7: 4}
     assert json.loads(derived[2][1])["fault"] == "the payload is not valid gzip"
     assert derived[-2:] == derived[-4:-2] and derived[-1][1] == long_text
     assert derive(spark, []) == []
@@ -111,7 +117,9 @@ def test_written_files_are_standard_and_read_back_equal(spark, tmp_path):
 
 def test_damaged_files_are_accounted_for(spark, tmp_path):
     (tmp_path / "whole.warc").write_bytes(serialized(AWKWARD))
-    (tmp_path / "damaged.warc").write_bytes(b"junk\r\n\r\n" + serialized([record(1, b"sound"), record(2, b"x" * 50)])[:-6])
+    # This file is damaged on purpose, at both ends.
+    cut_short = serialized([record(1, b"sound"), record(2, b"x" * 50)])[:-6]
+    (tmp_path / "damaged.warc").write_bytes(b"junk\r\n\r\n" + cut_short)
     read = rows_of(read_warc(spark, tmp_path))
     assert [(row["header"], row["block"]) for row in read if "whole" in row["file"]] == AWKWARD
     damaged = [(row["block"], row["fault"]) for row in read if row["file"].endswith("damaged.warc")]
