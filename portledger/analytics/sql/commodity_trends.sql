@@ -17,8 +17,11 @@ select * exclude (month, prior),
        (100 * total_value / nullif(prior.total_value, 0) - 100)::decimal(38, 9)::decimal(25, 1) as value_change_pct,
        (100 * declarations / prior.declarations - 100)::decimal(38, 9)::decimal(25, 1) as volume_change_pct,
        avg_risk_score - ifnull(prior.avg_risk_score, avg_risk_score) as risk_score_delta,
-       ['DECLINING_FAST', 'DECLINING', 'STABLE', 'GROWING', 'SURGE'][
-           3 + ifnull(sign(value_change_pct) * len([step for step in [10, 50] if abs(value_change_pct) > step]), 0)
-       ] as trend_status
+       case when value_change_pct > 50 then 'SURGE'
+            when value_change_pct > 10 then 'GROWING'
+            when value_change_pct < -50 then 'DECLINING_FAST'
+            when value_change_pct < -10 then 'DECLINING'
+            else 'STABLE'
+       end as trend_status
 from paired
 order by year desc, month desc, total_value desc nulls first, hs_chapter, chapter_desc nulls first

@@ -75,11 +75,11 @@ def rounded_mean(column: str, places: int) -> Column:
 
 
 def rounded_mean_of_quotients(quotient: Column | str, places: int) -> Column:
-    """Aggregate: the rounded mean of decimal quotients that were cut off at fifteen places or more.
+    """Aggregate: the rounded mean of decimal quotients that were themselves rounded to fifteen places or more.
 
-    Rounding to thirteen places first restores an exact half that the cut, of thirds say, just missed.
+    Rounding to fifteen places first restores an exact half that their rounding, of thirds say, just missed.
     """
-    return F.round(F.round(F.avg(quotient), 13), places)
+    return F.round(F.round(F.avg(quotient), 15), places)
 
 
 def sum_where(condition: Column, column: str) -> Column:
