@@ -42,5 +42,7 @@ def segment_importers(star: Star, segments: int = 6, seed: int = 0) -> DataFrame
     if not standardised:
         return importers.withColumn("segment", F.lit(0))
     points = importers.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, predictionCol="segment").fit(points)
+    # Spark's k-means fails if it is asked for more centres than there are different points.
+    centres = points.select(names).distinct().limit(segments).count()
+    model = KMeans(k=centres, seed=seed, maxIter=100, tol=0.02, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
