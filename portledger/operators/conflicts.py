@@ -4,17 +4,18 @@ Deduplicating on one key after the other is wrong: of (1, a), (2, a), (2, b) the
 first and so must not block the third. Such chains can be of any length.
 
 Each pass finds rows that certainly win, and drops them and their rivals from the rows that are still open.
-Usually the rows are range-partitioned in arrival order and each task replays its own stretch, which settles
-all but the conflicts that reach back into an earlier stretch. A chain through many stretches would need a
-pass for each, so when progress stalls, a pass follows the chains instead, in a logarithmic number of steps.
+A row that comes first on every key wins, which settles nearly all rows in one pass of joins. When that stalls,
+the rows that are still open are grouped by what they conflict with, and each group is replayed in one task. Of a
+group too large for a task the earliest rows are replayed, and its plain chains are followed in logarithmic steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.aggregates import summarize
@@ -24,6 +25,9 @@ from portledger.operators.joins import lookup, prefilter, union_all
 from portledger.operators.numbering import number_rows
 from portledger.scratch import checkpoint, materialize
 
+# The most rows of one group that a task replays. It holds a few integers for each.
+_REPLAYED_ROWS = 1_000_000
+
 
 def insertable_in_turn(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The incoming rows that share none of the `keys` with a stored row or an earlier inserted one.
@@ -33,16 +37,16 @@ def insertable_in_turn(incoming: DataFrame, stored: DataFrame, keys: Sequence[st
     keys, order = list(keys), list(order)
     offered = checkpoint(first_per_key(incoming, keys, order))
     open_rows = _without_rivals(offered.select(*keys, *order), stored, keys)
-    winners, open_count, follow_chains = [], open_rows.count(), False
+    winners, open_count, judge, when_stalled = [], open_rows.count(), _find_leaders, cycle([_replay, _follow_chains])
     while open_count:
-        judged = materialize((_follow_chains if follow_chains else _replay)(open_rows, keys, order))
+        judged = materialize(judge(open_rows, keys, order))
         winners.append(judged.where("wins").select(*keys))
         undecided = judged.where("NOT wins").drop("wins")
         if undecided.isEmpty():
             break
         open_rows = _without_rivals(undecided, winners[-1], keys)
         count_before, open_count = open_count, open_rows.count()
-        follow_chains = not follow_chains and open_count > count_before / 2
+        judge = next(when_stalled) if open_count > count_before / 4 else _find_leaders
     if not winners:
         return offered.limit(0)
     return offered.join(union_all(winners), keys, "left_semi").select(*incoming.columns)
@@ -57,40 +61,52 @@ def _without_rivals(rows: DataFrame, inserted: DataFrame, keys: list[str]) -> Da
     return checkpoint(remaining)
 
 
-def _replay(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Drop the rows that certainly lose, and mark with `wins` those that certainly win."""
-    columns, position = [*keys, *order], F.struct(*order)
+def _with_earliest(rows: DataFrame, keys: list[str], position: Column) -> DataFrame:
+    """Add `first_<key>` for every key: the least position among the rows that share it."""
     marked = rows
     for key in keys:
         earliest = rows.groupBy(key).agg(F.min(position).alias(f"first_{key}"))
-        marked = lookup(marked, earliest, key, "inner", spread_by=order, skew_of=rows)
-    leads = [(position == F.col(f"first_{key}")).alias(f"leads_{key}") for key in keys]
-
-    def replay_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Per key: True for values that are taken, False for those known to be free. Others are open.
-        is_taken: list[dict] = [{} for _ in keys]
-        for batch in batches:
-            values = zip(*(batch[key].to_pylist() for key in keys))
-            firsts = zip(*(batch[f"leads_{key}"].to_pylist() for key in keys))
-            outcomes = []
-            for row, is_first in zip(values, firsts):
-                for known, value, first in zip(is_taken, row, is_first):
-                    if first:
-                        known[value] = False
-                states = [known.get(value) for known, value in zip(is_taken, row)]
-                if True in states:
-                    outcomes.append(None)
-                    continue
-                wins = None not in states
-                outcomes.append(wins)
-                for known, value in zip(is_taken, row):
-                    known[value] = True if wins else None
-            decided = pa.array(outcomes, pa.bool_())
-            yield batch.select(columns).append_column("wins", decided).filter(decided.is_valid())
-
-    schema = rows.select(*columns, F.lit(True).alias("wins")).schema.toNullable()
-    stretches = marked.select(*columns, *leads).repartitionByRange(*order).sortWithinPartitions(*order)
-    return stretches.mapInArrow(replay_stretch, schema)
+        marked = lookup(marked, earliest, key, "inner", skew_of=rows)
+    return marked
+
+
+def _find_leaders(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Mark with `wins` the rows that come first on every key."""
+    leads = " AND ".join(f"struct({', '.join(order)}) = first_{key}" for key in keys)
+    return _with_earliest(rows, keys, F.struct(*order)).selectExpr(*rows.columns, f"{leads} AS wins")
+
+
+def _replay(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Mark with `wins` the rows that get in when each group of conflicting rows is inserted in turn.
+
+    Whether a row gets in hangs on all before it, so this step is a loop. It sees only integers, for stalled rows.
+    """
+    firsts = [f"first_{key}" for key in keys]
+
+    def insert_in_turn(stretch: pa.Table) -> pa.Table:
+        stretch, taken, wins = stretch.sort_by("place"), set(), []
+        codes = [(stretch[name].to_numpy() * len(firsts) + which).tolist() for which, name in enumerate(firsts)]
+        for claims in zip(*codes):
+            wins.append(taken.isdisjoint(claims))
+            if wins[-1]:
+                taken.update(claims)
+        return stretch.select(["place"]).filter(wins)
+
+    placed = materialize(_with_earliest(number_rows(rows, order, "place"), keys, F.col("place")))
+    groups = connected_components(placed.select("place", F.explode(F.array(*firsts))).toDF("source", "target"))
+    lined_up = number_rows(groups.withColumnRenamed("node", "place"), ["component", "place"], "turn")
+    starts = lined_up.groupBy("component").agg(F.min("turn").alias("start"))
+    inserted = (
+        lookup(lined_up, starts, "component", "inner")
+        .where(f"turn - start < {_REPLAYED_ROWS}")
+        .join(placed, "place")
+        .selectExpr(f"start div {_REPLAYED_ROWS} AS stretch", "place", *firsts)
+        .groupBy("stretch")
+        .applyInArrow(insert_in_turn, "place bigint")
+    )
+    marked = placed.join(inserted.withColumn("is_inserted", F.lit(True)), "place", "left")
+    leads = F.least("place", *firsts) == F.col("place")
+    return marked.select(*rows.columns, F.coalesce("is_inserted", leads).alias("wins"))
 
 
 def _follow_chains(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

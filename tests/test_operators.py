@@ -188,6 +188,20 @@ def test_a_chain_through_all_partitions_is_not_replayed_stretch_by_stretch(spark
     assert replay.call_count == 1
 
 
+def test_rows_that_lead_or_lose_to_a_leader_are_never_replayed(spark, monkeypatch):
+    monkeypatch.setattr(conflicts, "_replay", Mock(side_effect=AssertionError))
+    assert_inserted_in_turn(spark, [(key, f"n{key}") for key in range(100)] + [(key, "other") for key in range(10, 50)])
+
+
+@pytest.mark.parametrize(("task_rows", "most_replays"), [(1_000_000, 1), (150, 3)])
+def test_a_branching_conflict_takes_no_pass_per_partition(spark, as_if_large, monkeypatch, task_rows, most_replays):
+    replay = Mock(wraps=conflicts._replay)
+    monkeypatch.setattr(conflicts, "_replay", replay)
+    monkeypatch.setattr(conflicts, "_REPLAYED_ROWS", task_rows)
+    assert_inserted_in_turn(spark, [(1000 + key, f"c{key + step}") for key in range(100) for step in range(3)])
+    assert replay.call_count <= most_replays
+
+
 def test_frequent_counts_stay_within_their_bound(spark):
     keys = skewed_keys(6000, others=500)
     estimates = defaultdict(int, count_frequent(columns_frame(spark, key=keys), ["key"], error=0.02).collect())
