@@ -9,13 +9,15 @@ commodity (price per kilogram).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import zero_if_null
 from portledger.operators.aggregates import summarize
 from portledger.operators.joins import lookup, star_join, with_known_size
 from portledger.operators.numbering import number_rows
+from portledger.operators.skew import split_off_hot
+from portledger.scratch import materialize
 from portledger.sources.star import Star
 
 _CHOICES = {"goods": "commodity_key", "partner": "exporter_key", "route": "route_key"}
@@ -34,23 +36,20 @@ def score_declaration_anomalies(star: Star) -> DataFrame:
         "ln(weight_kg) AS log_weight",
         "ln(declared_value) - ln(weight_kg) AS log_price",
     )
-    habits = declarations.groupBy("importer_key").agg(*_moments("log_value"), *_moments("log_weight"))
-    compared = declarations
-    for name, key in _CHOICES.items():
-        uses = with_known_size(summarize(declarations, ["importer_key", key], **{f"{name}_uses": F.count("*")}))
-        usual = F.expr(f"sum({name}_uses * ln({name}_uses)) / sum({name}_uses) AS {name}_usual")
-        habits = habits.join(uses.groupBy("importer_key").agg(usual), "importer_key", "left")
-        compared = lookup(compared, uses, ["importer_key", key], spread_by=["declaration_id"], skew_of=declarations)
+    importers = star.importers.select("importer_key", "importer_id")
+    ordinary, hot = split_off_hot(declarations, ["importer_key"])
+    compared = _with_habits_by_window(ordinary).join(importers, "importer_key")
+    if hot is not None:
+        compared = compared.unionByName(_with_habits_by_lookup(materialize(hot), importers))
 
-    importers = star.importers.select("importer_key", "importer_id").join(habits, "importer_key")
+    moments = (moment.alias(name) for name, moment in _moments("log_price").items())
+    prices = declarations.groupBy("commodity_key").agg(*moments)
     described = star_join(
         compared.select("declaration_id", *compared.drop("declaration_id").columns),
-        with_known_size(importers),
         optional=[
-            with_known_size(declarations.groupBy("commodity_key").agg(*_moments("log_price"))),
-            star.exporters.select("exporter_key", "exporter_id"),
-            star.commodities.select("commodity_key", "hs_code"),
+            with_known_size(prices.join(star.commodities.select("commodity_key", "hs_code"), "commodity_key", "left")),
             star.routes.select("route_key", "origin_country_code", "transport_mode"),
+            star.exporters.select("exporter_key", "exporter_id"),
         ],
         skew_of=declarations,
     )
@@ -75,12 +74,35 @@ def score_declaration_anomalies(star: Star) -> DataFrame:
     return number_rows(scored, [F.desc("anomaly_score"), "declaration_id"], "anomaly_rank")
 
 
-def _moments(amount: str) -> list[Column]:
-    return [
-        F.count(amount).alias(f"{amount}_count"),
-        F.sum(amount).alias(f"{amount}_sum"),
-        F.expr(f"sum({amount} * {amount}) AS {amount}_squares"),
-    ]
+def _with_habits_by_window(declarations: DataFrame) -> DataFrame:
+    """One shuffle by importer serves the counts of its choices and then its habits."""
+    uses = {
+        f"{name}_uses": F.when(F.col(key).isNotNull(), F.count("*").over(Window.partitionBy("importer_key", key)))
+        for name, key in _CHOICES.items()
+    }
+    habits = {name: habit.over(Window.partitionBy("importer_key")) for name, habit in _habits().items()}
+    return declarations.repartition("importer_key").withColumns(uses).withColumns(habits)
+
+
+def _with_habits_by_lookup(declarations: DataFrame, importers: DataFrame) -> DataFrame:
+    """The same for importers too large for one task, by aggregates that are joined back."""
+    counted = declarations
+    for name, key in _CHOICES.items():
+        uses = with_known_size(summarize(declarations, ["importer_key", key], **{f"{name}_uses": F.count("*")}))
+        counted = lookup(counted, uses, ["importer_key", key], spread_by=["declaration_id"], skew_of=declarations)
+    counted = materialize(counted)
+    habits = with_known_size(summarize(counted, ["importer_key"], **_habits()).join(importers, "importer_key"))
+    return lookup(counted, habits, "importer_key", "inner", spread_by=["declaration_id"])
+
+
+def _habits() -> dict[str, Column]:
+    usual = {f"{name}_usual": F.avg(F.ln(f"{name}_uses")) for name in _CHOICES}
+    return usual | _moments("log_value") | _moments("log_weight")
+
+
+def _moments(amount: str) -> dict[str, Column]:
+    squares = F.sum(F.col(amount) * F.col(amount))
+    return {f"{amount}_count": F.count(amount), f"{amount}_sum": F.sum(amount), f"{amount}_squares": squares}
 
 
 def _tail_surprise(amount: str) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup, with_known_size
-from portledger.scratch import checkpoint
+from portledger.operators.skew import split_off_hot
+from portledger.scratch import checkpoint, materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0) -> DataFrame:
@@ -37,19 +38,25 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, after
 def with_neighbour(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, offset: int) -> DataFrame:
     """Add the struct `name`: the row of the same key that lies `offset` places later in `order`, or null.
 
-    This is `lag` or `lead` for keys of any size. The sort cuts a large key over many tasks, and rows then
-    find their neighbours by number.
+    This is `lag` or `lead` for keys of any size. Ordinary keys take one window. The rows of hot keys are sorted over
+    many tasks, and then find their neighbours by number.
     """
-    numbered = number_rows(rows, [*key, *order], "_place")
+    ordinary, hot = split_off_hot(rows, key)
+    in_order = Window.partitionBy(*key).orderBy(*order)
+    paired = ordinary.withColumn(name, F.lead(F.struct(*rows.columns), offset).over(in_order))
+    if hot is None:
+        return paired
+    numbered = number_rows(hot, [*key, *order], "_place")
     neighbours = numbered.select(*key, (F.col("_place") - offset).alias("_place"), F.struct(*rows.columns).alias(name))
-    return numbered.join(neighbours, [*key, "_place"], "left").select(*rows.columns, name)
+    return paired.unionByName(numbered.join(neighbours, [*key, "_place"], "left").drop("_place"))
 
 
 def number_scanned_rows(scan: DataFrame, name: str, within: Column) -> DataFrame:
     """Number the rows of a file scan from 1 in stored order, files taken by name.
 
     Counting starts again for each value of `within`, an expression on the scan's `_metadata` that is kept
-    as the column `source`. The rows themselves are not shuffled.
+    as the column `source`. The rows themselves are not shuffled, but they are stored: how files are split can change
+    from one job to the next, so counts and numbers must come from one and the same scan.
     """
     piece = ["source", "_file", "_offset"]
     placed = scan.select(
@@ -58,12 +65,13 @@ def number_scanned_rows(scan: DataFrame, name: str, within: Column) -> DataFrame
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_offset"),
         F.monotonically_increasing_id().alias("_slot"),
-    )
+    ).transform(materialize)
     sizes = placed.groupBy(piece).agg(F.count("*").alias("size"), F.max("_slot").alias("last_slot"))
     rows_so_far = F.sum("size").over(Window.partitionBy("source").orderBy("_file", "_offset"))
     shifts = sizes.select(*piece, (rows_so_far - F.col("last_slot")).alias("_shift"))
     numbered = lookup(placed, with_known_size(shifts), piece, spread_by=["_slot"])
-    return numbered.select(*scan.columns, "source", (F.col("_slot") + F.col("_shift")).alias(name))
+    shift = F.coalesce("_shift", F.raise_error("a piece of a file was not counted"))
+    return numbered.select(*scan.columns, "source", (F.col("_slot") + shift).alias(name))
 
 
 def greatest_key(rows: DataFrame, key: str) -> int:

@@ -49,3 +49,17 @@ def with_pieces(rows: DataFrame, hot: DataFrame | None, on: Sequence[str], name:
     same_key = [F.col(column).eqNullSafe(F.col(f"_hot_{column}")) for column in on]
     joined = rows.join(F.broadcast(listed), same_key, "left")
     return joined.select(*rows.columns, F.coalesce(name, F.lit(1)).alias(name))
+
+
+def split_off_hot(
+    rows: DataFrame, on: Sequence[str], skew_of: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, any of which one task can take, and those of hot keys, or None if there are none.
+
+    Hot keys are looked for in `skew_of`, when that is cheaper to read than `rows`.
+    """
+    hot = hot_keys(rows if skew_of is None else skew_of, on)
+    if hot is None:
+        return rows, None
+    marked = with_pieces(rows, hot, on, "_pieces")
+    return marked.where("_pieces = 1").drop("_pieces"), marked.where("_pieces > 1").drop("_pieces")

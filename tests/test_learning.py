@@ -122,3 +122,9 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark):
     assert values_of(ranked, "anomaly_rank") == list(range(1, len(rows)))
     assert values_of(ranked.where("anomaly_rank <= 4"), "declaration_id", "main_reason") == list(enumerate(planted, 1))
     assert max(values_of(ranked.where("anomaly_rank > 4"), "anomaly_score")) < 1
+
+
+def test_hot_importers_get_the_same_anomaly_scores(spark, awkward_dir, request):
+    expected = rows_of(queries.score_declaration_anomalies(spark, awkward_dir))
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(rows_of(queries.score_declaration_anomalies(spark, awkward_dir)), expected)
