@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from portledger.functions.changes import changed_columns, changes
 from portledger.ingest.insert import valid_registry_messages
-from portledger.operators.numbering import with_neighbour
+from portledger.operators.joins import lookup
+from portledger.operators.numbering import number_rows, with_neighbour
+from portledger.operators.running import running_totals
 from portledger.schema import ARRIVAL_ORDER, FACT, IMPORTERS
+from portledger.scratch import materialize
 
 
 def declaration_amendments(feed: DataFrame) -> DataFrame:
@@ -44,3 +47,55 @@ def importer_history(feed: DataFrame) -> DataFrame:
     return with_neighbour(versions, ["importer_id"], ARRIVAL_ORDER, "next", offset=1).selectExpr(
         "feed_id", *columns, "changed", "received_at AS valid_from", "next.received_at AS valid_to"
     )
+
+
+def importer_versions(importers: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every version of each stored importer key, with `version_no` and `valid_from`.
+
+    The stored row is version 1, valid from the beginning. Each valid registry message for its `importer_id` that
+    changes an attribute starts the next, in order of arrival.
+    """
+    columns = IMPORTERS.business_columns
+    stored = importers.select("importer_key", "importer_id", F.struct(*columns).alias("stored"))
+    messages = valid_registry_messages(registry).select(*ARRIVAL_ORDER, *columns).distinct()
+    compared = with_neighbour(messages, ["importer_id"], ARRIVAL_ORDER, "previous", offset=-1)
+    changed = F.when(F.col("previous").isNull(), changed_columns(columns, "stored"))
+    later = compared.join(stored, "importer_id").where(changed.otherwise(changed_columns(columns, "previous")) != "")
+    later = number_rows(later.drop("previous", "stored"), ["importer_key", *ARRIVAL_ORDER], "place")
+    firsts = later.groupBy("importer_key").agg(F.min("place").alias("first_place"))
+    numbered = lookup(later, firsts, "importer_key", "inner", spread_by=["place"]).selectExpr(
+        "importer_key", *columns, "place - first_place + 2 AS version_no", "received_at AS valid_from"
+    )
+    first = importers.selectExpr("importer_key", *columns, "1L AS version_no")
+    return numbered.unionByName(first, allowMissingColumns=True)
+
+
+def importer_standing_at_filing(importers: DataFrame, registry: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each declaration message with the version of its importer that was in force when it arrived.
+
+    `standing` is ACTIVE, INACTIVE or, for a key that is not stored, UNKNOWN. A change at the very instant applies.
+    The version is found by counting an importer's changes up to each instant, so a firm with many filings and many
+    changes never has the two multiplied.
+    """
+    versions = materialize(importer_versions(importers, registry))
+    filings = materialize(feed.select("feed_id", "received_at", "declaration_no", "importer_key").distinct())
+    instant = ["importer_key", "received_at"]
+    starts = versions.where("version_no > 1").selectExpr("importer_key", "valid_from AS received_at", "1 AS changes")
+    instants = (
+        starts.unionByName(filings.where("importer_key IS NOT NULL").selectExpr(*instant, "0 AS changes"))
+        .groupBy(instant)
+        .agg(F.sum("changes").alias("changes"))
+        .withColumn("microsecond", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"))
+        .withColumn("day", F.to_date("received_at"))
+    )
+    counted = running_totals(instants, "importer_key", "day", "microsecond", {"so_far": F.col("changes")}, 2**26)
+    in_force = materialize(counted.selectExpr(*instant, "so_far + 1 AS version_no"))
+    dated = lookup(filings, in_force, instant, spread_by=["feed_id"])
+    return lookup(dated, versions, ["importer_key", "version_no"], spread_by=["feed_id"]).selectExpr(
+        *filings.columns,
+        "importer_id",
+        "if(is_active IS NULL, NULL, version_no) AS version_no",
+        "importer_name",
+        "importer_type",
+        "CASE is_active WHEN true THEN 'ACTIVE' WHEN false THEN 'INACTIVE' ELSE 'UNKNOWN' END AS standing",
+    )

@@ -13,11 +13,17 @@ from portledger.analytics import (
     history,
     inspections,
     networks,
+    publishing,
     rankings,
     traders,
     trends,
 )
+from portledger.ingest.setup import import_tables
+from portledger.operators.joins import union_all
+from portledger.plans.publishing import control_totals
+from portledger.scratch import checkpoint, scratch_folder
 from portledger.sources.star import Snapshot
+from portledger.sources.warehouse import Warehouse
 
 # A snapshot does not move with the clock, so its rankings are taken as of a fixed day.
 REPORTING_DAY = date(2026, 8, 31)
@@ -43,6 +49,21 @@ def commodity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.commodity_trends(Snapshot(spark, data_dir))
 
 
+def publish_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four analyses for two days a year apart, and return what each run left at the fixed paths."""
+    warehouse = Warehouse(spark, scratch_folder(spark))
+    warehouse.create_tables()
+    import_tables(warehouse, Snapshot(spark, data_dir))
+
+    def publish(as_of: date) -> DataFrame:
+        exports = publishing.publish_analyses(warehouse, as_of, warehouse.folder.child("reports"))
+        totals = control_totals({name: export.read() for name, export in exports.items()})
+        figures = "row_count", "declarations", "coalesce(total_value, 0) AS total_value"
+        return checkpoint(totals.selectExpr(f"DATE '{as_of}' AS as_of", "name AS report", *figures))
+
+    return union_all([publish(REPORTING_DAY.replace(year=REPORTING_DAY.year - 1)), publish(REPORTING_DAY)])
+
+
 def route_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's monthly traffic against a year earlier."""
     return trends.route_monthly_trends(Snapshot(spark, data_dir))
@@ -173,6 +194,12 @@ def declaration_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.declaration_amendments(Snapshot(spark, data_dir).declaration_feed)
 
 
+def importer_standing_at_filing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each declaration message with its importer as it was registered at that moment."""
+    snapshot = Snapshot(spark, data_dir)
+    return history.importer_standing_at_filing(snapshot.importers, snapshot.importer_feed, snapshot.declaration_feed)
+
+
 def importer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each importer in the registry feed, with the period in which it was valid."""
     return history.importer_history(Snapshot(spark, data_dir).importer_feed)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import percentage, rounded_ratio
-from portledger.functions.dates import between_dates, since_months_before
+from portledger.functions.dates import months_before
 from portledger.functions.measures import flagged_percentage, rounded_mean_score, total
 from portledger.operators.aggregates import Distinct, representative_keys, summarize
 from portledger.operators.joins import star_join, with_known_size
@@ -19,6 +19,8 @@ from portledger.sources.star import Star
 CORRIDOR = ("origin_country_code", "origin_country_name", "dest_country_code", "dest_country_name", "transport_mode")
 # Labels of the corridor quartiles, riskiest first.
 RISK_CATEGORIES = ("HIGH RISK", "ELEVATED", "MODERATE", "LOW RISK")
+# So many importers with their names take a few megabytes at most.
+_BROADCAST_WINNERS = 10_000
 
 
 def top_risk_importers(
@@ -29,7 +31,7 @@ def top_risk_importers(
     Registrations that agree on id, name and country count as one importer. The ranking needs only sums,
     so the costly distinct counts are taken afterwards, for the winners alone.
     """
-    recent = star.fact.where(since_months_before(as_of or date.today(), months))
+    recent = star.fact_between(months_before(as_of or date.today(), months))
     firms = star.importers.selectExpr(
         "importer_key", "struct(importer_id, importer_name, country_name AS importer_country) AS firm"
     )
@@ -59,7 +61,9 @@ def top_risk_importers(
         *(F.asc_nulls_last(f"firm.{name}") for name in ("importer_id", "importer_name", "importer_country")),
     ]
     eligible = per_firm.where(F.col("total_declarations") >= min_declarations)
-    winners = F.broadcast(checkpoint(eligible.orderBy(*ranking).limit(limit)))
+    winners = checkpoint(eligible.orderBy(*ranking).limit(limit))
+    if limit <= _BROADCAST_WINNERS:
+        winners = F.broadcast(winners)
 
     registrations = with_known_size(firms.join(winners, "firm", "left_semi").select("importer_key", "firm"))
     levels = F.expr("sort_array(collect_list(DISTINCT risk_level))")
@@ -81,7 +85,7 @@ def trade_corridor_analysis(star: Star, as_of: date | None = None) -> DataFrame:
     """
     year = (as_of or date.today()).year
     of_year = star_join(
-        star.fact.where(between_dates(date(year, 1, 1), date(year, 12, 31))),
+        star.fact_between(date(year, 1, 1), date(year, 12, 31)),
         star.dates.where(F.col("year") == year).select("date_key"),
         representative_keys(star.routes, "route_key", CORRIDOR, "corridor_key"),
     )

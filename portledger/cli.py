@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from portledger import full_run
+from portledger.analytics.history import importer_standing_at_filing
+from portledger.analytics.publishing import publish_analyses
 from portledger.catalogue import ANALYSES, FEED_ANALYSES, FEED_STREAMS, MERGES
-from portledger.ingest import layout, loader, quarantine, records, seeds, setup
+from portledger.ingest import layout, loader, migration, quarantine, records, repair, seeds, setup
+from portledger.learning.findings import publish_finding_scores
 from portledger.plans import incremental, publishing, reports
 from portledger.quality import checks, model_tests
 from portledger.quality.rules import QualityFailure, require_pass
-from portledger.schema import FACT, STAR_TABLES
+from portledger.schema import DECLARATION_FEED, FACT, IMPORTER_FEED, STAR_TABLES
 from portledger.scratch import checkpoint
 from portledger.session import build_session
 from portledger.sources.csv_export import write_csv
@@ -34,14 +39,16 @@ logger = logging.getLogger(__name__)
 _EXPECTED_FAILURES = (
     AnalysisException,
     ConflictingChange,
+    FileExistsError,
     loader.LoadRejected,
+    records.RecordsLost,
     publishing.GrainViolation,
     QualityFailure,
     MissingTable,
     ValueError,
 )
 _ROWS_SHOWN = 100
-_OUTPUT_HELP = "write all rows to this new folder as CSV, instead of showing the first ones"
+_OUTPUT_HELP = "write all rows to this folder as CSV, instead of showing the first ones"
 # How the option for a parameter of an analysis is read, by the parameter's annotation.
 _OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat, "date | None": date.fromisoformat}
 
@@ -73,7 +80,8 @@ def _calendar(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load CSV files, each whole or not at all."""
     options = {"truncate": args.truncate, "cascade": args.cascade, "dry_run": args.dry_run}
-    loader.load_csv(warehouse, args.path, args.table, **options).files.show(_ROWS_SHOWN, truncate=False)
+    files = loader.load_csv(warehouse, args.path, args.table, **options).files
+    _deliver(files.drop("first_fault"), args.output)
 
 
 def _faults(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -93,8 +101,21 @@ def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     job(warehouse, warehouse.spark.read.schema(feed.ddl).parquet(args.path))
 
 
+def _migrate(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Move the seven tables into another warehouse through CSV files, keeping their keys."""
+    target = Warehouse(warehouse.spark, args.target)
+    target.create_tables()
+    outcomes = migration.load_dump(target, args.dump, migration.dump_tables(warehouse.frozen(), args.dump))
+    outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show(_ROWS_SHOWN)
+
+
+def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Give every unknown trader, commodity, route and post a placeholder row."""
+    _deliver(repair.repair_orphan_keys(warehouse), args.output)
+
+
 def _cluster(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Store a copy of the fact laid out by date."""
+    """Rewrite the fact sorted by date, importer and commodity."""
     layout.cluster_fact_by_date(warehouse)
 
 
@@ -128,6 +149,13 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
     require_pass(report)
 
 
+def _check_own(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run the checks that a JSON file lists."""
+    results = checkpoint(checks.run_checks(warehouse, checks.described_checks(json.loads(Path(args.file).read_text()))))
+    _deliver(results, args.output)
+    require_pass(results)
+
+
 def _test(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Run the declared tests on the staging view and the marts."""
     results = checkpoint(model_tests.run_model_tests(warehouse))
@@ -148,6 +176,23 @@ def _history(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _deliver(analysis(warehouse.spark.read.schema(feed.ddl).parquet(args.path)), args.output)
 
 
+def _standing(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show or write each archived declaration message with its importer's standing at that moment."""
+    registry = warehouse.spark.read.schema(IMPORTER_FEED.ddl).parquet(args.registry)
+    feed = warehouse.spark.read.schema(DECLARATION_FEED.ddl).parquet(args.feed)
+    _deliver(importer_standing_at_filing(warehouse.importers, registry, feed), args.output)
+
+
+def _score(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store each later declaration's chance of a finding, and show how well the scores rank."""
+    publish_finding_scores(warehouse, args.cutoff)[1].show()
+
+
+def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Export the four standing analyses to fixed paths, in place of the last run's."""
+    publish_analyses(warehouse, args.as_of, args.reports)
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Export a report, or the result of an SQL statement, as CSV."""
     print(reports.export_report(warehouse, args.report, sql=args.sql, path=args.output).path)
@@ -191,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def subparser(handler: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__)
+        added = commands.add_parser(handler.__name__.lstrip("_").replace("_", "-"), help=handler.__doc__)
         added.set_defaults(handler=handler)
         return added
 
@@ -210,6 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--truncate", action="store_true", help="replace the table's rows")
     option("--cascade", action="store_true", help="also empty the fact when a dimension is replaced")
     option("--dry-run", action="store_true", help="only count records and compare headers")
+    option("--output", help=_OUTPUT_HELP)
 
     option = command(_faults)
     option("path")
@@ -222,6 +268,11 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=MERGES)
     option("path")
 
+    option = command(_migrate)
+    option("dump", help="the folder for the CSV files")
+    option("target", help="the folder of the other warehouse")
+
+    command(_repair)("--output", help=_OUTPUT_HELP)
     command(_cluster)
     command(_compact)("table")
     command(_unused)
@@ -232,6 +283,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--category", action="append", choices=checks.CATEGORIES)
     option("--verbose", action="store_true", help="list the checks that passed too")
 
+    option = command(_check_own)
+    option("file", help='a list such as [{"check": "unique", "table": "dim_importer", "column": "tax_id"}]')
+    option("--output", help=_OUTPUT_HELP)
+
     command(_test)
     _add_analyses(subparser(_analyse))
 
@@ -240,6 +295,17 @@ def _parser() -> argparse.ArgumentParser:
     option("path")
     option("--output", help=_OUTPUT_HELP)
 
+    option = command(_standing)
+    option("registry")
+    option("feed")
+    option("--output", help=_OUTPUT_HELP)
+
+    command(_score)("cutoff", type=date.fromisoformat)
+
+    option = command(_publish)
+    option("--as-of", type=date.fromisoformat, default=date.today())
+    option("--reports", default="reports")
+
     option = command(_export)
     option("--report", choices=reports.REPORTS)
     option("--sql", help="a Spark SQL statement; overrides --report")

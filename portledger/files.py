@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,11 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
@@ -36,6 +42,16 @@ class Folder:
         matches = self._file_system.globStatus(self._path_class(f"{literal(self.path)}/{pattern}")) or []
         return [status.getPath().toString() for status in matches]
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether `find` would return anything. The matches themselves stay in the JVM."""
+        return bool(self._file_system.globStatus(self._path_class(f"{literal(self.path)}/{pattern}")))
+
+    def usage(self) -> Usage:
+        """The number and bytes of the data files here and below."""
+        summary = self._file_system.getContentSummary(self._path_class(self.path))
+        has_marker = summary.getDirectoryCount() and self.has("_SUCCESS")
+        return Usage(summary.getFileCount() - has_marker, summary.getLength())
+
     def make_folder(self, name: str) -> None:
         self._file_system.mkdirs(self._locate(name))
 
@@ -47,14 +63,23 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Write a new file that readers see whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._file_system.create(self._locate(draft), False)
+        stream = self._file_system.create(self._locate(name), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.rename(draft, name)
+
+    def claim(self, folder: str, file: str, text: str) -> bool:
+        """Create a folder with one file in it, all at once. False if someone else has created it, even just now.
+
+        Renaming a file can replace another's. Renaming a folder cannot: it fails, or lands inside the other.
+        """
+        draft = f"{folder}.{uuid.uuid4().hex}.draft"
+        self.create_text(f"{draft}/{file}", text)
+        is_renamed = self._file_system.rename(self._locate(draft), self._locate(folder))
+        if not is_renamed and not self.has(folder):
+            raise OSError(f"could not rename {self.child(draft)} to {folder}")
+        return is_renamed and not self.has(f"{folder}/{draft.rpartition('/')[2]}")
 
     def rename(self, old: str, new: str) -> None:
         """Give a file or folder a name that is not taken yet."""

@@ -16,6 +16,7 @@ from portledger.ingest.queries import REHEARSAL_TIME
 from portledger.plans.marts import MARTS
 from portledger.plans.publishing import MODELS, control_totals, store_mart, store_summary
 from portledger.plans.reports import REPORTS, Export, export_report
+from portledger.plans.rollups import SharedRollups
 from portledger.plans.staging import STAGING_VIEW, staged
 from portledger.plans.summaries import SUMMARIES
 from portledger.quality.checks import quality_report
@@ -29,7 +30,8 @@ from portledger.sources.warehouse import Change, Warehouse
 logger = logging.getLogger(__name__)
 
 QUALITY_REPORT = "dq_report"
-_STEPS_DONE = "full_run_steps_done"
+# The position of the fact that an unfinished run has published.
+_PUBLISHED_AT, _NO_RUN_OPEN = "full_run_published_at", -1
 
 
 @dataclass(frozen=True)
@@ -56,25 +58,26 @@ def run_warehouse(
     """Load the dropped declaration files, rebuild everything that is derived, and export the five reports.
 
     Rejected files go to the load log and failed checks to the stored quality report; neither stops the
-    run. Each step records its completion together with its output, so a run that was stopped carries on
-    at the step that did not finish. A second complete run loads no row twice.
+    run. The load adds no row twice, so every run does it, and a run that was stopped also picks up the files
+    dropped since. Only if that adds nothing does it reuse what it had published before the stop.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     warehouse.create_tables()
 
-    steps = {"load": partial(_load_declarations, drop_folder, now or datetime.now()), "publish": _publish}
-    for number, (name, step) in enumerate(steps.items(), start=1):
-        if number <= (warehouse.mark(_STEPS_DONE) or 0):
-            logger.info("step %s was finished before the run stopped", name)
-            continue
-        with warehouse.change() as change:
-            step(change)
-            change.mark(_STEPS_DONE, number)
+    with warehouse.change() as change:
+        _load_declarations(drop_folder, now or datetime.now(), change)
+    with warehouse.change() as change:
+        position = change.warehouse.position(FACT.name)
+        if change.warehouse.mark(_PUBLISHED_AT) == position:
+            logger.info("marts, summaries and checks were published before the run stopped")
+        else:
+            _publish(change)
+            change.mark(_PUBLISHED_AT, position)
 
     warehouse.publish_view(STAGING_VIEW, staged)
     exports = run_concurrently(spark, lambda name: export_report(warehouse, name, folder=report_folder), REPORTS)
     with warehouse.change() as change:
-        change.mark(_STEPS_DONE, 0)
+        change.mark(_PUBLISHED_AT, _NO_RUN_OPEN)
     return RunResult(warehouse, dict(zip(REPORTS, exports)))
 
 
@@ -92,10 +95,11 @@ def _load_declarations(drop_folder: str, now: datetime, change: Change) -> None:
 
 
 def _publish(change: Change) -> None:
-    """Marts, summaries and the quality report all read the same fact, so they are built side by side."""
+    """Marts, summaries and the quality report are built side by side, and what they share only once."""
+    rollups = SharedRollups(change.warehouse)
     jobs = [
-        *(partial(store_mart, change, name) for name in MARTS),
-        *(partial(store_summary, change, name) for name in SUMMARIES),
+        *(partial(store_mart, change, name, rollups) for name in MARTS),
+        *(partial(store_summary, change, name, rollups) for name in SUMMARIES),
         lambda: change.replace(QUALITY_REPORT, quality_report(change.warehouse, verbose=True)),
     ]
     run_concurrently(change.warehouse.spark, lambda job: job(), jobs)

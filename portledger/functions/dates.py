@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -52,11 +53,13 @@ def calendar_attributes(day: Column, four_fiscal_quarters: bool = False) -> dict
     }
 
 
-def since_months_before(as_of: date, months: int) -> Column:
-    """Rows dated `months` before `as_of` or later. The bound folds to a literal and reaches the scan."""
-    return F.col("date_key") >= date_key(F.add_months(F.lit(as_of), -months))
+def months_before(day: date, months: int) -> date:
+    """The same day of an earlier month, or that month's last if it is shorter."""
+    year, month = divmod(12 * day.year + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
 
 
-def between_dates(first: date, last: date) -> Column:
-    """Rows dated from `first` to `last`, ends included. The bounds reach the scan."""
-    return F.col("date_key").between(int(f"{first:%Y%m%d}"), int(f"{last:%Y%m%d}"))
+def between_dates(first: date, last: date | None = None) -> Column:
+    """Rows dated from `first` to `last`, ends included, or from `first` on. The bounds reach the scan."""
+    is_late_enough = F.col("date_key") >= int(f"{first:%Y%m%d}")
+    return is_late_enough & (F.col("date_key") <= int(f"{last:%Y%m%d}")) if last else is_late_enough

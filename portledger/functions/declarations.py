@@ -60,9 +60,9 @@ def is_priced() -> Column:
     return (F.col("declared_value") > 0) & (F.col("weight_kg") > 0)
 
 
-def unit_value() -> Column:
-    """Declared value per kilogram; null for a zero weight."""
-    return F.try_divide(F.col("declared_value").cast("double"), F.col("weight_kg").cast("double"))
+def unit_value(prefix: str = "") -> Column:
+    """Declared value per kilogram, from the two columns with that prefix; null for a zero weight."""
+    return F.try_divide(F.col(f"{prefix}declared_value").cast("double"), F.col(f"{prefix}weight_kg").cast("double"))
 
 
 def duty_at_rate(value: Column, percent: Column) -> Column:

@@ -14,6 +14,9 @@ from portledger.functions.arithmetic import (
     sum_in_halves,
 )
 
+# Where raw and cleaned figures stand side by side, this prefix marks the cleaned ones.
+CLEAN = "clean_"
+
 # For each figure of a declaration, its decimal places and the digits that its totals get.
 _TOTAL_TYPES = {
     "declared_value": (2, 25),
@@ -27,7 +30,7 @@ _TOTAL_TYPES = {
 
 def total(figure: str, where: str | None = None) -> Column:
     """The exact sum, over the declarations that meet the SQL condition `where` if there is one."""
-    return decimal_sum(f"if({where}, {figure}, NULL)" if where else figure, *_TOTAL_TYPES[figure])
+    return decimal_sum(f"if({where}, {figure}, NULL)" if where else figure, *_TOTAL_TYPES[figure.removeprefix(CLEAN)])
 
 
 def partial_totals(*figures: str) -> dict[str, Column]:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portledger.ingest.numbers import keeping_numbers, stored_numbers
 from portledger.operators.conflicts import insertable_in_turn
 from portledger.operators.dedupe import first_arrivals, is_complete, last_per_key, without_stored
-from portledger.operators.joins import fits_broadcast, lookup, sieve, union_all
+from portledger.operators.joins import fits_broadcast, lookup, prefilter, union_all
 from portledger.operators.numbering import greatest_key, number_rows
 from portledger.schema import ARRIVAL_ORDER, FACT, IMPORTERS, IMPORTER_FEED, Table
-from portledger.scratch import checkpoint
+from portledger.scratch import materialize
+from portledger.sources.table_files import FOLDER
 from portledger.sources.warehouse import Change, Warehouse
 
 INSERTED, UPDATED, UNCHANGED = "INSERTED", "UPDATED", "UNCHANGED"
@@ -22,27 +24,43 @@ SKIPPED, INVALID = "SKIPPED", "INVALID"
 def new_rows(incoming: DataFrame, stored: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
     """The incoming rows that collide, on no unique key, with a stored row or an earlier new one.
 
-    As in SQL, a key that contains a null collides with nothing.
+    As in SQL, a key that contains a null collides with nothing. A surrogate key that the rows bring counts too.
     """
-    if len(table.unique_keys) > 1:
-        return insertable_in_turn(incoming, stored, [column for (column,) in table.unique_keys], order)
-    (key,) = table.unique_keys
-    fresh = first_arrivals(incoming, stored, key, order)
-    if all(field.required for field in table.fields if field.name in key):
+    keys = (table.with_own_key if table.surrogate_key in incoming.columns else table).unique_keys
+    if len(keys) > 1:
+
+        def claims(in_place_of_nulls: str) -> dict[str, Column]:
+            own = F.expr(in_place_of_nulls)
+            structs = (F.struct(*key, F.when(~is_complete(key), own).alias("own")) for key in keys)
+            return {f"_key_{number}": claim for number, claim in enumerate(structs)}
+
+        offered = claims(f"to_json(struct({', '.join(order)}))")
+        taken = stored.withColumns(claims("''"))
+        return insertable_in_turn(incoming.withColumns(offered), taken, list(offered), order).drop(*offered)
+    fresh = first_arrivals(incoming, stored, keys[0], order)
+    if all(field.required for field in table.fields if field.name in keys[0]):
         return fresh
-    return fresh.unionByName(incoming.where(~is_complete(key)))
+    return fresh.unionByName(incoming.where(~is_complete(keys[0])))
 
 
 def with_surrogate_keys(change: Change, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give rows the table's next surrogate keys in the given order, if the table generates its keys."""
-    return number_rows(rows, order, table.surrogate_key, change.last_key(table)) if table.surrogate_key else rows
+    """Give the rows that bring no surrogate key the table's next ones in the given order, if it generates keys."""
+    key = table.surrogate_key
+    if not key:
+        return rows
+    if key not in rows.columns:
+        return number_rows(rows, order, key, change.last_key(table))
+    rows = materialize(rows)
+    last = max(change.last_key(table), greatest_key(rows, key))
+    return rows.where(f"{key} IS NOT NULL").unionByName(number_rows(rows.where(f"{key} IS NULL"), order, key, last))
 
 
 def insert_rows(change: Change, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Append the `new_rows` under generated keys, and return them with their `order` columns in front."""
-    fresh = new_rows(rows, change.warehouse.read(table.name), table, order)
-    keyed = with_surrogate_keys(change, table, fresh, order)
-    return change.append(table.name, keyed.selectExpr(*order, *table.columns))
+    """Append the `new_rows` under their own or generated keys, and return them with their `order` columns in front."""
+    needs_only_numbers = table is FACT and table.surrogate_key not in rows.columns
+    stored = stored_numbers(change, rows) if needs_only_numbers else change.warehouse.read(table.name)
+    keyed = with_surrogate_keys(change, table, new_rows(rows, stored, table, order), order)
+    return change.append(table.name, keyed.selectExpr(*dict.fromkeys([*order, *table.columns])))
 
 
 def _stamped(messages: DataFrame) -> DataFrame:
@@ -87,41 +105,39 @@ def upsert_latest(warehouse: Warehouse, table: Table, feed: DataFrame) -> DataFr
     """Apply the latest message of every natural key, and return the whole table with each row's `action`.
 
     A stored row that differs takes the message's values but keeps its surrogate key and `created_at`; an
-    unknown natural key is inserted. Only the files that hold one of the feed's keys are rewritten, and only
-    the rows in them that may have such a key are shuffled.
+    unknown natural key is inserted. Only the folders in which a row really changes are rewritten. They are found
+    by comparing keys and digests, so the other columns of the table are not shuffled for it.
     """
-    (key,) = map(list, table.unique_keys)
+    (key,), surrogate = map(list, table.unique_keys), table.surrogate_key
     keyed = feed.where(is_complete(key)).select(*table.business_columns, *ARRIVAL_ORDER)
-    latest = checkpoint(last_per_key(keyed, key, ARRIVAL_ORDER))
+    # A hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*table.business_columns, *map(F.isnull, table.business_columns))
 
     with warehouse.change() as change:
-        split = warehouse.split_by_keys(table.name, latest.select(*key))
-        candidates, bystanders = split.touched, split.touched.limit(0)
-        if not fits_broadcast(latest):
-            candidates, bystanders = sieve(split.touched, latest.select(*key))
-        fresh = with_surrogate_keys(change, table, without_stored(latest, split.touched, key), ARRIVAL_ORDER)
-        parts = [
-            _amended(candidates, latest, table),
-            bystanders.withColumn("action", F.lit(UNCHANGED)),
-            _stamped(fresh).select(*table.columns, F.lit(INSERTED).alias("action")),
-        ]
-        written = change.replace(table.name, union_all(parts), keep=split.untouched_files)
-    return written.unionByName(split.untouched.withColumn("action", F.lit(UNCHANGED)))
-
-
-def _amended(stored: DataFrame, latest: DataFrame, table: Table) -> DataFrame:
-    """The stored rows with the values of their latest message, if there is one, and their `action`."""
-    (key,) = map(list, table.unique_keys)
-    attributes = [column for column in table.business_columns if column not in key]
-    versions = latest.select(*key, "received_at", F.struct(*attributes).alias("sent"))
-    differs = F.col("sent").isNotNull() & ~F.struct(*attributes).eqNullSafe(F.col("sent"))
-    replacements = {column: f"sent.{column}" for column in attributes} | {"updated_at": "received_at"}
-    return (
-        lookup(stored, versions, key, spread_by=[table.surrogate_key])
-        .withColumn("differs", differs)
-        .withColumns({old: F.expr(f"if(differs, {new}, {old})") for old, new in replacements.items()})
-        .select(*table.columns, F.when(F.col("differs"), UPDATED).otherwise(UNCHANGED).alias("action"))
-    )
+        latest, files = materialize(last_per_key(keyed, key, ARRIVAL_ORDER)), change.warehouse.files(table.name)
+        stored = files.located().select(*key, surrogate, "created_at", FOLDER, digest.alias("stored_digest"))
+        candidates = prefilter(stored, latest.select(key))
+        matched = materialize(lookup(candidates, latest, key, "inner", spread_by=[surrogate]))
+        amended = matched.where(digest != F.col("stored_digest")).withColumn("updated_at", F.col("received_at"))
+
+        changed_paths = files.paths_of(amended)
+        parts = [_with_action(files.rows(sorted(set(files.table.paths) - set(changed_paths))), table, UNCHANGED)]
+        if changed_paths:
+            ids = amended.select(surrogate)
+            are_few = fits_broadcast(ids)
+            others = files.rows(changed_paths).join(F.broadcast(ids) if are_few else ids, surrogate, "left_anti")
+            rows = _with_action(others, table, UNCHANGED).unionByName(_with_action(amended, table, UPDATED))
+            with keeping_numbers(change, table.name):
+                parts.append(change.replace_folders(table.name, changed_paths, rows, rearrange=not are_few))
+        unknown = materialize(without_stored(latest, matched, key))
+        if not unknown.isEmpty():
+            fresh = _stamped(with_surrogate_keys(change, table, unknown, ARRIVAL_ORDER))
+            parts.append(change.append(table.name, _with_action(fresh, table, INSERTED)))
+    return union_all(parts)
+
+
+def _with_action(rows: DataFrame, table: Table, action: str) -> DataFrame:
+    return rows.selectExpr(*table.columns, f"'{action}' AS action")
 
 
 def upsert_declarations(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

@@ -5,53 +5,35 @@ Neither job changes a row. Incremental refreshes of a rearranged table start fro
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.dates import between_dates
+from portledger.files import Folder
+from portledger.ingest.numbers import keeping_numbers
 from portledger.operators.joins import star_join
 from portledger.schema import FACT
-from portledger.sources.warehouse import Warehouse
-
-# The fact as it was last arranged, with the partition column `date_year`. It shares its files with the fact.
-FACT_BY_DATE = "fact_declarations_by_date"
-
-# The id comes last so that range partitioning can cut even one importer's busiest day.
-_FILE_ORDER = ("date_year", "date_key", "importer_key", "commodity_key", "declaration_id")
+from portledger.sources.warehouse import FACT_LAYOUT, Warehouse
 
 
 def cluster_fact_by_date(warehouse: Warehouse) -> DataFrame:
     """Rewrite the fact with one folder per year, in files of even size sorted by day, importer and commodity.
 
-    This does what indexes do in a database: every filter on dates can then skip most files. Rows without a
-    calendar day go under a null year. Running it again replaces the table.
+    Every write keeps to the years and sorts its own files; this sorts across all of them, so that a filter on dates
+    can skip most files of a year too. Rows without a calendar day go under a null year. Returns the written rows.
     """
-    with warehouse.change() as change:
-        years = change.warehouse.dates.select("date_key", F.col("year").cast("int").alias("date_year"))
-        dated = star_join(change.warehouse.fact, optional=[years])
-        arranged = dated.repartitionByRange(*_FILE_ORDER).sortWithinPartitions(*_FILE_ORDER)
-        written = change.replace(FACT_BY_DATE, arranged, partition_by="date_year")
-        change.share_partitions(FACT.name, of=FACT_BY_DATE)
-        return written
-
-
-def read_date_range(warehouse: Warehouse, first: date, last: date) -> DataFrame:
-    """The declarations of a range of calendar days. Of an arranged fact, only that range's years are opened."""
-    tables = warehouse.frozen()
-    candidates = tables.fact
-    if (added := tables.appended_since(FACT.name, tables.mark(FACT_BY_DATE))) is not None:
-        of_years = tables.read(FACT_BY_DATE).where(F.col("date_year").between(first.year, last.year))
-        candidates = of_years.drop("date_year").unionByName(added)
-    return star_join(candidates.where(between_dates(first, last)), tables.dates.select("date_key"))
+    with warehouse.change() as change, keeping_numbers(change, FACT.name):
+        years = change.warehouse.dates.select("date_key", F.col("year").cast("int").alias(FACT_LAYOUT.partition))
+        files = change.warehouse.files(FACT.name)
+        dated = star_join(files.rows(), optional=[years])
+        return change.replace_folders(FACT.name, files.table.paths, dated, rearrange=True)
 
 
 def compact_table(warehouse: Warehouse, name: str, small_bytes: int = 32 * 1024 * 1024) -> None:
-    """Merge the small files that frequent loads and streams leave in a table. Larger files are not rewritten."""
-    if name == FACT_BY_DATE:
-        raise ValueError(f"{name} is written in files of even size already")
-    with warehouse.change() as change:
-        split = warehouse.split_by_size(name, small_bytes)
-        if len(split.touched.inputFiles()) > 1:
-            change.replace(name, split.touched.hint("rebalance"), keep=split.untouched_files)
+    """Merge the folders of small files that frequent loads and streams leave. Other folders are not rewritten."""
+    with warehouse.change() as change, keeping_numbers(change, name):
+        files = change.warehouse.files(name)
+        sizes = {path: Folder(warehouse.spark, path).usage() for path in files.table.paths}
+        small = [path for path, (count, size) in sizes.items() if size <= count * small_bytes]
+        partitions = {files.folder_of(path).partition("/")[2] for path in small}
+        if sum(sizes[path].files for path in small) > len(partitions):
+            change.replace_folders(name, small, files.rows(small), rearrange=True)

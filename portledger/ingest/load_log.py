@@ -23,51 +23,66 @@ logger = logging.getLogger(__name__)
 LOAD_LOG = "load_log"
 LOAD_LOG_SCHEMA = (
     "target_table string, file_name string, status string, rows_read bigint, rows_inserted bigint,"
-    " rows_skipped bigint, inserted_value decimal(25,2), extra_columns string, missing_columns string,"
-    " first_fault struct<line_no: bigint, column_name: string, rule: string>,"
-    " excused_up_to bigint, loaded_at timestamp_ntz"
+    " rows_skipped bigint, rows_quarantined bigint, inserted_value decimal(25,2), extra_columns string,"
+    " missing_columns string, first_fault struct<line_no: bigint, column_name: string, rule: string>,"
+    " fingerprint bigint, excused_up_to bigint, loaded_at timestamp_ntz"
 )
 LOADED, REJECTED, EMPTY, UNKNOWN_TABLE = "LOADED", "REJECTED", "EMPTY", "UNKNOWN_TABLE"
+# Spark cannot read a file whose name starts with `_` or `.`.
+HIDDEN = "HIDDEN"
 
 
 class TableOutcome(NamedTuple):
-    """One table's `inserted` rows, and its `rejected` files, each with its `first_fault`."""
+    """One table's `inserted` rows, and its `files`: each with the `first_fault` that rejects it, or its `set_aside`."""
 
     inserted: DataFrame
-    rejected: DataFrame
+    files: DataFrame
 
 
 def log_entries(
     headers: DataFrame, outcomes: Mapping[str, TableOutcome], excused_up_to: int | None, now: datetime
 ) -> DataFrame:
     """The log's row for every file in `headers`. A target without an outcome counts as unknown."""
-    rejected, inserted = [], []
+    judged, inserted = [], []
     for table, outcome in outcomes.items():
         target, value = f"'{table}' AS target_table", "declared_value" if table == FACT.name else "0.00"
-        rejected.append(outcome.rejected.selectExpr(target, "file_name", "first_fault"))
+        given = outcome.files.columns
+        verdicts = (name if name in given else f"NULL AS {name}" for name in ("first_fault", "set_aside"))
+        judged.append(outcome.files.selectExpr(target, "file_name", *verdicts))
         inserted.append(outcome.inserted.selectExpr(target, "file_name", f"{value} AS declared_value"))
     counts = summarize(union_all(inserted), FILE, inserted=F.count("*"), value=total("declared_value"))
     status = (
-        F.when(~F.col("target_table").isin(*outcomes), UNKNOWN_TABLE)
-        .when(F.col("rows_read") == 0, EMPTY)
+        F.when(F.col("is_hidden"), HIDDEN)
+        .when(~F.col("target_table").isin(*outcomes), UNKNOWN_TABLE)
         .when(F.col("first_fault").isNotNull(), REJECTED)
+        .when(F.col("rows_read") == 0, EMPTY)
         .otherwise(LOADED)
     )
+    undecodable = "named_struct('line_no', undecodable_line, 'column_name', '', 'rule', 'encoding')"
     return (
         compare_headers(headers)
-        .join(union_all(rejected), FILE, "left")
+        .join(union_all(judged), FILE, "left")
         .join(counts, FILE, "left")
-        .withColumns({"status": status, "rows_inserted": zero_if_null("inserted")})
+        .withColumn("first_fault", F.expr(f"if(undecodable_line IS NULL, first_fault, {undecodable})"))
+        .withColumns(
+            {
+                "status": status,
+                "rows_inserted": zero_if_null("inserted"),
+                "set_aside": zero_if_null("set_aside").cast("bigint"),
+            }
+        )
         .select(
             *FILE,
             "status",
             "rows_read",
             "rows_inserted",
-            F.expr(f"if(status = '{LOADED}', rows_read - rows_inserted, 0) AS rows_skipped"),
+            F.expr(f"if(status = '{LOADED}', rows_read - rows_inserted - set_aside, 0) AS rows_skipped"),
+            F.col("set_aside").alias("rows_quarantined"),
             zero_if_null("value").alias("inserted_value"),
             "extra_columns",
             "missing_columns",
             "first_fault",
+            "fingerprint",
             F.lit(excused_up_to).cast("bigint").alias("excused_up_to"),
             wall_clock(now).alias("loaded_at"),
         )
@@ -75,10 +90,15 @@ def log_entries(
 
 
 def report(entries: DataFrame) -> int:
-    """Tell the logger how the headers fitted and why files were refused, and return the number refused."""
+    """Tell the logger how the headers fitted and why files were refused, and return the number refused.
+
+    A hidden file counts as refused if it is named like a CSV file.
+    """
     log_header_mismatches(entries)
-    refused = entries.where(F.col("status").isin(REJECTED, UNKNOWN_TABLE))
-    cause = F.expr("coalesce(trim(first_fault.column_name || ' ' || first_fault.rule), 'unknown table')")
+    is_hidden_csv = (F.col("status") == HIDDEN) & F.col("file_name").ilike("%.csv")
+    refused = entries.where(F.col("status").isin(REJECTED, UNKNOWN_TABLE) | is_hidden_csv)
+    fault = "trim(first_fault.column_name || ' ' || first_fault.rule)"
+    cause = F.expr(f"coalesce({fault}, lower(replace(status, '_', ' ')))")
     example = F.min(F.concat_ws(" line ", "file_name", "first_fault.line_no"))
     # There is at most one cause per declared column and rule.
     causes = refused.groupBy(cause).agg(F.count("*"), example).collect()

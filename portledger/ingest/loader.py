@@ -1,8 +1,8 @@
 """Loading CSV files into the warehouse, each file whole or not at all.
 
 One fault rejects a file. Records of the other files are taken in order of file name and line, and one
-whose unique key is already taken is skipped. All files are judged before anything is written, and the new
-rows become visible in one step together with the load log.
+whose unique key is already taken is skipped. A record that brings its surrogate key keeps it, unless that is taken.
+All files are judged before anything is written, and the new rows become visible in one step with the load log.
 """
 
 from __future__ import annotations
@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 
 from portledger.ingest.insert import new_rows, with_surrogate_keys
 from portledger.ingest.load_log import LOAD_LOG, REJECTED, TableOutcome, log_entries, report
+from portledger.ingest.numbers import stored_numbers
 from portledger.ingest.records import (
     FILE,
     IS_FAULTY,
+    IS_SOUND,
     RECORD,
     compare_headers,
+    log_header_mismatches,
     parse_records,
     read_headers,
+    require_all_records,
+    tables_as_sent,
     with_foreign_key_faults,
 )
-from portledger.operators.dedupe import first_per_key
 from portledger.operators.joins import lookup, prefilter
 from portledger.schema import FACT, STAR_TABLES, Table, star_table
 from portledger.scratch import materialize, scratch_scope
@@ -37,6 +41,9 @@ from portledger.sources.warehouse import Change, Warehouse
 logger = logging.getLogger(__name__)
 
 DRY_RUN = "DRY_RUN"
+HEADER_REPORT = "header_report"
+
+_HEADER_FIT = [*FILE, "rows_read", "matched_columns", "extra_columns", "missing_columns"]
 
 
 class LoadRejected(Exception):
@@ -69,7 +76,9 @@ def load_csv(
     """
     tables = [star_table(table)] if table else STAR_TABLES.values()
     if dry_run:
-        return LoadResult(preview(read_drop(warehouse.spark, path, table)).withColumn("status", F.lit(DRY_RUN)), {})
+        files = preview(read_drop(warehouse.spark, path, table))
+        log_header_mismatches(files)
+        return LoadResult(files.withColumn("status", F.lit(DRY_RUN)), {})
     with scratch_scope():
         lines = read_drop(warehouse.spark, path, table)
         result = load_lines(warehouse, lines, tables, truncate=truncate, cascade=cascade, now=now)
@@ -82,7 +91,20 @@ def load_csv(
 def preview(lines: DataFrame) -> DataFrame:
     """For every file meant for a warehouse table: its record count, and how its header fits the table."""
     compared = compare_headers(read_headers(lines.where(F.col("target_table").isin(*STAR_TABLES))))
-    return compared.select(*FILE, "rows_read", "matched_columns", "extra_columns", "missing_columns")
+    return compared.select(_HEADER_FIT)
+
+
+def conform(warehouse: Warehouse, lines: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
+    """The well-formed records meant for `table` in its columns, types and defaults, sound or not.
+
+    Nothing is loaded. How every file's header fits is stored as the table `header_report`, and misfits are logged.
+    """
+    lines = lines.where(F.col("target_table") == table.name)
+    headers = read_headers(lines)
+    with warehouse.change() as change:
+        log_header_mismatches(change.replace(HEADER_REPORT, compare_headers(headers).select(_HEADER_FIT)))
+    parsed = parse_records(lines, headers, table, now or datetime.now())
+    return parsed.where("is_well_formed").drop("line_text", "is_well_formed", "faults")
 
 
 def load_lines(
@@ -113,7 +135,8 @@ class Load:
 
     A declaration that was stored beforehand is skipped, so its unknown foreign keys are excused.
     "Beforehand" means up to the id `excused_up_to`, by default the last one stored, and for a file that
-    was rejected before what it meant then. A repeated load therefore rejects the same files again.
+    was rejected before with the same name and content what it meant then. A repeated load therefore rejects the
+    same files again, whereas a corrected file is judged afresh.
     """
 
     change: Change
@@ -129,46 +152,67 @@ class Load:
     def run(self, lines: DataFrame, tables: list[Table]) -> LoadResult:
         """Load the tables side by side, and append every file's fate to the load log."""
         headers = read_headers(lines)
-        if len(tables) > 1:
-            tables = _with_files(tables, headers) or tables[-1:]
+        sent = tables_as_sent(headers, tables)
+        # Tables without a file, the fact above all, need not be searched or changed.
+        tables = [table for table in tables if table.name in sent] or tables[-1:]
         if FACT in tables and self.excused_up_to is None:
             self.excused_up_to = self.change.last_key(FACT)
-        results = run_concurrently(self.warehouse.spark, lambda table: self._load(table, lines, headers), tables)
+
+        def load(table: Table) -> TableOutcome:
+            parsed = parse_records(lines, headers, sent.get(table.name, table), self.now)
+            return self._load(table, materialize(parsed.drop("line_text", "is_well_formed")), headers)
+
+        results = run_concurrently(self.warehouse.spark, load, tables)
         outcomes = {table.name: outcome for table, outcome in zip(tables, results)}
         files = self.change.append(LOAD_LOG, log_entries(headers, outcomes, self.excused_up_to, self.now))
         return LoadResult(files, {name: outcome.inserted for name, outcome in outcomes.items()})
 
-    def _load(self, table: Table, lines: DataFrame, headers: DataFrame) -> TableOutcome:
+    def _load(self, table: Table, records: DataFrame, headers: DataFrame) -> TableOutcome:
         stored = self.warehouse.read(table.name)
         if self.truncate:
             stored = stored.limit(0)
+        elif table is FACT and FACT.surrogate_key not in records.columns:
+            # This is the load's only search of the fact; the later steps work with its result.
+            stored = materialize(stored_numbers(self.change, records))
 
-        records = materialize(parse_records(lines, headers, table, self.now).drop("line_text", "is_well_formed"))
         faulty = records.where(IS_FAULTY).select(*RECORD, "faults")
         if table is FACT:
-            stored = _stored_numbers(stored, records)
-            faulty = faulty.unionByName(self._unexcused_orphans(records, stored))
-        first_fault = "min(struct(line_no, faults[0].column_name, faults[0].rule)) AS first_fault"
-        rejected = materialize(faulty.groupBy("file_name").agg(F.expr(first_fault)))
-
-        accepted = lookup(records, rejected.select("file_name"), "file_name", "left_anti", spread_by=RECORD)
+            faulty = faulty.unionByName(self._unexcused_orphans(records, stored, headers))
+        faults = faulty.selectExpr("file_name", "struct(line_no, faults[0].column_name, faults[0].rule) AS fault")
+        files = materialize(
+            faults.unionByName(records.groupBy("file_name").count(), allowMissingColumns=True)
+            .groupBy("file_name")
+            .agg(F.sum("count").alias("parsed"), F.min("fault").alias("first_fault"))
+        )
+        require_all_records(headers, table, files)
+
+        rejected = files.where("first_fault IS NOT NULL").select("file_name")
+        accepted = lookup(records, rejected, "file_name", "left_anti", spread_by=RECORD)
         fresh = new_rows(accepted.drop("faults"), stored, table, RECORD)
         rows = with_surrogate_keys(self.change, table, fresh, RECORD).selectExpr(*RECORD, *table.columns)
-        return TableOutcome(self._write(table, rows), rejected)
+        return TableOutcome(self._write(table, rows), files)
+
+    def _unexcused_orphans(self, records: DataFrame, stored: DataFrame, headers: DataFrame) -> DataFrame:
+        """The records with an unknown foreign key that are their file's first for a new declaration number.
+
+        Orphans are few, so they are found first, and only their numbers are followed up.
+        """
+        keys = records.where(IS_SOUND).select(*RECORD, "declaration_no", *FACT.foreign_keys, "faults")
+        checked = with_foreign_key_faults(keys, FACT, self.warehouse, skew_of=records)
+        orphans = materialize(checked.where(IS_FAULTY).select(*RECORD, "declaration_no", "faults"))
+        numbers, in_file = orphans.select("declaration_no"), ["file_name", "declaration_no"]
+        firsts = prefilter(records, numbers).groupBy(in_file).agg(F.min("line_no").alias("line_no"))
+        first_ids = prefilter(stored, numbers).groupBy("declaration_no").agg(F.min("declaration_id").alias("first_id"))
+        suspects = lookup(orphans.join(firsts, [*in_file, "line_no"]), first_ids, "declaration_no", skew_of=orphans)
 
-    def _unexcused_orphans(self, records: DataFrame, stored: DataFrame) -> DataFrame:
-        """The records with an unknown foreign key that are their file's first for a new declaration number."""
-        keys = records.select(*RECORD, "declaration_no", *FACT.foreign_keys, "faults")
-        firsts = first_per_key(keys, ["file_name", "declaration_no"], ["line_no"])
-        orphans = with_foreign_key_faults(firsts, FACT, self.warehouse, skew_of=records).where(IS_FAULTY)
         limit = F.lit(self.excused_up_to)
         if self.warehouse.has(LOAD_LOG):
-            logged = self.warehouse.read(LOAD_LOG).where(f"target_table = '{FACT.name}' AND status = '{REJECTED}'")
-            first_sight = logged.groupBy("file_name").agg(F.min("excused_up_to").alias("excused_up_to"))
-            orphans = lookup(orphans, first_sight, "file_name", spread_by=RECORD, skew_of=records)
+            rejections = self.warehouse.read(LOAD_LOG).where(f"target_table = '{FACT.name}' AND status = '{REJECTED}'")
+            unchanged = rejections.join(headers, [*FILE, "fingerprint"], "left_semi")
+            first_sight = unchanged.groupBy("file_name").agg(F.min("excused_up_to").alias("excused_up_to"))
+            suspects = lookup(suspects, first_sight, "file_name", spread_by=RECORD, skew_of=orphans)
             limit = F.least(limit, "excused_up_to")
-        is_excused = F.coalesce(F.col("first_id") <= limit, F.lit(False))
-        return orphans.join(stored, "declaration_no", "left").where(~is_excused).select(*RECORD, "faults")
+        return suspects.where(~F.coalesce(F.col("first_id") <= limit, F.lit(False))).select(*RECORD, "faults")
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
         if not self.truncate:
@@ -181,21 +225,3 @@ class Load:
                 raise ValueError(f"replacing {table.name} would strand the fact's keys; pass cascade to empty it")
             self.change.truncate(FACT.name)
         return self.change.replace(table.name, rows)
-
-
-def _with_files(tables: list[Table], headers: DataFrame) -> list[Table]:
-    """The tables for which a file was sent. The others, the fact above all, need not be searched or changed."""
-    targets = headers.where(F.col("target_table").isin([table.name for table in tables])).select("target_table")
-    sent = {name for (name,) in targets.distinct().collect()}
-    return [table for table in tables if table.name in sent]
-
-
-def _stored_numbers(fact: DataFrame, records: DataFrame) -> DataFrame:
-    """Those declaration numbers of the records that are stored, each with its `first_id`.
-
-    This is the load's only search of the fact; the later steps work with its result.
-    """
-    sent = records.select("declaration_no")
-    matching = prefilter(fact.select("declaration_no", "declaration_id"), sent)
-    numbers = matching.groupBy("declaration_no").agg(F.min("declaration_id").alias("first_id"))
-    return materialize(numbers.join(sent.distinct(), "declaration_no", "left_semi"))

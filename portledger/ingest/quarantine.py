@@ -1,43 +1,103 @@
-"""Loading the sound declaration records of a delivery and setting the faulty ones aside."""
+"""Loading the sound records of a delivery and setting the faulty ones aside."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.ingest.insert import INSERTED, SKIPPED, insert_rows
-from portledger.ingest.records import IS_FAULTY, IS_SOUND, RECORD, parse_records, read_headers, with_foreign_key_faults
-from portledger.schema import FACT
+from portledger.ingest.load_log import LOAD_LOG, TableOutcome, log_entries, report
+from portledger.ingest.records import (
+    IS_FAULTY,
+    IS_SOUND,
+    RECORD,
+    RecordsLost,
+    parse_records,
+    read_headers,
+    require_all_records,
+    tables_as_sent,
+    with_foreign_key_faults,
+)
+from portledger.schema import FACT, Table
 from portledger.scratch import materialize
-from portledger.sources.warehouse import Warehouse
+from portledger.session import run_concurrently
+from portledger.sources.warehouse import Change, Warehouse
 
 QUARANTINE = "quarantined_declarations"
 QUARANTINED = "QUARANTINED"
 
 
+def quarantine_of(table: Table) -> str:
+    return QUARANTINE if table.name == FACT.name else f"quarantined_{table.name}"
+
+
 def load_with_quarantine(warehouse: Warehouse, lines: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Judge declaration records one by one, and return each one's `outcome` and `fault_count`.
+    """Judge declaration records one by one, and return each one's `outcome` and `fault_count`."""
+    outcomes = load_records(warehouse, lines, [FACT], now)[FACT.name]
+    return outcomes.select(*RECORD, "declaration_no", "outcome", "fault_count")
+
 
-    A faulty record goes to the quarantine table with its raw line and its faults, and blocks neither its
-    file nor a later record with its number. Loading the same files again changes neither table.
+def load_records(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    tables: Sequence[Table],
+    now: datetime | None = None,
+    *,
+    in_key_order: bool = False,
+    expected_records: Mapping[str, int] | None = None,
+) -> dict[str, DataFrame]:
+    """Load the records meant for `tables` in one change, and return each table's with `outcome` and `fault_count`.
+
+    A faulty record goes to its table's quarantine with its raw line and its faults, and blocks neither its file nor
+    a later record with its key. A file that is not UTF-8 goes there whole. Every file gets a row in the load log,
+    and loading the same files again changes nothing else.
+
+    Records are taken by file and line, or `in_key_order` by their table's first column. Nothing is stored unless
+    each table has its `expected_records`.
     """
-    lines = lines.where(F.col("target_table") == FACT.name)
-    parsed = parse_records(lines, read_headers(lines), FACT, now or datetime.now()).drop("is_well_formed")
-    checked = with_foreign_key_faults(parsed, FACT, warehouse)
-    records = materialize(checked.withColumn("line_text", F.expr(f"if({IS_FAULTY}, line_text, NULL)")))
+    now = now or datetime.now()
+    lines = lines.where(F.col("target_table").isin([table.name for table in tables]))
+    headers = read_headers(lines)
+    sent = tables_as_sent(headers, tables)
+
+    def check(table: Table) -> DataFrame:
+        parsed = parse_records(lines, headers, sent.get(table.name, table), now).drop("is_well_formed")
+        checked = with_foreign_key_faults(parsed, table, warehouse)
+        records = materialize(checked.withColumn("line_text", F.expr(f"if({IS_FAULTY}, line_text, NULL)")))
+        if expected_records and (found := records.count()) != expected_records[table.name]:
+            raise RecordsLost(f"{table.name} has {found} records instead of {expected_records[table.name]}")
+        return records
 
+    def store(table: Table) -> TableOutcome:
+        order = [*table.columns[:1], *RECORD] if in_key_order and table.name in sent else RECORD
+        return _store(change, table, records[table.name], headers, order)
+
+    names = [table.name for table in tables]
+    records = dict(zip(names, run_concurrently(warehouse.spark, check, tables)))
     with warehouse.change() as change:
-        inserted = insert_rows(change, FACT, records.where(IS_SOUND).drop("line_text", "faults"), RECORD)
-        set_aside = records.where(IS_FAULTY).select(*RECORD, "line_text", "faults")
-        if warehouse.has(QUARANTINE):
-            set_aside = set_aside.join(warehouse.read(QUARANTINE), [*RECORD, "line_text"], "left_anti")
-        change.append(QUARANTINE, set_aside)
-
-    return records.join(inserted.select(*RECORD, F.lit(INSERTED).alias("outcome")), RECORD, "left").select(
-        *RECORD,
-        "declaration_no",
-        F.coalesce("outcome", F.when(F.expr(IS_FAULTY), QUARANTINED).otherwise(SKIPPED)).alias("outcome"),
-        F.array_size("faults").cast("bigint").alias("fault_count"),
+        outcomes = dict(zip(names, run_concurrently(warehouse.spark, store, tables)))
+        files = change.append(LOAD_LOG, log_entries(headers, outcomes, None, now))
+    report(files)
+    return {name: _with_outcomes(records[name], outcomes[name].inserted) for name in names}
+
+
+def _store(change: Change, table: Table, records: DataFrame, headers: DataFrame, order: list[str]) -> TableOutcome:
+    files = records.groupBy("file_name").agg(
+        F.count("*").alias("parsed"), F.expr(f"count_if({IS_FAULTY}) AS set_aside")
     )
+    require_all_records(headers, table, files)
+    inserted = insert_rows(change, table, records.where(IS_SOUND).drop("line_text", "faults"), order)
+    set_aside, quarantine = records.where(IS_FAULTY).select(*RECORD, "line_text", "faults"), quarantine_of(table)
+    if change.warehouse.has(quarantine):
+        set_aside = set_aside.join(change.warehouse.read(quarantine), [*RECORD, "line_text"], "left_anti")
+    change.append(quarantine, set_aside)
+    return TableOutcome(inserted, files)
+
+
+def _with_outcomes(records: DataFrame, inserted: DataFrame) -> DataFrame:
+    joined = records.join(inserted.select(*RECORD, F.lit(INSERTED).alias("outcome")), RECORD, "left")
+    outcome = F.coalesce("outcome", F.when(F.expr(IS_FAULTY), QUARANTINED).otherwise(SKIPPED))
+    return joined.withColumns({"outcome": outcome, "fault_count": F.array_size("faults").cast("bigint")})

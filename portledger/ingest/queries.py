@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.functions.measures import total
-from portledger.ingest import insert, layout, loader, quarantine, records, seeds, setup
+from portledger.ingest import insert, layout, loader, migration, quarantine, records, repair, seeds, setup
 from portledger.schema import COMMODITIES, CSV_LINES, EXPORTERS, FACT, IMPORTERS, ROUTES, Table
 from portledger.scratch import scratch_folder
 from portledger.sources.star import Snapshot
@@ -53,11 +53,8 @@ def csv_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_conform_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed declaration records in the fact's columns, types and defaults, sound or not."""
-    lines = Snapshot(spark, data_dir).csv_lines.where(F.col("target_table") == FACT.name)
-    headers = records.read_headers(lines)
-    records.log_header_mismatches(records.compare_headers(headers))
-    parsed = records.parse_records(lines, headers, FACT, REHEARSAL_TIME)
-    return parsed.where("is_well_formed").drop("line_text", "is_well_formed", "faults")
+    snapshot = Snapshot(spark, data_dir)
+    return loader.conform(Warehouse.from_snapshot(snapshot), snapshot.csv_lines, FACT, REHEARSAL_TIME)
 
 
 def csv_constraint_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +160,15 @@ def cluster_fact_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("declaration_id").alias("min_declaration_id"),
         F.max("declaration_id").alias("max_declaration_id"),
     )
+
+
+def migrate_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every row when the seven tables move into an empty warehouse through CSV files."""
+    dump, warehouse = scratch_folder(spark), Warehouse(spark, scratch_folder(spark))
+    warehouse.create_tables()
+    return migration.load_dump(warehouse, dump, migration.dump_tables(Snapshot(spark, data_dir), dump), REHEARSAL_TIME)
+
+
+def repair_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The placeholder rows that unknown and missing keys get, with the trade that now refers to each."""
+    return repair.repair_orphan_keys(Warehouse.from_snapshot(Snapshot(spark, data_dir)), REHEARSAL_TIME)

@@ -7,6 +7,7 @@ so any number of files and layouts is handled in one job, and a large file by ma
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,8 +29,15 @@ RECORD = ["file_name", "line_no"]
 IS_FAULTY, IS_SOUND = "array_size(faults) > 0", "array_size(faults) = 0"
 
 
+class RecordsLost(Exception):
+    """A load parsed another number of records than its input has. Nothing of it was stored."""
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its `header_line`, its column `names` (null if malformed) and its `rows_read`."""
+    """One row per file: its `header_line`, its column `names` (null if malformed) and its `rows_read`.
+
+    Also a `fingerprint` of its content, the first `undecodable_line` that is not UTF-8, and whether it `is_hidden`.
+    """
     header = r"regexp_replace(header, r'\A\x{FEFF}', '')"
     headers = (
         lines.groupBy(FILE)
@@ -37,17 +45,38 @@ def read_headers(lines: DataFrame) -> DataFrame:
             F.min("line_no").alias("header_line"),
             F.min_by("line_text", "line_no").alias("header"),
             F.expr("count_if(line_text != '') AS filled_lines"),
+            F.expr("bit_xor(xxhash64(line_no, line_text)) AS fingerprint"),
+            F.expr("min(line_no) FILTER (WHERE NOT is_valid_utf8(line_text)) AS undecodable_line"),
         )
         .selectExpr(
             *FILE,
             "header_line",
             f"transform({csv.split_cells(header)}, name -> {csv.cell_text('name')}) AS names",
-            "filled_lines - if(header = '', 0, 1) AS rows_read",
+            "filled_lines - if(header != '', 1, 0) AS rows_read",
+            "fingerprint",
+            "undecodable_line",
+            "header IS NULL AS is_hidden",
         )
     )
     return checkpoint(headers) if fits_broadcast(headers) else materialize(headers)
 
 
+def tables_as_sent(headers: DataFrame, tables: Sequence[Table]) -> dict[str, Table]:
+    """Those of the tables for which there is a file, each `with_own_key` if a header names its surrogate key."""
+    keys = " ".join(f"WHEN '{table.name}' THEN '{table.surrogate_key or ''}'" for table in tables)
+    own = headers.where(F.col("target_table").isin([table.name for table in tables]))
+    sent = own.groupBy("target_table").agg(F.expr(f"any(array_contains(names, CASE target_table {keys} END))"))
+    brings_key = dict(sent.collect())
+    return {t.name: t.with_own_key if brings_key[t.name] else t for t in tables if t.name in brings_key}
+
+
+def require_all_records(headers: DataFrame, table: Table, files: DataFrame) -> None:
+    """Raise unless each of a table's files has as many records `parsed` as its lines had records."""
+    compared = headers.where(F.col("target_table") == table.name).join(files, "file_name", "left")
+    if file := compared.where("rows_read != coalesce(parsed, 0)").first():
+        raise RecordsLost(f"{file.file_name} has {file.rows_read} records, but {file.parsed or 0} were parsed")
+
+
 def compare_headers(headers: DataFrame) -> DataFrame:
     """Add `matched_columns`, `extra_columns` and `missing_columns`, as comma-separated text.
 
@@ -65,13 +94,14 @@ def compare_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def log_header_mismatches(compared: DataFrame, layouts: int = 20) -> None:
-    """Log the extra and missing columns of the most common layouts among compared headers."""
-    if not logger.isEnabledFor(logging.INFO):
-        return
-    counted = compared.groupBy("target_table", "extra_columns", "missing_columns").count().dropna()
-    for table, extra, missing, files in counted.orderBy(F.desc("count")).take(layouts):
-        logger.info("%d file(s) for %s: ignoring [%s], filling in [%s]", files, table, extra, missing)
+def log_header_mismatches(compared: DataFrame) -> None:
+    """Warn about every layout among compared headers that has a column too many or lacks a business column."""
+    with_content = compared.where("rows_read > 0 OR extra_columns != ''")
+    layouts = with_content.groupBy("target_table", "extra_columns", "missing_columns")
+    for table, extra, missing, files in layouts.count().dropna().toLocalIterator():
+        is_notable = extra or set(missing.split(", ")) & set(STAR_TABLES[table].business_columns)
+        level = logging.WARNING if is_notable else logging.INFO
+        logger.log(level, "%d file(s) for %s: ignoring [%s], filling in [%s]", files, table, extra, missing)
 
 
 def _split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -104,14 +134,16 @@ def parse_records(lines: DataFrame, headers: DataFrame, table: Table, now: datet
     """The records of the files meant for `table`, in its columns and types, with their `faults`.
 
     Columns are matched by exact name. One that a file lacks takes its default, whereas an empty cell
-    stays null. A record that is not `is_well_formed` is kept, with that as its only fault.
+    stays null. A record that is not `is_well_formed` is kept, with that as its only fault. So is every record of a
+    file that is not UTF-8, with the fault `encoding`.
     """
     fields, is_target = table.input_fields, F.col("target_table") == table.name
     declared = ", ".join(f"'{field.name}'" for field in fields)
     layouts = headers.where(is_target).selectExpr(
         *FILE,
         "header_line",
-        "array_size(names) AS width",
+        "if(undecodable_line IS NULL, array_size(names), NULL) AS width",
+        "undecodable_line",
         f"transform(array({declared}), name -> int(array_position(names, name)) - 1) AS places",
     )
     defaults = ", ".join(csv.default_text(field, now) for field in fields)
@@ -119,9 +151,11 @@ def parse_records(lines: DataFrame, headers: DataFrame, table: Table, now: datet
     texts = f"if(is_well_formed, transform(places, (place, index) -> {text}), NULL)"
     # No filter can be pushed through `explode`, where it would split the line again for every cell it names.
     records = _split_records(lines.where(is_target), layouts).selectExpr(
-        *RECORD, "line_text", f"explode(array({texts})) AS texts"
+        *RECORD, "line_text", "undecodable_line", f"explode(array({texts})) AS texts"
     )
-    return convert_and_check(records.selectExpr("*", "texts IS NOT NULL AS is_well_formed"), table)
+    checked = convert_and_check(records.selectExpr("*", "texts IS NOT NULL AS is_well_formed"), table)
+    faults = F.expr(f"if(undecodable_line IS NULL, faults, array({csv.fault('', 'encoding')}))")
+    return checked.withColumn("faults", faults).drop("undecodable_line")
 
 
 def convert_and_check(records: DataFrame, table: Table) -> DataFrame:

@@ -24,9 +24,12 @@ from portledger.operators.joins import star_join, with_known_size
 from portledger.plans.staging import staged
 from portledger.scratch import checkpoint, materialize
 from portledger.sources.star import Star
+from portledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+FINDING_SCORES, FINDING_QUALITY = "finding_scores", "finding_score_quality"
+
 _RECORD_KEYS = ("importer_key", "exporter_key", "commodity_key")
 # A record of this many inspections weighs as much as the overall finding rate.
 _PRIOR_INSPECTIONS = 10
@@ -51,7 +54,7 @@ def predict_inspection_findings(star: Star, cutoff: date) -> DataFrame:
     """Learn from inspections dated before `cutoff`, and score every declaration dated from then on.
 
     `label` is the later inspection's outcome, where there was one. It has no influence on any score, and serves
-    to judge the model: the `ranking_quality` is logged.
+    to judge the model by its `ranking_quality`.
     """
     declarations = _describe(star)
     model = _fit(materialize(declarations.where((F.col("full_date") < cutoff) & F.col("label").isNotNull())))
@@ -59,9 +62,16 @@ def predict_inspection_findings(star: Star, cutoff: date) -> DataFrame:
     later = star_join(declarations.where(F.col("full_date") >= cutoff), optional=model.records, skew_of=star.fact)
     weighted = (feature * weight for feature, weight in zip(_features(model.base_rate), model.weights))
     probability = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
-    scored = checkpoint(later.select("declaration_id", "label", probability.alias("finding_probability")))
-    logger.info("ranking quality on the inspections from %s on: %s", cutoff, ranking_quality(scored).first())
-    return scored
+    return later.select("declaration_id", "label", probability.alias("finding_probability"))
+
+
+def publish_finding_scores(warehouse: Warehouse, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """Store and return the scores and their `ranking_quality`. The quality of earlier runs is kept, to show drift."""
+    with warehouse.change() as change:
+        scored = change.replace(FINDING_SCORES, predict_inspection_findings(change.warehouse, cutoff))
+        quality = change.append(FINDING_QUALITY, ranking_quality(scored).select(F.lit(cutoff).alias("cutoff"), "*"))
+    logger.info("ranking quality: %s", quality.first())
+    return scored, quality
 
 
 def _fit(inspected: DataFrame) -> _Model:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portledger.learning import anomalies, findings, forecast, segments, valuation
 from portledger.sources.star import Snapshot
+from portledger.sources.warehouse import Warehouse
 
 # The held-out periods on which the models are shown.
 SCORING_FROM = date(2026, 1, 1)
@@ -15,8 +16,9 @@ FORECAST_FROM, FORECAST_TO = date(2026, 7, 1), date(2026, 9, 30)
 
 
 def predict_inspection_findings(spark: SparkSession, data_dir: str, cutoff: date = SCORING_FROM) -> DataFrame:
-    """The chance of a finding for every declaration from `cutoff` on. The ranking quality is logged."""
-    return findings.predict_inspection_findings(Snapshot(spark, data_dir), cutoff)
+    """The chance of a finding for every declaration from `cutoff` on. The ranking quality is stored beside it."""
+    scored, _ = findings.publish_finding_scores(Warehouse.from_snapshot(Snapshot(spark, data_dir)), cutoff)
+    return scored
 
 
 def segment_importers(spark: SparkSession, data_dir: str) -> DataFrame:

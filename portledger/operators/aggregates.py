@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators import bitmaps
 from portledger.operators.dedupe import is_complete
+from portledger.operators.skew import split_off_hot
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,23 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Column | Dist
     return totals.join(counts, list(keys), "left").selectExpr(*keys, *measures)
 
 
+def summarize_small_groups(
+    rows: DataFrame, keys: Sequence[str], skew_of: DataFrame, /, **measures: Column | Distinct
+) -> DataFrame:
+    """Like `summarize`, for groups so small that bitmaps would not shrink them.
+
+    Their distinct values travel as sets in the one shuffle of the other measures. Only the groups whose first key
+    is hot in `skew_of` could outgrow a task, and they are counted in bitmaps.
+    """
+    ordinary, hot = split_off_hot(rows, keys[:1], skew_of)
+    as_sets = {
+        name: F.size(F.collect_set(measure.column)).cast("bigint") if isinstance(measure, Distinct) else measure
+        for name, measure in measures.items()
+    }
+    figures = summarize(ordinary, keys, **as_sets)
+    return figures if hot is None else figures.unionByName(summarize(hot, keys, **measures))
+
+
 def representative_keys(dimension: DataFrame, key: str, attributes: Sequence[str], name: str) -> DataFrame:
     """Map every key of a small dimension to `name`, the least key that has the same attributes.
 
@@ -44,14 +62,14 @@ def representative_keys(dimension: DataFrame, key: str, attributes: Sequence[str
     return dimension.select(key, F.min(key).over(Window.partitionBy(*attributes)).alias(name))
 
 
-def add_up(parts: Sequence[DataFrame], key: str, greatest: Sequence[str] = ()) -> DataFrame:
+def add_up(parts: Sequence[DataFrame], key: str | Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
     """Combine partial totals per key, keeping their types. A part need not have every column."""
-    stacked = parts[0]
+    keys, stacked = [key] if isinstance(key, str) else list(key), parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     combined = [
         F.expr(f"cast({'max' if name in greatest else 'sum'}({name}) AS {kind}) AS {name}")
         for name, kind in stacked.dtypes
-        if name != key
+        if name not in keys
     ]
-    return stacked.groupBy(key).agg(*combined)
+    return stacked.groupBy(keys).agg(*combined)

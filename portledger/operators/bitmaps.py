@@ -11,8 +11,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.operators.joins import prefilter
-
 
 def word_of(column: str) -> Column:
     return F.shiftright(column, 6).alias("word")
@@ -31,9 +29,9 @@ def collect_words(rows: DataFrame, keys: Sequence[str], columns: Iterable[str])
 
 def subtract(words: DataFrame, known: DataFrame) -> DataFrame:
     """The values of `words` that are not in `known`, where a word may be spread over several rows."""
-    place = words.drop("bits")
-    old = prefilter(known, place).groupBy(place.columns).agg(F.bit_or("bits").alias("old_bits"))
-    remaining = words.join(old, place.columns, "left").withColumn("bits", F.expr("bits & ~coalesce(old_bits, 0)"))
+    place = words.drop("bits").columns
+    old = known.groupBy(place).agg(F.bit_or("bits").alias("old_bits"))
+    remaining = words.join(old, place, "left").withColumn("bits", F.expr("bits & ~coalesce(old_bits, 0)"))
     return remaining.where("bits != 0").drop("old_bits")
 
 

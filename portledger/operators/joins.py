@@ -12,10 +12,6 @@ from portledger.operators.skew import hot_keys, with_pieces
 from portledger.scratch import materialize
 from portledger.session import BROADCAST_BYTES
 
-# The 64-bit words of the Bloom filter in `sieve`, and the size of keys that would set nearly all their bits.
-_FILTER_WORDS = 2**21
-_FILTER_FULL_BYTES = 2**30
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's size estimate: the files' share for a scan, and far too high rather than low for a join."""
@@ -89,25 +85,11 @@ def star_join(
     return described.selectExpr(*columns)
 
 
-def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part rows, without a shuffle, into those that may match one of `keys` and those that certainly do not.
-
-    The keys are hashed into a Bloom filter of fixed size, which may therefore be broadcast. It mistakes one row
-    in a hundred for a match at ten million keys, and ever more beyond that.
-    """
-    types = dict(rows.dtypes)
-    code = "xxhash64(" + ", ".join(f"try_cast({column} AS {types[column]})" for column in keys.columns) + ")"
-    word = f"({code} & {_FILTER_WORDS - 1})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (32, 40, 48))
-    bloom = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
-    is_set = F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
-    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
-
-
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most of the rows that match none of `keys`, where that pays. Rows that match always stay.
+    """Drop the rows that match none of `keys`, if those are few enough to broadcast. Rows that match always stay.
 
     This lets a batch be checked against a huge table by scanning the table, not shuffling it.
     """
-    pays = estimated_bytes(keys) < min(estimated_bytes(rows) // 2, _FILTER_FULL_BYTES)
-    return sieve(rows, keys)[0] if pays else rows
+    if not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").selectExpr(*rows.columns)

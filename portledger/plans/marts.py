@@ -6,14 +6,15 @@ share of the rows reaches each join as a handful of rows. Values are added acros
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.arithmetic import zero_if_null
-from portledger.functions.declarations import sector, unit_value
-from portledger.functions.measures import flagged_percentage, level_count, mean, total
-from portledger.operators.aggregates import Distinct, summarize
+from portledger.functions.arithmetic import mean_from_total, percentage, zero_if_null
+from portledger.functions.declarations import clean_code, sector
+from portledger.functions.measures import CLEAN, flagged_percentage, level_count, mean, total
+from portledger.operators.aggregates import Distinct, add_up, summarize, summarize_small_groups
 from portledger.operators.joins import lookup, star_join
+from portledger.plans.rollups import VARIETY, Rollups
 from portledger.plans.staging import staged
 from portledger.sources.star import Star
 
@@ -23,30 +24,35 @@ def fct_daily_trade(star: Star) -> DataFrame:
 
     Distinct counts take every non-null key, whether or not its dimension knows it.
     """
-    per_day = summarize(
-        staged(star),
-        ["date_key"],
-        total_declarations=F.count("*"),
-        distinct_importers=Distinct("importer_key"),
-        distinct_exporters=Distinct("exporter_key"),
-        distinct_commodities=Distinct("commodity_key"),
-        total_declared_value=total("declared_value"),
-        total_statistical_value=total("statistical_value"),
-        total_weight_kg=total("weight_kg"),
-        total_duty_amount=total("duty_amount"),
-        total_tax_amount=total("tax_amount"),
-        avg_declared_value=mean("declared_value"),
-        avg_risk_score=mean("risk_score"),
-        max_risk_score=F.max("risk_score"),
-        flagged_count=F.count_if("is_flagged"),
-        high_risk_count=level_count("HIGH"),
-        critical_risk_count=level_count("CRITICAL"),
-        flagged_pct=flagged_percentage(2),
+    rollups, level, count = Rollups.of(star), clean_code("risk_level"), F.col("total_declarations")
+    by_level = rollups.by_day_and_level().withColumns(
+        {
+            "high_risk_count": F.when(level == "HIGH", count).otherwise(0),
+            "critical_risk_count": F.when(level == "CRITICAL", count).otherwise(0),
+        }
     )
+    per_day = add_up([by_level.drop("risk_level", "max_risk_score")], "date_key", greatest=[f"{CLEAN}max_risk_score"])
     days = star.dates.select(
         "date_key", "full_date", "year", "quarter", "month", "month_name", "day_of_week", "day_name", "is_weekend"
     )
-    return days.join(per_day, "date_key")
+    sums = ("declared_value", "statistical_value", "weight_kg", "duty_amount", "tax_amount")
+    return days.join(per_day.join(rollups.variety("date_key"), "date_key", "left"), "date_key").select(
+        *days.columns,
+        count,
+        *VARIETY["date_key"],
+        *(_cleaned(f"total_{figure}") for figure in sums),
+        mean_from_total(F.col(f"{CLEAN}total_declared_value"), count).alias("avg_declared_value"),
+        mean_from_total(F.col(f"{CLEAN}total_risk_score"), count).alias("avg_risk_score"),
+        _cleaned("max_risk_score"),
+        "flagged_count",
+        "high_risk_count",
+        "critical_risk_count",
+        percentage(F.col("flagged_count"), count, 2).alias("flagged_pct"),
+    )
+
+
+def _cleaned(measure: str) -> Column:
+    return F.col(CLEAN + measure).alias(measure)
 
 
 def fct_risk_summary(star: Star) -> DataFrame:
@@ -56,9 +62,10 @@ def fct_risk_summary(star: Star) -> DataFrame:
     importers and calendar days count, and a level that is none of the four is in no level count.
     """
     grain = ["importer_key", "year", "month"]
-    figures = summarize(
+    figures = summarize_small_groups(
         star_join(staged(star), star.dates.select("date_key", "year", "month")),
         grain,
+        star.fact,
         total_declarations=F.count("*"),
         total_declared_value=total("declared_value"),
         total_duty_amount=total("duty_amount"),
@@ -95,19 +102,16 @@ def dim_commodity_enriched(star: Star) -> DataFrame:
 
     `avg_unit_value` is the mean of the declarations' values per kilogram, not total value over total weight.
     """
-    usage = summarize(
-        staged(star),
-        ["commodity_key"],
-        total_declarations=F.count("*"),
-        distinct_importers=Distinct("importer_key"),
-        distinct_exporters=Distinct("exporter_key"),
-        total_declared_value=total("declared_value"),
-        total_weight_kg=total("weight_kg"),
-        avg_unit_value=F.avg(unit_value()),
-        avg_risk_score=mean("risk_score"),
-        flagged_count=F.count_if("is_flagged"),
-        first_seen_date_key=F.min("date_key"),
-        last_seen_date_key=F.max("date_key"),
+    rollups = Rollups.of(star)
+    usage = rollups.by_commodity().join(rollups.variety("commodity_key"), "commodity_key", "left")
+    usage = usage.select(
+        "commodity_key",
+        "total_declarations",
+        *VARIETY["commodity_key"],
+        *map(_cleaned, ("total_declared_value", "total_weight_kg", "avg_unit_value", "avg_risk_score")),
+        "flagged_count",
+        "first_seen_date_key",
+        "last_seen_date_key",
     )
     commodities = star.commodities.select(
         "commodity_key",

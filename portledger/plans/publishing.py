@@ -23,8 +23,8 @@ MODELS = {STAGING_VIEW: staged, **MARTS}
 DERIVED = MODELS | {name: summary.build for name, summary in SUMMARIES.items()}
 
 # The columns that hold a table's declaration count and declared value, under their various names.
-_COUNT_COLUMNS = ("total_declarations", "declaration_count")
-_VALUE_COLUMNS = ("declared_value", "total_declared_value", "total_value")
+_COUNT_COLUMNS = ("total_declarations", "declaration_count", "avg_declarations", "declarations")
+_VALUE_COLUMNS = ("declared_value", "total_declared_value", "total_value", "avg_value")
 
 
 class GrainViolation(Exception):
@@ -35,19 +35,22 @@ class Published(Star):
     """A star in which models and summaries can be read by name too: as stored, or computed if never stored."""
 
     def __init__(self, star: Star):
-        self._read = cache(lambda name: star.read(name) if star.has(name) else DERIVED[name](star))
+        def stored_or_computed(name: str) -> DataFrame:
+            return DERIVED[name](star) if name in DERIVED and not star.has(name) else star.read(name)
+
+        self._read = cache(stored_or_computed)
 
     def read(self, name: str) -> DataFrame:
         return self._read(name)
 
 
-def store_mart(change: Change, name: str) -> None:
-    change.replace(name, MARTS[name](change.warehouse))
+def store_mart(change: Change, name: str, source: Star) -> None:
+    change.replace(name, MARTS[name](source))
 
 
-def store_summary(change: Change, name: str) -> None:
+def store_summary(change: Change, name: str, source: Star) -> None:
     summary = SUMMARIES[name]
-    written = change.replace(name, summary.build(change.warehouse))
+    written = change.replace(name, summary.build(source))
     if repeated := written.groupBy(*summary.grain).count().where("count > 1").first():
         raise GrainViolation(f"{name} is not unique on its grain: {repeated.asDict()}")
 
@@ -56,13 +59,13 @@ def build_marts(warehouse: Warehouse) -> None:
     """Publish the staging view, and replace the three marts in full."""
     warehouse.publish_view(STAGING_VIEW, staged)
     with warehouse.change() as change:
-        run_concurrently(warehouse.spark, lambda name: store_mart(change, name), MARTS)
+        run_concurrently(warehouse.spark, lambda name: store_mart(change, name, change.warehouse), MARTS)
 
 
 def refresh_summaries(warehouse: Warehouse, names: Iterable[str] = SUMMARIES) -> None:
     """Replace the stored summaries in full. Until then they do not reflect new declarations."""
     with warehouse.change() as change:
-        run_concurrently(warehouse.spark, lambda name: store_summary(change, name), names)
+        run_concurrently(warehouse.spark, lambda name: store_summary(change, name, change.warehouse), names)
 
 
 def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,7 +77,7 @@ def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
         return rows.selectExpr(
             f"'{name}' AS name",
             "count(*) AS row_count",
-            f"coalesce(sum({count}), 0) AS declarations",
+            f"bigint(coalesce(sum({count}), 0)) AS declarations",
             f"cast(sum({value}) AS decimal(25,2)) AS total_value",
         )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from portledger.schema import STAR_TABLES
 from portledger.sources.csv_export import read_csv, read_numbered_csv, write_csv
 from portledger.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -45,11 +48,12 @@ SQL_NAMES = (*STAR_TABLES, *DERIVED, *_SYNONYMS)
 
 @dataclass(frozen=True)
 class Export:
-    """Where a report was written, and the types with which to read it back."""
+    """Where a report was written, the types with which to read it back, and the rows that it has."""
 
     spark: SparkSession
     path: str
     schema: StructType
+    row_count: int
 
     def read(self) -> DataFrame:
         return read_csv(self.spark, self.path, self.schema)
@@ -89,11 +93,17 @@ def export_report(
 ) -> Export:
     """Write a named report, or instead the result of `sql`, as a folder of CSV parts.
 
-    Without a `path` it goes to `<folder>/<name>_<yyyyMMdd_HHmmss>.csv`.
+    Without a `path` it goes to `<folder>/<name>_<yyyyMMdd_HHmmss>.csv`. An earlier export there is replaced.
     """
     if not sql and not report:
         raise ValueError("name a report or give an SQL statement")
     name, rows = (CUSTOM_REPORT, run_sql(warehouse, sql)) if sql else (report, report_rows(warehouse, report))
-    path = str(path or f"{folder}/{name}_{datetime.now():%Y%m%d_%H%M%S}.csv")
+    return export_rows(rows, str(path or f"{folder}/{name}_{datetime.now():%Y%m%d_%H%M%S}.csv"))
+
+
+def export_rows(rows: DataFrame, path: str) -> Export:
+    """Write rows as CSV, and count what arrived there. An empty export is worth a warning."""
     write_csv(rows, path)
-    return Export(warehouse.spark, path, rows.schema)
+    row_count = read_csv(rows.sparkSession, path, rows.schema).count()
+    logger.log(logging.INFO if row_count else logging.WARNING, "exported %d row(s) to %s", row_count, path)
+    return Export(rows.sparkSession, path, rows.schema, row_count)

@@ -13,28 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import mean_from_total, percentage
-from portledger.functions.declarations import unit_value
 from portledger.functions.measures import flagged_percentage, mean, total
-from portledger.operators.aggregates import Distinct, summarize
-from portledger.operators.joins import star_join
+from portledger.operators.aggregates import add_up, summarize
+from portledger.plans.rollups import VARIETY, Rollups
 from portledger.sources.star import Star
 
 
-def daily_totals(declarations: DataFrame) -> DataFrame:
-    """Sums and counts per date key. Those of two sets of declarations can simply be added up."""
-    return summarize(
-        declarations,
-        ["date_key"],
-        total_declarations=F.count("*"),
-        total_declared_value=total("declared_value"),
-        total_weight_kg=total("weight_kg"),
-        total_duty_amount=total("duty_amount"),
-        total_tax_amount=total("tax_amount"),
-        flagged_count=F.count_if("is_flagged"),
-        valued_count=F.count("declared_value"),
-        total_risk_score=total("risk_score"),
-        scored_count=F.count("risk_score"),
-    )
+def daily_totals(by_day_and_level: DataFrame) -> DataFrame:
+    """Raw sums and counts per date key. Those of two sets of declarations can simply be added up."""
+    sums = [name for name in by_day_and_level.columns if name.startswith("total_") or name.endswith("_count")]
+    return add_up([by_day_and_level.selectExpr("date_key", *sums)], "date_key")
 
 
 def summarize_daily_totals(totals: DataFrame, dates: DataFrame) -> DataFrame:
@@ -59,18 +47,18 @@ def summarize_daily_totals(totals: DataFrame, dates: DataFrame) -> DataFrame:
 
 def daily_trade_summary(star: Star) -> DataFrame:
     """Totals, means and flag rate for every calendar day with trade."""
-    return summarize_daily_totals(daily_totals(star.fact), star.dates)
+    return summarize_daily_totals(daily_totals(Rollups.of(star).by_day_and_level()), star.dates)
 
 
 def monthly_risk_trends(star: Star) -> DataFrame:
     """Count, value and score for every month and risk level as stored, null included."""
-    dated = star_join(star.fact, star.dates.select("date_key", "year", "month", "month_name"))
+    dated = Rollups.of(star).by_day_and_level().join(star.dates, "date_key")
     return dated.groupBy("year", "month", "month_name", "risk_level").agg(
-        F.count("*").alias("declaration_count"),
-        total("declared_value").alias("total_value"),
-        mean("risk_score").alias("avg_risk_score"),
-        F.max("risk_score").alias("max_risk_score"),
-        F.count_if("is_flagged").alias("flagged_count"),
+        F.sum("total_declarations").alias("declaration_count"),
+        F.sum("total_declared_value").cast("decimal(25,2)").alias("total_value"),
+        mean_from_total(F.sum("total_risk_score"), F.sum("scored_count")).alias("avg_risk_score"),
+        F.max("max_risk_score").alias("max_risk_score"),
+        F.sum("flagged_count").alias("flagged_count"),
     )
 
 
@@ -88,9 +76,7 @@ def importer_risk_profile(star: Star) -> DataFrame:
         max_risk_score=F.max("risk_score"),
         flagged_count=F.count_if("is_flagged"),
         flagged_pct=flagged_percentage(2),
-        distinct_commodities=Distinct("commodity_key"),
-        distinct_routes=Distinct("route_key"),
-    )
+    ).join(Rollups.of(star).variety("importer_key"), "importer_key", "left")
     importers = star.importers.selectExpr(
         "importer_key", "importer_id", "importer_name", "country_code AS importer_country"
     )
@@ -102,17 +88,17 @@ def commodity_concentration(star: Star) -> DataFrame:
 
     `avg_unit_value` is the mean of the declarations' own ratios, skipping zero weights and keeping negative ones.
     """
-    per_commodity = summarize(
-        star.fact,
-        ["commodity_key"],
-        total_declarations=F.count("*"),
-        distinct_importers=Distinct("importer_key"),
-        distinct_exporters=Distinct("exporter_key"),
-        total_declared_value=total("declared_value"),
-        total_weight_kg=total("weight_kg"),
-        avg_unit_value=F.avg(unit_value()),
-        avg_risk_score=mean("risk_score"),
-        flagged_count=F.count_if("is_flagged"),
+    rollups = Rollups.of(star)
+    per_commodity = rollups.by_commodity().join(rollups.variety("commodity_key"), "commodity_key", "left")
+    per_commodity = per_commodity.select(
+        "commodity_key",
+        "total_declarations",
+        *VARIETY["commodity_key"],
+        "total_declared_value",
+        "total_weight_kg",
+        "avg_unit_value",
+        "avg_risk_score",
+        "flagged_count",
     )
     commodities = star.commodities.selectExpr(
         "commodity_key", "hs_code", "hs_chapter", "description AS commodity_description"
@@ -131,9 +117,7 @@ def route_analysis(star: Star) -> DataFrame:
         total_duty_collected=total("duty_amount"),
         avg_risk_score=mean("risk_score"),
         flagged_count=F.count_if("is_flagged"),
-        distinct_importers=Distinct("importer_key"),
-        distinct_commodities=Distinct("commodity_key"),
-    )
+    ).join(Rollups.of(star).variety("route_key"), "route_key", "left")
     routes = star.routes.select(
         "route_key",
         "origin_country_code",

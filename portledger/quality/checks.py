@@ -6,12 +6,13 @@ checks of your own, build them with the four functions below and pass them to `r
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portledger.plans.publishing import Published
 from portledger.quality.rules import (
     LEVEL_UNKNOWN,
     SCORE_OUT_OF_RANGE,
@@ -45,14 +46,27 @@ def unique(table: str, column: str) -> Check:
     return Check(UNIQUENESS, f"{table}.{column}", "duplicate group(s)", ValueRule(table, column, times=2))
 
 
-def has_parent(table: str, key: str, parent: str) -> Check:
-    return Check(REFERENTIAL, f"{table}.{key} -> {parent}.{key}", "orphan(s)", ParentRule(table, key, parent))
+def has_parent(table: str, key: str, parent: str, parent_key: str | None = None) -> Check:
+    rule = ParentRule(table, key, parent, parent_key=parent_key)
+    return Check(REFERENTIAL, f"{table}.{key} -> {parent}.{parent_key or key}", "orphan(s)", rule)
 
 
 def in_range(table: str, expectation: str, unit: str, broken_when: str) -> Check:
     return Check(RANGE, f"{table}.{expectation}", unit, RowRule(table, broken_when))
 
 
+def described_checks(descriptions: Iterable[Mapping[str, str]]) -> list[Check]:
+    """Checks from plain data, such as a JSON file. Each names a function above as `check`, beside its arguments."""
+    builders = {build.__name__: build for build in (not_null, unique, has_parent, in_range)}
+
+    def described(check: str, **arguments: str) -> Check:
+        if check not in builders:
+            raise ValueError(f"{check!r} is no kind of check; choose from {', '.join(builders)}")
+        return builders[check](**arguments)
+
+    return [described(**description) for description in descriptions]
+
+
 # The columns that must never be null.
 REQUIRED_COLUMNS = {
     FACT.name: (
@@ -91,9 +105,14 @@ def standard_checks(*categories: str) -> list[Check]:
 
 
 def run_checks(star: Star, checks: Iterable[Check]) -> DataFrame:
-    """One row per check: whether it `passed`, a `detail` for people, and its number of `violations`."""
+    """One row per check: whether it `passed`, a `detail` for people, and its number of `violations`.
+
+    Checks may name models and summaries too. All are run, whatever fails; `require_pass` turns the result into a gate.
+    """
     rules = {(check.category, check.name, check.unit): check.rule for check in checks}
-    return count_violations(star, rules, ["category", "name", "unit"]).selectExpr(
+    if not rules:
+        raise ValueError("there is no check to run")
+    return count_violations(Published(star), rules, ["category", "name", "unit"]).selectExpr(
         "category",
         "name",
         "violations = 0 AS passed",

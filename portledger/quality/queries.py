@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.quality import checks, duplicates, model_tests, reconcile, volumes
+from portledger.quality.rules import QualityFailure, require_pass
+from portledger.scratch import checkpoint
 from portledger.sources.star import Snapshot
 
+logger = logging.getLogger(__name__)
+
+# What the registry team watches beyond the standard checks.
+REGISTRY_CHECKS = (
+    checks.not_null("dim_importer", "tax_id"),
+    checks.unique("dim_importer", "tax_id"),
+    checks.has_parent("dim_commodity_enriched", "last_seen_date_key", "dim_date", "date_key"),
+    checks.has_parent("dim_route", "origin_country_name", "dim_exporter", "country_name"),
+    checks.has_parent("dim_importer", "country_code", "dim_route", "dest_country_code"),
+    checks.has_parent("dim_importer", "importer_key", "fact_declarations"),
+)
+
 
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every required column."""
@@ -33,6 +50,20 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.quality_report(Snapshot(spark, data_dir), verbose=True)
 
 
+def dq_custom_checks(
+    spark: SparkSession, data_dir: str, own_checks: Sequence[checks.Check] = REGISTRY_CHECKS, strict: bool = False
+) -> DataFrame:
+    """The outcome of a caller's own checks. If any fails, that is logged as an error or, if `strict`, raised."""
+    results = checkpoint(checks.run_checks(Snapshot(spark, data_dir), own_checks))
+    try:
+        require_pass(results)
+    except QualityFailure as failure:
+        if strict:
+            raise
+        logger.error("%s", failure)
+    return results
+
+
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared test on the staging view and the marts."""
     return model_tests.run_model_tests(Snapshot(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup, union_all
 from portledger.schema import MAX_SCORE, MIN_SCORE, RISK_LEVELS
-from portledger.sources.star import Star
+from portledger.sources.star import Frames, Star
 
 # A null breaks neither of these.
 SCORE_OUT_OF_RANGE = f"risk_score NOT BETWEEN {MIN_SCORE} AND {MAX_SCORE}"
@@ -48,12 +48,19 @@ class ValueRule:
 
 @dataclass(frozen=True)
 class ParentRule:
-    """Broken by every row that meets `among` and finds no row with its `key` in the table `parent`."""
+    """Broken by every row that meets `among` and finds no row with its `key` in the table `parent`.
+
+    There the column is `parent_key`, by default of the same name. It may hold nulls and repeat its values.
+    """
 
     table: str
     key: str
     parent: str
     among: str = "true"
+    parent_key: str | None = None
+
+    def parent_values(self, star: Star) -> DataFrame:
+        return star.read(self.parent).select(F.col(self.parent_key or self.key).alias(self.key))
 
 
 Rule = RowRule | ValueRule | ParentRule
@@ -78,20 +85,30 @@ def offending_values(star: Star, rule: ValueRule) -> DataFrame:
 
 def orphans(star: Star, rule: ParentRule) -> DataFrame:
     """The rows that break a rule. The table's first column should identify them."""
-    rows, parents = star.read(rule.table).where(rule.among), star.read(rule.parent).select(rule.key)
+    rows, parents = star.read(rule.table).where(rule.among), rule.parent_values(star).distinct()
     return lookup(rows, parents, rule.key, "left_anti", spread_by=rows.columns[:1])
 
 
 def count_violations(star: Star, rules: Mapping[Label, Rule], columns: Sequence[str]) -> DataFrame:
     """One row per rule: its label in `columns`, and the number of `violations`, which may be 0."""
     counters = {RowRule: _count_rows, ValueRule: _count_values, ParentRule: _count_orphans}
+    names = {name for rule in rules.values() for name in (rule.table, getattr(rule, "parent", rule.table))}
+    tables = Frames(**{name: star.read(name) for name in names})
     counted_together = defaultdict(dict)
     for label, rule in rules.items():
-        counted_together[type(rule), rule.table if isinstance(rule, RowRule) else None][label] = rule
-    counts = [counters[kind](star, group) for (kind, _), group in counted_together.items()]
+        counted_together[type(rule), _shared_work(tables, rule)][label] = rule
+    counts = [counters[kind](tables, group) for (kind, _), group in counted_together.items()]
     return union_all(counts).toDF(*columns, "violations")
 
 
+def _shared_work(star: Star, rule: Rule) -> tuple:
+    """What rules of one kind must have in common to be counted together: a table to scan, a type to shuffle."""
+    if isinstance(rule, RowRule):
+        return (rule.table,)
+    types = dict(star.read(rule.table).dtypes)
+    return (types.get(rule.column),) if isinstance(rule, ValueRule) else (rule.table, types.get(rule.key))
+
+
 def _count_rows(star: Star, rules: Mapping[Label, RowRule]) -> DataFrame:
     (table,) = {rule.table for rule in rules.values()}
     return _row_per_label(star.read(table), {label: f"count_if({rule.broken_when})" for label, rule in rules.items()})
@@ -101,19 +118,24 @@ def _count_values(star: Star, rules: Mapping[Label, ValueRule]) -> DataFrame:
     values, counts = [], {}
     for index, (label, rule) in enumerate(rules.items()):
         rows = star.read(rule.table).where(rule.among)
-        values.append(rows.selectExpr(f"{index} AS rule", f"string({rule.column}) AS value"))
+        values.append(rows.selectExpr(f"{index} AS rule", f"{rule.column} AS value"))
         counts[label] = f"count_if(rule = {index} AND count >= {rule.times})"
     return _row_per_label(union_all(values).groupBy("rule", "value").count(), counts)
 
 
 def _count_orphans(star: Star, rules: Mapping[Label, ParentRule]) -> DataFrame:
-    unknown_keys, counts = [], {}
-    for index, (label, rule) in enumerate(rules.items()):
-        per_key = star.read(rule.table).where(rule.among).groupBy(rule.key).count()
-        unknown = per_key.join(star.read(rule.parent), rule.key, "left_anti")
-        unknown_keys.append(unknown.selectExpr(f"{index} AS rule", "count"))
-        counts[label] = f"coalesce(sum(count) FILTER (WHERE rule = {index}), 0)"
-    return _row_per_label(union_all(unknown_keys), counts)
+    (table,) = {rule.table for rule in rules.values()}
+    numbered = list(enumerate(rules.values()))
+    references = ", ".join(f"{index}, {rule.key}, {rule.among}" for index, rule in numbered)
+    stacked = star.read(table).selectExpr(f"stack({len(rules)}, {references}) AS (rule, value, applies)")
+    known = union_all(
+        rule.parent_values(star).selectExpr(f"{index} AS rule", f"{rule.key} AS value") for index, rule in numbered
+    )
+    per_value = stacked.where("applies").groupBy("rule", "value").count()
+    # Spark would move an anti-join ahead of the count, and so send all rows of a hot value to one task.
+    unknown = per_value.join(known.distinct().withColumn("is_known", F.lit(True)), ["rule", "value"], "left")
+    counts = {label: f"coalesce(sum(count) FILTER (WHERE rule = {index}), 0)" for index, label in enumerate(rules)}
+    return _row_per_label(unknown.where("is_known IS NULL"), counts)
 
 
 def _row_per_label(rows: DataFrame, aggregates: Mapping[Label, str]) -> DataFrame:

@@ -6,7 +6,7 @@ checks look for stored rows that break them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 RISK_LEVELS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
 MIN_SCORE, MAX_SCORE = 0, 100
@@ -48,9 +48,15 @@ class Table:
 
     @property
     def input_fields(self) -> tuple[Field, ...]:
-        """The fields that a sender may supply: all but the surrogate key."""
+        """The fields that a sender usually supplies: all but the surrogate key."""
         return tuple(field for field in self.fields if field.name != self.surrogate_key)
 
+    @property
+    def with_own_key(self) -> Table:
+        """The table as a sender sees it who brings the surrogate key too, for some rows or all."""
+        fields = tuple(replace(f, required=False) if f.name == self.surrogate_key else f for f in self.fields)
+        return Table(self.name, fields, unique_keys=((self.surrogate_key,), *self.unique_keys))
+
     @property
     def business_fields(self) -> tuple[Field, ...]:
         """The input fields without the audit timestamps."""

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portledger.files import literal
+from portledger.files import Folder, literal
 from portledger.operators.numbering import number_scanned_rows
 
+# The file by which a folder is known to be an export, and the folder in which replaced exports are kept.
+EXPORT_MARKER, REPLACED_EXPORTS = "_EXPORT", "_replaced"
+
 # RFC 4180 in UTF-8. Spark would otherwise escape with backslashes and strip padding.
 _DIALECT = {
     "header": True,
@@ -17,22 +23,34 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV parts, each with the header; in name order they keep the order of `rows`.
+    """Write a folder of CSV parts, each with the header; in name order they keep the order of `rows`.
 
-    Missing parent folders are created, and an existing `path` is an error. An empty result still gives
-    one part with the header. Null and empty text both become an empty cell.
+    Missing parent folders are created. An earlier export at `path` stays until the new one is complete, and is then
+    kept in `_replaced` beside it; anything else at `path` is an error. An empty result still gives one part with
+    the header. Null and empty text both become an empty cell.
     """
+    parent, _, name = Folder(rows.sparkSession, path).path.rpartition("/")
+    folder, draft = Folder(rows.sparkSession, f"{parent}/"), f".{name}.{uuid.uuid4().hex}"
+    is_taken = folder.has(name)
+    if is_taken and not folder.has(f"{name}/{EXPORT_MARKER}"):
+        raise FileExistsError(f"{folder.child(name)} exists and is no earlier export")
     # In a single-column report an empty cell needs its quotes, or it would be a blank line.
     empty = '""' if len(rows.columns) == 1 else ""
-    rows.write.csv(path, emptyValue=empty, nullValue=empty, **_DIALECT)
+    rows.write.options(**_DIALECT).csv(folder.child(draft), emptyValue=empty, nullValue=empty)
+    folder.create_text(f"{draft}/{EXPORT_MARKER}", "")
+    if is_taken:
+        folder.make_folder(REPLACED_EXPORTS)
+        folder.rename(name, f"{REPLACED_EXPORTS}/{datetime.now():%Y%m%d_%H%M%S_%f}_{name}")
+    folder.rename(draft, name)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.csv(literal(path), schema, multiLine=True, mode="FAILFAST", **_DIALECT)
+    return spark.read.options(**_DIALECT).csv(literal(path), schema, multiLine=True, mode="FAILFAST")
 
 
 def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

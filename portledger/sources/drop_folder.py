@@ -6,21 +6,22 @@ breaks. Only the lines of such records are shuffled, to be put together again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.files import literal
+from portledger.files import Folder, literal
 from portledger.functions.csv import ENDS_INSIDE_QUOTES
 from portledger.operators.joins import lookup
 from portledger.operators.numbering import number_rows, number_scanned_rows
 from portledger.schema import CSV_LINES
 from portledger.scratch import materialize
+from portledger.sources.csv_export import EXPORT_MARKER, REPLACED_EXPORTS
 
-# A quote that stays open for more lines than this is taken to be unclosed. Its lines then stay apart and
-# are reported as malformed, rather than the rest of the file being gathered into one cell.
-MAX_RECORD_LINES = 10_000
+# What writers leave beside their data files.
+_BOOKKEEPING = re.compile(rf"_SUCCESS|{EXPORT_MARKER}|{REPLACED_EXPORTS}|\..*\.crc")
 
 
 def read_drop(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
@@ -35,32 +36,62 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], table: str | None
     """One row per header or record of the UTF-8 files at or below `paths`.
 
     Files are meant for `table`, or else for the table that their folder is named after. `line_no` is the
-    line of the file on which a record starts. Names must tell the files of one table apart.
+    line of the file on which a record starts. Names must tell the files of one table apart. The rows of
+    `files_without_lines` are included.
     """
+    if not paths:
+        return spark.createDataFrame([], CSV_LINES.ddl).limit(0)
     scan = spark.read.text([literal(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
-    _refuse_equal_names(scan.inputFiles(), parts=1 if table else 2)
+    _refuse_equal_names(_listed_files(scan), table)
     physical = number_scanned_rows(scan, "line_no", within=F.col("_metadata.file_path"))
-    return _join_broken_records(physical).select(
-        _path_part(-1).alias("file_name"),
-        (F.lit(table) if table else _path_part(-2)).alias("target_table"),
-        "line_no",
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line_text"),
-    ).transform(materialize)
+    # Cut by bytes: counted in characters, a malformed byte before the carriage return would go with it.
+    trimmed = r"if(endswith(value, '\r'), string(substring(binary(value), 1, octet_length(value) - 1)), value)"
+    lines = _join_broken_records(physical).select(*_file_columns(table), "line_no", F.expr(trimmed).alias("line_text"))
+    return materialize(lines.unionByName(files_without_lines(spark, paths, table)))
 
 
-def _refuse_equal_names(files: Sequence[str], parts: int) -> None:
-    seen: dict[tuple[str, ...], str] = {}
-    for file in files:
-        if (other := seen.setdefault(tuple(file.split("/")[-parts:]), file)) != file:
-            raise ValueError(f"{other} and {file} have the same name and target table")
+def files_without_lines(spark: SparkSession, paths: Sequence[str], table: str | None = None) -> DataFrame:
+    """One row, with `line_no` 0, for each file that Spark's readers pass over, so that a load can account for it.
+
+    `line_text` is empty for a file of no bytes, and null for a file or folder whose name starts with `_` or `.`.
+    """
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([literal(path) for path in paths])
+    filled = scan.where("length > 0").select(F.col("_metadata.file_path").alias("source"))
+    empty = _listed_files(scan).select(_file_columns(table)).subtract(filled.select(_file_columns(table)))
+    rows = empty.selectExpr("*", "0L AS line_no", "'' AS line_text")
+    if hidden := [path.split("/") for root in paths for path in _hidden_below(Folder(spark, root))]:
+        listed = [(name, table or folder, 0, None) for *_, folder, name in hidden]
+        rows = rows.unionByName(spark.createDataFrame(listed, CSV_LINES.ddl).distinct())
+    return rows
+
+
+def _hidden_below(folder: Folder) -> Iterator[str]:
+    level = ""
+    while folder.has_match(f"{level}*"):
+        for path in folder.find(f"{level}[_.]*"):
+            if not _BOOKKEEPING.fullmatch(path.rpartition("/")[2]):
+                yield path
+        level += "[^_.]*/"
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan, as the column `source`. They never pass through Python."""
+    return scan.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(scan._jdf.inputFiles())).alias("source"))
+
+
+def _refuse_equal_names(files: DataFrame, table: str | None) -> None:
+    namesakes = files.groupBy(_file_columns(table)).agg(F.min("source").alias("one"), F.max("source").alias("other"))
+    if pair := namesakes.where("one != other").first():
+        raise ValueError(f"{pair.one} and {pair.other} have the same name and target table")
 
 
-def _path_part(index: int) -> Column:
-    return F.expr(f"url_decode(replace(split_part(source, '/', {index}), '+', '%2B'))")
+def _file_columns(table: str | None) -> list[Column]:
+    name, folder = (F.expr(f"url_decode(replace(split_part(source, '/', {part}), '+', '%2B'))") for part in (-1, -2))
+    return [name.alias("file_name"), (F.lit(table) if table else folder).alias("target_table")]
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Merge the lines of every record that has a line break inside quotes."""
+    """Merge the lines of every record that has line breaks inside quotes, however many."""
     toggles = materialize(
         lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").select(
             "source", "line_no", F.col("value").rlike(ENDS_INSIDE_QUOTES).alias("can_open")
@@ -92,5 +123,4 @@ def _record_spans(toggles: DataFrame) -> DataFrame:
     return (
         opening.select("source", (F.col("place") + 1).alias("place"), F.col("line_no").alias("first"))
         .join(ordered.select("source", "place", F.col("line_no").alias("last")), ["source", "place"])
-        .where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
     )

@@ -7,22 +7,36 @@ or not at all. So data is always written to a new folder, and a small numbered f
 from __future__ import annotations
 
 import json
-import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from portledger.files import Folder
 
-_committing = threading.Lock()
+_FILE = "manifest.json"
 
 
 class ConflictingChange(Exception):
     """Another job changed the same table first. Nothing of this change is visible, and it can be run again."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are put into files.
+
+    Either into one folder per integer `partition`, whose value the SQL `partition_value` gives, and in `order` within
+    each file; or into `buckets` by the hash of `bucket_key`, so that a join on that key need not shuffle them.
+    """
+
+    partition: str | None = None
+    partition_value: str | None = None
+    order: list[str] = field(default_factory=list)
+    bucket_key: str | None = None
+    buckets: int = 0
+
+
 @dataclass
 class StoredTable:
-    """A table's paths in the order in which they were appended.
+    """A table's folders in the order in which they were appended.
 
     Its `position` grows with every change, so a job can note how far it has read. `last_key` is the greatest
     surrogate key that the table had held by the position `last_key_at`.
@@ -30,6 +44,7 @@ class StoredTable:
 
     schema: str
     paths: list[str]
+    layout: Layout
     rewritten_at: int = 0
     last_key: int = 0
     last_key_at: int = 0
@@ -59,24 +74,25 @@ def newest_manifest(folder: Folder, known: Manifest) -> Manifest:
     """Versions are consecutive, so a few probes beyond a known one find the newest without a listing."""
     version, step = known.version, 1
     while step:
-        if folder.has(_file_name(version + step)):
+        if folder.has(_folder_name(version + step)):
             version, step = version + step, step * 2
         else:
             step //= 2
     if version == known.version:
         return known
-    stored = json.loads(folder.read_text(_file_name(version)))
-    return Manifest(version, {name: StoredTable(**table) for name, table in stored["tables"].items()}, stored["marks"])
+    stored = json.loads(folder.read_text(f"{_folder_name(version)}/{_FILE}"))
+    tables = {name: StoredTable(**own | {"layout": Layout(**own["layout"])}) for name, own in stored["tables"].items()}
+    return Manifest(version, tables, stored["marks"])
 
 
 def commit(folder: Folder, base: Manifest, draft: Manifest) -> Manifest:
     """Make current what `draft` changes in `base`, on top of what others have changed meanwhile."""
-    with _committing:
+    while True:
         newest = newest_manifest(folder, base)
         tables = _combine(base.tables, draft.tables, newest.tables)
         combined = Manifest(newest.version + 1, tables, _combine(base.marks, draft.marks, newest.marks))
-        folder.create_text(_file_name(combined.version), json.dumps(asdict(combined), indent=1))
-        return combined
+        if folder.claim(_folder_name(combined.version), _FILE, json.dumps(asdict(combined), indent=1)):
+            return combined
 
 
 def _combine(base: dict, ours: dict, theirs: dict) -> dict:
@@ -86,5 +102,5 @@ def _combine(base: dict, ours: dict, theirs: dict) -> dict:
     return theirs | changed
 
 
-def _file_name(version: int) -> str:
-    return f"manifests/{version:010d}.json"
+def _folder_name(version: int) -> str:
+    return f"manifests/{version:010d}"

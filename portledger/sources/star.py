@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger import schema
 from portledger.files import literal
+from portledger.functions.dates import between_dates
 
 
 class Star(ABC):
@@ -25,6 +27,10 @@ class Star(ABC):
     def fact(self) -> DataFrame:
         return self.read(schema.FACT.name)
 
+    def fact_between(self, first: date, last: date | None = None) -> DataFrame:
+        """The declarations whose date key lies from `first` to `last`, or from `first` on."""
+        return self.fact.where(between_dates(first, last))
+
     @property
     def dates(self) -> DataFrame:
         return self.read(schema.DATES.name)

@@ -7,36 +7,36 @@ file is ever overwritten or removed. Jobs that write different tables can run si
 from __future__ import annotations
 
 import copy
-import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
-from urllib.parse import unquote
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portledger.files import Folder, literal
-from portledger.operators.joins import prefilter
+from portledger.files import Folder
+from portledger.functions.dates import between_dates
+from portledger.operators.joins import lookup
 from portledger.operators.numbering import greatest_key
-from portledger.schema import STAR_TABLES, Table
+from portledger.schema import FACT, STAR_TABLES, Table
 from portledger.scratch import scratch_folder, scratch_scope
-from portledger.sources.manifest import Manifest, StoredTable, commit, newest_manifest
+from portledger.sources.manifest import Layout, Manifest, StoredTable, commit, newest_manifest
 from portledger.sources.star import Snapshot, Star
+from portledger.sources.table_files import FOLDER, TableFiles
+
+# One folder per year. The id comes last in the order so that even one importer's busiest day can be cut into files.
+FACT_LAYOUT = Layout(
+    partition="date_year",
+    partition_value="if(date_key BETWEEN 19000000 AND 21999999, int(date_key div 10000), NULL)",
+    order=["date_key", "importer_key", "commodity_key", "declaration_id"],
+)
 
 
 class MissingTable(LookupError):
     """The job that creates this table has not run yet."""
 
 
-class FileSplit(NamedTuple):
-    """A table cut, file by file, into the part that a job must rewrite and the part it can keep."""
-
-    touched: DataFrame
-    untouched: DataFrame
-    untouched_files: list[str]
-
-
 class Warehouse(Star):
     """The star schema and everything derived from it, stored under `root`."""
 
@@ -72,9 +72,7 @@ class Warehouse(Star):
 
     def frozen(self) -> Warehouse:
         """The warehouse as it is now, for reading several tables consistently while others write."""
-        view = copy.copy(self)
-        view._manifest, view._is_frozen = self._current(), True
-        return view
+        return self._as_of(self._current())
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -82,12 +80,12 @@ class Warehouse(Star):
 
         Scratch data made inside the block is removed at its end, so keep only what was written to a table.
         """
-        before = self.frozen()
-        draft = copy.deepcopy(before._manifest)
+        base = self._current()
+        draft = copy.deepcopy(base)
         with scratch_scope():
-            yield Change(before, draft)
-        if draft != before._manifest:
-            self._manifest = commit(self.folder, before._manifest, draft)
+            yield Change(self._as_of(base), self._as_of(draft), draft)
+        if draft != base:
+            self._manifest = commit(self.folder, base, draft)
             for name in self._views:
                 self.read(name).createOrReplaceTempView(name)
 
@@ -107,62 +105,46 @@ class Warehouse(Star):
         """How far a job had come when it last changed the warehouse."""
         return self._current().marks.get(name)
 
+    def files(self, name: str) -> TableFiles:
+        table = self._current().tables.get(name)
+        if table is None:
+            raise MissingTable(f"the warehouse at {self.folder.path} has no table {name!r} yet")
+        return TableFiles(self.spark, self.folder.child(f"tables/{name}"), table)
+
     def read(self, name: str) -> DataFrame:
-        if name in self._views:
-            return self._views[name](self)
-        table = self._table(name)
-        return _scan(self.spark, table.schema, table.paths)
+        return self._views[name](self) if name in self._views else self.files(name).rows()
+
+    def fact_between(self, first: date, last: date | None = None) -> DataFrame:
+        """Only the folders of those years are opened, and that of the rows without a year."""
+        year = F.col(FACT_LAYOUT.partition)
+        is_wanted = year.isNull() | year.between(first.year, (last or date.max).year)
+        of_years = self.files(FACT.name).located().where(is_wanted)
+        return of_years.where(between_dates(first, last)).selectExpr(*FACT.columns)
 
     def position(self, name: str) -> int:
         """A number for the present state of a table, to be given to `appended_since` later."""
-        return self._table(name).position
+        return self.files(name).table.position
 
     def appended_since(self, name: str, position: int | None, source_columns: str = "") -> DataFrame | None:
         """The rows appended to a table after `position`; None without one, or if the table was rewritten since.
 
         `source_columns` declares further columns that were written with the appended rows.
         """
-        table = self._table(name)
-        if (paths := table.paths_since(position)) is None:
-            return None
-        return _scan(self.spark, ", ".join(filter(None, [table.schema, source_columns])), paths)
-
-    def split_by_keys(self, name: str, keys: DataFrame) -> FileSplit:
-        """Find the files of a table that hold any of the distinct `keys`, reading only the key columns."""
-        files = self._file_sizes(name)
-        if not files:
-            return self._split(name, files, touched=set())
-        located = self.read(name).select(*keys.columns, "_metadata.file_path")
-        hits = prefilter(located, keys).distinct().join(keys, keys.columns, "left_semi")
-        return self._split(name, files, {unquote(file) for (file,) in hits.select("file_path").distinct().collect()})
-
-    def split_by_size(self, name: str, small_bytes: int) -> FileSplit:
-        """Find the files of a table that are smaller than `small_bytes`, without opening any."""
-        files = self._file_sizes(name)
-        return self._split(name, files, {file for file, size in files.items() if size < small_bytes})
+        files = self.files(name)
+        paths = files.table.paths_since(position)
+        return None if paths is None else files.rows(paths, source_columns)
 
     def unused_folders(self) -> list[str]:
         """Data folders that no current table reads, for a retention job to expire."""
-        in_use = {part for table in self._current().tables.values() for path in table.paths for part in path.split("/")}
-        return [folder for folder in self.folder.find("tables/*/*") if folder.split("/")[-1] not in in_use]
-
-    def _file_sizes(self, name: str) -> dict[str, int]:
-        paths = [literal(path) for path in self._table(name).paths]
-        if not paths:
-            return {}
-        return dict(self.spark.read.format("binaryFile").load(paths).select("path", "length").collect())
-
-    def _split(self, name: str, files: Collection[str], touched: set[str]) -> FileSplit:
-        if unlisted := touched.difference(files):
-            raise OSError(f"{name} was read from files that its listing lacks, such as {min(unlisted)}")
-        schema, untouched = self._table(name).schema, sorted(set(files) - touched)
-        return FileSplit(_scan(self.spark, schema, sorted(touched)), _scan(self.spark, schema, untouched), untouched)
-
-    def _table(self, name: str) -> StoredTable:
-        table = self._current().tables.get(name)
-        if table is None:
-            raise MissingTable(f"the warehouse at {self.folder.path} has no table {name!r} yet")
-        return table
+        in_use = {path for table in self._current().tables.values() for path in table.paths}
+        partly_used = {path.rpartition("/")[0] for path in in_use}
+        partitions = [path for path in self.folder.find("tables/*/*/*=*") if path.rpartition("/")[0] in partly_used]
+        return sorted(set(self.folder.find("tables/*/*") + partitions) - in_use - partly_used)
+
+    def _as_of(self, manifest: Manifest) -> Warehouse:
+        view = copy.copy(self)
+        view._manifest, view._is_frozen = manifest, True
+        return view
 
     def _current(self) -> Manifest:
         if self._is_frozen:
@@ -174,45 +156,51 @@ class Warehouse(Star):
 class Change:
     """Writes that nobody sees yet. Different tables may be written from different threads.
 
-    `warehouse` shows the tables as they were when the change began. `append` and `replace` return the rows as
-    read back from storage. Columns beyond a table's schema, such as the source of a row, stay in those files
-    but are no part of the table.
+    `warehouse` shows the tables as they were when the change began, and `result` as they will be. Writes return
+    the rows as read back from storage. Columns beyond a table's schema, such as the source of a row, stay in those
+    files but are no part of the table.
     """
 
-    def __init__(self, warehouse: Warehouse, draft: Manifest):
-        self.warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, result: Warehouse, draft: Manifest):
+        self.warehouse, self.result = warehouse, result
         self._tables, self._marks = draft.tables, draft.marks
 
-    def create(self, name: str, schema: StructType | str, paths: Sequence[str] = ()) -> None:
+    def create(self, name: str, schema: StructType | str, paths: Sequence[str] = (), layout: Layout = Layout()) -> None:
         """Declare a table, empty or over existing Parquet files, unless it exists."""
         if name not in self._tables:
-            self._tables[name] = StoredTable(_declared(name, schema), list(paths))
+            layout = FACT_LAYOUT if name == FACT.name else layout
+            self._tables[name] = StoredTable(_declared(name, schema), list(paths), layout)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        path, written = self._write(name, rows)
-        self._tables[name].paths.append(path)
+        self.create(name, rows.schema)
+        paths, written = self.result.files(name).write(rows)
+        self._tables[name].paths += paths
         return written
 
-    def replace(
-        self, name: str, rows: DataFrame, keep: Sequence[str] = (), partition_by: str | None = None
-    ) -> DataFrame:
-        """Make the table consist of `rows` and the files in `keep`."""
-        path, written = self._write(name, rows, partition_by)
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the table consist of `rows`."""
+        self.create(name, rows.schema)
+        paths, written = self.result.files(name).write(rows)
         self._tables[name].schema = _declared(name, rows.schema)
-        self._tables[name].rewrite([*keep, path])
+        self._tables[name].rewrite(paths)
         return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put `rows` in place of the stored rows with the same key, rewriting only the files hit."""
-        split = self.warehouse.split_by_keys(name, rows.select(*key))
-        others = split.touched.join(rows, list(key), "left_anti")
-        self.replace(name, rows.unionByName(others), keep=split.untouched_files)
+    def replace_folders(self, name: str, paths: Sequence[str], rows: DataFrame, rearrange: bool = False) -> DataFrame:
+        """Put `rows`, which bring no new surrogate key, in the place of some of a table's folders."""
+        table, replaced = self._tables[name], set(paths)
+        new_paths, written = self.result.files(name).write(rows, rearrange)
+        knows_last_key = table.last_key_at == table.position
+        table.rewrite([path for path in table.paths if path not in replaced] + new_paths)
+        if knows_last_key:
+            table.last_key_at = table.position
+        return written
 
-    def share_partitions(self, name: str, of: str) -> None:
-        """Make a table consist of the partition folders of another, and mark its position under the other's name."""
-        (root,) = self._tables[of].paths
-        self._tables[name].rewrite(Folder(self.warehouse.spark, root).find("*=*"))
-        self.mark(of, self._tables[name].position)
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Put `rows` in place of the stored rows with the same key, rewriting only the folders hit."""
+        files, keys = self.result.files(name), rows.select(*key)
+        if hit := files.paths_of(lookup(files.located().select(*key, FOLDER), keys, key, "left_semi")):
+            self.replace_folders(name, hit, lookup(files.rows(hit), keys, key, "left_anti"))
+        self.append(name, rows)
 
     def truncate(self, name: str) -> None:
         """Empty a table. Its surrogate keys are not handed out again."""
@@ -224,7 +212,7 @@ class Change:
         """The number after which new surrogate keys start. Only rows written since the last call are scanned."""
         stored = self._tables[table.name]
         if unseen := stored.paths_since(max(stored.last_key_at, stored.rewritten_at)):
-            greatest = greatest_key(_scan(self.warehouse.spark, stored.schema, unseen), table.surrogate_key)
+            greatest = greatest_key(self.result.files(table.name).rows(unseen), table.surrogate_key)
             stored.last_key, stored.last_key_at = max(stored.last_key, greatest), stored.position
         return stored.last_key
 
@@ -232,19 +220,6 @@ class Change:
         """Record a job's progress together with its output."""
         self._marks[name] = position
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> tuple[str, DataFrame]:
-        path = self.warehouse.folder.child(f"tables/{name}/{uuid.uuid4().hex}")
-        rows.write.parquet(path, partitionBy=partition_by)
-        self.create(name, rows.schema)
-        return path, self.warehouse.spark.read.schema(rows.schema).parquet(literal(path))
-
-
-def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
-    if paths:
-        return spark.read.schema(schema).parquet(*map(literal, paths))
-    nulls = [f"cast(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in StructType.fromDDL(schema)]
-    return spark.range(1).selectExpr(nulls).limit(0)
-
 
 def _declared(name: str, schema: StructType | str) -> str:
     if name in STAR_TABLES:

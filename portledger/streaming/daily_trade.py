@@ -1,7 +1,8 @@
 """Live daily totals in which an amended declaration replaces its earlier version.
 
-Each declaration's accepted versions are appended to a table. A batch looks up the version that counts so
-far, and where it brings a later one, takes the old version out of its day and adds the new one to its own.
+Each declaration's accepted versions are appended to a table that is bucketed by number, and so never shuffled. A
+batch looks up the version that counts so far, and where it brings a later one, takes the old version out of its
+day and adds the new one to its own.
 Copies and stale messages are no later than what is stored, so order, batch cuts and restarts don't matter.
 """
 
@@ -14,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from portledger.functions.arithmetic import mean_from_total
 from portledger.operators.aggregates import add_up
 from portledger.operators.dedupe import last_per_key
-from portledger.operators.joins import prefilter
 from portledger.plans.staging import cleaning_rules
 from portledger.schema import ARRIVAL_ORDER
+from portledger.session import SHUFFLE_PARTITIONS
+from portledger.sources.manifest import Layout
 from portledger.sources.warehouse import Warehouse
 from portledger.streaming.runner import StreamOptions, start_stream
 
@@ -35,7 +37,8 @@ def track_daily_trade(
     messages = feed.where("declaration_no IS NOT NULL").select("declaration_no", version.alias("version"))
     no_versions = messages.withColumn("replaced", F.col("version"))
     with warehouse.change() as change:
-        change.create(VERSIONS, no_versions.schema)
+        buckets = options.state_partitions or SHUFFLE_PARTITIONS.get(warehouse.spark)
+        change.create(VERSIONS, no_versions.schema, layout=Layout(bucket_key="declaration_no", buckets=buckets))
         change.create(LIVE_DAILY_TOTALS, _effects(no_versions).schema)
     return start_stream(messages, warehouse, "daily_trade", lambda batch, _: _apply(warehouse, batch), options)
 
@@ -56,7 +59,7 @@ def live_daily_trade(warehouse: Warehouse) -> DataFrame:
 def _apply(warehouse: Warehouse, messages: DataFrame) -> None:
     number = ["declaration_no"]
     with warehouse.change() as change:
-        history = prefilter(warehouse.read(VERSIONS).drop("replaced"), messages.select(number))
+        history = change.warehouse.files(VERSIONS).matching(messages).drop("replaced")
         counted = last_per_key(history, number, ["version"]).withColumnRenamed("version", "replaced")
         offered = last_per_key(messages, number, ["version"]).join(counted, number, "left")
         accepted = change.append(VERSIONS, offered.where("replaced IS NULL OR version > replaced"))

@@ -20,6 +20,7 @@ from portledger.operators.joins import star_join
 from portledger.quality import checks
 from portledger.schema import FACT
 from portledger.scratch import checkpoint, materialize
+from portledger.sources.manifest import Layout
 from portledger.sources.warehouse import Change, Warehouse
 from portledger.streaming.runner import StreamOptions, drop_copies, once_per_batch, start_stream
 
@@ -100,7 +101,8 @@ def track_post_traffic(
             change.upsert(POST_TRAFFIC, materialize(changed_windows), ["customs_post_key", "window_start"])
 
     with warehouse.change() as change:
-        change.create(POST_TRAFFIC, traffic.schema)
+        by_month = Layout(partition="month", partition_value="year(window_start) * 100 + month(window_start)")
+        change.create(POST_TRAFFIC, traffic.schema, layout=by_month)
     return start_stream(traffic, warehouse, POST_TRAFFIC, store, options, mode="update")
 
 

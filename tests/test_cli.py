@@ -1,6 +1,7 @@
 """The command line, as an operator would use it."""
 
 import csv
+import json
 
 import pytest
 
@@ -47,6 +48,13 @@ def test_from_an_empty_folder_to_a_report(run, tmp_path, capsys):
     assert run("load", negative, "--table", "fact_declarations") == 0
     assert (run("check", "--category", "uniqueness"), run("check", "--category", "range")) == (0, 1)
 
+    origin = {"check": "has_parent", "table": "dim_route", "key": "origin_country_code", "parent_key": "country_code"}
+    for parent, exit_code in (("dim_exporter", 0), ("dim_importer", 1)):
+        (tmp_path / "checks.json").write_text(json.dumps([origin | {"parent": parent}]))
+        assert run("check-own", tmp_path / "checks.json") == exit_code
+    assert run("repair") == run("publish", "--as-of", "2026-06-30", "--reports", tmp_path / "standing") == 0
+    assert len(list((tmp_path / "standing").glob("*.csv"))) == 4
+
     assert run("cluster") == run("compact", "load_log") == run("refresh", "--new-days") == 0
     capsys.readouterr()
     assert run("analyse", "split_consignments", "--threshold", "5") == run("unused") == 0

@@ -40,9 +40,13 @@ def test_awkward_data(spark, awkward_dir, name):
     "name",
     [
         "country_trade_flows",
+        "declaration_amendments",
         "dq_referential",
+        "fct_risk_summary",
         "importer_drilldown",
+        "importer_standing_at_filing",
         "repeated_declarations",
+        "stream_daily_trade",
         "stream_quality_monitor",
         "stream_risk_alerts",
         "top_risk_importers",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portledger.functions import arithmetic
-from portledger.functions.dates import since_months_before
+from portledger.functions.dates import between_dates, months_before
 from portledger.functions.declarations import sector
 from portledger.ingest.seeds import calendar
 from tests.builders import columns_frame
@@ -86,7 +86,10 @@ def test_calendar_can_have_four_fiscal_quarters(spark):
 
 def test_trailing_period_starts_at_the_end_of_a_shorter_month(spark):
     keys = columns_frame(spark, date_key=[20230227, 20230228, 99991231])
-    assert [row.date_key for row in keys.where(since_months_before(date(2024, 2, 29), 12)).collect()] == [
-        20230228,
-        99991231,
-    ]
+    recent = keys.where(between_dates(months_before(date(2024, 2, 29), 12)))
+    assert [row.date_key for row in recent.collect()] == [20230228, 99991231]
+
+
+def test_a_mean_of_quotients_just_below_a_half_rounds_down(spark):
+    quotient = F.expr("4999999.99::decimal(15,2) / 999999998.001::decimal(12,3)")
+    assert spark.range(1).agg(arithmetic.rounded_mean_of_quotients(quotient, 2)).first()[0] == 0

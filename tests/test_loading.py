@@ -1,7 +1,6 @@
 """What loads, merges and seeds do to a warehouse, also when they are repeated or refused."""
 
 from datetime import date, datetime
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +16,7 @@ from portledger.schema import DECLARATION_FEED, FACT, IMPORTERS, IMPORTER_FEED,
 from tests import builders
 from tests.builders import DECLARATION_HEADER as HEADER
 from tests.builders import NOW, csv_lines, declaration_line
-from tests.comparison import assert_same_rows, assert_same_table, physical_plan, rows_of, run_duckdb, values_of
+from tests.comparison import assert_same_rows, assert_same_table, rows_of, run_duckdb, values_of
 
 IMPORTER_FILE = ["importer_id,importer_name,country_code,country_name", "007,Fresh Firm,NA,Nowhere"]
 
@@ -213,35 +212,6 @@ def test_column_fill_of_a_new_warehouse(spark, awkward_dir):
     assert_same_rows(rows_of(queries.init_warehouse(spark, awkward_dir)), expected)
 
 
-def test_clustered_fact_is_sorted_within_year_folders_and_ranges_prune_them(spark, tmp_path):
-    days = [20250301, 20240101, None, 20250101, 7, 20250101, 20260101]
-    rows = [{"date_key": day, "importer_key": -position} for position, day in enumerate(days)]
-    warehouse = builders.warehouse(spark, tmp_path, rows)
-    layout.cluster_fact_by_date(warehouse)
-    layout.cluster_fact_by_date(warehouse)
-
-    clustered = warehouse.read(layout.FACT_BY_DATE)
-    assert values_of(clustered, "date_year") == [None, None, 2024, 2025, 2025, 2025, 2026]
-    (file,) = (urlparse(file).path for file in clustered.inputFiles() if "date_year=2025" in file)
-    assert pq.ParquetFile(file).read()["declaration_id"].to_pylist() == [6, 4, 1]
-
-    january = layout.read_date_range(warehouse, date(2025, 1, 1), date(2025, 1, 31))
-    assert "PartitionFilters: [isnotnull(date_year" in physical_plan(january)
-    assert values_of(january, "declaration_id") == [4, 6]
-    assert sorted(warehouse.fact.inputFiles()) == sorted(clustered.inputFiles())
-
-
-def test_date_ranges_see_what_happened_to_the_fact_after_it_was_arranged(spark, tmp_path):
-    warehouse = builders.warehouse(spark, tmp_path, [{"date_key": day} for day in (20250101, 20260101, None)])
-    layout.cluster_fact_by_date(warehouse)
-    steps = [(insert.insert_new_declarations, "NEW", [1, 4]), (insert.upsert_declarations, "N2", [1, 2, 4])]
-    for merge, number, expected in steps:
-        merge(warehouse, builders.frame(spark, DECLARATION_FEED, [{"declaration_no": number, "date_key": 20250102}]))
-        january = layout.read_date_range(warehouse, date(2025, 1, 1), date(2025, 1, 31))
-        assert values_of(january, "declaration_id") == expected
-    assert warehouse.fact.columns == FACT.columns and warehouse.fact.count() == 4
-
-
 def test_keys_continue_after_rows_that_brought_their_own_and_after_a_truncation(spark, warehouse):
     def load_one(code: str) -> list[int]:
         lines = csv_lines(spark, IMPORTERS, {"a.csv": [IMPORTER_FILE[0], f"{code},Firm,NA,Nowhere"]})

@@ -16,6 +16,8 @@ from tests import builders
 from tests.comparison import physical_plan
 
 READ_ONLY_JOBS = ANALYSES | DERIVED
+# These merge within each task in NumPy before they shuffle: graph edges, or counts of frequent keys.
+WITH_COMBINER = {"link_duplicate_importers", "offending_trader_networks", "approx_heavy_trade_pairs"}
 DAYS = {"cutoff": date(2026, 1, 1), "first": date(2026, 7, 1), "last": date(2026, 7, 3)}
 
 
@@ -24,10 +26,21 @@ def run(name, tables):
     return job(tables, **{option: day for option, day in DAYS.items() if option in signature(job).parameters})
 
 
+@pytest.fixture
+def earlier_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that a job stores on its way, which its result's own plan no longer shows."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(physical_plan(rows)) or write(rows)))
+    return plans
+
+
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_no_cross_join_and_no_row_wise_python(spark, awkward_dir, name):
-    plan = physical_plan(run(name, Snapshot(spark, awkward_dir)))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+def test_no_cross_join_and_no_python_but_for_combiners(spark, awkward_dir, earlier_plans, name):
+    plans = physical_plan(run(name, Snapshot(spark, awkward_dir))) + "".join(earlier_plans)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plans)
+    assert bool(re.search("InArrow|InPandas", plans)) == (name in WITH_COMBINER)
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)

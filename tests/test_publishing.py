@@ -2,20 +2,24 @@
 
 import re
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from portledger import full_run
+from portledger import Snapshot, full_run
+from portledger.analytics.queries import publish_analyses
 from portledger.definitions import definition
 from portledger.ingest.insert import insert_new_declarations, upsert_declarations
 from portledger.ingest.load_log import LOAD_LOG
 from portledger.ingest.seeds import seed_calendar
 from portledger.plans import incremental, publishing, reports, summaries
+from portledger.plans.rollups import SharedRollups
 from portledger.schema import DECLARATION_FEED, FACT, IMPORTERS, INPUT_TABLES, STAR_TABLES
 from tests import builders, sequential_loader
-from tests.comparison import assert_same_rows, rows_of, run_duckdb, values_of
+from tests.comparison import assert_same_rows, assert_same_table, rows_of, run_duckdb, values_of
+from tests.test_definitions import DELIVERED_IN_ORDER
 
 
 @pytest.fixture
@@ -57,7 +61,7 @@ def test_a_day_appears_in_the_summary_once_the_calendar_has_it(spark, tmp_path):
     assert values_of(incremental.refresh_daily_summary(warehouse), "full_date") == [date(2027, 1, 1)]
 
 
-def test_an_empty_report_goes_to_the_default_path_with_its_header(spark, tmp_path):
+def test_an_empty_report_goes_to_the_default_path_with_its_header(spark, tmp_path, caplog):
     warehouse = builders.warehouse(spark, tmp_path)
     publishing.refresh_summaries(warehouse, ["monthly_risk_trends"])
     export = reports.export_report(warehouse, "monthly_risk", folder=str(tmp_path / "out" / "reports"))
@@ -65,6 +69,33 @@ def test_an_empty_report_goes_to_the_default_path_with_its_header(spark, tmp_pat
     (part,) = Path(export.path).glob("*.csv")
     assert part.read_text() == ",".join(export.schema.names) + "\n"
     assert export.read_numbered().collect() == []
+    assert [record.levelname for record in caplog.records if "exported 0 row" in record.getMessage()] == ["WARNING"]
+
+
+def test_an_export_replaces_an_earlier_export_and_nothing_else(warehouse, tmp_path):
+    for rows in (3, 2):
+        export = reports.export_report(warehouse, sql=f"SELECT * FROM range({rows})", path=tmp_path / "nightly.csv")
+    assert (export.row_count, values_of(export.read(), "id")) == (2, [0, 1])
+    with pytest.raises(FileExistsError, match="no earlier export"):
+        reports.export_report(warehouse, sql="SELECT 1", path=tmp_path / "snapshot")
+    assert warehouse.fact.count() == 2
+
+
+def test_published_analyses_are_those_of_their_day(spark, awkward_dir):
+    expected = []
+    for year, name in product((2025, 2026), DELIVERED_IN_ORDER):
+        sql = definition(name).replace("20250831", f"{year - 1}0831").replace("year = 2026", f"year = {year}")
+        columns = "columns('^(total_|avg_|)declarations$')", "columns('^(total_declared|avg|total)_value$')"
+        sums = f"sum({columns[0]}) declarations, sum({columns[1]}) total_value"
+        totals = f"select count(*) row_count, {sums} from ({sql})"
+        expected.append({"as_of": date(year, 8, 31), "report": name} | rows_of(run_duckdb(awkward_dir, totals))[0])
+    assert_same_rows(rows_of(publish_analyses(spark, awkward_dir)), expected)
+
+
+def test_shared_rollups_give_the_same_tables(spark, awkward_dir):
+    rollups = SharedRollups(Snapshot(spark, awkward_dir))
+    for name, build in publishing.DERIVED.items():
+        assert_same_table(build(rollups), run_duckdb(awkward_dir, definition(name)))
 
 
 def test_sql_overrides_a_report_and_can_name_every_relation(warehouse, tmp_path):
@@ -79,7 +110,7 @@ def test_an_export_needs_a_report_or_sql(warehouse):
         reports.export_report(warehouse)
 
 
-def test_a_stopped_run_resumes_and_a_second_run_loads_nothing_twice(spark, warehouse, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_with_later_files_and_loads_nothing_twice(spark, warehouse, tmp_path, monkeypatch):
     drop = tmp_path / "drop" / FACT.name
     drop.mkdir(parents=True)
     (drop / "a.csv").write_text(f"{builders.DECLARATION_HEADER}\n{builders.declaration_line('NEW')}\n")
@@ -95,9 +126,11 @@ def test_a_stopped_run_resumes_and_a_second_run_loads_nothing_twice(spark, wareh
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(full_run, step, stop)
             run()
+    (drop / "b.csv").write_text(f"{builders.DECLARATION_HEADER}\n{builders.declaration_line('LATER')}\n")
     resumed = run()
-    assert warehouse.read(LOAD_LOG).count() == 1
-    assert {"output_name": FACT.name, "row_count": 3, "total_value": 12} in resumed
+    assert values_of(warehouse.read(LOAD_LOG).where("rows_inserted > 0"), "file_name") == ["a.csv", "b.csv"]
+    assert {"output_name": FACT.name, "row_count": 4, "total_value": 22} in resumed
+    assert {"output_name": "export_route_analysis", "row_count": 1, "total_value": 22} in resumed
     assert_same_rows(run(), resumed)
 
 

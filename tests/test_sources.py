@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from portledger import Warehouse
+from portledger.files import Folder
 from portledger.plans.staging import staged
 from portledger.schema import FACT, IMPORTERS, STAR_TABLES
 from portledger.scratch import scratch_folder, scratch_scope, shared_root
@@ -59,6 +60,12 @@ def test_a_change_made_on_an_outdated_version_is_refused(spark, tmp_path):
     assert first.mark("job") == 2
 
 
+def test_only_one_of_two_writers_can_claim_a_version(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    assert [folder.claim("versions/1", "note", text) for text in ("first", "second")] == [True, False]
+    assert folder.read_text("versions/1/note") == "first"
+
+
 def test_overlapping_changes_to_different_tables_both_count(spark, tmp_path):
     first = builders.warehouse(spark, tmp_path, [{}])
     with first.change() as slow:
@@ -77,7 +84,7 @@ def test_a_published_view_follows_the_fact(spark, tmp_path):
     assert values_of(spark.sql("SELECT * FROM followed"), "declaration_id") == [1, 2]
 
 
-def test_upsert_rewrites_only_the_files_it_hits(spark, tmp_path):
+def test_upsert_rewrites_only_the_folders_it_hits(spark, tmp_path):
     warehouse = builders.warehouse(spark, tmp_path / "with space + 100%", [{}])
     with warehouse.change() as change:
         change.append(FACT.name, declarations(spark, 2, 3))
