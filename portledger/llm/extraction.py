@@ -16,16 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from portledger.llm.frames import packed, unpacked
-from portledger.llm.page_outline import HEADINGS, PROSE, Outline, Subtree
+from portledger.llm.page_outline import HEADINGS, LISTS, PROSE, Outline, Subtree
 from portledger.llm.recurrence import distinct_documents, recurring_keys, with_listed_places
 from portledger.llm.texts import decoded, map_texts
 from portledger.llm.urls import url_host
 from portledger.scratch import materialize
 
 _SUBTREE = pa.struct({"hash": pa.int64(), "first": pa.int32(), "end": pa.int32(), "guarded": pa.bool_()})
-_PAGE = pa.struct({"blocks": pa.list_(pa.string()), "subtrees": pa.list_(_SUBTREE), "is_marked": pa.bool_()})
+_PAGE = pa.struct(
+    {
+        "blocks": pa.list_(pa.string()),
+        "subtrees": pa.list_(_SUBTREE),
+        "core_first": pa.int32(),
+        "core_end": pa.int32(),
+        "is_marked": pa.bool_(),
+    }
+)
 _PAGE_TYPE = from_arrow_type(_PAGE).simpleString()
-_MENU_LINK_SHARE = 0.7
+# A box with more of its text in links is a menu. So many blocks may stand between a title and its text.
+_MENU_LINK_SHARE, _BYLINE_BLOCKS = 0.7, 2
 
 
 @dataclass(frozen=True)
@@ -66,42 +75,63 @@ def extract_main_text(
 
     marked = with_listed_places(keyed, F.col("keys"), distinct, template, spread_by="url")
     deleted = "array_distinct(flatten(transform(places, p -> sequence(subtrees[p].first, subtrees[p].end - 1))))"
-    others = "array_except(transform(blocks, (block, place) -> place), deleted)"
+    others = "array_except(transform(blocks, (block, place) -> if(block IS NULL, -1, place)), deleted || array(-1))"
+    # What seemed the core of an unmarked page may turn out to be template, and the article then lies outside it.
+    chosen = """CASE
+        WHEN size(core) > 0 THEN transform(core, place -> blocks[place])
+        WHEN is_marked THEN blocks
+        ELSE transform(others, place -> blocks[place])
+    END"""
     cleaned = (
         marked.withColumn("deleted", F.expr(deleted))
-        .withColumn("rest", F.array_compact(F.expr(f"transform({others}, place -> blocks[place])")))
-        .withColumn("text", F.array_join(F.expr("if(is_marked AND size(rest) = 0, blocks, rest)"), "\n"))
+        .withColumn("others", F.expr(others))
+        .withColumn("core", F.expr("filter(others, place -> place >= core_first AND place < core_end)"))
+        .withColumn("text", F.array_join(F.expr(chosen), "\n"))
     )
     sizes = {"n_chars": F.length("text"), "n_blocks": F.size("blocks"), "n_template_blocks": F.size("deleted")}
     return unpacked(cleaned, {"text": F.col("text")} | {name: size.cast("long") for name, size in sizes.items()})
 
 
-def _read_page(html: str) -> tuple[list[str | None], list[tuple[int, int, int, bool]], bool]:
-    """The blocks, null where markup alone rules them out; the hashed subtrees; and whether the article is marked."""
+def _read_page(html: str) -> tuple:
+    """The fields of `_PAGE`. Blocks that markup rules out are null, and the core is where the article seems to lie."""
     page = Outline(html)
     if not page.blocks:
-        return [], [], False
+        return [], [], 0, 0, False
     whole = page.subtrees[-1]
     is_out = _covered([subtree for subtree in page.subtrees if _is_furniture(subtree, whole)], len(page.blocks))
     kept_chars = [0, *accumulate(0 if out else len(block) for block, out in zip(page.blocks, is_out))]
     standing = [subtree for subtree in page.subtrees if kept_chars[subtree.end] > kept_chars[subtree.first]]
 
-    article = marked = _marked_article(standing, kept_chars)
+    article = core = marked = _marked_article(standing, kept_chars)
     if marked:
         outside, boxes = [Subtree("", 0, end=article.first), Subtree("", article.end, end=whole.end)], []
         for place in _headline_places(page, article):
             is_out[place] = False
     else:
-        article = max(standing or [whole], key=lambda subtree: subtree.prose_chars)
-        beside = [s for s in standing if not _belongs_to(article, s)]
+        article = max(standing, key=lambda s: (s.prose_chars, s.tag not in LISTS), default=whole)
+        core = _from_title_to_last_section(standing, article) or whole
+        beside = [subtree for subtree in standing if not _belongs_to(article, subtree)]
         outside = [subtree for subtree in beside if subtree.link_chars > _MENU_LINK_SHARE * subtree.chars]
         boxes = _boxes_by_heading(page, beside)
 
-    blocks = zip(page.blocks, is_out, _covered(outside, len(page.blocks)))
+    places = zip(page.blocks, is_out, _covered(outside, len(page.blocks)))
+    blocks = [None if out or beyond else block for block, out, beyond in places]
     hashes = [
         (s.hasher.intdigest() - 2**63, s.first, s.end, s.tag in PROSE or _belongs_to(article, s)) for s in page.subtrees
     ]
-    return [None if out or beyond else block for block, out, beyond in blocks], hashes + boxes, bool(marked)
+    return blocks, hashes + boxes, core.first, core.end, bool(marked)
+
+
+def _from_title_to_last_section(standing: list[Subtree], body: Subtree) -> Subtree | None:
+    """The stretch of an unmarked article, if the page's title is in or just above `body`, which has the most prose.
+
+    It takes in every later box of the same kind as `body`, and loose paragraphs beside those.
+    """
+    titles = [s for s in standing if s.tag == "h1" and body.first - _BYLINE_BLOCKS <= s.end and s.first < body.end]
+    if not titles or body.end - body.first < 2:
+        return None
+    sections = (s for s in standing if s.kind == body.kind or s.tag in PROSE | LISTS and s.kind[0] <= body.kind[0])
+    return Subtree("", min(titles[-1].first, body.first), end=max(section.end for section in sections))
 
 
 def _belongs_to(article: Subtree, subtree: Subtree) -> bool:
@@ -109,9 +139,9 @@ def _belongs_to(article: Subtree, subtree: Subtree) -> bool:
 
 
 def _is_furniture(subtree: Subtree, whole: Subtree) -> bool:
-    """A form or oddly named wrapper around the title and most of the page is no furniture."""
-    is_wrapper = subtree.tag in ("article", "div", "form", "section") and subtree.has_title
-    return subtree.is_furniture and not (is_wrapper and 2 * subtree.chars > whole.chars)
+    """A form or oddly named wrapper around the article, or the title and most of the page, is no furniture."""
+    holds_article = subtree.has_article or subtree.has_title and 2 * subtree.chars > whole.chars
+    return subtree.is_furniture and not (holds_article and subtree.tag in ("article", "div", "form", "main", "section"))
 
 
 def _marked_article(standing: list[Subtree], kept_chars: list[int]) -> Subtree | None:

@@ -16,6 +16,7 @@ UNSEEN = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {"p", "pre", "blockquote"}
+LISTS = frozenset("blockquote dl figure li ol ul".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 BLOCKS = PROSE | FURNITURE | frozenset(
     """address article body caption center dd details div dl dt fieldset figcaption figure hgroup hr html legend li
@@ -33,10 +34,13 @@ ENDS = {
 
 # Words by which a class, id or role marks an element as not part of the article.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies search share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer gdpr header login masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies search share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A header that is also named by one of these is the article's own.
+ARTICLE_WORDS = frozenset("article content entry post section story".split())
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
@@ -49,16 +53,21 @@ def without_endless_references(html: str) -> str:
 
 @dataclass
 class Subtree:
-    """A block-level element, which holds the page's blocks from `first` up to `end`."""
+    """A block-level element, which holds the page's blocks from `first` up to `end`.
+
+    `kind` is its depth, tag and class. `prose_chars` is the unlinked text of its own paragraphs and lists.
+    """
 
     tag: str
     first: int
+    kind: tuple[int, str, str | None] = (0, "", None)
     is_furniture: bool = False
     end: int = 0
     chars: int = 0
     link_chars: int = 0
     prose_chars: int = 0
     has_title: bool = False
+    has_article: bool = False
     hasher: xxhash.xxh3_64 = field(default_factory=xxhash.xxh3_64)
 
     def holds(self, other: Subtree) -> bool:
@@ -124,7 +133,8 @@ class Outline(HTMLParser):
             self._end_element()
         self._end_block()
         is_furniture = tag in FURNITURE or bool(attributes) and _is_named_furniture(tag, attributes)
-        self._open.append(Subtree(tag, len(self.blocks), is_furniture, has_title=tag == "h1"))
+        kind = len(self._open), tag, attributes.get("class") or attributes.get("id")
+        self._open.append(Subtree(tag, len(self.blocks), kind, is_furniture, has_title=tag == "h1"))
         self._open_tags[tag] += 1
 
     def _end_block(self) -> None:
@@ -144,13 +154,16 @@ class Outline(HTMLParser):
         element.end = len(self.blocks)
         if element.chars:
             element.hasher.update(element.tag.encode())
+            element.has_article |= element.tag == "main" or element.tag == "article" and element.has_title
             self.subtrees.append(element)
+            is_paragraph = element.end - element.first == 1 or element.tag in LISTS
             for parent in self._open[-1:]:
                 parent.hasher.update(element.hasher.digest())
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
-                parent.prose_chars += element.prose_chars if element.end - element.first == 1 else 0
+                parent.prose_chars += element.prose_chars if is_paragraph else 0
                 parent.has_title |= element.has_title
+                parent.has_article |= element.has_article
         return element.tag
 
 
@@ -161,5 +174,7 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 def _is_named_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     """The ids of headings are often made of their own words, and say nothing about their part."""
     sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    words = _WORD_IN_NAME.findall(" ".join(attributes.get(name) or "" for name in sources))
-    return tag not in ("html", "body", "main") and not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    words = set(map(str.lower, _WORD_IN_NAME.findall(" ".join(attributes.get(name) or "" for name in sources))))
+    if tag in HEADINGS or words & ARTICLE_WORDS:
+        words.discard("header")
+    return tag not in ("html", "body") and not FURNITURE_WORDS.isdisjoint(words)

@@ -36,6 +36,13 @@ LONE_PAGES = {
         "Text with a link\nend"
     ),
     "</div><![bogus[x]]><p>a < b</b></table><td>c": "a < b\nc",
+    "<div class=x><p>top</p><p>bar</p></div><div class=y><h1>T</h1><p>the first part</p></div>"
+    "<div class=y><h2>U</h2><p>more</p></div><div class=z><p>Ann</p><p>Nice!</p></div>": "T\nthe first part\nU\nmore",
+    "<h1>T</h1><p>intro</p><ul><li>a long first item<li>a long second item</ul><p>end</p>": (
+        "T\nintro\na long first item\na long second item\nend"
+    ),
+    "<div class=with-sidebar><article class=has-comments><div class=post-header><h1>T</h1></div>x</article></div>"
+    "<div class=site-header>a header that is longer than the article</div>": "T\nx",
     "<div>" * 5000 + "deep": "deep",
     "<p>huge &#" + "9" * 5000 + ";": "huge \ufffd",
 }
@@ -67,7 +74,7 @@ def test_a_template_without_telling_markup_is_found_by_recurrence(spark, broadca
     def page(number: int) -> str:
         return (
             f"<div class=a>Welcome to our site</div><div class=b>Offer {number % 2}</div>"
-            f"<div class=c><h1>Story {number}</h1><p>{prose(number)}</p><p>Follow us</p>"
+            f"<div class=c><h2>Story {number}</h2><p>{prose(number)}</p><p>Follow us</p>"
             f"{'<p>A proverb</p>' * (number < 3)}</div>"
             f"<div class=d><h3>Readers say</h3><div>{prose(100 + number, 5)}</div></div>"
         )
@@ -79,6 +86,12 @@ def test_a_template_without_telling_markup_is_found_by_recurrence(spark, broadca
     assert foreign.startswith("Welcome to our site\nOffer 0\nStory 0")
 
 
+def test_a_short_article_is_found_below_a_longer_template(spark):
+    top = f"<div class=a><h1>Our site</h1><p>{prose(0)}</p></div>"
+    pages = [("http://a.test/", f"{top}<div class=b><p>news {n}</p><p>of day {n}</p></div>") for n in range(5)]
+    assert extract(spark, pages) == [f"news {n}\nof day {n}" for n in range(5)]
+
+
 def test_copies_of_an_article_do_not_erase_each_other(spark):
     same = [("http://a.test/", "<div>just this</div>")] * 8
     reframed = [("http://b.test/", f"<nav>{n}</nav><article><p>one</p><p>two</p></article>") for n in range(8)]
