@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from portledger.llm.frames import packed, unpacked
 from portledger.llm.page_outline import HEADINGS, LISTS, PROSE, Outline, Subtree
-from portledger.llm.recurrence import distinct_documents, recurring_keys, with_listed_places
+from portledger.llm.recurrence import distinct_documents, listed_places, recurring_keys
 from portledger.llm.texts import decoded, map_texts
 from portledger.llm.urls import url_host
 from portledger.scratch import materialize
@@ -73,7 +73,7 @@ def extract_main_text(
     is_site_wide = (F.col("documents") >= limits.min_pages_in_article) & (F.col("share") >= limits.min_share_in_article)
     template = recurring.select(F.explode(F.sequence("key", F.col("key") + is_site_wide.cast("int"))).alias("key"))
 
-    marked = with_listed_places(keyed, F.col("keys"), distinct, template, spread_by="url")
+    marked, places = listed_places(keyed, F.col("keys"), distinct, template, spread_by="url")
     deleted = "array_distinct(flatten(transform(places, p -> sequence(subtrees[p].first, subtrees[p].end - 1))))"
     others = "array_except(transform(blocks, (block, place) -> if(block IS NULL, -1, place)), deleted || array(-1))"
     # What seemed the core of an unmarked page may turn out to be template, and the article then lies outside it.
@@ -83,7 +83,8 @@ def extract_main_text(
         ELSE transform(others, place -> blocks[place])
     END"""
     cleaned = (
-        marked.withColumn("deleted", F.expr(deleted))
+        marked.withColumn("places", places)
+        .withColumn("deleted", F.expr(deleted))
         .withColumn("others", F.expr(others))
         .withColumn("core", F.expr("filter(others, place -> place >= core_first AND place < core_end)"))
         .withColumn("text", F.array_join(F.expr(chosen), "\n"))

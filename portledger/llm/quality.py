@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.llm.frames import packed, unpacked
-from portledger.llm.recurrence import distinct_documents, recurring_keys, with_listed_places
-from portledger.llm.texts import WORD, decoded, evaluated_once, map_texts, slices, utf8
+from portledger.llm.recurrence import distinct_documents, listed_places, recurring_keys
+from portledger.llm.texts import WORD, decoded, evaluated_once, slices, utf8
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -63,10 +62,11 @@ def apply_quality_rules(
     keys = line_keys(F.col("text"), F.col("host"))
     distinct = distinct_documents(rows.withColumn("keys", keys))
     frequent = recurring_keys(distinct, limits.max_line_documents + 1).where(F.col("share") > limits.max_line_share)
-    marked = with_listed_places(rows, keys, distinct, frequent, spread_by="id")
+    rows, places = listed_places(rows, keys, distinct, frequent, spread_by="id")
 
-    lines = F.when(F.size("places") > 0, F.split("text", "\n"))
-    marked = marked.withColumns({"counts": text_statistics(F.col("text")), "lines": lines})
+    # Functions of whole batches in one projection share a Python worker, and the text is sent to it once.
+    marked = rows.withColumns({"places": places, "counts": text_statistics(F.col("text"))})
+    marked = marked.withColumn("lines", F.when(F.size("places") > 0, F.split("text", "\n")))
     removed = F.array_join(F.transform("places", lambda place: F.col("lines")[place]), "\n")
     marked = marked.withColumn("removed_words", F.coalesce(F.regexp_count(removed, F.lit(WORD)), F.lit(0)).cast("long"))
 
@@ -101,18 +101,20 @@ def line_keys(text: Column, seed: Column) -> Column:
         lines = text.casefold().encode().translate(_DIGITS_TO_ZERO, _IGNORED_IN_LINES).split(b"\n")
         return [xxhash.xxh3_64_intdigest(line, seed % 2**64) - 2**63 if line else None for line in lines]
 
-    def hash_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, seeds in batches:
-            seeds = iter(seeds.to_pylist())
-            for part in slices([texts]):
-                yield pa.array(map(hash_lines, decoded(part), seeds), pa.list_(pa.int64()))
+    def hash_all(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        contents = (content for part in slices([texts]) for content in decoded(part))
+        return pa.array(map(hash_lines, contents, seeds.to_pylist()), pa.list_(pa.int64()))
 
     return evaluated_once(hash_all, "array<bigint>")(utf8(text), seed)
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of the `STATISTICS`."""
-    return map_texts(_count, text, ", ".join(f"{name} bigint" for name in STATISTICS))
+
+    def count_all(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_count(part) for part in slices([texts])])
+
+    return evaluated_once(count_all, ", ".join(f"{name} bigint" for name in STATISTICS))(utf8(text))
 
 
 def _count(texts: pa.Array) -> pa.Array:

@@ -5,8 +5,6 @@ A document is a row with a `host` and an array `keys`: the hash of each of its p
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,10 +43,10 @@ def recurring_keys(documents: DataFrame, min_documents: int) -> DataFrame:
     return lookup(counts, hosts, "host", "inner").select("key", "documents", share.alias("share"))
 
 
-def with_listed_places(
+def listed_places(
     rows: DataFrame, keys: Column, documents: DataFrame, listed: DataFrame, spread_by: str
-) -> DataFrame:
-    """Add `places`: the positions, from 0, of those of a row's `keys` that `listed` has as a `key`.
+) -> tuple[DataFrame, Column]:
+    """The rows, and a column for them: the positions, from 0, of those of their `keys` that `listed` has as a `key`.
 
     A list within `BROADCAST_KEYS` is broadcast, and the rows stay where they are. A longer one is joined to the
     `distinct_documents`, and the places found there to the rows, with copies spread by the column `spread_by`.
@@ -58,17 +56,16 @@ def with_listed_places(
     if listed.count() <= BROADCAST_KEYS.get(spark):
         shared = spark.sparkContext.broadcast(np.sort(listed.toArrow()["key"].to_numpy()))
 
-        def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (_places_in(batch, shared.value) for batch in batches)
+        def find(batch: pa.Array) -> pa.Array:
+            return _places_in(batch, shared.value)
 
-        return rows.withColumn("places", evaluated_once(find, "array<int>")(keys))
+        return rows, evaluated_once(find, "array<int>")(keys)
 
     parts = documents.select("content", F.posexplode("keys").alias("place", "key")).where("key IS NOT NULL")
     found = lookup(parts, listed, "key", "left_semi").groupBy("content")
     places = materialize(found.agg(F.sort_array(F.collect_list("place")).alias("places")))
-    keyed = materialize(rows.withColumn("content", F.xxhash64("host", keys)))
-    joined = lookup(keyed, places, "content", spread_by=[spread_by])
-    return joined.withColumn("places", F.coalesce("places", F.array()))
+    keyed = rows.withColumn("content", F.xxhash64("host", keys))
+    return lookup(keyed, places, "content", spread_by=[spread_by]), F.coalesce("places", F.array())
 
 
 def _places_in(keys: pa.ListArray, listed: np.ndarray) -> pa.ListArray:
