@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A memo starts afresh when its pieces take more memory than this.
 _MEMO_BYTES = 12 * 2**20
@@ -52,9 +53,13 @@ class Memo:
         """The result for each piece. `function` gets the new pieces and yields their results, in any chunks."""
         if self._known.nbytes > _MEMO_BYTES:
             self._forget()
-        known = len(self._known)
-        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        self._known = numbered.dictionary
-        if len(self._known) > known:
-            self._results = pa.concat_arrays([self._results, *function(self._known[known:])])
-        return self._results.take(numbered.indices[known:])
+        numbered = pieces.dictionary_encode()
+        # The known pieces are looked up among the few that came now, which keeps the hash table small.
+        meets = pc.index_in(self._known, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1, np.int32)
+        places[meets.drop_null().to_numpy()] = pc.indices_nonzero(meets.is_valid()).to_numpy()
+        if len(new := numbered.dictionary.filter(places < 0)):
+            places[places < 0] = len(self._known) + np.arange(len(new))
+            self._results = pa.concat_arrays([self._results, *function(new)])
+            self._known = pa.concat_arrays([self._known, new])
+        return self._results.take(places).take(numbered.indices)
