@@ -81,9 +81,9 @@ def drop_near_duplicates(
     key and text any one stays.
     """
     leaders = _with_leaders(_fingerprints(documents, method, text, key), method).where("own = leader")
-    rows = packed(documents, leader=_precedence(F.col(key), F.xxhash64(text)))
-    keepers = materialize(leaders.select("leader"))
-    return unpacked(rows.dropDuplicates(["leader"]).join(keepers, "leader"), {})
+    keepers = materialize(leaders.select(F.xxhash64("leader.id").alias("id"), "leader.content"))
+    rows = packed(documents, id=F.xxhash64(key), content=F.xxhash64(text))
+    return unpacked(rows.dropDuplicates(keepers.columns).join(keepers, keepers.columns), {})
 
 
 def _fingerprints(documents: DataFrame, method: SimHash, text: str, key: str) -> DataFrame:
@@ -91,13 +91,9 @@ def _fingerprints(documents: DataFrame, method: SimHash, text: str, key: str) ->
     return materialize(documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("content"), own))
 
 
-def _precedence(key: Column, content: Column) -> Column:
-    return F.struct(key.isNull().alias("unnamed"), key.alias("id"), content.alias("content"))
-
-
 def _with_leaders(prints: DataFrame, method: SimHash) -> DataFrame:
     """Each distinct `fingerprint` with its `rows`, the first of them (`own`), and the first of its group (`leader`)."""
-    first = F.min(_precedence(F.col("id"), F.col("content")))
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "content"))
     distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("own"), F.count("*").alias("rows")))
     links = close_links(distinct, method.max_distance, method.shard_size)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
