@@ -117,7 +117,7 @@ def train_language_model(
     random = np.random.default_rng(training.seed)
     # Embeddings start at zero, so that subwords which training never meets speak for no language.
     model = LanguageModel(
-        tuple(languages),
+        tuple(languages.tolist()),
         embeddings=np.zeros((2**_BUCKET_BITS, training.dimensions), np.float32),
         weights=random.normal(size=(training.dimensions, len(languages))).astype(np.float32),
     )
