@@ -32,12 +32,17 @@ def read_drop(spark: SparkSession, path: str, table: str | None = None) -> DataF
     return lines.where(F.col("target_table") == table) if table else lines
 
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], table: str | None = None) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], table: str | None = None, are_files: bool = False
+) -> DataFrame:
     """One row per header or record of the UTF-8 files at or below `paths`.
 
     Files are meant for `table`, or else for the table that their folder is named after. `line_no` is the
-    line of the file on which a record starts. Names must tell the files of one table apart. The rows of
-    `files_without_lines` are included.
+    line of the file on which a record starts. Names must tell the files of one table apart.
+
+    So that a load can account for them, files that Spark's readers pass over get one row with `line_no` 0. Its
+    `line_text` is empty for an empty file, and null for a file or folder whose name starts with `_` or `.`. The
+    search for those is saved if the paths `are_files`.
     """
     if not paths:
         return spark.createDataFrame([], CSV_LINES.ddl).limit(0)
@@ -47,21 +52,23 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], table: str | None
     # Cut by bytes: counted in characters, a malformed byte before the carriage return would go with it.
     trimmed = r"if(endswith(value, '\r'), string(substring(binary(value), 1, octet_length(value) - 1)), value)"
     lines = _join_broken_records(physical).select(*_file_columns(table), "line_no", F.expr(trimmed).alias("line_text"))
-    return materialize(lines.unionByName(files_without_lines(spark, paths, table)))
+    passed_over = _passed_over(scan, physical.where("line_no = 1"), [] if are_files else paths, table)
+    return materialize(lines.unionByName(passed_over))
 
 
-def files_without_lines(spark: SparkSession, paths: Sequence[str], table: str | None = None) -> DataFrame:
-    """One row, with `line_no` 0, for each file that Spark's readers pass over, so that a load can account for it.
+def files_without_lines(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The rows that `read_csv_files` gives for a folder's hidden files and those of no bytes, from a listing alone."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal(folder))
+    return _passed_over(scan, scan.where("length > 0").selectExpr("_metadata.file_path AS source"), [folder], table)
 
-    `line_text` is empty for a file of no bytes, and null for a file or folder whose name starts with `_` or `.`.
-    """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([literal(path) for path in paths])
-    filled = scan.where("length > 0").select(F.col("_metadata.file_path").alias("source"))
-    empty = _listed_files(scan).select(_file_columns(table)).subtract(filled.select(_file_columns(table)))
+
+def _passed_over(scan: DataFrame, read: DataFrame, folders: Sequence[str], table: str | None) -> DataFrame:
+    spark = scan.sparkSession
+    empty = _listed_files(scan).select(_file_columns(table)).subtract(read.select(_file_columns(table)))
     rows = empty.selectExpr("*", "0L AS line_no", "'' AS line_text")
-    if hidden := [path.split("/") for root in paths for path in _hidden_below(Folder(spark, root))]:
-        listed = [(name, table or folder, 0, None) for *_, folder, name in hidden]
-        rows = rows.unionByName(spark.createDataFrame(listed, CSV_LINES.ddl).distinct())
+    if hidden := [path.split("/") for folder in folders for path in _hidden_below(Folder(spark, folder))]:
+        listed = {(name, table or folder, 0, None) for *_, folder, name in hidden}
+        rows = rows.unionByName(spark.createDataFrame(list(listed), CSV_LINES.ddl).coalesce(1))
     return rows
 
 

@@ -3,17 +3,18 @@
 import logging
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from portledger import Warehouse
 from portledger.cli import main
-from portledger.ingest import loader, migration
+from portledger.ingest import loader, migration, queries
 from portledger.ingest.load_log import LOAD_LOG
 from portledger.ingest.loader import LoadRejected, load_csv
 from portledger.ingest.quarantine import QUARANTINE, load_with_quarantine
 from portledger.ingest.records import RecordsLost
 from portledger.operators import numbering
-from portledger.schema import FACT, IMPORTERS, STAR_TABLES
+from portledger.schema import FACT, IMPORTERS, STAR_TABLES, Field
 from portledger.session import session_settings
 from portledger.sources.drop_folder import read_drop
 from tests import builders
@@ -147,3 +148,32 @@ def test_a_migration_keeps_keys_and_text_and_accounts_for_every_row(spark, tmp_p
     migration.load_dump(warehouse, tmp_path / "dump", rows)
     for name, stored in once.items():
         assert_same_rows(rows_of(warehouse.read(name)), stored)
+
+
+def test_a_migration_of_awkward_data_equals_inserting_row_by_row(spark, awkward_dir):
+    assert_same_rows(rows_of(queries.migrate_warehouse_csv(spark, awkward_dir)), migrate_row_by_row(awkward_dir))
+
+
+def migrate_row_by_row(folder: str) -> list[dict]:
+    def is_faulty(field: Field, value) -> bool:
+        if value in (None, ""):
+            return field.required
+        if field.parent:
+            return value not in keys[field.parent]
+        return field.type == "string" and (len(value) > field.max_length or value not in (field.allowed or [value]))
+
+    keys, outcomes = {name: set() for name in STAR_TABLES}, []
+    for name, table in reversed(STAR_TABLES.items()):
+        key, taken = table.columns[0], set()
+        for row in pq.read_table(f"{folder}/{name}.parquet").sort_by(key).to_pylist():
+            faults = sum(is_faulty(field, row[field.name]) for field in table.fields)
+            claims = {tuple(row[column] or None for column in unique) for unique in table.unique_keys}
+            outcome = "QUARANTINED" if faults else "SKIPPED" if claims & taken else "INSERTED"
+            text = None
+            if outcome == "INSERTED":
+                keys[name].add(row[key])
+                taken |= {claim for claim in claims if None not in claim}
+                text = row[migration.TELLING_TEXT[name]] or None
+            fate = {"outcome": outcome, "fault_count": faults, "stored_text": text}
+            outcomes.append({"table_name": name, "row_key": row[key]} | fate)
+    return outcomes
