@@ -27,6 +27,8 @@ _SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ")
 _SUBWORDS_AT_ONCE = 2**16
 # Held-back examples are judged on this many subwords, from one word's worth up, so that some are misjudged.
 _CALIBRATION_LENGTHS = (8, 16, 64, 256)
+# However poor the labels, a threshold rejects at most this share of the held-back examples at full length.
+_MAX_REJECTED = 0.02
 
 
 @dataclass(frozen=True)
@@ -196,4 +198,5 @@ def _calibrate(
     is_right = probabilities.argmax(axis=1) == np.append(truth, np.full(len(noise), -1))
     scores = probabilities.max(axis=1)
     threshold = min(np.linspace(0, 0.99, 100), key=lambda least: ((scores >= least) != is_right).sum())
-    return replace(model, threshold=float(threshold))
+    ceiling = np.quantile(scores[len(hidden) - len(examples) : len(hidden)], _MAX_REJECTED)
+    return replace(model, threshold=float(min(threshold, ceiling)))

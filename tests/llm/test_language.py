@@ -42,6 +42,12 @@ def test_rare_languages_are_learned_and_unknown_scripts_rejected(model):
         assert language in SYLLABLES and rejected
 
 
+def test_labels_that_mean_nothing_do_not_empty_the_corpus(spark):
+    rows = [(number, prose(number, 40), "xyz"[number % 3], "site") for number in range(150)]
+    model = train_language_model(table(spark, DOCUMENTS, rows), Training(steps=400))
+    assert np.mean([model.predict(text)[2] for _, text, *_ in rows]) < 0.2
+
+
 def test_the_whole_text_decides(model):
     assert model.predict(f"{prose(1, 5000, 'aa')} {prose(2, 20_000, 'bb')}")[0] == "bb"
 

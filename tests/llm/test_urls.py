@@ -20,7 +20,7 @@ LISTED = [
     ("tie.org", "", "block"),
     (None, "/", "block"),
 ]
-# A URL, and its host, path, rule and verdict.
+# A URL made up for the test, and its host, path, rule and verdict.
 JUDGED = {
     "https://A.Example.COM/en/x?q=/fr/#top": ("a.example.com", "/en/x", "example.com/en/", "block"),
     "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
