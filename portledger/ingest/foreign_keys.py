@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from portledger.operators.joins import fits_broadcast, lookup
+from portledger.operators.joins import lookup
+from portledger.operators.sizes import fits_broadcast
 from portledger.scratch import materialize
 from portledger.sources.star import Star
 

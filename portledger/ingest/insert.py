@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from portledger.ingest.numbers import keeping_numbers, stored_numbers
 from portledger.operators.conflicts import insertable_in_turn
 from portledger.operators.dedupe import first_arrivals, is_complete, last_per_key, without_stored
-from portledger.operators.joins import fits_broadcast, lookup, prefilter, union_all
+from portledger.operators.joins import lookup, prefilter, union_all
 from portledger.operators.numbering import greatest_key, number_rows
+from portledger.operators.sizes import fits_broadcast
 from portledger.schema import ARRIVAL_ORDER, FACT, IMPORTERS, IMPORTER_FEED, Table
 from portledger.scratch import materialize
 from portledger.sources.table_files import FOLDER

@@ -11,6 +11,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,16 +169,13 @@ class Load:
         return LoadResult(files, {name: outcome.inserted for name, outcome in outcomes.items()})
 
     def _load(self, table: Table, records: DataFrame, headers: DataFrame) -> TableOutcome:
-        stored = self.warehouse.read(table.name)
-        if self.truncate:
-            stored = stored.limit(0)
-        elif table is FACT and FACT.surrogate_key not in records.columns:
-            # This is the load's only search of the fact; the later steps work with its result.
-            stored = materialize(stored_numbers(self.change, records))
-
         faulty = records.where(IS_FAULTY).select(*RECORD, "faults")
         if table is FACT:
-            faulty = faulty.unionByName(self._unexcused_orphans(records, stored, headers))
+            searches = partial(self._stored, table, records), partial(self._orphans, records)
+            stored, orphans = run_concurrently(self.warehouse.spark, lambda search: search(), searches)
+            faulty = faulty.unionByName(self._unexcused(orphans, records, stored, headers))
+        else:
+            stored = self._stored(table, records)
         faults = faulty.selectExpr("file_name", "struct(line_no, faults[0].column_name, faults[0].rule) AS fault")
         files = materialize(
             faults.unionByName(records.groupBy("file_name").count(), allowMissingColumns=True)
@@ -192,14 +190,21 @@ class Load:
         rows = with_surrogate_keys(self.change, table, fresh, RECORD).selectExpr(*RECORD, *table.columns)
         return TableOutcome(self._write(table, rows), files)
 
-    def _unexcused_orphans(self, records: DataFrame, stored: DataFrame, headers: DataFrame) -> DataFrame:
-        """The records with an unknown foreign key that are their file's first for a new declaration number.
+    def _stored(self, table: Table, records: DataFrame) -> DataFrame:
+        """The stored rows that the records may collide with. For declarations, this is the only search of the fact."""
+        if self.truncate:
+            return self.warehouse.read(table.name).limit(0)
+        if table is FACT and FACT.surrogate_key not in records.columns:
+            return materialize(stored_numbers(self.change, records))
+        return self.warehouse.read(table.name)
 
-        Orphans are few, so they are found first, and only their numbers are followed up.
-        """
+    def _orphans(self, records: DataFrame) -> DataFrame:
         keys = records.where(IS_SOUND).select(*RECORD, "declaration_no", *FACT.foreign_keys, "faults")
         checked = with_foreign_key_faults(keys, FACT, self.warehouse, skew_of=records)
-        orphans = materialize(checked.where(IS_FAULTY).select(*RECORD, "declaration_no", "faults"))
+        return materialize(checked.where(IS_FAULTY).select(*RECORD, "declaration_no", "faults"))
+
+    def _unexcused(self, orphans: DataFrame, records: DataFrame, stored: DataFrame, headers: DataFrame) -> DataFrame:
+        """The orphans that are their file's first record of a new number. Only their few numbers are followed up."""
         numbers, in_file = orphans.select("declaration_no"), ["file_name", "declaration_no"]
         firsts = prefilter(records, numbers).groupBy(in_file).agg(F.min("line_no").alias("line_no"))
         first_ids = prefilter(stored, numbers).groupBy("declaration_no").agg(F.min("declaration_id").alias("first_id"))

@@ -11,7 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from portledger.operators.joins import fits_broadcast, prefilter
+from portledger.operators.joins import prefilter
+from portledger.operators.sizes import fits_broadcast
 from portledger.schema import FACT
 from portledger.session import SHUFFLE_PARTITIONS
 from portledger.sources.manifest import Layout

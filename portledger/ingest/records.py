@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from portledger.functions import csv
 from portledger.ingest.foreign_keys import is_unknown, with_parents
-from portledger.operators.joins import fits_broadcast, lookup, union_all
+from portledger.operators.joins import lookup, union_all
+from portledger.operators.sizes import fits_broadcast
 from portledger.schema import STAR_TABLES, Table
 from portledger.scratch import checkpoint, materialize
 from portledger.sources.star import Star

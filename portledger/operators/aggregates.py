@@ -62,14 +62,14 @@ def representative_keys(dimension: DataFrame, key: str, attributes: Sequence[str
     return dimension.select(key, F.min(key).over(Window.partitionBy(*attributes)).alias(name))
 
 
-def add_up(parts: Sequence[DataFrame], key: str | Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+def add_up(parts: Sequence[DataFrame], key: str, greatest: Sequence[str] = ()) -> DataFrame:
     """Combine partial totals per key, keeping their types. A part need not have every column."""
-    keys, stacked = [key] if isinstance(key, str) else list(key), parts[0]
+    stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     combined = [
         F.expr(f"cast({'max' if name in greatest else 'sum'}({name}) AS {kind}) AS {name}")
         for name, kind in stacked.dtypes
-        if name not in keys
+        if name != key
     ]
-    return stacked.groupBy(keys).agg(*combined)
+    return stacked.groupBy(key).agg(*combined)

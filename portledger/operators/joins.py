@@ -8,21 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portledger.operators.sizes import fits_broadcast
 from portledger.operators.skew import hot_keys, with_pieces
 from portledger.scratch import materialize
-from portledger.session import BROADCAST_BYTES
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate: the files' share for a scan, and far too high rather than low for a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within both the library's limit and the cluster's own for broadcast joins."""
-    spark = table.sparkSession
-    cluster_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= min(BROADCAST_BYTES.get(spark), cluster_limit)
 
 
 def with_known_size(table: DataFrame) -> DataFrame:

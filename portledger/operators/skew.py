@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portledger.operators.sizes import fits_broadcast
 from portledger.session import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # A key just large enough to be hot is expected this often in the sample that looks for it.
@@ -21,8 +22,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
 
     There can be only a few per shuffle partition, whatever the size of the data, so the list may be broadcast.
     It is estimated from a sample and only steers where rows go: a missed key costs time, never rows. It is
-    fixed here and now, so that every task, and every retry of a task, works with the same list.
+    fixed here and now, so that every task, and every retry of a task, works with the same list. A table that every
+    task could hold whole has no hot key, and is not sampled.
     """
+    if fits_broadcast(rows):
+        return None
     spark = rows.sparkSession
     all_pieces = _PIECES_PER_TASK * SHUFFLE_PARTITIONS.get(spark)
     least_rows = HOT_KEY_ROWS.get(spark)

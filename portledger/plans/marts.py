@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import mean_from_total, percentage, zero_if_null
-from portledger.functions.declarations import clean_code, sector
+from portledger.functions.declarations import sector
 from portledger.functions.measures import CLEAN, flagged_percentage, level_count, mean, total
-from portledger.operators.aggregates import Distinct, add_up, summarize, summarize_small_groups
+from portledger.operators.aggregates import Distinct, summarize, summarize_small_groups
 from portledger.operators.joins import lookup, star_join
 from portledger.plans.rollups import VARIETY, Rollups
 from portledger.plans.staging import staged
@@ -24,19 +24,13 @@ def fct_daily_trade(star: Star) -> DataFrame:
 
     Distinct counts take every non-null key, whether or not its dimension knows it.
     """
-    rollups, level, count = Rollups.of(star), clean_code("risk_level"), F.col("total_declarations")
-    by_level = rollups.by_day_and_level().withColumns(
-        {
-            "high_risk_count": F.when(level == "HIGH", count).otherwise(0),
-            "critical_risk_count": F.when(level == "CRITICAL", count).otherwise(0),
-        }
-    )
-    per_day = add_up([by_level.drop("risk_level", "max_risk_score")], "date_key", greatest=[f"{CLEAN}max_risk_score"])
+    rollups, count = Rollups.of(star), F.col("total_declarations")
+    per_day = rollups.by_day().join(rollups.variety("date_key"), "date_key", "left")
     days = star.dates.select(
         "date_key", "full_date", "year", "quarter", "month", "month_name", "day_of_week", "day_name", "is_weekend"
     )
     sums = ("declared_value", "statistical_value", "weight_kg", "duty_amount", "tax_amount")
-    return days.join(per_day.join(rollups.variety("date_key"), "date_key", "left"), "date_key").select(
+    return days.join(per_day, "date_key").select(
         *days.columns,
         count,
         *VARIETY["date_key"],
@@ -45,8 +39,8 @@ def fct_daily_trade(star: Star) -> DataFrame:
         mean_from_total(F.col(f"{CLEAN}total_risk_score"), count).alias("avg_risk_score"),
         _cleaned("max_risk_score"),
         "flagged_count",
-        "high_risk_count",
-        "critical_risk_count",
+        _cleaned("high_risk_count"),
+        _cleaned("critical_risk_count"),
         percentage(F.col("flagged_count"), count, 2).alias("flagged_pct"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from portledger.functions.declarations import unit_value
 from portledger.functions.measures import CLEAN, mean, total
 from portledger.operators import bitmaps
-from portledger.operators.aggregates import summarize
+from portledger.operators.aggregates import add_up, summarize
 from portledger.plans.staging import AMOUNTS, cleaning_rules
 from portledger.scratch import materialize
 from portledger.session import run_concurrently
@@ -33,8 +33,8 @@ VARIETY = {
 }
 
 
-def day_and_level_totals(declarations: DataFrame) -> DataFrame:
-    """Sums, counts and maxima per date key and raw risk level, null included. They can be added up further."""
+def day_totals(declarations: DataFrame, *more_keys: str) -> DataFrame:
+    """Sums, counts and maxima per date key and `more_keys`, which may be null. They can be added up further."""
     raw = {f"total_{figure}": total(figure) for figure in (*AMOUNTS, "risk_score")}
     figures = (*AMOUNTS, "statistical_value", "risk_score")
     cleaned = {f"{CLEAN}total_{figure}": total(CLEAN + figure) for figure in figures}
@@ -43,10 +43,12 @@ def day_and_level_totals(declarations: DataFrame) -> DataFrame:
         "flagged_count": F.count_if("is_flagged"),
         "valued_count": F.count("declared_value"),
         "scored_count": F.count("risk_score"),
+        f"{CLEAN}high_risk_count": F.expr(f"count_if({CLEAN}risk_level = 'HIGH')"),
+        f"{CLEAN}critical_risk_count": F.expr(f"count_if({CLEAN}risk_level = 'CRITICAL')"),
         "max_risk_score": F.max("risk_score"),
         f"{CLEAN}max_risk_score": F.max(f"{CLEAN}risk_score"),
     }
-    dated = _beside_cleaned(declarations).where("date_key IS NOT NULL").groupBy("date_key", "risk_level")
+    dated = _beside_cleaned(declarations).where("date_key IS NOT NULL").groupBy("date_key", *more_keys)
     return dated.agg(*(measure.alias(name) for name, measure in (counts | raw | cleaned).items()))
 
 
@@ -67,8 +69,11 @@ class Rollups(Star):
     def read(self, name: str) -> DataFrame:
         return self._star.read(name)
 
+    def by_day(self) -> DataFrame:
+        return day_totals(self.fact)
+
     def by_day_and_level(self) -> DataFrame:
-        return day_and_level_totals(self.fact)
+        return day_totals(self.fact, "risk_level")
 
     def by_commodity(self) -> DataFrame:
         layered = {}
@@ -113,6 +118,10 @@ class SharedRollups(Rollups):
         rollups = super().by_day_and_level(), super().by_commodity(), counts
         self._days, self._commodities, self._counts = run_concurrently(counts.sparkSession, materialize, rollups)
 
+    def by_day(self) -> DataFrame:
+        maxima = [name for name in self._days.columns if "max_" in name]
+        return add_up([self._days.drop("risk_level")], "date_key", greatest=maxima)
+
     def by_day_and_level(self) -> DataFrame:
         return self._days
 

@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.arithmetic import mean_from_total, percentage
-from portledger.functions.measures import flagged_percentage, mean, total
-from portledger.operators.aggregates import add_up, summarize
+from portledger.functions.measures import CLEAN, flagged_percentage, mean, total
+from portledger.operators.aggregates import summarize
 from portledger.plans.rollups import VARIETY, Rollups
 from portledger.sources.star import Star
 
 
-def daily_totals(by_day_and_level: DataFrame) -> DataFrame:
-    """Raw sums and counts per date key. Those of two sets of declarations can simply be added up."""
-    sums = [name for name in by_day_and_level.columns if name.startswith("total_") or name.endswith("_count")]
-    return add_up([by_day_and_level.selectExpr("date_key", *sums)], "date_key")
+def daily_totals(by_day: DataFrame) -> DataFrame:
+    """The raw sums and counts of a rollup by day. Those of two sets of declarations can simply be added up."""
+    return by_day.drop(*(name for name in by_day.columns if name.startswith((CLEAN, "max_"))))
 
 
 def summarize_daily_totals(totals: DataFrame, dates: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def summarize_daily_totals(totals: DataFrame, dates: DataFrame) -> DataFrame:
 
 def daily_trade_summary(star: Star) -> DataFrame:
     """Totals, means and flag rate for every calendar day with trade."""
-    return summarize_daily_totals(daily_totals(Rollups.of(star).by_day_and_level()), star.dates)
+    return summarize_daily_totals(daily_totals(Rollups.of(star).by_day()), star.dates)
 
 
 def monthly_risk_trends(star: Star) -> DataFrame:

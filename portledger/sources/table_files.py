@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portledger.files import Folder, literal
-from portledger.operators.joins import fits_broadcast, prefilter
+from portledger.operators.joins import prefilter
+from portledger.operators.sizes import fits_broadcast
 from portledger.sources.manifest import StoredTable
 
 # The column by which `located` rows name their folder.
