@@ -30,8 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
 # These bound a task's memory: the text that it works on at once, and the rows that one query starts from.
-_SLICE_BYTES = 2**22
-_QUERY_ROWS = 300_000
+_SLICE_BYTES = 2**21
+_QUERY_ROWS = 100_000
 # Words longer than a stride and an overlap are merged in windows of that size.
 _STRIDE, _OVERLAP = 192, 64
 
@@ -151,7 +151,10 @@ def _with_codec(rows: DataFrame, ranks: Mapping[bytes, int], work: Callable, res
 
     def per_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
-            yield from work(Codec(database, shared.value), batches)
+            for result in work(Codec(database, shared.value), batches):
+                # Arrow would keep what it has freed, which DuckDB cannot reuse.
+                pa.default_memory_pool().release_unused()
+                yield result
 
     return evaluated_once(per_partition, result_type)
 
