@@ -11,15 +11,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from portledger.schema import INPUT_TABLES, STAR_TABLES
-
 
 def run_duckdb(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in (*STAR_TABLES, *INPUT_TABLES):
-            path = Path(folder, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"create view {name} as from read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"create view {path.stem} as from read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

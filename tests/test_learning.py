@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from portledger import Frames, Snapshot
 from portledger.learning import anomalies, findings, forecast, queries, segments
 from portledger.schema import STAR_TABLES
+from tests import builders
 from tests.builders import star
 from tests.comparison import assert_same_rows, rows_of, run_duckdb, values_of
 
@@ -128,3 +129,10 @@ def test_hot_importers_get_the_same_anomaly_scores(spark, awkward_dir, request):
     expected = rows_of(queries.score_declaration_anomalies(spark, awkward_dir))
     request.getfixturevalue("as_if_large")
     assert_same_rows(rows_of(queries.score_declaration_anomalies(spark, awkward_dir)), expected)
+
+
+def test_the_ranking_quality_of_every_scoring_run_is_stored(spark, tmp_path):
+    warehouse = builders.warehouse(spark, tmp_path, [{"inspection_result": result} for result in ("CLEARED", "SEIZED")])
+    for day in (1, 2):
+        findings.publish_finding_scores(warehouse, date(2026, 1, day))
+    assert values_of(warehouse.read(findings.FINDING_QUALITY), "inspections", "area_under_roc") == [(2, 0.5)] * 2
