@@ -41,6 +41,8 @@ FURNITURE_WORDS = frozenset(
 )
 # A header that is also named by one of these is the article's own.
 ARTICLE_WORDS = frozenset("article content entry post section story".split())
+# Names such as "has-sidebar" tell what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
@@ -174,7 +176,8 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 def _is_named_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     """The ids of headings are often made of their own words, and say nothing about their part."""
     sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    words = set(map(str.lower, _WORD_IN_NAME.findall(" ".join(attributes.get(name) or "" for name in sources))))
+    names = _MODIFIER.sub("", " ".join(attributes.get(name) or "" for name in sources))
+    words = set(map(str.lower, _WORD_IN_NAME.findall(names)))
     if tag in HEADINGS or words & ARTICLE_WORDS:
         words.discard("header")
     return tag not in ("html", "body") and not FURNITURE_WORDS.isdisjoint(words)

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import random
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from portledger.definitions import definition
-
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 SYLLABLES = {
     "aa": ("ka", "lo", "mi", "ne", "su", "ta", "ro", "pi"),
@@ -63,9 +60,3 @@ def odd_documents(spark: SparkSession) -> DataFrame:
 
 def assert_clashing_columns_survive(rows: list[dict], but: tuple[str, ...] = ()) -> None:
     assert rows and all(row[name] == name for row in rows for name in CLASHING_COLUMNS if name not in but)
-
-
-def run_definition(folder: str, name: str, of_table: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/{of_table}.parquet").create_view(of_table)
-        return connection.sql(definition(name)).to_arrow_table()

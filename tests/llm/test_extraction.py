@@ -43,6 +43,7 @@ LONE_PAGES = {
     ),
     "<div class=with-sidebar><article class=has-comments><div class=post-header><h1>T</h1></div>x</article></div>"
     "<div class=site-header>a header that is longer than the article</div>": "T\nx",
+    "<article><div class='text has-ads tag-social'>body</div><div class=ad-slot>buy</div></article>": "body",
     "<div>" * 5000 + "deep": "deep",
     "<p>huge &#" + "9" * 5000 + ";": "huge \ufffd",
 }

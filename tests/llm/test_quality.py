@@ -3,11 +3,12 @@ from collections import Counter
 
 import pytest
 
+from portledger.definitions import definition
 from portledger.llm import queries
 from portledger.llm.quality import STATISTICS, QualityLimits, apply_quality_rules
 from portledger.llm.recurrence import BROADCAST_KEYS
 from portledger.session import session_settings
-from tests.comparison import assert_same_table, rows_of
+from tests.comparison import assert_same_table, rows_of, run_duckdb
 from tests.llm import corpus
 from tests.llm.corpus import DOCUMENTS, prose, table
 
@@ -37,7 +38,7 @@ def judge(spark, rows, **limits) -> dict[int, dict]:
 
 def test_counts_equal_their_sql_definition(spark, data_dir):
     counts = queries.quality_verdicts(spark, data_dir).select("doc_id", *STATISTICS, "base_failed")
-    assert_same_table(counts, corpus.run_definition(data_dir, "text_statistics", "documents"))
+    assert_same_table(counts, run_duckdb(data_dir, definition("text_statistics")))
 
 
 def test_counts_and_base_limits_by_hand(spark):

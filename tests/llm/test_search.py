@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from portledger.definitions import definition
 from portledger.llm import queries
 from portledger.llm.cover_tree import CoverTree, Rankings
 from portledger.llm.search import quantize, top_inner_products
-from tests.comparison import assert_same_table, values_of
+from tests.comparison import assert_same_table, run_duckdb, values_of
 from tests.llm import corpus
 from tests.llm.corpus import table
 
@@ -32,7 +33,7 @@ def clustered(size: int) -> np.ndarray:
 
 
 def test_the_query_equals_its_sql_definition(spark, data_dir):
-    expected = corpus.run_definition(data_dir, "nearest_vectors", "embeddings")
+    expected = run_duckdb(data_dir, definition("nearest_vectors"))
     assert_same_table(queries.nearest_vectors(spark, data_dir), expected)
 
 
