@@ -73,6 +73,8 @@ def _passed_over(scan: DataFrame, read: DataFrame, folders: Sequence[str], table
 
 
 def _hidden_below(folder: Folder) -> Iterator[str]:
+    if folder.path.rpartition("/")[2].startswith(("_", ".")) and not folder.has_match("*"):
+        yield folder.path
     level = ""
     while folder.has_match(f"{level}*"):
         for path in folder.find(f"{level}[_.]*"):

@@ -97,6 +97,12 @@ def test_empty_hidden_and_undecodable_files_are_accounted_for(spark, warehouse,
     assert warehouse.fact.count() == 1
 
 
+@pytest.mark.parametrize(("name", "content", "line"), [("_jan.csv", HEADER, None), ("zero.csv", "", "")])
+def test_a_file_without_lines_is_accounted_for_when_it_is_named_alone(spark, drop, name, content, line):
+    (drop / name).write_text(content)
+    assert values_of(read_drop(spark, drop / name, FACT.name), "file_name", "line_text") == [(name, line)]
+
+
 def test_changed_content_under_a_rejected_name_is_judged_afresh(warehouse, drop):
     (drop / "a.csv").write_text("\n".join([HEADER, declaration_line("A")]))
     statuses = []
