@@ -7,9 +7,10 @@ Everything runs in the JVM.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +27,14 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 class Mining:
     """A rule needs `min_count` blocked URLs, `min_support` of all blocked ones, and `min_confidence`.
 
-    A frequent URL of n tokens has 2**n frequent combinations, so FP-growth proposes combinations from the
-    `max_tokens` most telling tokens of each. Support and confidence are then counted on all tokens of all URLs.
+    URLs with more frequent tokens than `wide_tokens` are mined apart, which changes the plan and never the rules.
     """
 
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.9
     max_rule_tokens: int = 3
-    max_tokens: int = 10
+    wide_tokens: int = 10
 
 
 def url_host(url: Column) -> Column:
@@ -122,30 +122,47 @@ def mine_block_rules(
     known = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("boolean").alias("blocked")).dropna()
     examples = known.groupBy("url").agg(F.max("blocked").alias("blocked"))
     examples = materialize(examples.withColumn("tokens", url_tokens(F.col("url"))))
-    least = max(mining.min_count, mining.min_support * examples.where("blocked").count())
+    least = max(1, mining.min_count, math.ceil(mining.min_support * examples.where("blocked").count()))
     tallies = F.count_if("blocked").alias("support"), (F.count_if("blocked") / F.count("*")).alias("confidence")
 
     occurrences = examples.select("url", "blocked", F.explode("tokens").alias("token"))
     frequent = materialize(occurrences.groupBy("token").agg(*tallies).where(F.col("support") >= least))
+    is_confident = F.col("confidence") >= mining.min_confidence
     # An item leads with the number of URLs that have its token, so the least item of a combination is its rarest.
-    item = F.struct(F.expr("bigint(round(support / confidence)) AS urls"), "token")
-    by_confidence = F.sort_array(F.collect_list(F.struct("confidence", item.alias("item"))), asc=False)
+    item = F.struct(F.expr("bigint(round(support / confidence)) AS urls"), "token", is_confident.alias("decides"))
     baskets = lookup(occurrences.where("blocked"), frequent, "token", "inner").groupBy("url")
-    baskets = materialize(baskets.agg(F.slice(by_confidence, 1, mining.max_tokens)["item"].alias("items")))
+    baskets = materialize(baskets.agg(F.collect_list(item).alias("items")).select("items"))
 
-    combinations = _frequent_combinations(baskets, least).where(F.size("items") <= mining.max_rule_tokens)
+    combinations = _frequent_combinations(baskets, least, mining)
     candidates = combinations.selectExpr("sort_array(items.token) AS antecedent", "array_min(items).token AS anchor")
     counted = _match(examples, candidates).groupBy("antecedent", "anchor").agg(*tallies)
-    rules = materialize(counted.where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)))
+    rules = materialize(counted.where((F.col("support") >= least) & is_confident))
     implied = _match(rules.select(F.col("antecedent").alias("tokens")), rules).where("size(antecedent) < size(tokens)")
     return rules.join(implied.select(F.col("tokens").alias("antecedent")), "antecedent", "left_anti")
 
 
-def _frequent_combinations(baskets: DataFrame, least: float) -> DataFrame:
-    size = baskets.count()
-    if size < max(least, 1):
-        return baskets.limit(0)
-    return FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0) / size).fit(baskets).freqItemsets
+def _frequent_combinations(baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """Short combinations of `items`, among them all that `least` baskets have and that can be a shortest rule.
+
+    FP-growth has no limit on length, and n tokens that come together have 2**n combinations. Wide baskets therefore
+    go to PrefixSpan, which has one, without the tokens that decide alone. The support is shared out between the
+    two miners so that a combination which both pass over cannot reach it.
+    """
+    is_wide = F.size("items") > mining.wide_tokens
+    narrow, wide = baskets.where(~is_wide), baskets.where(is_wide)
+    n_narrow, n_wide = baskets.agg(F.count_if(~is_wide), F.count_if(is_wide)).first()
+    least_wide = min(n_wide, least // 2) + 1
+    least_narrow = least - least_wide + 1
+
+    found = wide.select(F.explode("items").alias("item")).where("item.decides").select(F.array("item").alias("items"))
+    if n_narrow >= least_narrow:
+        itemsets = FPGrowth(itemsCol="items", minSupport=(least_narrow - 0.5) / n_narrow).fit(narrow).freqItemsets
+        found = found.union(itemsets.select("items").where(F.size("items") <= mining.max_rule_tokens))
+    if n_wide >= least_wide:
+        miner = PrefixSpan(minSupport=(least_wide - 0.5) / n_wide, maxPatternLength=mining.max_rule_tokens)
+        undecided = wide.selectExpr("array(filter(items, item -> NOT item.decides)) AS sequence")
+        found = found.union(miner.findFrequentSequentialPatterns(undecided).select(F.flatten("sequence")))
+    return found.select(F.sort_array("items").alias("items")).distinct()
 
 
 def _match(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -55,9 +55,10 @@ def test_the_longest_entry_decides_and_then_the_mined_rules(spark, request, is_l
     assert "Python" not in physical_plan(result)
 
 
-def test_mined_rules_equal_those_of_trying_every_combination(spark):
+@pytest.mark.parametrize("wide_tokens", [10, 4, 0])
+def test_mined_rules_equal_those_of_trying_every_combination(spark, wide_tokens):
     chance, words = random.Random(0), "ant bee cat dog eel fox gnu hen".split()
-    baskets = [set(chance.sample(words, 4)) for _ in range(300)]
+    baskets = [set(chance.sample(words, chance.randint(3, 5))) for _ in range(300)]
     labels = [({"ant", "bee"} <= own or {"cat", "dog", "eel"} <= own) != (chance.random() < 0.04) for own in baskets]
     rows = [(f"http://1/{'-'.join(own)}/{number}", label) for number, (own, label) in enumerate(zip(baskets, labels))]
 
@@ -69,15 +70,27 @@ def test_mined_rules_equal_those_of_trying_every_combination(spark):
             expected[tokens] = sum(covered), sum(covered) / len(covered)
 
     odd = [(None, True), ("http://1/ant-bee", None), *rows[:50]]
-    mined = rows_of(mine_block_rules(table(spark, LABELS, rows + odd), Mining(min_count=8, min_confidence=0.85)))
+    mining = Mining(min_count=8, min_confidence=0.85, wide_tokens=wide_tokens)
+    mined = rows_of(mine_block_rules(table(spark, LABELS, rows + odd), mining))
     assert {frozenset(rule["antecedent"]): (rule["support"], rule["confidence"]) for rule in mined} == expected
     assert {"path:ant", "path:bee"} in list(expected)
 
 
 def test_frequent_urls_with_many_tokens_do_not_explode(spark):
-    path = "/".join(dict.fromkeys(corpus.prose(0, 60).split()))
+    words = ["".join(pair) for pair in combinations("abcdefghijkl", 2)]
+    path = "/".join(words)
     rules = mine_block_rules(table(spark, LABELS, [(f"http://1/{path}/{number}", True) for number in range(6)]))
-    assert rules.count() >= 10
+    assert {tuple(rule.antecedent) for rule in rules.collect()} == {(f"path:{word}",) for word in words}
+
+
+def test_a_rule_of_weak_tokens_is_found_across_short_and_long_urls(spark):
+    # Alone, "win" and "now" tell less than any word of the filler, and neither kind of URL has the pair often enough.
+    filler = "/".join(letter * 3 for letter in "abcdefghijkl")
+    paths = [(f"{filler}/win/now", True)] * 2 + [("win/now", True)] * 3 + [(filler, True), (filler, False)] * 4
+    paths += [("win", False), ("now", False)] * 20
+    rows = [(f"http://1/{path}/{number}", blocked) for number, (path, blocked) in enumerate(paths)]
+    rules = mine_block_rules(table(spark, LABELS, rows)).collect()
+    assert [(rule.antecedent, rule.support) for rule in rules] == [(["path:now", "path:win"], 5)]
 
 
 def test_empty_tables(spark):
