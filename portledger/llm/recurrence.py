@@ -24,7 +24,12 @@ def distinct_documents(rows: DataFrame) -> DataFrame:
 
     Copies count as one, so that a much-copied article is left to deduplication and not erased as boilerplate.
     """
-    return materialize(rows.select("host", "keys").distinct().withColumn("content", F.xxhash64("host", "keys")))
+    return materialize(rows.select("host", "keys").distinct().withColumn("content", _content(F.col("keys"))))
+
+
+def _content(keys: Column) -> Column:
+    """A hash skips nulls, but a null part moves the places of the parts after it, so it must count."""
+    return F.xxhash64("host", F.transform(keys, lambda key: F.coalesce(key, F.lit(0))))
 
 
 def recurring_keys(documents: DataFrame, min_documents: int) -> DataFrame:
@@ -64,7 +69,7 @@ def listed_places(
     parts = documents.select("content", F.posexplode("keys").alias("place", "key")).where("key IS NOT NULL")
     found = lookup(parts, listed, "key", "left_semi").groupBy("content")
     places = materialize(found.agg(F.sort_array(F.collect_list("place")).alias("places")))
-    keyed = rows.withColumn("content", F.xxhash64("host", keys))
+    keyed = rows.withColumn("content", _content(keys))
     return lookup(keyed, places, "content", spread_by=[spread_by]), F.coalesce("places", F.array())
 
 

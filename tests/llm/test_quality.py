@@ -75,6 +75,12 @@ def test_copies_do_not_erase_each_other(spark, either_plan):
     assert all(row["kept"] and row["text"] == prose(max(n, 60)) for n, row in judge(spark, rows).items())
 
 
+def test_documents_that_differ_only_in_blank_lines_each_lose_their_own_menu(spark, either_plan):
+    rows = [(n, f"menu\n{prose(n)}", "aa", "site") for n in range(5)] + [(5, f"\nmenu\n{prose(0)}", "aa", "site")]
+    judged = judge(spark, rows)
+    assert (judged[0]["text"], judged[5]["text"]) == (prose(0), f"\n{prose(0)}")
+
+
 def test_odd_rows(spark, either_plan):
     judged = rows_of(apply_quality_rules(corpus.odd_documents(spark)))
     corpus.assert_clashing_columns_survive(judged)
