@@ -3,7 +3,8 @@
 A source's weight is its share of the tokens raised to an exponent, normalised: 1 keeps the natural mix, and 0
 weighs all sources alike. Its documents are hashed into blocks, and each pass over the source visits the blocks
 in a new pseudo-random order until its part of the budget is spent. All planning is on counts per source and
-block, so a large source spreads over many tasks, and the texts are only filtered and repeated.
+block, so a large source spreads over many tasks. It ends in one row per source, which says where its draw stops,
+and by that row the texts are filtered and repeated where they lie.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from portledger.scratch import materialize
 _HALVINGS_PER_JOB, _JOBS = 6, 4
 # A pass over a source is summed in this many stretches of its permutation, side by side.
 _STRETCH_BITS = 10
+# The order in which a source's documents are drawn.
+_DRAW_ORDER = ("epoch", "turn", "block", "rank")
 
 
 @dataclass(frozen=True)
@@ -51,11 +54,13 @@ def mix_sources(
     tokens: Column | None = None,
     source: str = "source",
     key: str = "doc_id",
+    positions: bool = True,
 ) -> DataFrame:
     """One row for each time that a document is drawn. `tokens` is its size, by default the words of `text`.
 
     Adds or replaces `source_weight`, `epoch` (from 0), `block` and `mix_position` (0 to 1). Read in order of
-    `mix_position`, whole blocks of all sources alternate in proportion to their weights.
+    `mix_position`, whole blocks of all sources alternate in proportion to their weights. That column takes a join
+    by block, which shuffles the rows of a large corpus; without `positions` it is left out.
 
     Each source gets its quota to within half a document, and the times that two of its documents are drawn differ
     by one at most. The null source is a source like any other. A null or negative size counts as 0: such rows
@@ -70,14 +75,24 @@ def mix_sources(
     blocks = F.ceil(F.col("source_tokens") / recipe.block_tokens)
     sources = materialize(source_weights(sizes, recipe).withColumn("blocks", blocks))
 
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        described = lookup(rows, sources, "source", "inner", spread_by=["rank"], skew_of=ranked)
+    def in_blocks(rows: DataFrame, plans: DataFrame) -> DataFrame:
+        described = lookup(rows, plans, "source", "inner", spread_by=["rank"], skew_of=ranked)
         return described.withColumn("block", F.pmod("rank", "blocks"))
 
-    schedule = _schedule(in_blocks(ranked), recipe.seed)
-    visited = in_blocks(packed(documents, **identity)).join(schedule, ["source", "block"])
-    drawn = visited.where("rank <= last_rank")
-    return unpacked(drawn, {name: F.col(name) for name in ("source_weight", "epoch", "block", "mix_position")})
+    schedule = _schedule(in_blocks(ranked, sources), recipe.seed)
+    stops = schedule.groupBy("source").agg(F.max(F.struct(*_DRAW_ORDER)).alias("stop"))
+    drawn = (
+        in_blocks(packed(documents, **identity), materialize(sources.join(stops, "source")))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "stop.epoch")))
+        .withColumn("turn", _turn(recipe.seed))
+        .where(F.struct(*_DRAW_ORDER) <= F.col("stop"))
+    )
+    results = ["source_weight", "epoch", "block"]
+    if positions:
+        visit = ["source", "epoch", "block"]
+        drawn = drawn.join(schedule.select(*visit, "mix_position"), visit)
+        results.append("mix_position")
+    return unpacked(drawn, {name: F.col(name) for name in results})
 
 
 def source_weights(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -126,14 +141,19 @@ def _try_exponents(sizes: DataFrame, exponents: list[float], recipe: Recipe) ->
     return sorted(sums.select("exponent", "norm", "total", (too_even | too_often).alias("too_flat")).collect())
 
 
+def _turn(seed: int) -> Column:
+    """Where a block comes in one pass over its source."""
+    return F.xxhash64(F.lit(seed), "source", "epoch", "block")
+
+
 def _schedule(rows: DataFrame, seed: int) -> DataFrame:
-    """One row per visit to a block: `epoch`, `mix_position`, and `last_rank`, up to which its documents are drawn."""
+    """One row per visit to a block: `epoch`, `turn`, `mix_position`, and the `rank` up to which it is drawn."""
     blocks = rows.groupBy("source", "block", "source_tokens", "quota").agg(F.sum("tokens").alias("tokens"))
     epochs = F.explode(F.sequence(F.lit(0), F.expr("int((quota - 1) div source_tokens)")))
     permuted = materialize(
         blocks.where("quota > 0")
         .withColumn("epoch", epochs)
-        .withColumn("turn", F.xxhash64(F.lit(seed), "source", "epoch", "block"))
+        .withColumn("turn", _turn(seed))
         .withColumn("stretch", F.shiftright("turn", 64 - _STRETCH_BITS))
     )
     one_pass, one_stretch = ["source", "epoch"], ["source", "epoch", "stretch"]
@@ -152,11 +172,11 @@ def _schedule(rows: DataFrame, seed: int) -> DataFrame:
         .withColumn("middle", _tokens_before(["source"], "rank") + F.col("tokens") / 2)
         .where("middle <= room")
         .groupBy(*last.columns)
-        .agg(F.max("rank").alias("last_rank"))
+        .agg(F.max("rank").alias("rank"))
     )
-    whole = visits.where("tokens <= room").drop("tokens").withColumn("last_rank", F.lit(2**63 - 1))
+    whole = visits.where("tokens <= room").drop("tokens").withColumn("rank", F.lit(2**63 - 1))
     position = F.expr("(quota - room) / quota AS mix_position")
-    return materialize(whole.unionByName(cuts).select("source", "block", "epoch", position, "last_rank"))
+    return materialize(whole.unionByName(cuts).select("source", *_DRAW_ORDER, position))
 
 
 def _tokens_before(group: list[str], *order: str) -> Column:

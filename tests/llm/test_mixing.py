@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portledger.llm.mixing import Recipe, mix_sources, source_weights
+from portledger.session import session_settings
 from tests.comparison import rows_of, values_of
 from tests.llm import corpus
 from tests.llm.corpus import table
@@ -76,6 +77,16 @@ def test_the_mix_does_not_depend_on_partitioning(spark, request):
     assert drawn(sized_documents(spark).repartition(5)) == expected
 
 
+def test_without_positions_the_same_rows_are_drawn_where_they_lie(spark):
+    rows, recipe = sized_documents(spark), Recipe(budget=1.5, block_tokens=20)
+    # Enough for the sources, and too little for their blocks.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        placed, drawn = (mix_sources(rows, recipe, F.col("size"), positions=wanted) for wanted in (True, False))
+        plans = [mixed._jdf.queryExecution().executedPlan().toString() for mixed in (placed, drawn)]
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [True, False]
+    assert values_of(drawn, "doc_id", "epoch", "block") == values_of(placed, "doc_id", "epoch", "block")
+
+
 def test_odd_rows(spark):
     mixed = rows_of(mix_sources(corpus.odd_documents(spark), Recipe(budget=2, max_epochs=2)))
     corpus.assert_clashing_columns_survive(mixed)
