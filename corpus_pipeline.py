@@ -46,7 +46,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that `MIX` draws."""
-    return unpacked(mix_sources(_beside_row(docs), MIX), {})
+    return unpacked(mix_sources(_beside_row(docs), MIX, positions=False), {})
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
