@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator, Mapping
+from itertools import filterfalse
 from pathlib import Path
 
 import duckdb
@@ -25,6 +26,8 @@ from portledger.llm.texts import cut, decoded, evaluated_once, slices, utf8
 
 # Contractions, then runs of letters, digits or other signs with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = regex.compile(SPLIT_PATTERN)
+_LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{N}]")
 
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
@@ -164,7 +167,6 @@ class Codec:
 
     def __init__(self, database: duckdb.DuckDBPyConnection, ranks: Mapping[bytes, int]):
         self._database, self._ranks = database, ranks
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._opening_ids = np.array([rank for token, rank in ranks.items() if token.startswith(b" ")], np.int32)
         self._phrases, self._words, self._runs = Memo(), Memo(), Memo()
@@ -192,7 +194,7 @@ class Codec:
             yield from self._database.sql(DECODE_SQL).to_arrow_table()["content"].chunks
 
     def _encode_phrases(self, phrases: pa.Array) -> Iterator[pa.Array]:
-        words = pa.array(map(self._split, decoded(phrases)), pa.list_(pa.binary()), size=len(phrases))
+        words = pa.array(_split(decoded(phrases)), pa.list_(pa.binary()), size=len(phrases))
         yield join_pieces(self._words.map(self._encode_words, words.values), words.offsets.to_numpy())
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
@@ -245,6 +247,21 @@ class Codec:
         return list(tokens.values())
 
 
+def _split(phrases: list[str]) -> Iterator[list[str]]:
+    """The words of each phrase.
+
+    `regex` knows letters and digits that are unassigned in Unicode 16, which both tiktoken and Arrow follow. Those
+    are matched through a stand-in that is neither, so that they fall among the other signs.
+    """
+    signs = "".join(set("".join(filterfalse(str.isascii, phrases))))
+    matched = pa.array(_LETTER_OR_DIGIT.findall(signs), pa.string())
+    newer = matched.filter(pc.invert(pc.utf8_is_alnum(matched))).to_pylist()
+    if not newer:
+        return map(_SPLIT.findall, phrases)
+    stand_ins = dict.fromkeys(map(ord, newer), "\ufffd")
+    return ([own[slice(*word.span())] for word in _SPLIT.finditer(own.translate(stand_ins))] for own in phrases)
+
+
 def _positions(values: pa.Array, item: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One row per item of each binary value: the value's number, the item's place in it, and the item."""
     offsets, data = as_bytes(values)

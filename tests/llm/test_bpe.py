@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ def test_any_mix_of_spaces_signs_and_scripts(codec, expected_ids, texts):
     assert_round_trip(codec, expected_ids, texts)
 
 
+def test_letters_and_digits_of_every_unicode_version(codec, expected_ids):
+    signs = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    # After a letter or digit "'s" is one token. Any other sign takes the apostrophe with it.
+    assert_round_trip(codec, expected_ids, ["'s ".join(signs)])
+
+
 def test_very_long_words(codec, expected_ids):
     syllables = "".join(random.Random(0).choices(["th", "er", "ing", "é", "中"], k=4000))
     assert_round_trip(codec, expected_ids, [" " + "a" * 9001, " " * 3000 + "x", "=" * 3001, "abcdefg" * 500, syllables])
