@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from portledger.llm.frames import packed, unpacked
 from portledger.llm.recurrence import distinct_documents, listed_places, recurring_keys
 from portledger.llm.texts import WORD, decoded, evaluated_once, slices, utf8
+from portledger.scratch import materialize
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
 _IGNORED_IN_LINES = (string.punctuation + " \t\v\f\r").encode()
+# A normalised line of up to so many bytes is short.
+_SHORT_LINE_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -28,9 +31,11 @@ class QualityLimits:
     # A document fails outright with fewer words, or with a greater part of them in repeated three-word windows.
     min_words: int = 50
     max_repeat_percent: int = 50
-    # A line is removed if it is in more documents of its host than both of these allow.
+    # A line is removed if it is in more documents of its host than this, however large the host is.
     max_line_documents: int = 4
+    # Lines of two or three words recur by chance. They stay while within both this share of the host and this count.
     max_line_share: float = 0.005
+    max_short_line_documents: int = 50
     # A document that lost lines is depleted if it has less left than either of these asks for.
     min_words_left: int = 25
     min_share_left: float = 0.2
@@ -47,7 +52,8 @@ def apply_quality_rules(
 
     Lines end at line feeds and are compared without case, white space, ASCII punctuation and the value of digits.
     Those with nothing else are never removed. A line counts once per document, and documents of a host that
-    agree in all lines, repeated rows among them, count once.
+    agree in all lines, repeated rows among them, count once. Where near copies would deplete each other, the
+    longest keeps the lines that they share.
 
     Every row is returned, with these columns added or replaced:
     - `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that repeat an earlier line) and
@@ -60,9 +66,13 @@ def apply_quality_rules(
     """
     rows = packed(documents, id=F.col(key), text=F.col(text).cast("string"), host=F.xxhash64(host))
     keys = line_keys(F.col("text"), F.col("host"))
-    distinct = distinct_documents(rows.withColumn("keys", keys))
-    frequent = recurring_keys(distinct, limits.max_line_documents + 1).where(F.col("share") > limits.max_line_share)
-    rows, places = listed_places(rows, keys, distinct, frequent, spread_by="id")
+    keyed = rows.withColumns({"keys": keys, "line_words": _line_words(F.col("text"))})
+    distinct = distinct_documents(keyed, F.min("line_words").alias("line_words"))
+    is_short = F.col("key").bitwiseAND(1) == 1
+    is_rare = (F.col("share") <= limits.max_line_share) & (F.col("documents") <= limits.max_short_line_documents)
+    frequent = materialize(recurring_keys(distinct, limits.max_line_documents + 1).where(~(is_short & is_rare)))
+    spared = _lines_of_near_copies(distinct, frequent, limits)
+    rows, places = listed_places(rows, keys, distinct, frequent, spread_by="id", spared=spared)
 
     # Functions of whole batches in one projection share a Python worker, and the text is sent to it once.
     marked = rows.withColumns({"places": places, "counts": text_statistics(F.col("text"))})
@@ -72,7 +82,7 @@ def apply_quality_rules(
 
     words, left = F.col("counts.n_words"), F.col("counts.n_words") - F.col("removed_words")
     failed = (words < limits.min_words) | (100 * F.col("counts.n_repeat_words") > limits.max_repeat_percent * words)
-    depleted = (left < words) & ((left < limits.min_words_left) | (left < limits.min_share_left * words))
+    depleted = _is_depleted(words, left, limits)
     return unpacked(
         marked,
         {
@@ -87,6 +97,31 @@ def apply_quality_rules(
     )
 
 
+def _is_depleted(words: Column, left: Column, limits: QualityLimits) -> Column:
+    return (left < words) & ((left < limits.min_words_left) | (left < limits.min_share_left * words))
+
+
+def _lines_of_near_copies(distinct: DataFrame, frequent: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Each `key` that is frequent only through near copies, with the `content` of the longest of them.
+
+    Boilerplate stands beside many different texts. A line is instead the text itself if most of its documents
+    would be depleted, and the others are too few to make it frequent.
+    """
+    documents, places = listed_places(distinct, F.col("keys"), distinct, frequent, spread_by="host")
+    sized = documents.withColumn("places", places).selectExpr(
+        "content",
+        "array_distinct(transform(places, place -> keys[place])) AS lost_keys",
+        "aggregate(line_words, 0L, (total, own) -> total + own) AS words",
+        "aggregate(places, 0L, (total, place) -> total + line_words[place]) AS lost_words",
+    )
+    thin = sized.where(_is_depleted(F.col("words"), F.col("words") - F.col("lost_words"), limits))
+    holders = thin.select(F.explode("lost_keys").alias("key"), F.struct("words", "content").alias("holder"))
+    groups = holders.groupBy("key").agg(F.count("*").alias("copies"), F.max("holder").alias("longest"))
+    others = F.col("documents") - F.col("copies")
+    is_own_text = (others < F.col("copies")) & (others <= limits.max_line_documents)
+    return materialize(groups.join(frequent, "key").where(is_own_text).select("key", "longest.content"))
+
+
 def _join_others(lines: Column, places: Column) -> Column:
     """The lines between the given places as one text, in time proportional to its length."""
     befores, afters = F.array_prepend(places, -1), F.array_append(places, F.size(lines))
@@ -95,11 +130,14 @@ def _join_others(lines: Column, places: Column) -> Column:
 
 
 def line_keys(text: Column, seed: Column) -> Column:
-    """The seeded hash of each normalised line, or null where nothing is left of a line."""
+    """The seeded hash of each normalised line, odd if the line is short, or null where nothing is left of it."""
+
+    def hash_line(line: bytes, seed: int) -> int:
+        return (xxhash.xxh3_64_intdigest(line, seed % 2**64) - 2**63) & -2 | (len(line) <= _SHORT_LINE_BYTES)
 
     def hash_lines(text: str, seed: int) -> list[int | None]:
         lines = text.casefold().encode().translate(_DIGITS_TO_ZERO, _IGNORED_IN_LINES).split(b"\n")
-        return [xxhash.xxh3_64_intdigest(line, seed % 2**64) - 2**63 if line else None for line in lines]
+        return [hash_line(line, seed) if line else None for line in lines]
 
     def hash_all(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         contents = (content for part in slices([texts]) for content in decoded(part))
@@ -108,6 +146,17 @@ def line_keys(text: Column, seed: Column) -> Column:
     return evaluated_once(hash_all, "array<bigint>")(utf8(text), seed)
 
 
+def _line_words(text: Column) -> Column:
+    """The number of words in each line."""
+
+    def count_all(texts: pa.Array) -> pa.Array:
+        contents = (content.encode() for part in slices([texts]) for content in decoded(part))
+        counts = ([len(line.split()) for line in content.split(b"\n")] for content in contents)
+        return pa.array(counts, pa.list_(pa.int32()))
+
+    return evaluated_once(count_all, "array<int>")(utf8(text))
+
+
 def text_statistics(text: Column) -> Column:
     """A struct of the `STATISTICS`."""
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +20,25 @@ from portledger.session import Setting
 BROADCAST_KEYS = Setting("spark.portledger.broadcastKeys", 4_000_000)
 
 
-def distinct_documents(rows: DataFrame) -> DataFrame:
+def distinct_documents(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Store `host`, `keys` and their hash `content`, once for all documents of a host that have the same parts.
 
     Copies count as one, so that a much-copied article is left to deduplication and not erased as boilerplate.
+    Any `aggregates` over the copies are stored too.
     """
-    return materialize(rows.select("host", "keys").distinct().withColumn("content", _content(F.col("keys"))))
+    distinct = rows.groupBy("host", "keys").agg(*aggregates) if aggregates else rows.select("host", "keys").distinct()
+    return materialize(distinct.withColumn("content", _content(F.col("keys"))))
 
 
 def _content(keys: Column) -> Column:
-    """A hash skips nulls, but a null part moves the places of the parts after it, so it must count."""
-    return F.xxhash64("host", F.transform(keys, lambda key: F.coalesce(key, F.lit(0))))
+    return evaluated_once(_contents, "bigint")(keys)
+
+
+def _contents(keys: pa.Array) -> pa.Array:
+    """A hash of each list of keys. A null part moves the places of the parts after it, so it must count."""
+    values, offsets = keys.flatten().fill_null(0).to_numpy(), keys.offsets.to_numpy()
+    spans = zip(offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
+    return pa.array([xxhash.xxh3_64_intdigest(values[first:end].tobytes()) - 2**63 for first, end in spans], pa.int64())
 
 
 def recurring_keys(documents: DataFrame, min_documents: int) -> DataFrame:
@@ -49,34 +58,49 @@ def recurring_keys(documents: DataFrame, min_documents: int) -> DataFrame:
 
 
 def listed_places(
-    rows: DataFrame, keys: Column, documents: DataFrame, listed: DataFrame, spread_by: str
+    rows: DataFrame,
+    keys: Column,
+    documents: DataFrame,
+    listed: DataFrame,
+    spread_by: str,
+    spared: DataFrame | None = None,
 ) -> tuple[DataFrame, Column]:
     """The rows, and a column for them: the positions, from 0, of those of their `keys` that `listed` has as a `key`.
 
     A list within `BROADCAST_KEYS` is broadcast, and the rows stay where they are. A longer one is joined to the
     `distinct_documents`, and the places found there to the rows, with copies spread by the column `spread_by`.
+    A `key` of `spared` is passed over in the documents with the `content` beside it.
     """
     spark = rows.sparkSession
     listed = materialize(listed.select("key"))
-    if listed.count() <= BROADCAST_KEYS.get(spark):
-        shared = spark.sparkContext.broadcast(np.sort(listed.toArrow()["key"].to_numpy()))
+    sent = [listed] if spared is None else [listed, materialize(spared.selectExpr("key ^ content AS key"))]
+    if sum(table.count() for table in sent) <= BROADCAST_KEYS.get(spark):
+        shared = spark.sparkContext.broadcast([np.sort(table.toArrow()["key"].to_numpy()) for table in sent])
 
         def find(batch: pa.Array) -> pa.Array:
-            return _places_in(batch, shared.value)
+            return _places_in(batch, *shared.value)
 
         return rows, evaluated_once(find, "array<int>")(keys)
 
     parts = documents.select("content", F.posexplode("keys").alias("place", "key")).where("key IS NOT NULL")
-    found = lookup(parts, listed, "key", "left_semi").groupBy("content")
-    places = materialize(found.agg(F.sort_array(F.collect_list("place")).alias("places")))
+    found = lookup(parts, listed, "key", "left_semi")
+    if spared is not None:
+        found = lookup(found, spared, ["content", "key"], "left_anti")
+    places = materialize(found.groupBy("content").agg(F.sort_array(F.collect_list("place")).alias("places")))
     keyed = rows.withColumn("content", _content(keys))
     return lookup(keyed, places, "content", spread_by=[spread_by]), F.coalesce("places", F.array())
 
 
-def _places_in(keys: pa.ListArray, listed: np.ndarray) -> pa.ListArray:
+def _places_in(keys: pa.ListArray, listed: np.ndarray, spared: np.ndarray | None = None) -> pa.ListArray:
     values, offsets = keys.flatten(), keys.offsets.to_numpy()
     wanted = values.fill_null(0).to_numpy()
-    is_listed = np.searchsorted(listed, wanted) < np.searchsorted(listed, wanted, side="right")
+    is_listed = _is_among(wanted, listed)
+    if spared is not None:
+        is_listed &= ~_is_among(wanted ^ np.repeat(_contents(keys).to_numpy(), np.diff(offsets)), spared)
     found = np.flatnonzero(is_listed & values.is_valid().to_numpy(zero_copy_only=False)) + offsets[0]
     row = np.searchsorted(offsets, found, side="right") - 1
     return lists((found - offsets[row]).astype(np.int32), np.bincount(row, minlength=len(keys)))
+
+
+def _is_among(wanted: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, wanted) < np.searchsorted(ordered, wanted, side="right")

@@ -70,6 +70,26 @@ def test_a_line_must_exceed_the_share_of_its_host_too(spark):
     assert not any(row["n_removed_lines"] for row in judge(spark, rows, max_line_share=0.25).values())
 
 
+def test_a_large_host_loses_its_boilerplate_and_keeps_one_of_its_near_copies(spark, either_plan):
+    notice, article = prose(20_000, 60), f"{prose(20_001, 100)}\n{prose(20_002, 100)}"
+    texts = [f"{prose(n)}\n{notice}" for n in range(18)] + [f"{prose(n, 5)}\n{notice}" for n in (18, 19)]
+    texts += [f"{article}\n{prose(n, 6 if n == 25 else 5)}" for n in range(20, 30)]
+    texts += [prose(n) + "\nRead more" * (n < 81) + "\nThank you" * (n >= 19_990) for n in range(30, 20_000)]
+    for size in (10_000, 20_000):
+        judged = judge(spark, [(n, text, "aa", "site") for n, text in enumerate(texts[:size])])
+        assert all(judged[n]["kept"] and judged[n]["text"] == prose(n) for n in [*range(18), *range(30, 81)])
+        assert [n for n in range(18, 30) if not judged[n]["depleted"]] == [25]
+        assert judged[25]["kept"] and judged[25]["text"] == texts[25]
+        assert all(judged[n]["text"] == texts[n] for n in range(81, size))
+
+
+def test_the_near_copy_that_stays_loses_only_boilerplate(spark, either_plan):
+    article = prose(99, 200)
+    texts = [f"menu\n{article}\n{prose(n, 3 + n)}" for n in range(6)] + [f"menu\n{prose(n)}" for n in range(6, 11)]
+    judged = judge(spark, [(n, text, "aa", "site") for n, text in enumerate(texts)])
+    assert [judged[n]["text"] for n in range(6) if judged[n]["kept"]] == [f"{article}\n{prose(5, 8)}"]
+
+
 def test_copies_do_not_erase_each_other(spark, either_plan):
     rows = [(n, f"{prose(max(n, 60))}\nmenu", "aa", None) for n in range(70)]
     assert all(row["kept"] and row["text"] == prose(max(n, 60)) for n, row in judge(spark, rows).items())
