@@ -41,8 +41,8 @@ _MENU_LINK_SHARE, _BYLINE_BLOCKS = 0.7, 2
 class TemplateLimits:
     """A subtree is template once `min_pages` different pages of its host have it.
 
-    Authors repeat sentences too, so paragraphs and whatever else looks like the article go only if
-    `min_pages_in_article` pages have them, and these are `min_share_in_article` of the host.
+    Authors repeat sentences too, so the parts of the article go only if `min_pages_in_article` pages have them,
+    and these are `min_share_in_article` of the host. So does a box of which only the first block recurs.
     """
 
     min_pages: int = 3
@@ -104,22 +104,27 @@ def _read_page(html: str) -> tuple:
     standing = [subtree for subtree in page.subtrees if kept_chars[subtree.end] > kept_chars[subtree.first]]
 
     article = core = marked = _marked_article(standing, kept_chars)
+    sections = []
     if marked:
         outside, boxes = [Subtree("", 0, end=article.first), Subtree("", article.end, end=whole.end)], []
         for place in _headline_places(page, article):
             is_out[place] = False
     else:
         article = max(standing, key=lambda s: (s.prose_chars, s.tag not in LISTS), default=whole)
-        core = _from_title_to_last_section(standing, article) or whole
+        titled = _from_title_to_last_section(standing, article)
+        core = titled or whole
+        # Boxes of the article's kind continue it, if a title or their name ties them to it.
+        if titled or article.kind[2]:
+            sections = [s for s in standing if s.kind == article.kind and s.tag not in PROSE and core.holds(s)]
         beside = [subtree for subtree in standing if not _belongs_to(article, subtree)]
         outside = [subtree for subtree in beside if subtree.link_chars > _MENU_LINK_SHARE * subtree.chars]
         boxes = _boxes_by_heading(page, beside)
 
     places = zip(page.blocks, is_out, _covered(outside, len(page.blocks)))
     blocks = [None if out or beyond else block for block, out, beyond in places]
-    hashes = [
-        (s.hasher.intdigest() - 2**63, s.first, s.end, s.tag in PROSE or _belongs_to(article, s)) for s in page.subtrees
-    ]
+    in_section = _covered(sections, len(page.blocks))
+    guards = (_belongs_to(article, s) or s.tag in PROSE and in_section[s.first] for s in page.subtrees)
+    hashes = [(s.hasher.intdigest() - 2**63, s.first, s.end, guarded) for s, guarded in zip(page.subtrees, guards)]
     return blocks, hashes + boxes, core.first, core.end, bool(marked)
 
 

@@ -87,6 +87,18 @@ def test_a_template_without_telling_markup_is_found_by_recurrence(spark, broadca
     assert foreign.startswith("Welcome to our site\nOffer 0\nStory 0")
 
 
+def test_a_notice_beside_the_article_goes_though_few_of_the_hosts_pages_have_it(spark):
+    def page(number: int) -> str:
+        tag, has_notice = ("p", "h3", "pre", "blockquote")[number % 4], number < 12
+        return (
+            f"<div class=c><h1>Story {number}</h1><p>{prose(number)}</p></div>"
+            f"<div class=c><p>{prose(100 + number, 9)}</p>{'<p>A proverb</p>' * has_notice}</div>"
+        ) + f"<{tag}>This section is translated by volunteers</{tag}>" * has_notice
+
+    texts = extract(spark, [(f"http://a.test/{number}", page(number)) for number in range(40)])
+    assert texts == [f"Story {n}\n{prose(n)}\n{prose(100 + n, 9)}" + "\nA proverb" * (n < 12) for n in range(40)]
+
+
 def test_a_short_article_is_found_below_a_longer_template(spark):
     top = f"<div class=a><h1>Our site</h1><p>{prose(0)}</p></div>"
     pages = [("http://a.test/", f"{top}<div class=b><p>news {n}</p><p>of day {n}</p></div>") for n in range(5)]
