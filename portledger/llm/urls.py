@@ -8,14 +8,15 @@ Everything runs in the JVM.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.llm.frames import packed, unpacked
-from portledger.operators.joins import lookup
+from portledger.operators.joins import lookup, union_all
 from portledger.scratch import materialize
 
 # Host, path and query: from the first "://" up to the signs that end each.
@@ -33,7 +34,6 @@ class Mining:
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.9
-    max_rule_tokens: int = 3
     wide_tokens: int = 10
 
 
@@ -133,20 +133,19 @@ def mine_block_rules(
     baskets = lookup(occurrences.where("blocked"), frequent, "token", "inner").groupBy("url")
     baskets = materialize(baskets.agg(F.collect_list(item).alias("items")).select("items"))
 
-    combinations = _frequent_combinations(baskets, least, mining)
-    candidates = combinations.selectExpr("sort_array(items.token) AS antecedent", "array_min(items).token AS anchor")
+    candidates = _as_rules(_frequent_combinations(baskets, examples, least, mining)).drop("items")
     counted = _match(examples, candidates).groupBy("antecedent", "anchor").agg(*tallies)
     rules = materialize(counted.where((F.col("support") >= least) & is_confident))
     implied = _match(rules.select(F.col("antecedent").alias("tokens")), rules).where("size(antecedent) < size(tokens)")
     return rules.join(implied.select(F.col("tokens").alias("antecedent")), "antecedent", "left_anti")
 
 
-def _frequent_combinations(baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
-    """Short combinations of `items`, among them all that `least` baskets have and that can be a shortest rule.
+def _frequent_combinations(baskets: DataFrame, examples: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """Combinations of `items` of any length, among them all that `least` baskets have and that can be a shortest rule.
 
-    FP-growth has no limit on length, and n tokens that come together have 2**n combinations. Wide baskets therefore
-    go to PrefixSpan, which has one, without the tokens that decide alone. The support is shared out between the
-    two miners so that a combination which both pass over cannot reach it.
+    FP-growth lists all 2**n combinations of n tokens that come together, so those of wide baskets are grown token
+    by token instead. The support is shared out between the two miners so that a combination which both pass over
+    cannot reach it.
     """
     is_wide = F.size("items") > mining.wide_tokens
     narrow, wide = baskets.where(~is_wide), baskets.where(is_wide)
@@ -157,14 +156,50 @@ def _frequent_combinations(baskets: DataFrame, least: int, mining: Mining) -> Da
     found = wide.select(F.explode("items").alias("item")).where("item.decides").select(F.array("item").alias("items"))
     if n_narrow >= least_narrow:
         itemsets = FPGrowth(itemsCol="items", minSupport=(least_narrow - 0.5) / n_narrow).fit(narrow).freqItemsets
-        found = found.union(itemsets.select("items").where(F.size("items") <= mining.max_rule_tokens))
+        found = found.union(itemsets.select("items").where("size(items) = 1 OR NOT array_max(items.decides)"))
     if n_wide >= least_wide:
-        miner = PrefixSpan(minSupport=(least_wide - 0.5) / n_wide, maxPatternLength=mining.max_rule_tokens)
-        undecided = wide.selectExpr("array(filter(items, item -> NOT item.decides)) AS sequence")
-        found = found.union(miner.findFrequentSequentialPatterns(undecided).select(F.flatten("sequence")))
+        found = union_all([found, *_grown_rules(wide, examples, least_wide, least, mining)])
     return found.select(F.sort_array("items").alias("items")).distinct()
 
 
+def _grown_rules(
+    baskets: DataFrame, examples: DataFrame, least_baskets: int, least: int, mining: Mining
+) -> Iterator[DataFrame]:
+    """Length by length, the `items` of the shortest rules of several tokens that `least_baskets` baskets have.
+
+    A combination grows while it is frequent, is no rule yet, and each of its tokens excludes some allowed URL. A
+    token that excludes none is in no shortest rule with the others: without it the rule is at least as confident.
+    """
+    baskets = baskets.selectExpr("filter(items, item -> NOT item.decides) AS basket", "items.token AS tokens")
+    longer = baskets.select(F.explode("basket").alias("item")).select(F.array("item").alias("items"))
+    tallies = F.count_if("blocked").alias("support"), F.count_if(~F.col("blocked")).alias("allowed")
+    is_confident = F.col("support") / (F.col("support") + F.col("allowed")) >= mining.min_confidence
+    growing = None
+    while growing is None or not growing.isEmpty():
+        frequent = longer.groupBy("items").count().where(F.col("count") >= least_baskets).select("items")
+        counted = _match(examples, _as_rules(_with_bound(frequent, growing))).groupBy("items", "bound").agg(*tallies)
+        counted = materialize(counted.where((F.col("support") >= least) & (F.col("allowed") < F.col("bound"))))
+        yield counted.where(is_confident).select("items")
+        growing = counted.where(~is_confident).select("items", "allowed")
+        later = F.explode(F.expr("filter(basket, item -> item > element_at(items, -1))"))
+        longer = _match(baskets, _as_rules(growing)).select("items", later.alias("item"))
+        longer = longer.selectExpr("items || array(item) AS items")
+
+
+def _with_bound(combinations: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    """The `items` that are among `shorter` whichever one is left out. `bound` is the least `allowed` of those."""
+    if shorter is None:
+        return combinations.selectExpr("items", "items[0].urls AS bound")
+    parts = F.explode(F.expr("transform(items, item -> array_remove(items, item))"))
+    known = lookup(combinations.select(F.col("items").alias("whole"), parts.alias("items")), shorter, "items", "inner")
+    bounded = known.groupBy("whole").agg(F.count("*").alias("parts"), F.min("allowed").alias("bound"))
+    return bounded.where("parts = size(whole)").selectExpr("whole AS items", "bound")
+
+
+def _as_rules(combinations: DataFrame) -> DataFrame:
+    return combinations.selectExpr("*", "sort_array(items.token) AS antecedent", "array_min(items).token AS anchor")
+
+
 def _match(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose `antecedent` lies within its `tokens`, found through an index of anchors."""
     index = materialize(rules.groupBy(F.col("anchor").alias("token")).agg(F.collect_list(F.struct("*")).alias("rules")))

@@ -76,6 +76,16 @@ def test_mined_rules_equal_those_of_trying_every_combination(spark, wide_tokens)
     assert {"path:ant", "path:bee"} in list(expected)
 
 
+@pytest.mark.parametrize("wide_tokens", [10, 0])
+def test_a_rule_that_needs_many_tokens_is_found(spark, wide_tokens):
+    # URLs made up for the test: any four of the words are harmless.
+    words = "ant bee cat dog eel".split()
+    paths = [(words, True)] * 6 + [(four, False) for four in combinations(words, 4)] * 2
+    rows = [(f"http://1/{'-'.join(path)}/{number}", blocked) for number, (path, blocked) in enumerate(paths)]
+    rules = mine_block_rules(table(spark, LABELS, rows), Mining(wide_tokens=wide_tokens)).collect()
+    assert [(rule.antecedent, rule.support) for rule in rules] == [([f"path:{word}" for word in words], 6)]
+
+
 def test_frequent_urls_with_many_tokens_do_not_explode(spark):
     words = ["".join(pair) for pair in combinations("abcdefghijkl", 2)]
     path = "/".join(words)
