@@ -1,12 +1,13 @@
-"""Checking all foreign keys of incoming rows in one pass over them."""
+"""Checking all foreign keys of incoming rows together, if possible without shuffling the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from portledger.operators.joins import lookup
+from portledger.operators.joins import lookup, union_all
 from portledger.operators.sizes import fits_broadcast
 from portledger.scratch import materialize
 from portledger.sources.star import Star
@@ -21,16 +22,35 @@ def with_parents(
 ) -> DataFrame:
     """Look every foreign key up in its parent table, so that `lacks_parent` can be asked of the rows.
 
-    A large parent means a search for hot keys, in `skew_of` or else in a stored copy of the rows.
+    A large parent means a search for hot keys in `skew_of`. Without that, a first pass finds the values that large
+    parents lack, and only if these are too many to broadcast are the rows stored, searched and shuffled.
     """
     parents = {key: star.read(parent).selectExpr(key, f"true AS _has_{key}") for key, parent in foreign_keys.items()}
-    if skew_of is None and not all(map(fits_broadcast, parents.values())):
-        rows = skew_of = materialize(rows)
+    if skew_of is None and (large := {key: known for key, known in parents.items() if not fits_broadcast(known)}):
+        unknown = _unknown_values(rows, large)
+        if fits_broadcast(unknown):
+            for key in large:
+                lacking = unknown.where(F.col("key") == key).selectExpr(f"value AS {key}", "true AS _lacks")
+                has_parent = F.when(F.expr(f"{key} IS NOT NULL AND _lacks IS NULL"), True)
+                rows = lookup(rows, lacking, key).withColumn(f"_has_{key}", has_parent).drop("_lacks")
+                del parents[key]
+        else:
+            rows = skew_of = materialize(rows)
     for key, known in parents.items():
         rows = lookup(rows, known, key, spread_by=spread_by, skew_of=skew_of)
     return rows
 
 
+def _unknown_values(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per foreign `key` and `value` that the rows have and the key's parent has not."""
+    references = rows.unpivot([], list(parents), "key", "value").dropna().distinct()
+    known = union_all(
+        parent.selectExpr(f"'{key}' AS key", f"{key} AS value", "true AS is_known") for key, parent in parents.items()
+    )
+    # Spark would move an anti-join ahead of the deduplication, and so send all rows of a hot value to one task.
+    return materialize(references.join(known, ["key", "value"], "left").where("is_known IS NULL").drop("is_known"))
+
+
 def lacks_parent(key: str) -> str:
     """SQL condition after `with_parents`: the key is null or unknown."""
     return f"_has_{key} IS NULL"

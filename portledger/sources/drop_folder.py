@@ -1,7 +1,7 @@
 """CSV files as a table of lines: `file_name`, `target_table`, `line_no` and `line_text`.
 
 Files are read as plain text, so a large one is split over many tasks even if its quoted cells hold line
-breaks. Only the lines of such records are shuffled, to be put together again.
+breaks. The lines are stored once, and only those of such records are shuffled, to be put together again.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from portledger.files import Folder, literal
 from portledger.functions.csv import ENDS_INSIDE_QUOTES
 from portledger.operators.joins import lookup
 from portledger.operators.numbering import number_rows, number_scanned_rows
+from portledger.operators.sizes import fits_broadcast
 from portledger.schema import CSV_LINES
 from portledger.scratch import materialize
 from portledger.sources.csv_export import EXPORT_MARKER, REPLACED_EXPORTS
@@ -48,12 +49,14 @@ def read_csv_files(
         return spark.createDataFrame([], CSV_LINES.ddl).limit(0)
     scan = spark.read.text([literal(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
     _refuse_equal_names(_listed_files(scan), table)
-    physical = number_scanned_rows(scan, "line_no", within=F.col("_metadata.file_path"))
+    # The target is stored with the lines, so that reading one table's lines skips those of the others.
+    named = scan.select(*_file_columns(table, "_metadata.file_path"), "value")
+    physical = number_scanned_rows(named, "line_no", within=F.col("_metadata.file_path"))
     # Cut by bytes: counted in characters, a malformed byte before the carriage return would go with it.
     trimmed = r"if(endswith(value, '\r'), string(substring(binary(value), 1, octet_length(value) - 1)), value)"
-    lines = _join_broken_records(physical).select(*_file_columns(table), "line_no", F.expr(trimmed).alias("line_text"))
+    lines = _join_broken_records(physical).selectExpr("file_name", "target_table", "line_no", f"{trimmed} AS line_text")
     passed_over = _passed_over(scan, physical.where("line_no = 1"), [] if are_files else paths, table)
-    return materialize(lines.unionByName(passed_over))
+    return lines.unionByName(materialize(passed_over))
 
 
 def files_without_lines(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -94,8 +97,8 @@ def _refuse_equal_names(files: DataFrame, table: str | None) -> None:
         raise ValueError(f"{pair.one} and {pair.other} have the same name and target table")
 
 
-def _file_columns(table: str | None) -> list[Column]:
-    name, folder = (F.expr(f"url_decode(replace(split_part(source, '/', {part}), '+', '%2B'))") for part in (-1, -2))
+def _file_columns(table: str | None, path: str = "source") -> list[Column]:
+    name, folder = (F.expr(f"url_decode(replace(split_part({path}, '/', {part}), '+', '%2B'))") for part in (-1, -2))
     return [name.alias("file_name"), (F.lit(table) if table else folder).alias("target_table")]
 
 
@@ -108,15 +111,19 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     )
     if toggles.isEmpty():
         return lines
-    members = _record_spans(toggles).select("source", "first", F.expr("explode(sequence(first, last)) AS line_no"))
-    placed = lookup(lines, materialize(members), ["source", "line_no"], skew_of=toggles)
+    members = materialize(
+        _record_spans(toggles).select("source", "first", F.expr("explode(sequence(first, last)) AS line_no"))
+    )
+    placed = lookup(lines, members, ["source", "line_no"], skew_of=toggles)
+    if not fits_broadcast(members):
+        placed = materialize(placed, compression="zstd")
     merged = (
         placed.where("first IS NOT NULL")
-        .groupBy("source", "first")
+        .groupBy("source", "file_name", "target_table", "first")
         .agg(F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "value")))["value"], "\n"))
-        .toDF("source", "line_no", "value")
+        .toDF("source", "file_name", "target_table", "line_no", "value")
     )
-    return placed.where("first IS NULL").drop("first").unionByName(merged)
+    return placed.where("first IS NULL").drop("first").unionByName(materialize(merged))
 
 
 def _record_spans(toggles: DataFrame) -> DataFrame:
